@@ -1,0 +1,56 @@
+"""Comparing and auditing the contents of the recommendation store."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from coplay.sources.offers import identified
+from coplay.sources.schemas import BIGINT, PREFERENCES, STRING, schema_of
+from coplay.staging import concurrently, stage
+
+CHANGES = schema_of(schema_of(recommid=STRING, change_kind=STRING), PREFERENCES, ts=BIGINT)
+
+
+def changes_between(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The inserts, updates and deletes that turn one state of the store into another.
+
+    A delete carries the old values, the others the new ones. Null equals null and NaN equals NaN.
+    """
+    values = F.struct("userid", "itemid", "pref", "ts")
+    before, after = F.col("before"), F.col("after")
+    kind = F.when(before.isNull(), "insert").when(after.isNull(), "delete").otherwise("update")
+    return (
+        old.select("recommid", values.alias("before"))
+        .join(new.select("recommid", values.alias("after")), "recommid", "full")
+        .where(~before.eqNullSafe(after))
+        .select("recommid", kind.alias("change_kind"), F.coalesce(after, before).alias("row"))
+        .select("recommid", "change_kind", "row.*")
+    )
+
+
+def key_conflicts(rows: DataFrame) -> DataFrame:
+    """Keys that stand for several user-game pairs, and pairs that are held under several keys.
+
+    Joining user and game without a separator is ambiguous, so one user's row can overwrite another's.
+    """
+    triples = stage(
+        identified(rows)
+        .where(F.col("recommid").isNotNull())
+        .groupBy("recommid", "userid", "itemid")
+        .agg(F.max("ts").alias("last_ts"))
+    ).frame
+
+    def repeated(name: str, *key: str):
+        return lambda: stage(triples.groupBy(*key).agg(F.count("*").alias(name)).where(F.col(name) > 1))
+
+    keys, pairs = concurrently(
+        rows.sparkSession, repeated("pairs_on_key", "recommid"), repeated("keys_on_pair", "userid", "itemid")
+    )
+    return (
+        triples.join(keys.lookup, "recommid", "left")
+        .join(pairs.lookup, ["userid", "itemid"], "left")
+        .dropna("all", subset=["pairs_on_key", "keys_on_pair"])
+        .fillna(1, ["pairs_on_key", "keys_on_pair"])
+        .select("recommid", "userid", "itemid", "pairs_on_key", "keys_on_pair", "last_ts")
+    )

@@ -1,0 +1,135 @@
+"""The step of a sparse matrix product that runs inside a task: adding up the stripes of each result row.
+
+A stripe is one entry of the left matrix together with arrays of the right entries that it meets.
+Spark builds, shuffles and sorts the stripes (see :mod:`coplay.operators.sparse`).
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from dataclasses import dataclass, field
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+Arrays = dict[str, np.ndarray]
+
+# Terms unpacked at a time. It bounds a task's memory and keeps the arrays in the processor's cache.
+_PIECE_TERMS = 1 << 16
+
+
+@dataclass(frozen=True)
+class Product:
+    """What a sparse product computes. Its columns are named by the right side's integer ``code``."""
+
+    # Left columns that name or describe a result row; none may be null.
+    row: Sequence[str]
+    # Sums to take per cell, as functions of the joined entries' numeric columns. `matches` counts them.
+    terms: Mapping[str, Callable[[Arrays], np.ndarray]] = field(default_factory=dict)
+    # Given whole result rows, marks the cells worth returning. It only saves work: the caller must
+    # still apply its own filter or cut, because rows that were split over tasks come back in full.
+    screen: Callable[[Arrays], np.ndarray] | None = None
+    # Right columns that are the same for all entries of a code, and that the screen reads.
+    traits: Sequence[str] = ()
+
+
+def near_top(values: np.ndarray, cells: Arrays, k: int, places: int | None) -> np.ndarray:
+    """Screen: the cells that may be among their row's ``k`` greatest when compared at ``places`` decimals.
+
+    Ties pass, since Spark breaks them by id. NaN never does.
+    """
+    return values >= kth_greatest(values, cells, k) - (0.0 if places is None else 2 * 10.0**-places)
+
+
+def kth_greatest(values: np.ndarray, cells: Arrays, k: int) -> np.ndarray:
+    """For each cell the ``k``-th greatest number in its row; minus infinity if the row has fewer."""
+    numbers = np.where(np.isnan(values), -np.inf, values)
+    sizes = np.bincount(cells["run"])
+    ends = np.cumsum(sizes)
+    found = np.full(len(sizes), -np.inf)
+    for run in np.flatnonzero(sizes >= k).tolist():
+        row = numbers[ends[run] - sizes[run] : ends[run]]
+        row.partition(-k)
+        found[run] = row[-k]
+    return found[cells["run"]]
+
+
+def sum_stripes(product: Product, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add up stripes that arrive sorted by result row. Only the last row stays open between pieces."""
+    open_row, open_cells, position = None, None, -1
+    for batch in batches:
+        positions = batch["position"].to_numpy()
+        if np.any(np.diff(positions, prepend=position) < 0):
+            raise RuntimeError("stripes arrived out of order")
+        position = positions.max(initial=position)
+        ends = np.cumsum(pc.list_value_length(batch["code"]).to_numpy())
+        start = 0
+        while start < len(batch):
+            budget = max(_PIECE_TERMS, len(open_cells["run"]) if open_cells else 0)
+            stop = np.searchsorted(ends, ends[start] + budget, side="right")
+            stripes, start = batch.slice(start, stop - start), stop
+            rows, runs = _distinct_rows(stripes.select(product.row), open_row)
+            cells = _combine(product, _unpack(product, stripes, runs), open_cells)
+            closed = np.searchsorted(cells["run"], runs[-1])
+            yield _result(product, rows, {name: values[:closed] for name, values in cells.items()})
+            open_row, open_cells = rows.slice(len(rows) - 1), {name: values[closed:] for name, values in cells.items()}
+            open_cells["run"] = np.zeros_like(open_cells["run"])
+    if open_cells:
+        yield _result(product, open_row, open_cells)
+
+
+def _distinct_rows(keys: pa.RecordBatch, open_row: pa.RecordBatch | None) -> tuple[pa.RecordBatch, np.ndarray]:
+    """The result rows in a piece, the open one first, and each stripe's index (run) among them."""
+    keys = pa.concat_batches([keys.slice(0, 1) if open_row is None else open_row, keys])
+    changes = np.logical_or.reduce([np.asarray(pc.not_equal(key[1:], key[:-1])) for key in keys.columns])
+    return keys.filter(np.insert(changes, 0, True)), np.cumsum(changes)
+
+
+def _unpack(product: Product, stripes: pa.RecordBatch, runs: np.ndarray) -> Arrays:
+    widths = pc.list_value_length(stripes["code"]).to_numpy()
+    values = stripes.drop_columns([*product.row, "position"])
+    entries = {
+        name: np.asarray(column.flatten()) if pa.types.is_nested(column.type) else np.repeat(column, widths)
+        for name, column in zip(values.column_names, values.columns)
+    }
+    return {
+        "run": np.repeat(runs, widths),
+        "matches": np.ones(len(entries["code"])),
+        **{name: entries[name] for name in ("code", *product.traits)},
+        **{name: term(entries) for name, term in product.terms.items()},
+    }
+
+
+def _combine(product: Product, terms: Arrays, open_cells: Arrays | None) -> Arrays:
+    """Sum the terms by run and code. Cells come out in order of run."""
+    if open_cells:
+        terms = {name: np.concatenate([open_cells[name], values]) for name, values in terms.items()}
+    span = int(terms["code"].max()) + 1
+    slots = terms["run"] * span + terms["code"]
+    if (terms["run"][-1] + 1) * span > 4 * len(slots):
+        slots = pa.array(slots).dictionary_encode().indices.to_numpy().astype(np.intp)
+    sums = {name: np.bincount(slots, terms[name]) for name in ("matches", *product.terms)}
+    filled = np.flatnonzero(sums["matches"] > 0)
+    sample = np.empty(len(sums["matches"]), np.intp)
+    sample[slots] = np.arange(len(slots))
+    sample = sample[filled]
+    return {
+        **{name: terms[name][sample] for name in ("run", "code", *product.traits)},
+        **{name: values[filled] for name, values in sums.items()},
+    }
+
+
+def _result(product: Product, rows: pa.RecordBatch, cells: Arrays) -> pa.RecordBatch:
+    wanted = slice(None)
+    if product.screen is not None:
+        numeric = (column.name for column in rows.schema if pa.types.is_primitive(column.type))
+        described = cells | {name: np.asarray(rows[name])[cells["run"]] for name in numeric}
+        with np.errstate(all="ignore"):
+            wanted = np.flatnonzero(product.screen(described))
+    columns = [
+        *rows.take(cells["run"][wanted]).columns,
+        *(cells[name][wanted].astype(np.int64) for name in ("code", "matches")),
+        *(cells[name][wanted] for name in product.terms),
+    ]
+    return pa.RecordBatch.from_arrays(columns, [*product.row, "code", "matches", *product.terms])
