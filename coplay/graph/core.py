@@ -16,6 +16,7 @@ def dense_core(ratings: DataFrame, per_user: int, per_game: int) -> DataFrame:
     Each row comes with its ``user_degree`` and ``game_degree`` in that subset. Dropping a thin user can
     make a game thin and the other way about, so both are peeled until neither is left.
     """
+    columns = ratings.columns
     while True:
         ratings = stage(ratings).frame
         users, games = concurrently(
@@ -25,7 +26,7 @@ def dense_core(ratings: DataFrame, per_user: int, per_game: int) -> DataFrame:
         )
         if not (users.metrics["thin"] or games.metrics["thin"]):
             described = ratings.join(users.lookup, "userid").join(games.lookup, "itemid")
-            return described.select(*ratings.columns, "user_degree", "game_degree")
+            return described.select(*columns, "user_degree", "game_degree")
         ratings = ratings.join(users.lookup.where(F.col("user_degree") < per_user), "userid", "left_anti")
         ratings = ratings.join(games.lookup.where(F.col("game_degree") < per_game), "itemid", "left_anti")
 

@@ -44,7 +44,7 @@ def pair_count_changes(changes: Stage) -> DataFrame:
     right = coded.select("userid", "code", F.when(changed, 0.5).otherwise(1.0).alias("weight"))
     product = Product(["itemid"], {"users": lambda entries: entries["change"] * entries["weight"]})
     cells = multiply(left, right, load, product).join(games.lookup.withColumnRenamed("itemid", "partner"), "code")
-    halves = cells.select(
+    halves = cells.where(F.col("itemid") != F.col("partner")).select(
         F.least("itemid", "partner").alias("itemid1"),
         F.greatest("itemid", "partner").alias("itemid2"),
         F.col("users").alias("common_users"),

@@ -42,7 +42,5 @@ class TextTable:
     def read(self) -> DataFrame:
         """All exported lines as userid, itemid and pref."""
         fields = F.split("value", "\t")
-        return self.lines.read().select(
-            F.nullif(fields[index], F.lit(MISSING)).cast(kind).alias(key)
-            for index, (key, kind) in enumerate(FIELDS.items())
-        )
+        values = (F.nullif(fields[index], F.lit(MISSING)).cast(kind) for index, kind in enumerate(FIELDS.values()))
+        return self.lines.read().select(*values).toDF(*FIELDS)
