@@ -89,5 +89,5 @@ STATEMENTS = {
 
 
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_query_equals_its_sql(spark, data_dir, query):
-    assert_same_table(query(spark, data_dir).toArrow(), run_sql(STATEMENTS[query], data_dir))
+def test_query_equals_its_sql(spark, small_dir, query):
+    assert_same_table(query(spark, small_dir).toArrow(), run_sql(STATEMENTS[query], small_dir))
