@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 
 from coplay.functions.measures import COLUMNS, COSINE, cosine
 from coplay.functions.numbers import is_finite
+from coplay.operators.joins import measure_join
 from coplay.operators.pairs import Audiences, common_users
 from coplay.operators.recommend import LIST_LENGTH, best_unseen
 from coplay.operators.rules import frequent_games
-from coplay.operators.similarity import nearest_neighbours
-from coplay.operators.sparse import measure_join
-from coplay.staging import Rows, staged
+from coplay.operators.similarity import nearest_neighbours, similarity_matrix
+from coplay.staging import Rows, stage, staged
 
 
 def sampled_cosine_pairs(audiences: Audiences, threshold: float, oversampling: int = 4000, seed: int = 0) -> DataFrame:
@@ -56,9 +56,25 @@ def best_unseen_from_neighbours(prefs: Rows, depth: int = 64, length: int = LIST
     """Each user's best unseen games, scored over only the ``depth`` nearest neighbours of their games.
 
     A preference then costs ``depth`` terms instead of a row of the matrix, and the strong links that
-    decide the top of a list are all there.
+    decide the top of a list are all there. A user whom those links leave with a short list is scored
+    exactly, over the whole matrix, so every list is as long as the exact one.
     """
     prefs = staged(prefs)
-    played = prefs.narrowed(lambda rows: rows.drop("pref"))
-    links = nearest_neighbours(Audiences.of(played), k=depth).select("itemid1", "itemid2", "similarity")
-    return best_unseen(prefs, links, length)
+    audiences = Audiences.of(prefs.narrowed(lambda rows: rows.drop("pref")))
+    links = stage(nearest_neighbours(audiences, k=depth).drop("common_users"))
+    lists = stage(best_unseen(prefs, links, length)).frame
+
+    cut_games = links.lookup.where(F.col("place") == depth).select(F.col("itemid1").alias("cut_game"))
+    unseen_games = audiences.games.rows - F.count("itemid")
+    short_users = stage(
+        prefs.frame.join(cut_games, F.col("itemid") == F.col("cut_game"), "left")
+        .unionByName(lists.select("userid", "place"), allowMissingColumns=True)
+        .groupBy("userid")
+        .agg(((F.count("cut_game") > 0) & (F.count("place") < F.least(F.lit(length), unseen_games))).alias("short"))
+        .where("short")
+    )
+    if not short_users.rows:
+        return lists
+    their_prefs = prefs.frame.join(short_users.lookup, "userid", "left_semi")
+    exact = best_unseen(their_prefs, similarity_matrix(audiences), length)
+    return lists.join(short_users.lookup, "userid", "left_anti").unionByName(exact)

@@ -1,4 +1,8 @@
-"""Users with nearly the same games, found by MinHash banding (Broder 1997) and verified exactly."""
+"""Users with nearly the same games, found by MinHash banding (Broder 1997) and verified exactly.
+
+Users with exactly the same games are searched as one *profile*, so a farm of cloned devices costs
+nothing until its pairs are written out.
+"""
 
 from __future__ import annotations
 
@@ -8,8 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coplay.limits import TASK_ROWS
+from coplay.operators.joins import tiled_join
 from coplay.operators.pairs import Audiences, common_users
-from coplay.operators.ranking import with_totals
 from coplay.staging import Stage, stage, task_count
 
 # Roughly the Jaccard similarity that unrelated users get from sharing the most popular games.
@@ -31,38 +35,59 @@ def similar_users(played: DataFrame, threshold: float, least_games: int, miss: f
     Users with fewer than ``least_games`` games aren't considered. No game ever brings its users
     together; only agreeing on a whole band does.
     """
-    played = stage(played, games=F.approx_count_distinct("itemid", 0.1))
-    sized = with_totals(played.frame, "userid", played.metrics["games"], games=F.count("*"))
-    members = stage(sized.where(F.col("games") >= least_games), users=F.sum(1 / F.col("games")))
-    candidates = stage(_sharing_a_band(members, *banding(int(members.metrics["users"] or 0), threshold, miss)))
+    played = stage(played).frame
+    users = stage(_profiles_of_users(played).where(F.col("games") >= least_games))
+    members = stage(played.join(users.lookup, "userid").select("profile", "itemid", "games").distinct())
+    candidates = stage(_sharing_a_band(members, *banding(users.rows, threshold, miss)))
+    clones = users.frame.groupBy("profile", "games").count().where(F.col("count") > 1)
+    alike = _overlaps(members.frame, candidates).where(F.col("jaccard") >= threshold)
+    return _as_user_pairs(alike.union(clones.select("profile", "profile", "games", F.lit(1.0))), users.frame)
 
-    first, second = (members.frame.toDF(f"userid{side}", "itemid", f"games{side}") for side in "12")
-    common = F.count("*")
-    return (
-        first.join(candidates.lookup, "userid1")
-        .join(second.hint("merge"), ["userid2", "itemid"])
-        .groupBy("userid1", "userid2")
-        .agg(
-            common.alias("common_games"),
-            (common / (F.max(F.col("games1") + F.col("games2")) - common)).alias("jaccard"),
-        )
-        .where(F.col("jaccard") >= threshold)
-    )
+
+def _profiles_of_users(played: DataFrame) -> DataFrame:
+    """Every userid with its number of ``games`` and, as ``profile``, a 128-bit fingerprint of that set."""
+    halves = (F.hex(F.bit_xor(F.xxhash64(F.lit(half), "itemid"))) for half in range(2))
+    return played.groupBy("userid").agg(F.count("*").alias("games"), F.concat_ws("-", *halves).alias("profile"))
 
 
 def _sharing_a_band(members: Stage, bands: int, width: int) -> DataFrame:
-    rows = members.frame.select("userid", F.xxhash64("itemid").alias("game"))
-    # Sorted by user, a task finishes most signatures itself; the game's hash spreads the largest users.
+    rows = members.frame.select("profile", F.xxhash64("itemid").alias("game"))
+    # Sorted by profile, a task finishes most signatures itself; the game's hash spreads the largest profiles.
     tasks = task_count(rows, members.rows * bands / TASK_ROWS.of(rows))
-    rows = rows.repartitionByRange(tasks, "userid", "game")
+    rows = rows.repartitionByRange(tasks, "profile", "game")
     least_hashes = (F.min(F.xxhash64("game", "band", F.lit(index))) for index in range(width))
     buckets = stage(
         rows.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
-        .groupBy("userid", "band")
+        .groupBy("profile", "band")
         .agg(F.xxhash64("band", *least_hashes).alias("bucket"))
         .drop("band")
     ).frame
     shared = stage(buckets.groupBy("bucket").count().where(F.col("count") > 1).select("bucket"))
-    # With buckets in the part of users and users in the part of games, this is the pairing of games again.
-    holders = buckets.join(shared.lookup, "bucket").select("bucket", "userid").toDF("userid", "itemid")
-    return common_users(Audiences.of(holders)).drop("common_users").toDF("userid1", "userid2")
+    # With buckets in the part of users and profiles in the part of games, this is the pairing of games again.
+    holders = buckets.join(shared.lookup, "bucket").select("bucket", "profile").toDF("userid", "itemid")
+    return common_users(Audiences.of(holders)).drop("common_users").toDF("profile1", "profile2")
+
+
+def _overlaps(members: DataFrame, candidates: Stage) -> DataFrame:
+    first, second = (members.toDF(f"profile{side}", "itemid", f"games{side}") for side in "12")
+    common = F.count("*")
+    either = F.max(F.col("games1") + F.col("games2")) - common
+    return (
+        first.join(candidates.lookup, "profile1")
+        .join(second.hint("merge"), ["profile2", "itemid"])
+        .groupBy("profile1", "profile2")
+        .agg(common.alias("common_games"), (common / either).alias("jaccard"))
+    )
+
+
+def _as_user_pairs(pairs: DataFrame, users: DataFrame) -> DataFrame:
+    """Every pair of different users whom a pair of profiles stands for, once."""
+    for side in "12":
+        owners = users.select(F.col("profile").alias(f"profile{side}"), F.col("userid").alias(f"owner{side}"))
+        pairs = tiled_join(stage(pairs).frame, owners, [f"profile{side}"])
+    return pairs.where((F.col("profile1") != F.col("profile2")) | (F.col("owner1") < F.col("owner2"))).select(
+        F.least("owner1", "owner2").alias("userid1"),
+        F.greatest("owner1", "owner2").alias("userid2"),
+        "common_games",
+        "jaccard",
+    )

@@ -25,6 +25,12 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or ())
 
 
+def has_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether any path matches ``pattern``. Unlike :func:`glob` it fetches no names."""
+    file_system, location = _resolve(spark, pattern)
+    return len(file_system.globStatus(location) or ()) > 0
+
+
 def create_file(spark: SparkSession, path: str, text: str = "") -> None:
     """Write a small new file; fails if it exists."""
     file_system, location = _resolve(spark, path)

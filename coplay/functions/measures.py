@@ -24,7 +24,7 @@ from types import SimpleNamespace
 
 from pyspark.sql import functions as F
 
-log = logging.getLogger(__name__)
+logger = logging.getLogger(__name__)
 
 COLUMNS = SimpleNamespace(sqrt=F.sqrt, log1p=F.log1p, where=lambda test, yes, no: F.when(test, yes).otherwise(no))
 
@@ -103,5 +103,5 @@ def measure_named(name: str, strict: bool = False) -> Measure:
     if name not in MEASURES:
         if strict:
             raise ValueError(f"unknown measure {name!r}; choose from {', '.join(MEASURES)}")
-        log.warning("unknown measure %r, using %s", name, COOCCURRENCE.name)
+        logger.warning("unknown measure %r, using %s", name, COOCCURRENCE.name)
     return MEASURES.get(name, COOCCURRENCE)

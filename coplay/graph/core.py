@@ -2,34 +2,30 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coplay.staging import Stage, concurrently, stage
+from coplay.operators.ranking import with_totals
+from coplay.staging import Rows, Stage, stage, staged
 
 
-def dense_core(ratings: DataFrame, per_user: int, per_game: int) -> DataFrame:
+def dense_core(ratings: Rows, per_user: int, per_game: int) -> DataFrame:
     """The largest subset in which every user has ``per_user`` ratings and every game ``per_game``.
 
     Each row comes with its ``user_degree`` and ``game_degree`` in that subset. Dropping a thin user can
-    make a game thin and the other way about, so both are peeled until neither is left.
+    make a game thin and the other way about, so both are peeled until neither is left. The surviving
+    games determine the surviving users, so a pass stores only those and never rewrites the ratings.
     """
-    columns = ratings.columns
+    ratings = staged(ratings).frame
+    is_thin = F.col("game_degree") < per_game
+
+    def game_degrees(rows: DataFrame) -> Stage:
+        return stage(rows.groupBy("itemid").agg(F.count("*").alias("game_degree")), thin=F.count_if(is_thin))
+
+    games = game_degrees(ratings)
     while True:
-        ratings = stage(ratings).frame
-        users, games = concurrently(
-            ratings.sparkSession,
-            partial(_degrees, ratings, "userid", "user_degree", per_user),
-            partial(_degrees, ratings, "itemid", "game_degree", per_game),
-        )
-        if not (users.metrics["thin"] or games.metrics["thin"]):
-            described = ratings.join(users.lookup, "userid").join(games.lookup, "itemid")
-            return described.select(*columns, "user_degree", "game_degree")
-        ratings = ratings.join(users.lookup.where(F.col("user_degree") < per_user), "userid", "left_anti")
-        ratings = ratings.join(games.lookup.where(F.col("game_degree") < per_game), "itemid", "left_anti")
-
-
-def _degrees(ratings: DataFrame, key: str, name: str, least: int) -> Stage:
-    return stage(ratings.groupBy(key).agg(F.count("*").alias(name)), thin=F.count_if(F.col(name) < least))
+        kept = ratings.join(games.lookup.where(~is_thin), "itemid", "left_semi")
+        kept = with_totals(kept, "userid", games.rows, user_degree=F.count("*")).where(F.col("user_degree") >= per_user)
+        games = game_degrees(kept)
+        if not games.metrics["thin"]:
+            return kept.join(games.lookup, "itemid").select(*ratings.columns, "user_degree", "game_degree")

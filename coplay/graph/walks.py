@@ -1,4 +1,4 @@
-"""Where following the links leads: centrality, distances and walks from a user's games."""
+"""Where following the links leads: exposure, centrality, distances and walks from a user's games."""
 
 from __future__ import annotations
 
@@ -12,10 +12,26 @@ from pyspark.sql import functions as F
 from coplay.graph.neighbour_graph import NeighbourGraph
 from coplay.operators.ranking import rank_all, with_totals
 from coplay.operators.recommend import LIST_LENGTH, best_unseen
-from coplay.staging import scratch_table, stage
+from coplay.staging import stage
 
-# Power iterations between two stages. More save writes but make plans deeper.
+# Power iterations, and hops of a search, between two stages. More save writes but make plans deeper.
 _STEPS_PER_STAGE = 8
+_HOPS_PER_STAGE = 4
+
+
+def exposure(graph: NeighbourGraph) -> DataFrame:
+    """Every itemid with its users, the games that link to it (``referrers``) and the sum of their users."""
+    referrals = graph.edges.frame.join(graph.games.lookup, F.col("src") == F.col("itemid"))
+    return (
+        referrals.select(F.col("dst").alias("itemid"), F.col("users").alias("referrer_users"))
+        .unionByName(graph.games.frame, allowMissingColumns=True)
+        .groupBy("itemid")
+        .agg(
+            F.max("users").alias("users"),
+            F.count("referrer_users").alias("referrers"),
+            F.zeroifnull(F.sum("referrer_users")).alias("referrer_users"),
+        )
+    )
 
 
 def pagerank(graph: NeighbourGraph, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
@@ -47,22 +63,20 @@ def reach_from_popular(graph: NeighbourGraph, one_in: int = 10) -> DataFrame:
     The top one in ``one_in`` games are starts. Both values are null for a game that no path reaches.
     """
     chart = rank_all(graph.games.frame, [F.desc("users"), "itemid"])
-    is_start = F.col("place") <= math.ceil(chart.rows / one_in)
-    reach = chart.frame.select(
-        "itemid", F.when(is_start, F.struct(F.lit(0).alias("hops"), F.col("itemid").alias("nearest_start"))).alias("way")
-    )
-    hops, frontier = 0, chart.rows
-    while frontier:
-        onward = (
-            reach.where(F.col("way.hops") == hops)
-            .join(graph.edges.lookup, F.col("itemid") == F.col("src"))
-            .select("dst", F.col("way").withField("hops", F.lit(hops + 1)))
-        )
-        hops += 1
-        shortest = reach.union(onward).groupBy("itemid").agg(F.min("way").alias("way"))
-        step = stage(shortest, scratch_table, frontier=F.count_if(F.col("way.hops") == hops))
-        reach, frontier = step.frame, step.metrics["frontier"]
-    return reach.select("itemid", "way.*")
+    starts = chart.frame.where(F.col("place") <= math.ceil(chart.rows / one_in))
+    reached = starts.select("itemid", F.lit(0), "itemid").toDF("src", "hops", "nearest_start")
+    # A loop of no length carries every game that has been reached into the next step.
+    loops = graph.games.frame.select("itemid", "itemid", F.lit(0))
+    edges = stage(graph.edges.frame.select("src", "dst", F.lit(1).alias("length")).union(loops))
+    shortest = F.min(F.struct((F.col("hops") + F.col("length")).alias("hops"), "nearest_start")).alias("way")
+    searched = farthest = 0
+    while farthest == searched:
+        for frontier in range(searched, searched + _HOPS_PER_STAGE):
+            steps = reached.join(edges.lookup, "src").where((F.col("length") == 0) | (F.col("hops") == frontier))
+            reached = steps.groupBy(F.col("dst").alias("src")).agg(shortest).select("src", "way.*")
+        latest = stage(reached, farthest=F.max("hops"))
+        reached, farthest, searched = latest.frame, latest.metrics["farthest"], searched + _HOPS_PER_STAGE
+    return graph.games.frame.select("itemid").join(latest.lookup.withColumnRenamed("src", "itemid"), "itemid", "left")
 
 
 def walk_links(graph: NeighbourGraph, step_weights: Sequence[float]) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from coplay.functions.measures import MEASURES
 from coplay.operators.pairs import Audiences
-from coplay.operators.preferences import SCHEMES, Usage, as_triples, preference_table, preferences
+from coplay.operators.preferences import SCHEMES, Usage, preferences, preferences_by_scheme
 from coplay.operators.recommend import link_terms, stage_both
 from coplay.operators.similarity import neighbours_by_name
 
@@ -21,17 +21,17 @@ def blend_features(model_usage: Usage, scoring_usage: Usage) -> DataFrame:
     links = (
         neighbours_by_name(Audiences.of(preferences(model_usage)), list(MEASURES))
         .groupBy("itemid1", "itemid2")
-        .agg(*(F.sum(F.when(F.col("measure") == name, F.col("similarity")).otherwise(0)).alias(name) for name in MEASURES))
+        .pivot("measure", list(MEASURES))
+        .sum("similarity")
+        .fillna(0.0)
     )
-    shares = F.col("playtime_ratio"), F.col("open_ration")
-    prefs = as_triples(preference_table(scoring_usage), *(rule(*shares).alias(name) for name, rule in SCHEMES.items()))
     # The logarithm puts the unbounded Euclidean measure on a scale with the others.
     scores = (
         F.log1p(F.greatest(F.sum(F.col(measure) * F.col(scheme)), F.lit(0.0))).alias(f"{measure}_{scheme}")
         for measure, scheme in product(MEASURES, SCHEMES)
     )
     return (
-        link_terms(*stage_both(prefs.drop("pref"), links))
+        link_terms(*stage_both(preferences_by_scheme(scoring_usage), links))
         .groupBy("userid", F.col("itemid2").alias("itemid"))
         .agg(*scores)
         .join(scoring_usage.played, ["userid", "itemid"], "left_anti")

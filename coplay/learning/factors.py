@@ -16,7 +16,7 @@ from pyspark.sql.types import ArrayType
 
 from coplay.limits import TASK_ROWS
 from coplay.operators.preferences import Usage
-from coplay.operators.ranking import rank_all, top_k, with_codes
+from coplay.operators.ranking import rank_all, top_k
 from coplay.operators.recommend import LIST_LENGTH
 from coplay.sources.schemas import BIGINT, DOUBLE, STRING, schema_of
 from coplay.staging import concurrently, stage, task_count
@@ -34,23 +34,24 @@ def fit_factors(usage: Usage, rank: int = 16, sweeps: int = 5, seed: int = 1) ->
     """One vector of ``factors`` per id, of ``kind`` 'user' or 'game', by alternating least squares.
 
     The solver gathers all users of a game in one task. A game with more than a task can take is
-    therefore trained as several, each with a share of its users, and their vectors are added.
+    therefore trained as several, each with a share of its users, and their vectors are added. Ids are
+    numbered in sorted order because the starting point follows the numbers, and must not follow row order.
     """
     rows = usage.frame
     spark, task_rows = rows.sparkSession, TASK_ROWS.of(rows)
     sizes, users = concurrently(
         spark,
         lambda: stage(rows.groupBy("itemid").count(), pairs=F.sum("count")),
-        lambda: with_codes(rows.select("userid").distinct()),
+        lambda: rank_all(rows.select("userid").distinct(), ["userid"]),
     )
     if not users.rows:
         return spark.createDataFrame([], FACTORS)
     share = F.pmod(F.xxhash64("userid"), F.ceil(F.col("count") / task_rows))
     shared = rows.join(sizes.lookup, "itemid").withColumn("share", share)
-    games = with_codes(shared.select("itemid", "share").distinct())
+    games = rank_all(shared.select("itemid", "share").distinct(), ["itemid", "share"])
     evidence = (
-        shared.join(games.lookup.withColumnRenamed("code", "item"), ["itemid", "share"])
-        .join(users.lookup.withColumnRenamed("code", "user"), "userid")
+        shared.join(games.lookup.withColumnRenamed("place", "item"), ["itemid", "share"])
+        .join(users.lookup.withColumnRenamed("place", "user"), "userid")
         .select("user", "item", F.log1p(F.col("playtime") / _UNIT_PLAYTIME).alias("rating"))
     )
     blocks = task_count(rows, sizes.metrics["pairs"] / task_rows / 2)
@@ -59,9 +60,9 @@ def fit_factors(usage: Usage, rank: int = 16, sweeps: int = 5, seed: int = 1) ->
     ).setNumBlocks(blocks).fit(evidence)
 
     factors = F.col("features").cast("array<double>")
-    user_vectors = model.userFactors.join(users.lookup, F.col("id") == F.col("code"))
+    user_vectors = model.userFactors.join(users.lookup, F.col("id") == F.col("place"))
     game_vectors = (
-        model.itemFactors.join(games.lookup, F.col("id") == F.col("code"))
+        model.itemFactors.join(games.lookup, F.col("id") == F.col("place"))
         .groupBy("itemid")
         .agg(F.array(*(F.sum(factors[index]) for index in range(rank))), F.lit("game"))
     )

@@ -30,3 +30,6 @@ TASK_TERMS = Limit("spark.coplay.taskTerms", 32_000_000)
 
 # Most rows of one key that either side of a many-to-many join puts into one tile.
 TILE_SIDE = Limit("spark.coplay.tileSide", 2048)
+
+# Batches after which the entries of a streaming job's ledger are folded into one, which bounds the cost of reading it.
+FOLD_EVERY = Limit("spark.coplay.foldEvery", 16)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coplay.functions.arrays import for_each
-from coplay.functions.numbers import share
+from coplay.functions.numbers import half_even, share
 from coplay.operators.ranking import top_k
 from coplay.sources.offers import identified
 
@@ -76,6 +76,23 @@ def precision_recall_by_scope(recommended: DataFrame, truth: DataFrame) -> DataF
     return _totals(users.where((F.col("scope") == "all") | _on_both_sides()), scopes)
 
 
+def precision_recall_by_activity(recommended: DataFrame, truth: DataFrame, history: DataFrame) -> DataFrame:
+    """The totals for users on either side, in bands by their number of rows in ``history``.
+
+    A band runs from its ``least_games`` (0, 1, 2, 4, 8, ...) to the next. Each rate comes with its
+    standard error over users, which tells a real difference from luck.
+    """
+    games = history.groupBy("userid").agg(F.count("*").alias("games"))
+    least_games = F.zeroifnull(F.expr("shiftleft(1L, length(bin(games)) - 1)")).alias("least_games")
+    errors = {"recall_error": _ratio_error("hits", "truth"), "precision_error": _ratio_error("hits", "recommended")}
+    return (
+        _user_counts(recommended, truth, ())
+        .join(games, "userid", "left")
+        .groupBy(least_games)
+        .agg(F.count("*").alias("users"), *_totals_and_rates(), *(value.alias(name) for name, value in errors.items()))
+    )
+
+
 def ranking_quality(scores: DataFrame, truth: DataFrame, depths: Sequence[int]) -> DataFrame:
     """Per depth ``k``: hit rate, reciprocal rank, average precision and normalised discounted gain.
 
@@ -131,15 +148,23 @@ def _user_counts(recommended: DataFrame, truth: DataFrame, variants: Variants) -
 def _totals(users: DataFrame, variants: Variants) -> DataFrame:
     # A row of zeros gives every variant a result even if no user counts for it.
     zeros = users.sparkSession.range(1).select(*([for_each(variants)] if variants else []), *[F.lit(0)] * len(_COUNTS))
-    return (
-        users.select(*_names(variants), *_COUNTS)
-        .union(zeros)
-        .groupBy(*_names(variants))
-        .agg(
-            F.sum("truth").alias("truth_total"),
-            F.sum("recommended").alias("recommended_total"),
-            F.sum("hits").alias("hits"),
-        )
-        .withColumn("recall_rate", share("hits", "truth_total"))
-        .withColumn("precision_rate", share("hits", "recommended_total"))
-    )
+    return users.select(*_names(variants), *_COUNTS).union(zeros).groupBy(*_names(variants)).agg(*_totals_and_rates())
+
+
+def _totals_and_rates() -> list[Column]:
+    truth, recommended, hits = map(F.sum, _COUNTS)
+    return [
+        truth.alias("truth_total"),
+        recommended.alias("recommended_total"),
+        hits.alias("hits"),
+        share(hits, truth).alias("recall_rate"),
+        share(hits, recommended).alias("precision_rate"),
+    ]
+
+
+def _ratio_error(part: str, whole: str) -> Column:
+    """Aggregate: the standard error of sum(part) / sum(whole), from each row's departure from that ratio."""
+    x, y = F.col(part).cast("double"), F.col(whole).cast("double")
+    ratio = F.try_divide(F.sum(x), F.sum(y))
+    departures = F.sum(x * x) - 2 * ratio * F.sum(x * y) + ratio * ratio * F.sum(y * y)
+    return half_even(F.try_divide(F.sqrt(F.abs(departures)), F.sum(y)))

@@ -15,10 +15,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coplay.functions.measures import cooccurrence
-from coplay.operators.pairs import Audiences
+from coplay.operators.blocks import Arrays, Product, near_top
+from coplay.operators.joins import measure_join
+from coplay.operators.pairs import Audiences, of_side
 from coplay.operators.ranking import top_k
-from coplay.operators.sparse import measure_join, multiply
-from coplay.operators.stripes import Arrays, Product, near_top
+from coplay.operators.sparse import multiply
 from coplay.staging import stage
 
 # Each further giant may double the number of classes, so more than these never pay.
@@ -48,26 +49,18 @@ def neighbour_candidates(audiences: Audiences, giants: list, k: int) -> DataFram
     games = stage(classes.join(audiences.games.lookup, "itemid").select("itemid", "code", "users", "giants"))
     front_runners = stage(top_k(games.frame, ["giants"], ["users", "itemid"], k + 1).select("itemid"))
 
-    coded = members.join(games.lookup, "itemid")
-    left = coded.select(
-        "userid",
-        *(F.col(name).alias(f"{name}1") for name in ("code", "users", "giants")),
-        (~is_giant).cast("double").alias("ordinary"),
-    )
+    coded, traits = members.join(games.lookup, "itemid"), ["code", "users", "giants"]
+    row, column = of_side(traits, "1"), of_side(traits, "2")
     partners = coded.where(~is_giant).union(coded.where(is_giant).join(front_runners.lookup, "itemid", "left_semi"))
-    right = partners.select("userid", "code", F.col("users").alias("users2"), F.col("giants").alias("giants2"))
+    left = coded.select("userid", *traits, (~is_giant).cast("double")).toDF("userid", *row, "ordinary")
+    right = partners.select("userid", *traits).toDF("userid", *column)
 
     def screen(cells: Arrays) -> np.ndarray:
         common = cells["ordinary"] + np.bitwise_count(cells["giants1"] & cells["giants2"])
         similarity = cooccurrence(np, cells | {"common": common})
-        return near_top(np.where(cells["code1"] == cells["code"], np.nan, similarity), cells, k, None)
+        return near_top(np.where(cells["code1"] == cells["code2"], np.nan, similarity), cells, k, None)
 
-    product = Product(
-        row=["code1", "users1", "giants1"],
-        terms={"ordinary": lambda entries: entries["ordinary"]},
-        screen=screen,
-        traits=["users2", "giants2"],
-    )
+    product = Product(row, column, {"ordinary": lambda entries: entries["ordinary"]}, screen)
     cells = multiply(left, right, measure_join(left, right, ["userid"]), product)
     common = F.col("ordinary").cast("long") + F.bit_count(F.col("giants1").bitwiseAND(F.col("giants2")))
-    return audiences.describe(cells.select("code1", "code", common.alias("common")))
+    return audiences.describe(cells.select("code1", "code2", common.alias("common")))

@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coplay.functions.measures import COLUMNS, cooccurrence
-from coplay.operators.ranking import with_codes
-from coplay.operators.sparse import measure_join, multiply
-from coplay.operators.stripes import Product
+from coplay.operators.blocks import Product
+from coplay.operators.joins import measure_join
+from coplay.operators.sparse import multiply
 from coplay.sources.schemas import BIGINT, STRING, schema_of
-from coplay.staging import Stage, concurrently, stage
+from coplay.staging import Stage, stage
 
 GAME_COUNTS = schema_of(itemid=STRING, users=BIGINT)
 PAIR_COUNTS = schema_of(itemid1=STRING, itemid2=STRING, common_users=BIGINT)
@@ -32,18 +32,12 @@ def pair_count_changes(changes: Stage) -> DataFrame:
     is paired with the user's others, so the work follows the changes and not the whole history.
     """
     rows, changed = changes.frame, F.col("change") != 0
-    games, load = concurrently(
-        rows.sparkSession,
-        lambda: with_codes(rows.select("itemid").distinct()),
-        lambda: measure_join(rows.where(changed), rows, ["userid"]),
-    )
-    coded = rows.join(games.lookup, "itemid")
-    left = coded.where(changed).select("userid", "itemid", "change")
+    left = rows.where(changed).select("userid", "itemid", "change")
     # A changed partner counts half, since the pair is met again from its side. A game that came and
     # one that went cancel out, as they should: the user never had both.
-    right = coded.select("userid", "code", F.when(changed, 0.5).otherwise(1.0).alias("weight"))
-    product = Product(["itemid"], {"users": lambda entries: entries["change"] * entries["weight"]})
-    cells = multiply(left, right, load, product).join(games.lookup.withColumnRenamed("itemid", "partner"), "code")
+    right = rows.select("userid", "itemid", F.when(changed, 0.5).otherwise(1.0)).toDF("userid", "partner", "weight")
+    product = Product(["itemid"], ["partner"], {"users": lambda entries: entries["change"] * entries["weight"]})
+    cells = multiply(left, right, measure_join(left, right, ["userid"]), product)
     halves = cells.where(F.col("itemid") != F.col("partner")).select(
         F.least("itemid", "partner").alias("itemid1"),
         F.greatest("itemid", "partner").alias("itemid2"),

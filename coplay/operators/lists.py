@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from coplay.functions.arrays import collect_in_order
 from coplay.functions.measures import COSINE
 from coplay.functions.numbers import half_even
+from coplay.operators.joins import tiled_join
 from coplay.operators.pairs import Audiences
 from coplay.operators.ranking import rank_all, top_k
-from coplay.operators.recommend import LIST_LENGTH, SCORE_PLACES, all_scores, best_unseen, stage_both
+from coplay.operators.recommend import LIST_LENGTH, SCORE_PLACES, all_scores, as_published, best_unseen, stage_both
 from coplay.operators.similarity import NEIGHBOURS, similarity_matrix
-from coplay.operators.sparse import measure_join, tiled_join
 from coplay.staging import Rows, concurrently, stage, staged
 
 
@@ -51,7 +51,7 @@ def with_popular_fallback(ratings: Rows, links: Rows, other_users: DataFrame, le
     It starts with the scored games (origin 'similar') and is filled with the most rated ones ('popular').
     """
     ratings, links = stage_both(ratings, links)
-    similar = stage(best_unseen(ratings, links, length)).frame
+    similar = stage(as_published(best_unseen(ratings, links, length))).frame
     everyone = ratings.frame.select("userid").union(other_users.select("userid")).where(F.col("userid").isNotNull())
     gaps = (
         similar.select("userid", "place")
@@ -62,18 +62,15 @@ def with_popular_fallback(ratings: Rows, links: Rows, other_users: DataFrame, le
     popular = popular_unseen(gaps, ratings.frame, taken=similar).select(
         "userid", "itemid", (length - F.col("wanted") + F.col("place")).alias("place"), F.lit("popular").alias("origin")
     )
-    pref = half_even(F.col("pref"), SCORE_PLACES).alias("pref")
-    scored = similar.select("userid", "itemid", "place", F.lit("similar").alias("origin"), pref)
+    scored = similar.select("userid", "itemid", "place", F.lit("similar").alias("origin"), "pref")
     return scored.unionByName(popular, allowMissingColumns=True)
 
 
 def with_reasons(ratings: Rows, links: Rows, length: int = LIST_LENGTH, reasons: int = 3) -> DataFrame:
     """Each user's best unrated games, with the rated games that add most to each (``because_of``)."""
     ratings, links = stage_both(ratings, links)
-    lists = best_unseen(ratings, links, length)
-    chosen = stage(
-        lists.select("userid", F.col("itemid").alias("itemid2"), half_even(F.col("pref"), SCORE_PLACES).alias("score"))
-    )
+    lists = as_published(best_unseen(ratings, links, length))
+    chosen = stage(lists.select("userid", F.col("itemid").alias("itemid2"), F.col("pref").alias("score")))
     terms = (
         ratings.frame.withColumnRenamed("itemid", "itemid1")
         .join(chosen.lookup, "userid")
@@ -93,8 +90,8 @@ def with_reasons(ratings: Rows, links: Rows, length: int = LIST_LENGTH, reasons:
 
 def best_audience(ratings: Rows, links: Rows, size: int) -> DataFrame:
     """Per game the ``size`` best-scoring users who haven't rated it, and how many ``candidates`` it had."""
-    scores = all_scores(ratings, links).where(~F.col("seen"))
-    scores = stage(scores.select("itemid", "userid", half_even(F.col("pref"), SCORE_PLACES).alias("pref"))).frame
+    scores = as_published(all_scores(ratings, links)).where(~F.col("seen"))
+    scores = stage(scores.select("itemid", "userid", "pref")).frame
     candidates = stage(scores.groupBy("itemid").agg(F.count("*").alias("candidates")))
     return top_k(scores, ["itemid"], [F.desc("pref"), "userid"], size).join(candidates.lookup, "itemid")
 
@@ -107,12 +104,12 @@ def predict_from_neighbours(training: Rows, tests: Rows, k: int = NEIGHBOURS) ->
     training, tests = staged(training), staged(tests).frame
     asked = tests.select("userid", F.col("itemid").alias("itemid1"))
     known = training.frame.withColumnRenamed("itemid", "itemid2")
-    audiences, load = concurrently(
-        tests.sparkSession, lambda: Audiences.of(training), lambda: measure_join(asked, known, ["userid"])
+    audiences, options = concurrently(
+        tests.sparkSession, lambda: Audiences.of(training), lambda: tiled_join(asked, known, ["userid"])
     )
     similarity = F.col("similarity")
     matrix = similarity_matrix(audiences, COSINE).where(similarity > 0)
-    sources = tiled_join(asked, known, load).join(matrix.hint("merge"), ["itemid1", "itemid2"])
+    sources = options.join(matrix.hint("merge"), ["itemid1", "itemid2"])
     predictions = (
         top_k(sources, ["userid", "itemid1"], [half_even(similarity, COSINE.places).desc(), "itemid2"], k)
         .groupBy("userid", F.col("itemid1").alias("itemid"))

@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
+from collections.abc import Collection
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coplay.operators.ranking import with_codes
-from coplay.operators.sparse import JoinLoad, measure_join, multiply
-from coplay.operators.stripes import Arrays, Product
-from coplay.staging import Rows, Stage, concurrently, staged
+from coplay.operators.blocks import Arrays, Formula, Product
+from coplay.operators.joins import JoinLoad, measure_join
+from coplay.operators.sparse import multiply
+from coplay.staging import Rows, Stage, concurrently, stage, staged
 
 _TERMS = {
     "dot": lambda entries: entries["pref1"] * entries["pref2"],
@@ -20,13 +20,18 @@ _TERMS = {
 }
 
 
+def of_side(names: Collection[str], side: str) -> list[str]:
+    """The names that columns go by for the first ('1') or the second ('2') game of a pair."""
+    return [name + side for name in names]
+
+
 @dataclass(frozen=True)
 class Audiences:
     """Who has which game, stored and measured so that games can be paired."""
 
     # One row per userid and itemid, with a finite pref if a measure needs one.
     members: DataFrame
-    # One row per itemid: its code, its users and, given prefs, the sum of their squares.
+    # One row per itemid: its users, given prefs the sum of their squares, and a code that travels for the long id.
     games: Stage
     load: JoinLoad
     # The number of users.
@@ -38,10 +43,9 @@ class Audiences:
         totals = [F.count("*").alias("users")]
         if "pref" in members.columns:
             totals.append(F.sum(F.col("pref") * F.col("pref")).alias("squares"))
+        coded = members.groupBy("itemid").agg(*totals).withColumn("code", F.monotonically_increasing_id())
         games, load = concurrently(
-            members.sparkSession,
-            lambda: with_codes(members.groupBy("itemid").agg(*totals)),
-            lambda: measure_join(members, members, ["userid"]),
+            members.sparkSession, lambda: stage(coded), lambda: measure_join(members, members, ["userid"])
         )
         return cls(members, games, load, load.keys)
 
@@ -50,7 +54,7 @@ class Audiences:
         members = self.members.join(games.lookup, "itemid", "left_semi")
         return Audiences(members, games, measure_join(members, members, ["userid"]), self.population)
 
-    def pair_sums(self, needs: Collection[str] = (), screen: Callable[[Arrays], np.ndarray] | None = None) -> DataFrame:
+    def pair_sums(self, needs: Collection[str] = (), screen: Formula | None = None) -> DataFrame:
         """One row per ordered pair of different games with a common user.
 
         It holds itemid1, itemid2 and the fields that :mod:`coplay.functions.measures` describes, of
@@ -58,32 +62,25 @@ class Audiences:
         ``is_self`` marking a game's cell with itself, and may thin out pairs that the caller would drop.
         """
         terms = {name: term for name, term in _TERMS.items() if name in needs}
-        traits = [name for name in ("users", "squares") if screen is not None and name in needs]
-        carried = traits + (["pref"] if terms else [])
+        traits = ["code", *(name for name in ("users", "squares") if screen is not None and name in needs)]
+        carried = [*traits, "pref"] if terms else traits
         population = self.population
 
         def screen_cells(cells: Arrays) -> np.ndarray:
-            is_self = cells["code1"] == cells["code"]
+            is_self = cells["code1"] == cells["code2"]
             return screen(cells | {"common": cells["matches"], "population": population, "is_self": is_self})
 
         coded = self.members.join(self.games.lookup, "itemid")
-        left = coded.select("userid", *(F.col(name).alias(f"{name}1") for name in ("code", *carried)))
-        right = coded.select("userid", "code", *(F.col(name).alias(f"{name}2") for name in carried))
-        product = Product(
-            row=[f"{name}1" for name in ("code", *traits)],
-            terms=terms,
-            screen=None if screen is None else screen_cells,
-            traits=[f"{name}2" for name in traits],
-        )
+        left, right = (coded.select("userid", *carried).toDF("userid", *of_side(carried, side)) for side in "12")
+        product = Product(of_side(traits, "1"), of_side(traits, "2"), terms, screen and screen_cells)
         cells = multiply(left, right, self.load, product)
-        return self.describe(cells.select("code1", "code", F.col("matches").alias("common"), *terms))
+        return self.describe(cells.select("code1", "code2", F.col("matches").alias("common"), *terms))
 
     def describe(self, cells: DataFrame) -> DataFrame:
-        """The cells of different games, with both games' ids and totals in place of code1 and code."""
-        pairs = cells.withColumnRenamed("code", "code2").where(F.col("code1") != F.col("code2"))
+        """The cells of different games, with both games' ids and totals in place of code1 and code2."""
+        pairs = cells.where(F.col("code1") != F.col("code2"))
         for side in "12":
-            games = self.games.lookup.toDF(*(name + side for name in self.games.frame.columns))
-            pairs = pairs.join(games, f"code{side}")
+            pairs = pairs.join(self.games.lookup.toDF(*of_side(self.games.frame.columns, side)), f"code{side}")
         return pairs.drop("code1", "code2").withColumn("population", F.lit(self.population).cast("long"))
 
 

@@ -90,6 +90,13 @@ def preferences(usage: Usage, scheme: str = OPENS_SQUARED) -> DataFrame:
     return as_triples(preference_table(usage, scheme))
 
 
+def preferences_by_scheme(usage: Usage) -> DataFrame:
+    """The userid and itemid of every preference, with its value under each scheme in a column of that name."""
+    shares = F.col("playtime_ratio"), F.col("open_ration")
+    values = (formula(*shares).alias(name) for name, formula in SCHEMES.items())
+    return as_triples(preference_table(usage), *values).drop("pref")
+
+
 def most_played(plays: DataFrame, games: int) -> DataFrame:
     """Each user's ``games`` games of greatest total playtime, as userid and itemid."""
     playtime = plays.groupBy("userid", "itemid").agg(F.sum("playtime").alias("playtime"))

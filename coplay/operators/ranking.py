@@ -17,10 +17,6 @@ Order = Sequence[Column | str]
 _ROW_BITS = 33
 
 
-def _partition_and_row(name: str) -> tuple[Column, Column]:
-    return F.shiftright(name, _ROW_BITS), F.col(name).bitwiseAND((1 << _ROW_BITS) - 1)
-
-
 def top_k(frame: DataFrame, keys: Sequence[str], order: Order, k: int) -> DataFrame:
     """The first ``k`` rows of each group, with their ``place`` from 1.
 
@@ -34,7 +30,7 @@ def top_k(frame: DataFrame, keys: Sequence[str], order: Order, k: int) -> DataFr
 def rank_all(frame: DataFrame, order: Order) -> Stage:
     """All rows with their ``place`` in one total order, from a range-partitioned sort."""
     ordered = stage(frame.orderBy(*order).withColumn("place", F.monotonically_increasing_id()))
-    partition, row = _partition_and_row("place")
+    partition, row = F.shiftright("place", _ROW_BITS), F.col("place").bitwiseAND((1 << _ROW_BITS) - 1)
     # One count per partition is all that leaves the executors.
     counts = dict(ordered.frame.groupBy(partition).count().collect())
     sizes = (counts.get(index, 0) for index in range(max(counts, default=0)))
@@ -68,14 +64,3 @@ def with_totals(frame: DataFrame, key: str, largest_group: int, **totals: Column
         return frame.withColumns({name: total.over(Window.partitionBy(key)) for name, total in totals.items()})
     groups = stage(frame.groupBy(key).agg(*(total.alias(name) for name, total in totals.items())))
     return frame.join(groups.lookup, key).select(*frame.columns, *totals)
-
-
-def with_codes(frame: DataFrame) -> Stage:
-    """Every row with a distinct, small, non-negative ``code``, without sorting.
-
-    Partitions take turns, so the codes have gaps only where partitions differ in size.
-    """
-    partition, row = _partition_and_row("code")
-    numbered = stage(frame.withColumn("code", F.monotonically_increasing_id()), last_partition=F.max(partition))
-    partitions = (numbered.metrics["last_partition"] or 0) + 1
-    return numbered.narrowed(lambda rows: rows.withColumn("code", row * partitions + partition))

@@ -7,7 +7,7 @@ columns in ``by``; each variant is scored and cut on its own.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 import numpy as np
@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 from coplay.functions.days import epoch_seconds
 from coplay.functions.numbers import half_even
 from coplay.limits import TASK_ROWS
-from coplay.operators.ranking import top_fraction, top_k, with_codes
+from coplay.operators.blocks import Formula, Product, near_top
+from coplay.operators.joins import measure_join
+from coplay.operators.ranking import top_fraction, top_k
 from coplay.operators.similarity import NEIGHBOURS
-from coplay.operators.sparse import measure_join, multiply
-from coplay.operators.stripes import Arrays, Product, near_top
+from coplay.operators.sparse import multiply
 from coplay.staging import Rows, Stage, concurrently, staged, task_count
 
 # Games in a user's list unless a job says otherwise.
@@ -111,6 +112,11 @@ def cut_lists(scores: DataFrame, length: int, places: int, by: Sequence[str] = (
     return top_k(scores, ["userid", *by], [half_even(F.col("pref"), places).desc(), "itemid"], length)
 
 
+def as_published(scores: DataFrame) -> DataFrame:
+    """The rows with their pref at the decimals at which it is compared, free of the noise of summation."""
+    return scores.withColumn("pref", half_even(F.col("pref"), SCORE_PLACES))
+
+
 def as_documents(lists: DataFrame, moment: datetime, separator: str = "") -> DataFrame:
     """Rows for the store: ``recommid`` joins user and game by ``separator``; ``ts`` is the epoch second."""
     return lists.select(
@@ -123,11 +129,7 @@ def as_documents(lists: DataFrame, moment: datetime, separator: str = "") -> Dat
 
 
 def score_cells(
-    prefs: Rows,
-    links: Rows,
-    terms: Mapping[str, Callable[[Arrays], np.ndarray]],
-    screen: Callable[[Arrays], np.ndarray] | None = None,
-    by: Sequence[str] = (),
+    prefs: Rows, links: Rows, terms: Mapping[str, Formula], screen: Formula | None = None, by: Sequence[str] = ()
 ) -> DataFrame:
     """The product of preferences and links: the sums of ``terms`` per userid, ``by`` and itemid.
 
@@ -136,15 +138,11 @@ def score_cells(
     """
     prefs, links = (side.frame for side in stage_both(prefs, links))
     on = _join_columns(prefs, links, by)
-    left = prefs.withColumnRenamed("itemid", "itemid1")
-    target = ["itemid2", *on[1:]]
-    games, load = concurrently(
-        prefs.sparkSession, lambda: with_codes(links.select(*target).distinct()), lambda: measure_join(left, links, on)
-    )
-    to_others = links.join(games.lookup, target).select(*on, "code", "similarity")
-    to_itself = games.frame.select(*target, "code", F.lit(float("nan")))
-    cells = multiply(left, to_others.union(to_itself), load, Product(["userid", *by], terms, screen))
-    return cells.join(games.lookup.select("code", F.col("itemid2").alias("itemid")), "code").drop("code")
+    left = prefs.select("userid", *by, F.col("itemid").alias("itemid1"), "pref")
+    to_itself = links.select(*on[1:], "itemid2").distinct().select("itemid2", "*", F.lit(float("nan")))
+    right = links.select(*on, "itemid2", "similarity").union(to_itself)
+    cells = multiply(left, right, measure_join(left, links, on), Product(["userid", *by], ["itemid2"], terms, screen))
+    return cells.withColumnRenamed("itemid2", "itemid")
 
 
 def _join_columns(prefs: DataFrame, links: DataFrame, by: Sequence[str]) -> list[str]:

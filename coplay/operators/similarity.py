@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from coplay.functions.measures import COLUMNS, COOCCURRENCE, Measure, g_statistic, measure_named, surplus
 from coplay.functions.numbers import half_even
+from coplay.operators.blocks import Arrays, near_top
 from coplay.operators.giants import find_giants, neighbour_candidates
 from coplay.operators.pairs import Audiences
 from coplay.operators.ranking import top_k
-from coplay.operators.stripes import Arrays, near_top
 
 # Neighbours kept per game unless a job says otherwise.
 NEIGHBOURS = 8

@@ -1,145 +1,136 @@
 """Sparse matrix products, the work behind both similarity (games x users x games) and scoring.
 
-A join followed by a sum would make a row of every term and shuffle them all. Here the right side
-is packed into arrays, each left entry takes its array to the task that owns its result row, and
-that task adds the arrays up and returns only the cells worth keeping (the "stripes" method of
-Lin and Dyer 2010). No group is left whole: a hot join key is cut into tiles, and a hot result
-row is split over tasks whose partial sums Spark adds.
+A join followed by a sum would make a row of every term. Instead, Spark cuts both matrices into
+blocks of bounded size, and a task adds up the terms of a block before anything leaves it. There
+are two ways to cut, and the measured sizes decide between them:
+
+by result
+    A block gets all entries of some result rows and some result columns. Entries are copied to
+    several blocks, but one shuffle finishes every cell. This suits a join on few keys, as scoring is.
+by key
+    A block gets all entries of some join keys, hot keys being cut into tiles. Nothing else is copied,
+    but the blocks' partial sums take a second shuffle, packed as lists per result row (the stripes
+    of Lin and Dyer 2010), hot rows being cut into shards. This suits the many users of similarity.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+import math
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import ArrayType, StructType
 
-from coplay.limits import BROADCAST_BYTES, TASK_ROWS, TASK_TERMS, TILE_SIDE
-from coplay.operators.stripes import Product, sum_stripes
+from coplay.limits import TASK_ROWS, TASK_TERMS
+from coplay.operators.blocks import Product, finished_cells, merged_stripes, partial_stripes
+from coplay.operators.joins import JoinLoad, with_tiles
 from coplay.sources.schemas import BIGINT, DOUBLE, schema_of
-from coplay.staging import Stage, stage, task_count
-
-
-@dataclass(frozen=True)
-class JoinLoad:
-    """The measured shape of a many-to-many join on the columns ``on``."""
-
-    on: Sequence[str]
-    keys: int
-    key_bytes: int
-    left_rows: int
-    right_rows: int
-    # Rows that the plain join would return.
-    terms: float
-    # The keys that exceed one tile, with their left_rows and right_rows.
-    hot_keys: Stage
-
-
-def measure_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> JoinLoad:
-    """Count both sides per key."""
-    if left is right:
-        sides = left.select(*on, F.lit(1).alias("left_rows"), F.lit(1).alias("right_rows"))
-    else:
-        sides = left.select(*on, F.lit(1).alias("left_rows"), F.lit(0).alias("right_rows"))
-        sides = sides.union(right.select(*on, F.lit(0), F.lit(1)))
-    sizes = sides.groupBy(*on).agg(F.sum("left_rows").alias("left_rows"), F.sum("right_rows").alias("right_rows"))
-    is_hot = F.greatest("left_rows", "right_rows") > TILE_SIDE.of(left)
-    key_bytes = sum(F.octet_length(F.col(name).cast("string")) + 32 for name in on)
-    counted = stage(
-        sizes,
-        key_bytes=F.sum(F.when(F.col("right_rows") > 0, key_bytes)),
-        left_rows=F.sum("left_rows"),
-        right_rows=F.sum("right_rows"),
-        terms=F.sum(F.col("left_rows").cast("double") * F.col("right_rows")),
-        hot_rows=F.sum(is_hot.cast("long")),
-        hot_size=F.sum(F.when(is_hot, key_bytes)),
-    )
-    totals = {name: value or 0 for name, value in counted.metrics.items()}
-    hot_keys = Stage(counted.frame.where(is_hot), totals.pop("hot_rows"), totals.pop("hot_size"), {})
-    return JoinLoad(tuple(on), counted.rows, hot_keys=hot_keys, **totals)
-
+from coplay.staging import stage, task_count
 
-def tiled_join(left: DataFrame, right: DataFrame, load: JoinLoad) -> DataFrame:
-    """The inner join of both sides, with its output spread evenly over tasks however large a key is."""
-    tasks = task_count(left, (load.terms + load.left_rows + load.right_rows) / TASK_ROWS.of(left))
-    left, right, tile = _tiles(left, right, load, tasks)
-    return left.join(right.hint("shuffle_hash"), tile).drop("left_part", "right_part")
+# Shuffling one more row costs about as much as shuffling this many partial sums within lists.
+_SUMS_PER_ROW = 4
 
 
 def multiply(left: DataFrame, right: DataFrame, load: JoinLoad, product: Product) -> DataFrame:
-    """Join both sides and sum per result row and ``code``: the row's columns, code, matches and the terms.
+    """Join both sides and sum per cell. Returns the product's row and column, ``matches`` and its terms.
 
-    Besides the join columns, ``right`` holds ``code`` and other numbers, and ``left`` the row's
-    columns and other numbers; nothing may be null. Both are read more than once.
+    Besides those and the join columns, the sides hold only the numbers that the terms read, under
+    different names. A row or column has at most one entry per key, and nothing may be null.
     """
-    task_terms = TASK_TERMS.of(left)
-    if load.terms <= task_terms:
-        return _sum_rows(left, right, load, product)
-    stripes_per_task = task_terms * load.left_rows / load.terms
-    shards = F.ceil(F.count("*") / stripes_per_task).alias("shards")
-    hot_rows = stage(left.groupBy(*product.row).agg(shards).where(F.col("shards") > 1))
-    if not hot_rows.rows:
-        return _sum_rows(left, right, load, product)
-
-    row = list(product.row)
-    whole = _sum_rows(left.join(hot_rows.lookup, row, "left_anti"), right, load, product)
-    shard = F.pmod(F.xxhash64(*load.on), "shards")
-    sharded = left.join(hot_rows.lookup, row).withColumn("shard", shard).drop("shards")
-    partial_sums = _sum_rows(sharded, right, load, replace(product, row=[*row, "shard"], screen=None))
-    sums = (F.sum(name).alias(name) for name in ("matches", *product.terms))
-    return whole.unionByName(partial_sums.groupBy(*row, "code").agg(*sums))
-
-
-def _sum_rows(left: DataFrame, right: DataFrame, load: JoinLoad, product: Product) -> DataFrame:
-    full_loads = max(load.terms / TASK_TERMS.of(left), max(load.left_rows, load.right_rows) / TASK_ROWS.of(left))
-    tasks = task_count(left, full_loads)
-    numbers = [name for name in right.columns if name not in load.on]
-    carried = [name for name in left.columns if name in product.row or name not in load.on]
-
-    def pack(entries: DataFrame, keys: Sequence[str]) -> DataFrame:
-        packed = entries.groupBy(*keys).agg(F.collect_list(F.struct(*numbers)).alias("entries"))
-        return packed.select(*keys, *(F.col("entries")[name].alias(name) for name in numbers))
-
-    def by_row(entries: DataFrame) -> DataFrame:
-        # The position pins the sort, which Spark would drop below a join, and lets the task verify it.
-        ordered = entries.repartition(tasks, *product.row).sortWithinPartitions(*product.row)
-        return ordered.withColumn("position", F.monotonically_increasing_id())
-
-    if load.key_bytes + 8 * len(numbers) * load.right_rows <= BROADCAST_BYTES.of(left):
-        stripes = by_row(left).join(F.broadcast(pack(right.repartition(tasks, *load.on), load.on)), list(load.on))
-    else:
-        left, right, tile = _tiles(left, right, load, tasks)
-        stripes = by_row(left.join(pack(right, tile).hint("shuffle_hash"), tile))
-    schema = schema_of(
+    task_rows = TASK_ROWS.of(left)
+    tasks = task_count(left, max(load.terms / TASK_TERMS.of(left), (load.left_rows + load.right_rows) / task_rows))
+    side = max(task_rows // 2, 1)
+    row_groups, column_groups = (max(math.ceil(rows / side), 1) for rows in (load.left_rows, load.right_rows))
+    copies = load.left_rows * (column_groups - 1) + load.right_rows * (row_groups - 1)
+    # Cutting by result keeps a row's entries together, and only the number of keys bounds them.
+    if load.keys > side or copies * _SUMS_PER_ROW > load.terms:
+        return _by_key(left, right, load, product, tasks)
+    # About the shape that copies least. It leans to whole rows, which can be screened better.
+    best_columns = math.isqrt(tasks * load.right_rows // max(2 * load.left_rows, 1))
+    column_groups = max(column_groups, min(best_columns, tasks // row_groups))
+    return _by_result(left, right, load, product, max(row_groups, tasks // column_groups), column_groups)
+
+
+def _by_result(
+    left: DataFrame, right: DataFrame, load: JoinLoad, product: Product, row_groups: int, column_groups: int
+) -> DataFrame:
+    blocks = row_groups * column_groups
+    first_of_row = _bucket(product.row, row_groups) * column_groups
+    along_row = F.sequence(first_of_row, first_of_row + (column_groups - 1))
+    along_column = F.sequence(_bucket(product.column, column_groups), F.lit(blocks - 1), F.lit(column_groups))
+    return _apply_to_sides(
+        left.withColumn("block", F.explode(along_row)),
+        right.withColumn("block", F.explode(along_column)),
+        partial(finished_cells, product, load.on),
+        _cell_schema(left, right, product),
+        blocks,
+    )
+
+
+def _by_key(left: DataFrame, right: DataFrame, load: JoinLoad, product: Product, tasks: int) -> DataFrame:
+    row, cells, task_rows = list(product.row), _cell_schema(left, right, product), TASK_ROWS.of(left)
+    terms_per_entry = load.terms / max(load.left_rows, 1)
+    shards = F.ceil(F.count("*") * (terms_per_entry / task_rows)).alias("shards")
+    hot_rows = stage(left.groupBy(*row).agg(shards).where(F.col("shards") > 1))
+
+    left, right, tile = with_tiles(left, right, load)
+    block = _bucket(tile, tasks)
+    lists = {each.name: each.dataType if each.name in row else ArrayType(each.dataType) for each in cells}
+    stripes = _apply_to_sides(
+        left.join(hot_rows.lookup, row, "left").fillna(1, "shards").withColumn("block", block),
+        right.withColumns({"column_hash": F.xxhash64(*product.column), "block": block}),
+        partial(partial_stripes, product, tile),
+        schema_of(**lists, shard=BIGINT),
+        tasks,
+    )
+    shard_block = _bucket([*row, "shard"], tasks * max(math.ceil(load.terms / task_rows / tasks), 1))
+    return _apply_to_blocks(stripes.withColumn("block", shard_block), partial(merged_stripes, product), cells, tasks)
+
+
+def _bucket(columns: Sequence[str], buckets: int) -> Column:
+    return F.pmod(F.xxhash64(*columns), F.lit(buckets)).cast("int")
+
+
+def _cell_schema(left: DataFrame, right: DataFrame, product: Product) -> StructType:
+    return schema_of(
         **{name: left.schema[name].dataType for name in product.row},
-        code=BIGINT,
+        **{name: right.schema[name].dataType for name in product.column},
         matches=BIGINT,
         **dict.fromkeys(product.terms, DOUBLE),
     )
-    return stripes.select(*carried, *numbers, "position").mapInArrow(partial(sum_stripes, product), schema)
 
 
-def _tiles(left: DataFrame, right: DataFrame, load: JoinLoad, tasks: int) -> tuple[DataFrame, DataFrame, list[str]]:
-    """Both sides partitioned alike by tile, and the columns that name a tile.
+def _apply_to_sides(
+    left: DataFrame,
+    right: DataFrame,
+    work: Callable[[pa.Table, pa.Table], Iterator[pa.Table]],
+    schema: StructType,
+    tasks: int,
+) -> DataFrame:
+    """Like a cogroup by ``block``, which however would have to return a block's result in one piece."""
+    left_names, right_names = ([name for name in side.columns if name != "block"] for side in (left, right))
 
-    A hot key's rows are hashed into parts on each side, and a part goes to every part of the other
-    side, so that any two rows meet in exactly one tile.
-    """
-    tile = list(load.on)
-    if load.hot_keys.rows:
-
-        def parts(side: str) -> Column:
-            return F.greatest(F.ceil(F.col(f"{side}_rows") / TILE_SIDE.of(left)), F.lit(1))
-
-        def cut(rows: DataFrame, side: str, other: str) -> DataFrame:
-            return rows.join(load.hot_keys.lookup, list(load.on), "left").select(
-                *rows.columns,
-                F.pmod(F.xxhash64(*rows.columns), parts(side)).alias(f"{side}_part"),
-                F.explode(F.sequence(F.lit(0), parts(other) - 1)).alias(f"{other}_part"),
-            )
-
-        left, right = cut(left, "left", "right"), cut(right, "right", "left")
-        tile += ["left_part", "right_part"]
-    return left.repartition(tasks, *tile), right.repartition(tasks, *tile), tile
+    def on_block(block: pa.Table) -> Iterator[pa.Table]:
+        is_left = pc.is_valid(block["is_left"])
+        return work(block.select(left_names).filter(is_left), block.select(right_names).filter(pc.invert(is_left)))
+
+    both = left.withColumn("is_left", F.lit(True)).unionByName(right, allowMissingColumns=True)
+    return _apply_to_blocks(both, on_block, schema, tasks)
+
+
+def _apply_to_blocks(
+    rows: DataFrame, work: Callable[[pa.Table], Iterator[pa.Table]], schema: StructType, tasks: int
+) -> DataFrame:
+    """The results of ``work`` on the rows of each ``block``. Blocks are dealt out in turn, so none share by chance."""
+    arrow_schema = to_arrow_schema(schema)
+
+    def on_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in work(pa.Table.from_batches(batches)):
+            yield from piece.select(arrow_schema.names).cast(arrow_schema).to_batches()
+
+    return rows.repartitionById(tasks, "block").groupBy("block").applyInArrow(on_batches, schema)

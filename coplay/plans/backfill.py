@@ -7,13 +7,12 @@ from datetime import date, datetime, time, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from coplay.functions.days import day_literal, time_literal
+from coplay.functions.days import day_literal
 from coplay.operators.preferences import Usage, preferences
-from coplay.plans.daily import DAILY, RunSettings, build_neighbours, make_lists
+from coplay.plans.daily import DAILY, RUN_START, RunSettings, build_neighbours, make_lists
 from coplay.sinks.tables import PartedTable
-from coplay.sources.play_log import plays
+from coplay.sources.play_log import arrived_before, plays
 from coplay.sources.schemas import DATE, PREFERENCES, schema_of
 from coplay.staging import concurrently
 
@@ -21,9 +20,6 @@ logger = logging.getLogger(__name__)
 
 RUNS = schema_of(schema_of(run_day=DATE), PREFERENCES)
 
-# When a daily run starts, on the UTC clock.
-RUN_START = time(6)
-
 # Run days that share one pass over the log.
 _DAYS_PER_PASS = 7
 
@@ -55,7 +51,7 @@ def backfill(
 
     for group in (due[offset : offset + _DAYS_PER_PASS] for offset in range(0, len(due), _DAYS_PER_PASS)):
         conditions = [
-            window.contains() & (F.col("uploaded_at") < time_literal(datetime.combine(day, start)))
+            window.contains() & arrived_before(datetime.combine(day, start))
             for day in group
             for window in settings.windows(day)
         ]

@@ -7,8 +7,8 @@ and depends only on the input and the run time, so a stopped run can simply be s
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
-from datetime import date, datetime
+from dataclasses import dataclass, replace
+from datetime import date, datetime, time
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -31,6 +31,9 @@ from coplay.staging import Rows, Stage, concurrently, stage
 
 logger = logging.getLogger(__name__)
 
+# When a daily run starts, on the UTC clock.
+RUN_START = time(6)
+
 
 @dataclass(frozen=True)
 class RunSettings:
@@ -68,6 +71,8 @@ class RunResult:
     metrics: DataFrame
     # Why the store couldn't be written, if so.
     store_error: Exception | None
+    # For a run on ratings, the input rows that lacked an id or a finite pref.
+    rejected_rows: int | None = None
 
 
 def run_daily(log: DataFrame, folder: str, run_time: datetime, settings: RunSettings = DAILY) -> RunResult:
@@ -87,9 +92,11 @@ def run_on_ratings(raw: DataFrame, folder: str, run_time: datetime, settings: Ru
     ratings, offered = concurrently(
         raw.sparkSession, lambda: stage(latest_ratings(raw), valid=F.sum("versions")), raw.count
     )
-    logger.info("rejected %d of %d rating rows", offered - (ratings.metrics["valid"] or 0), offered)
+    rejected = offered - (ratings.metrics["valid"] or 0)
+    logger.info("rejected %d of %d rating rows", rejected, offered)
     ratings = ratings.narrowed(lambda rows: rows.select(*PREFERENCES.names))
-    return _deliver(ratings, build_neighbours(ratings, settings), folder, run_time, settings)
+    result = _deliver(ratings, build_neighbours(ratings, settings), folder, run_time, settings)
+    return replace(result, rejected_rows=rejected)
 
 
 def run_unseen(

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import replace
-from datetime import date
-from functools import reduce
+from datetime import date, timedelta
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,23 +13,27 @@ from pyspark.sql import functions as F
 from coplay.functions.arrays import for_each
 from coplay.functions.days import DayWindow
 from coplay.functions.measures import MEASURES
-from coplay.operators.evaluation import precision_recall, precision_recall_by_scope
+from coplay.operators.evaluation import precision_recall, precision_recall_by_activity, precision_recall_by_scope
+from coplay.operators.monitoring import neighbour_overlap
 from coplay.operators.pairs import Audiences
-from coplay.operators.preferences import SCHEMES, Usage, preferences
+from coplay.operators.preferences import SCHEMES, Usage, preferences, preferences_by_scheme
 from coplay.operators.recommend import best_fraction, best_unseen
 from coplay.operators.similarity import neighbours_by_name
 from coplay.plans.daily import DAILY, RunSettings, build_neighbours, make_lists
 from coplay.sources.play_log import plays
-from coplay.sources.ratings import latest_ratings, split_at
-from coplay.staging import stage
+from coplay.sources.ratings import split_ratings
+from coplay.staging import Stage, concurrently, stage
 
 
 def holdout_scores(log: DataFrame, split_day: date, settings: RunSettings = DAILY) -> DataFrame:
     """Precision and recall of the daily run on days it hasn't seen, for both scopes of users."""
-    later, model, scoring = _split(log, split_day, [settings.model_days, settings.scoring_days])
-    neighbours = build_neighbours(preferences(model, settings.scheme), settings)
-    lists = make_lists(preferences(scoring, settings.scheme), neighbours, settings)
-    return precision_recall_by_scope(lists, later.played)
+    lists, truth, _ = _rehearse(log, split_day, settings)
+    return precision_recall_by_scope(lists, truth)
+
+
+def holdout_scores_by_activity(log: DataFrame, split_day: date, settings: RunSettings = DAILY) -> DataFrame:
+    """The same for bands of users by their games in the scoring window, which shows whom the run fails."""
+    return precision_recall_by_activity(*_rehearse(log, split_day, settings))
 
 
 def sweep_neighbour_counts(
@@ -38,9 +42,9 @@ def sweep_neighbour_counts(
     """Precision and recall for each number ``k`` of neighbours. They are ranked once, for the largest."""
     later, model, scoring = _split(log, split_day, [settings.model_days, settings.scoring_days])
     variants = [{"k": k} for k in counts]
-    ranked = build_neighbours(preferences(model, settings.scheme), replace(settings, neighbours=max(counts))).frame
-    neighbours = ranked.select("*", for_each(variants)).where(F.col("place") <= F.col("k")).drop("place")
     prefs = _of_judged_users(preferences(scoring, settings.scheme), later.played)
+    prefs, ranked = _prepare(prefs, preferences(model, settings.scheme), replace(settings, neighbours=max(counts)))
+    neighbours = ranked.frame.select("*", for_each(variants)).where(F.col("place") <= F.col("k")).drop("place")
     lists = best_fraction(prefs, neighbours, settings.kept_fraction, settings.exclude_seen, by=["k"])
     return precision_recall(lists, later.played, variants)
 
@@ -53,24 +57,42 @@ def sweep_windows_and_schemes(
     All variants share the neighbours, which are built from plays alone so that they favour no scheme.
     """
     later, model, *scorings = _split(log, split_day, [settings.model_days, *scoring_days])
-    usages = dict(zip(scoring_days, scorings))
     variants = [{"scheme": scheme, "window_days": days} for scheme in SCHEMES for days in scoring_days]
-    prefs = (preferences(usages[each["window_days"]], each["scheme"]).select("*", for_each([each])) for each in variants)
-    prefs = _of_judged_users(reduce(DataFrame.union, prefs), later.played)
-    neighbours = build_neighbours(model.played, settings)
+    by_window = (
+        preferences_by_scheme(usage).withColumn("window_days", F.lit(days))
+        for days, usage in zip(scoring_days, scorings)
+    )
+    prefs = _of_judged_users(reduce(DataFrame.union, by_window), later.played)
+    prefs = prefs.unpivot(["userid", "itemid", "window_days"], list(SCHEMES), "scheme", "pref")
+    prefs, neighbours = _prepare(prefs, model.played, settings)
     lists = best_fraction(prefs, neighbours, settings.kept_fraction, settings.exclude_seen, by=list(variants[0]))
     return precision_recall(lists, later.played, variants)
 
 
 def compare_measures(raw_ratings: DataFrame, split_day: date) -> DataFrame:
     """Per ``measure``, precision and recall of each user's best unrated neighbours against later ratings."""
-    earlier, later = split_at(stage(latest_ratings(raw_ratings)).frame, split_day)
+    earlier, later = split_ratings(raw_ratings, split_day)
     variants = [{"measure": name} for name in MEASURES]
     neighbours = neighbours_by_name(Audiences.of(earlier), list(MEASURES)).drop("place")
     prefs = _of_judged_users(earlier, later).select("*", for_each(variants))
     return precision_recall(best_unseen(prefs, neighbours, places=10, by=["measure"]), later, variants)
 
 
+def drift_between_windows(log: DataFrame, run_day: date, days: int) -> DataFrame:
+    """Per game, how its neighbours in the ``days`` before ``run_day`` overlap with those of the days before that."""
+    windows = [DayWindow.before(run_day - timedelta(days), days), DayWindow.before(run_day, days)]
+    usages = Usage.for_each(plays(log, DayWindow.before(run_day, 2 * days)), [each.contains() for each in windows])
+    old, new = concurrently(log.sparkSession, *(partial(build_neighbours, usage.played) for usage in usages))
+    return neighbour_overlap(old.frame, new.frame)
+
+
+def _rehearse(log: DataFrame, split_day: date, settings: RunSettings) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The lists of a run on ``split_day``, the games played since, and the games that the lists were scored from."""
+    later, model, scoring = _split(log, split_day, [settings.model_days, settings.scoring_days])
+    prefs, neighbours = _prepare(preferences(scoring, settings.scheme), preferences(model, settings.scheme), settings)
+    return make_lists(prefs, neighbours, settings), later.played, scoring.played
+
+
 def _split(log: DataFrame, split_day: date, days_before: Sequence[int]) -> list[Usage]:
     """The usage from ``split_day`` on, followed by that of each window before it."""
     windows = [DayWindow(split_day), *(DayWindow.before(split_day, days) for days in days_before)]
@@ -78,6 +100,12 @@ def _split(log: DataFrame, split_day: date, days_before: Sequence[int]) -> list[
     return Usage.for_each(relevant, [window.contains() for window in windows])
 
 
+def _prepare(scoring_prefs: DataFrame, model_prefs: DataFrame, settings: RunSettings) -> list[Stage]:
+    """The scoring preferences and the model's neighbours as stages, computed side by side."""
+    spark = scoring_prefs.sparkSession
+    return concurrently(spark, lambda: stage(scoring_prefs), lambda: build_neighbours(model_prefs, settings))
+
+
 def _of_judged_users(prefs: DataFrame, truth: DataFrame) -> DataFrame:
     """Users without truth count in no total, so their lists needn't be made."""
     return prefs.join(truth.select("userid").distinct(), "userid", "left_semi")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,8 +17,9 @@ from coplay.operators.incremental import (
     with_cooccurrence,
 )
 from coplay.operators.pairs import Audiences, common_users
+from coplay.plans.daily import RUN_START
 from coplay.sinks.tables import PartedTable
-from coplay.sources.play_log import plays
+from coplay.sources.play_log import arrived_before, plays
 from coplay.sources.schemas import BIGINT, DATE, DOUBLE, STRING, USER_GAME, schema_of
 from coplay.staging import concurrently, stage
 
@@ -53,14 +54,27 @@ class RollingPairCounts:
         Returns the pairs whose count changed, with both counts and the new similarity. A day that is
         already complete is left as it is.
         """
-        part, complete = _part(run_day), self.pairs.parts()
-        if part not in complete:
-            earlier = max((name for name in complete if name < part), default=None)
+        part = _part(run_day)
+        if part not in self.pairs.parts():
+            earlier = self._latest_before(run_day)
             if earlier is None:
                 raise ValueError(f"no counts before {run_day} to move on from; build them first")
-            self._move(arrivals, self._window(run_day), earlier, part)
+            self._move(arrivals, self._window(run_day), _part(earlier), part)
         return self.changes.part(part).read()
 
+    def catch_up(self, log: DataFrame, run_day: date) -> None:
+        """Build or advance to ``run_day``, taking each day to have seen the rows that arrived before its run."""
+        earlier = self._latest_before(run_day)
+        arrived = log.where(arrived_before(datetime.combine(run_day, RUN_START)))
+        if earlier is None:
+            self.build(arrived, run_day)
+        else:
+            self.advance(arrived.where(~arrived_before(datetime.combine(earlier, RUN_START))), run_day)
+
+    def _latest_before(self, run_day: date) -> date | None:
+        days = (date.fromisoformat(name.partition("=")[2]) for name in self.pairs.parts())
+        return max((day for day in days if day < run_day), default=None)
+
     def _move(self, arrivals: DataFrame, window: DayWindow, earlier: str, part: str) -> None:
         stored = self.members.read([earlier]).withColumn("before", F.lit(1))
         members = stage(

@@ -1,8 +1,9 @@
-"""Jobs that train a model, store it at ``path``, apply it from there and log how it compares with a baseline."""
+"""Jobs that train a model, store it at ``path``, apply it from there and report how it compares with a baseline."""
 
 from __future__ import annotations
 
 import logging
+from dataclasses import dataclass
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
@@ -24,13 +25,34 @@ from coplay.plans.daily import DAILY, RunSettings
 from coplay.sinks.tables import SnapshotTable
 from coplay.sources.offers import scored_offers
 from coplay.sources.play_log import played_games, plays
-from coplay.sources.ratings import latest_ratings, split_at
+from coplay.sources.ratings import split_ratings
 from coplay.staging import concurrently, stage
 
 logger = logging.getLogger(__name__)
 
+# Taste segments unless a job says otherwise.
+SEGMENTS = 12
 
-def train_factor_lists(log: DataFrame, path: str, split_day: date, length: int = LIST_LENGTH) -> DataFrame:
+
+@dataclass(frozen=True)
+class Trial:
+    """A model's output, and how it and a plain baseline did on held-out data."""
+
+    rows: DataFrame
+    metric: str
+    model: float | None
+    baseline: float | None
+
+    def __str__(self) -> str:
+        return f"{self.metric}: model {self.model}, baseline {self.baseline}"
+
+
+def _logged(trial: Trial) -> Trial:
+    logger.info("%s", trial)
+    return trial
+
+
+def train_factor_lists(log: DataFrame, path: str, split_day: date, length: int = LIST_LENGTH) -> Trial:
     """Learn factors from the plays before ``split_day`` and return each user's best new games.
 
     Later plays only serve to count the hits of these lists and of the most popular games.
@@ -48,18 +70,19 @@ def train_factor_lists(log: DataFrame, path: str, split_day: date, length: int =
 
     users = earlier.played.select("userid", F.lit(length).alias("wanted"))
     lists, baseline = concurrently(spark, by_model, lambda: hits(popular_unseen(users, earlier.played)))
-    logger.info("hits: model %d, most popular %d", hits(lists), baseline)
-    return lists
+    return _logged(Trial(lists, "hits", hits(lists), baseline))
+
 
+def train_rating_model(raw_ratings: DataFrame, path: str, split_day: date) -> Trial:
+    """Learn from the ratings before ``split_day``, and return each later one as ``actual`` and ``predicted``.
 
-def train_rating_model(raw_ratings: DataFrame, path: str, split_day: date) -> DataFrame:
-    """Learn from the ratings before ``split_day``, and return each later one as ``actual`` and ``predicted``."""
-    earlier, later = split_at(stage(latest_ratings(raw_ratings)).frame, split_day)
+    The baseline always predicts the training mean.
+    """
+    earlier, later = split_ratings(raw_ratings, split_day)
     model = SnapshotTable(raw_ratings.sparkSession, path, BIASES, partition_by=["kind"]).replace(fit_biases(earlier))
     errors = {name: F.sqrt(F.avg(F.pow(F.col(name) - F.col("actual"), 2))) for name in ("predicted", "mean")}
     tests = stage(predict_ratings(model, later.withColumnRenamed("pref", "actual")), **errors)
-    logger.info("root mean squared error: model %(predicted)s, training mean %(mean)s", tests.metrics)
-    return tests.frame.drop("mean")
+    return _logged(Trial(tests.frame.drop("mean"), "root mean squared error", *map(tests.metrics.get, errors)))
 
 
 def train_game_vectors(log: DataFrame, path: str, least_users: int = 5) -> DataFrame:
@@ -68,7 +91,7 @@ def train_game_vectors(log: DataFrame, path: str, least_users: int = 5) -> DataF
     return SnapshotTable(log.sparkSession, path, GAME_VECTORS).replace(game_vectors(audiences))
 
 
-def train_segments(log: DataFrame, path: str, segments: int = 12) -> DataFrame:
+def train_segments(log: DataFrame, path: str, segments: int = SEGMENTS) -> DataFrame:
     """Learn taste segments and return every user with their number of games and their segment."""
     profiles = Profiles.of(Usage.of(plays(log)))
     centres = SnapshotTable(log.sparkSession, path, CENTRES).replace(fit_centres(profiles, segments))
@@ -77,10 +100,11 @@ def train_segments(log: DataFrame, path: str, segments: int = 12) -> DataFrame:
 
 def train_uptake_model(
     batches: DataFrame, log: DataFrame, path: str, training_runs: DayWindow, scored_runs: DayWindow
-) -> DataFrame:
+) -> Trial:
     """Learn from the offers of ``training_runs``, and return those of ``scored_runs`` with their ``probability``.
 
     Leave more than three days between the two, or the training labels reach into the scored runs.
+    The baseline ranks the offers by their pref.
     """
     spark = log.sparkSession
     trains, is_scored = training_runs.contains("run_day"), scored_runs.contains("run_day")
@@ -90,8 +114,8 @@ def train_uptake_model(
     areas = concurrently(
         spark, lambda: area_under_roc(scored, "probability", "taken"), lambda: area_under_roc(scored, "pref", "taken")
     )
-    logger.info("area under the ROC curve: model %.4f, pref alone %.4f", *areas)
-    return scored.select("userid", "itemid", "run_day", "taken", "probability")
+    rows = scored.select("userid", "itemid", "run_day", "taken", "probability")
+    return _logged(Trial(rows, "area under the ROC curve", *areas))
 
 
 def train_blend(

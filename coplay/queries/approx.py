@@ -9,38 +9,39 @@ from coplay.approx.similar_users import similar_users
 from coplay.approx.sketches import AUDIENCE_SKETCHES, audience_estimates, audience_sketches, playtime_distribution
 from coplay.files import scratch_folder
 from coplay.operators.pairs import Audiences
-from coplay.queries.inputs import MODEL_WINDOW, RUN_DAY, play_log, ratings
+from coplay.queries.inputs import Inputs
 from coplay.sinks.tables import SnapshotTable
 from coplay.sources.play_log import played_games, plays
 
 
 def approx_game_audience(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each game's users over the last 10, 30 and 60 days, estimated from stored daily sketches."""
+    data = Inputs(spark, data_dir)
     table = SnapshotTable(spark, scratch_folder(spark, "sketches"), AUDIENCE_SKETCHES)
-    sketches = table.replace(audience_sketches(plays(play_log(spark, data_dir), MODEL_WINDOW)))
-    return audience_estimates(sketches, RUN_DAY, [10, 30, 60])
+    sketches = table.replace(audience_sketches(plays(data.log(), data.model_window)))
+    return audience_estimates(sketches, data.run_day, lookbacks=[10, 30, 60])
 
 
 def approx_cosine_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rated game pairs with an estimated cosine of at least 0.1."""
-    return sampled_cosine_pairs(Audiences.of(ratings(spark, data_dir)), threshold=0.1)
+    return sampled_cosine_pairs(Audiences.of(Inputs(spark, data_dir).ratings()), threshold=0.1)
 
 
 def approx_similar_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users of ten or more games who share at least 70% of them, such as one owner's devices."""
-    return similar_users(played_games(play_log(spark, data_dir)), threshold=0.7, least_games=10)
+    return similar_users(played_games(Inputs(spark, data_dir).log()), threshold=0.7, least_games=10)
 
 
 def approx_playtime_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each game's range of daily playtime, and how many rows the playtime bounds cost it."""
-    return playtime_distribution(play_log(spark, data_dir))
+    return playtime_distribution(Inputs(spark, data_dir).log())
 
 
 def approx_frequent_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The game pairs that one user in 200 has, counted among the popular games only."""
-    return frequent_pairs(Audiences.of(played_games(play_log(spark, data_dir))), one_in=200)
+    return frequent_pairs(Audiences.of(played_games(Inputs(spark, data_dir).log())), one_in=200)
 
 
 def approx_unseen_top_n(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nearly each rater's best eight unrated games by co-occurrence, from the strongest links alone."""
-    return best_unseen_from_neighbours(ratings(spark, data_dir)).drop("pref")
+    """Nearly each rater's best eight unrated games by co-occurrence, mostly from the strongest links alone."""
+    return best_unseen_from_neighbours(Inputs(spark, data_dir).ratings()).drop("pref")

@@ -2,89 +2,87 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from coplay.functions.days import DayWindow, epoch_seconds, midnight
-from coplay.functions.numbers import is_finite
+from coplay.functions.days import DayWindow
 from coplay.operators.evaluation import overlap_by_user, precision_recall, ranking_quality
-from coplay.operators.monitoring import churn_between_runs, neighbour_overlap, reach_by_run, uptake_by_run
+from coplay.operators.monitoring import churn_between_runs, reach_by_run, uptake_by_run
 from coplay.operators.pairs import Audiences
-from coplay.operators.preferences import Usage
-from coplay.plans.daily import build_neighbours
-from coplay.plans.experiments import compare_measures, holdout_scores, sweep_neighbour_counts, sweep_windows_and_schemes
-from coplay.queries.inputs import RUN_DAY, SPLIT_DAY, play_log, table
-from coplay.sources.offers import identified, scored_offers, sent_rows
+from coplay.plans import experiments
+from coplay.queries.inputs import Inputs
+from coplay.sources.offers import scored_offers, scores_before, sent_rows
 from coplay.sources.play_log import played_games, plays
-from coplay.staging import concurrently
 
 
 def evaluation_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user what they rated, what they were sent and how much of it coincides."""
-    return overlap_by_user(table(spark, data_dir, "recomm_batches"), table(spark, data_dir, "user_ratings"))
+    data = Inputs(spark, data_dir)
+    return overlap_by_user(data.table("recomm_batches"), data.table("user_ratings"))
 
 
 def evaluation_precision_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision and recall of everything sent against everything rated."""
-    return precision_recall(table(spark, data_dir, "recomm_batches"), table(spark, data_dir, "user_ratings"))
+    data = Inputs(spark, data_dir)
+    return precision_recall(data.table("recomm_batches"), data.table("user_ratings"))
 
 
 def holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the daily run of ten days ago would have foreseen the plays since."""
-    return holdout_scores(play_log(spark, data_dir), SPLIT_DAY)
+    data = Inputs(spark, data_dir)
+    return experiments.holdout_scores(data.log(), data.split_day)
+
+
+def holdout_by_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out precision and recall, with their standard errors, from the lightest players to the heaviest."""
+    data = Inputs(spark, data_dir)
+    return experiments.holdout_scores_by_activity(data.log(), data.split_day)
 
 
 def measure_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each similarity measure would have foreseen the last ten days' ratings."""
-    return compare_measures(table(spark, data_dir, "user_ratings"), SPLIT_DAY)
+    data = Inputs(spark, data_dir)
+    return experiments.compare_measures(data.table("user_ratings"), data.split_day)
 
 
 def neighbour_count_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out precision and recall with 4, 8, 16 and 32 neighbours per game."""
-    return sweep_neighbour_counts(play_log(spark, data_dir), SPLIT_DAY, [4, 8, 16, 32])
+    data = Inputs(spark, data_dir)
+    return experiments.sweep_neighbour_counts(data.log(), data.split_day, counts=[4, 8, 16, 32])
 
 
 def window_scheme_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out hits for both preference schemes over scoring windows of 3, 10 and 30 days."""
-    totals = sweep_windows_and_schemes(play_log(spark, data_dir), SPLIT_DAY, [3, 10, 30])
+    data = Inputs(spark, data_dir)
+    totals = experiments.sweep_windows_and_schemes(data.log(), data.split_day, scoring_days=[3, 10, 30])
     return totals.drop("recall_rate", "precision_rate")
 
 
 def ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """How high the lists stored until two weeks ago placed the games played since, at depths 1, 4 and 8."""
-    since = RUN_DAY - timedelta(14)
-    scores = (
-        identified(table(spark, data_dir, "recomm_store"))
-        .where(is_finite("pref") & (F.col("ts") < epoch_seconds(midnight(since))))
-        .groupBy("userid", "itemid")
-        .agg(F.max("pref").alias("pref"))
-    )
-    return ranking_quality(scores, played_games(play_log(spark, data_dir), DayWindow(since)), [1, 4, 8])
+    data = Inputs(spark, data_dir)
+    since = data.days_ago(14)
+    truth = played_games(data.log(), DayWindow(since))
+    return ranking_quality(scores_before(data.table("recomm_store"), since), truth, depths=[1, 4, 8])
 
 
 def coverage_and_novelty(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run, how widely and how evenly its offers spread over the games that are played."""
-    played = Audiences.of(played_games(play_log(spark, data_dir)))
-    return reach_by_run(scored_offers(table(spark, data_dir, "recomm_batches")), played)
+    data = Inputs(spark, data_dir)
+    return reach_by_run(scored_offers(data.table("recomm_batches")), Audiences.of(played_games(data.log())))
 
 
 def list_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each list that a user was sent differs from the one before."""
-    return churn_between_runs(sent_rows(table(spark, data_dir, "recomm_batches")))
+    return churn_between_runs(sent_rows(Inputs(spark, data_dir).table("recomm_batches")))
 
 
 def recommendation_uptake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run, how many offers of known and of new games were played within three days."""
-    return uptake_by_run(scored_offers(table(spark, data_dir, "recomm_batches")), plays(play_log(spark, data_dir)))
+    data = Inputs(spark, data_dir)
+    return uptake_by_run(scored_offers(data.table("recomm_batches")), plays(data.log()))
 
 
 def neighbour_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many neighbours each game keeps from the previous 30 days to the last 30."""
-    months = [DayWindow.before(RUN_DAY - timedelta(30), 30), DayWindow.before(RUN_DAY, 30)]
-    both = plays(play_log(spark, data_dir), DayWindow.before(RUN_DAY, 60))
-    usages = Usage.for_each(both, [month.contains() for month in months])
-    old, new = concurrently(spark, *(partial(build_neighbours, usage.played) for usage in usages))
-    return neighbour_overlap(old.frame, new.frame)
+    data = Inputs(spark, data_dir)
+    return experiments.drift_between_windows(data.log(), data.run_day, days=30)

@@ -31,6 +31,24 @@ SELECT 'both' AS scope, * FROM {sql.metrics(_rehearsal(), _LATER_PLAYS)}
 UNION ALL
 SELECT 'all', * FROM {sql.metrics(_rehearsal(), _LATER_PLAYS, users="true")}"""
 
+HOLDOUT_SCORES_BY_ACTIVITY = f"""
+WITH banded AS (
+    SELECT counts.*, coalesce(pow(2, floor(log2(games))), 0)::BIGINT AS least_games
+    FROM {sql.game_overlap(_rehearsal(), _LATER_PLAYS)} counts
+    LEFT JOIN (SELECT userid, count(*) AS games FROM {sql.played(_days_before_split(10))} GROUP BY ALL) USING (userid)),
+bands AS (
+    SELECT least_games, count(*) AS users, sum(truths)::BIGINT AS truth_total, sum(offers)::BIGINT AS recommended_total,
+           sum(both_sides)::BIGINT AS hits, hits / nullif(truth_total, 0) AS r, hits / nullif(recommended_total, 0) AS p
+    FROM banded GROUP BY least_games),
+spreads AS (
+    SELECT least_games, sum((both_sides - r * truths) ** 2) AS r2, sum((both_sides - p * offers) ** 2) AS p2
+    FROM banded JOIN bands USING (least_games) GROUP BY ALL)
+SELECT least_games, users, truth_total, recommended_total, hits,
+       {sql.half_even("r")} AS recall_rate, {sql.half_even("p")} AS precision_rate,
+       {sql.half_even("sqrt(r2) / truth_total")} AS recall_error,
+       {sql.half_even("sqrt(p2) / recommended_total")} AS precision_error
+FROM bands JOIN spreads USING (least_games)"""
+
 
 def _measure_scores(name: str) -> str:
     neighbours = sql.neighbours(sql.matrix(sql.EARLIER_RATINGS, sql.half_even(sql.FORMULAS[name], 8)))
@@ -44,7 +62,10 @@ SCORES_BY_NEIGHBOUR_COUNT = " UNION ALL ".join(
     f"SELECT {k} AS k, * FROM {sql.metrics(_rehearsal(k), _LATER_PLAYS)}" for k in (4, 8, 16, 32)
 )
 
-_SCHEMES = {"opens_squared": "open_ration * open_ration", "playtime_opens": sql.half_even("playtime_ratio * open_ration")}
+_SCHEMES = {
+    "opens_squared": "open_ration * open_ration",
+    "playtime_opens": sql.half_even("playtime_ratio * open_ration"),
+}
 
 
 def _scheme_hits(scheme: str, days: int) -> str:

@@ -9,38 +9,49 @@ from coplay.graph.communities import communities
 from coplay.graph.components import families
 from coplay.graph.core import dense_core
 from coplay.graph.neighbour_graph import NeighbourGraph
-from coplay.graph.walks import pagerank, reach_from_popular, recommend_by_walk
+from coplay.graph.walks import exposure, pagerank, reach_from_popular, recommend_by_walk
 from coplay.operators.preferences import Usage
-from coplay.queries.inputs import SCORING_WINDOW, play_log, ratings
+from coplay.operators.similarity import NEIGHBOURS
+from coplay.queries.inputs import Inputs
 from coplay.sources.play_log import played_games, plays
 
 
+def _graph(spark: SparkSession, data_dir: str, neighbours: int = NEIGHBOURS) -> NeighbourGraph:
+    return NeighbourGraph.of(played_games(Inputs(spark, data_dir).log()), neighbours)
+
+
 def game_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tight groups such as a series: games chained by being among each other's three nearest."""
-    return families(NeighbourGraph.of(played_games(play_log(spark, data_dir)), k=3))
+    return families(_graph(spark, data_dir, neighbours=3))
 
 
 def game_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Broad groups such as genres: games linked more among themselves than with the rest."""
-    return communities(NeighbourGraph.of(played_games(play_log(spark, data_dir))))
+    return communities(_graph(spark, data_dir))
 
 
 def game_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each game's share of the visits of someone who keeps following 'similar games' links."""
-    return pagerank(NeighbourGraph.of(played_games(play_log(spark, data_dir))))
+    return pagerank(_graph(spark, data_dir))
+
+
+def game_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many games, and players of those, lead to each game; one that none leads to is never recommended."""
+    return exposure(_graph(spark, data_dir))
 
 
 def neighbour_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many links separate each game from the most played tenth, and which games can't be found that way."""
-    return reach_from_popular(NeighbourGraph.of(played_games(play_log(spark, data_dir))))
+    return reach_from_popular(_graph(spark, data_dir))
 
 
 def random_walk_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eight games per user from up to three links away from what they played in the last ten days."""
-    ever, lately = Usage.for_each(plays(play_log(spark, data_dir)), [ALL_DAYS.contains(), SCORING_WINDOW.contains()])
+    data = Inputs(spark, data_dir)
+    ever, lately = Usage.for_each(plays(data.log()), [ALL_DAYS.contains(), data.scoring_window.contains()])
     return recommend_by_walk(NeighbourGraph.of(ever.played), lately.played)
 
 
 def ratings_dense_core(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ratings left when every user must have three and every game five."""
-    return dense_core(ratings(spark, data_dir), per_user=3, per_game=5)
+    return dense_core(Inputs(spark, data_dir).ratings(), per_user=3, per_game=5)

@@ -15,6 +15,11 @@ related(itemid, member) AS (
     SELECT itemid, itemid2 FROM related JOIN mutual ON member = itemid1)
 SELECT itemid, min(member) AS family, count(*) AS family_size FROM related GROUP BY itemid"""
 
+REFERRALS_BY_GAME = f"""
+WITH games AS MATERIALIZED ({GAMES})
+SELECT g.itemid, g.users, count(itemid1) AS referrers, coalesce(sum(r.users), 0)::BIGINT AS referrer_users
+FROM games g LEFT JOIN ({POINTERS}) ON g.itemid = itemid2 LEFT JOIN games r ON r.itemid = itemid1 GROUP BY ALL"""
+
 DISTANCES_FROM_POPULAR = f"""
 WITH RECURSIVE pointers AS MATERIALIZED ({POINTERS}),
 games AS MATERIALIZED ({GAMES}),

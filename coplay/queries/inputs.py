@@ -1,11 +1,12 @@
-"""The input tables of a data folder, and the calendar that the ready-made queries assume."""
+"""The input tables of a data folder, and the calendar by which the ready-made queries read them."""
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from coplay.functions.days import as_utc
 from coplay.plans.daily import DAILY
 from coplay.sinks.store import retention_cutoff
 from coplay.sources import schemas
@@ -13,13 +14,12 @@ from coplay.sources.links import clean_links
 from coplay.sources.ratings import rating_preferences
 from coplay.sources.tables import read_stream, read_table
 
-RUN_TIME = datetime(2018, 12, 10, 6)
-RUN_DAY = RUN_TIME.date()
-MODEL_WINDOW, SCORING_WINDOW = DAILY.windows(RUN_DAY)
-CUTOFF = retention_cutoff(RUN_DAY)
+# The session setting that says when the run starts. It never follows the clock, so results can be repeated.
+RUN_TIME_SETTING = "spark.coplay.runTime"
+DEFAULT_RUN_TIME = "2018-12-10T06:00"
 
-# Experiments hold out the days from here on.
-SPLIT_DAY = RUN_DAY - timedelta(10)
+# Experiments hold out this many days before the run day.
+HELD_OUT_DAYS = 10
 
 TABLES = {
     "play_log": schemas.PLAY_LOG,
@@ -33,23 +33,33 @@ TABLES = {
 }
 
 
-def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return read_table(spark, f"{data_dir}/{name}.parquet", TABLES[name])
+class Inputs:
+    """A folder that holds each table as ``<name>.parquet``, as of the session's run time."""
 
+    def __init__(self, spark: SparkSession, data_dir: str):
+        self.spark, self.data_dir = spark, data_dir
+        self.run_time = as_utc(datetime.fromisoformat(spark.conf.get(RUN_TIME_SETTING, DEFAULT_RUN_TIME)))
+        self.run_day = self.run_time.date()
+        self.model_window, self.scoring_window = DAILY.windows(self.run_day)
+        self.cutoff = retention_cutoff(self.run_day)
+        self.split_day = self.days_ago(HELD_OUT_DAYS)
 
-def stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return read_stream(spark, f"{data_dir}/{name}.parquet", TABLES[name])
+    def days_ago(self, days: int) -> date:
+        return self.run_day - timedelta(days)
 
+    def table(self, name: str) -> DataFrame:
+        return read_table(self.spark, f"{self.data_dir}/{name}.parquet", TABLES[name])
 
-def play_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return table(spark, data_dir, "play_log")
+    def stream(self, name: str) -> DataFrame:
+        return read_stream(self.spark, f"{self.data_dir}/{name}.parquet", TABLES[name])
 
+    def log(self) -> DataFrame:
+        return self.table("play_log")
 
-def ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's latest valid rating of a game."""
-    return rating_preferences(table(spark, data_dir, "user_ratings"))
+    def ratings(self) -> DataFrame:
+        """Each user's latest valid rating of a game."""
+        return rating_preferences(self.table("user_ratings"))
 
-
-def links(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The usable links of the supplied similarity matrix."""
-    return clean_links(table(spark, data_dir, "related_games"))
+    def links(self) -> DataFrame:
+        """The usable links of the supplied similarity matrix."""
+        return clean_links(self.table("related_games"))

@@ -2,37 +2,36 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 
 from coplay.files import scratch_folder
 from coplay.functions.measures import COSINE, LOG_LIKELIHOOD
 from coplay.operators.preferences import OPENS_SQUARED, PLAYTIME_OPENS
 from coplay.plans.backfill import backfill
-from coplay.plans.daily import DAILY, run_daily, run_on_ratings, run_unseen
+from coplay.plans.daily import RunSettings, run_daily, run_on_ratings, run_unseen
 from coplay.plans.loads import build_preference_table, conform_ratings, import_rating_lines, load_play_log
-from coplay.queries.inputs import MODEL_WINDOW, RUN_DAY, RUN_TIME, play_log, table
+from coplay.queries.inputs import Inputs
 from coplay.sinks.store import RETENTION_DAYS, RecommendationStore
 
 
 def daily_recommend_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily run's rows: the better half of the neighbours of what each user played in the last ten days."""
-    return run_daily(play_log(spark, data_dir), scratch_folder(spark, "daily"), RUN_TIME).recommendations
+    data = Inputs(spark, data_dir)
+    return run_daily(data.log(), scratch_folder(spark, "daily"), data.run_time).recommendations
 
 
 def daily_job_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily run's closing report: how far its lists agree with the preferences that they came from."""
-    return run_daily(play_log(spark, data_dir), scratch_folder(spark, "daily"), RUN_TIME).metrics
+    data = Inputs(spark, data_dir)
+    return run_daily(data.log(), scratch_folder(spark, "daily"), data.run_time).metrics
 
 
 def daily_job_store_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a filled store holds after the daily run has written to it and expired its old rows."""
-    folder = scratch_folder(spark, "daily")
+    data, folder = Inputs(spark, data_dir), scratch_folder(spark, "daily")
     store = RecommendationStore(spark, f"{folder}/store")
-    store.load(table(spark, data_dir, "recomm_store"))
-    result = run_daily(play_log(spark, data_dir), folder, RUN_TIME, replace(DAILY, retention_days=RETENTION_DAYS))
+    store.load(data.table("recomm_store"))
+    result = run_daily(data.log(), folder, data.run_time, RunSettings(retention_days=RETENTION_DAYS))
     if result.store_error is not None:
         raise result.store_error
     return store.read()
@@ -40,49 +39,51 @@ def daily_job_store_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def loglikelihood_recommend_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily run's rows when neighbours are chosen by log-likelihood."""
-    settings = replace(DAILY, measure=LOG_LIKELIHOOD.name)
-    return run_daily(play_log(spark, data_dir), scratch_folder(spark, "daily"), RUN_TIME, settings).recommendations
+    data, settings = Inputs(spark, data_dir), RunSettings(measure=LOG_LIKELIHOOD.name)
+    return run_daily(data.log(), scratch_folder(spark, "daily"), data.run_time, settings).recommendations
 
 
 def unseen_recommend_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eight games per user that they haven't played lately, with every similarity taken into account."""
-    return run_unseen(play_log(spark, data_dir), scratch_folder(spark, "unseen"), RUN_DAY)
+    data = Inputs(spark, data_dir)
+    return run_unseen(data.log(), scratch_folder(spark, "unseen"), data.run_day)
 
 
 def ratings_recommend_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The run's rows when it starts from star ratings and uses cosine similarity."""
-    raw, settings = table(spark, data_dir, "user_ratings"), replace(DAILY, measure=COSINE.name)
-    return run_on_ratings(raw, scratch_folder(spark, "ratings"), RUN_TIME, settings).recommendations
+    data, settings = Inputs(spark, data_dir), RunSettings(measure=COSINE.name)
+    result = run_on_ratings(data.table("user_ratings"), scratch_folder(spark, "ratings"), data.run_time, settings)
+    return result.recommendations
 
 
 def backfill_daily_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lists that the three previous daily runs would have made from what had arrived by then."""
-    folder = scratch_folder(spark, "backfill")
-    return backfill(play_log(spark, data_dir), folder, RUN_DAY - timedelta(3), RUN_DAY - timedelta(1))
+    data = Inputs(spark, data_dir)
+    return backfill(data.log(), scratch_folder(spark, "backfill"), data.days_ago(3), data.days_ago(1))
 
 
 def preference_table_opens_squared(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored preference table of 60 days, by the squared share of opens."""
-    folder = scratch_folder(spark, "preferences")
-    return build_preference_table(play_log(spark, data_dir), folder, MODEL_WINDOW.first, OPENS_SQUARED)
+    data = Inputs(spark, data_dir)
+    return build_preference_table(data.log(), scratch_folder(spark, "preferences"), data.days_ago(60), OPENS_SQUARED)
 
 
 def preference_table_playtime_opens(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored preference table of 30 days, by the product of the shares of playtime and opens."""
-    folder = scratch_folder(spark, "preferences")
-    return build_preference_table(play_log(spark, data_dir), folder, RUN_DAY - timedelta(30), PLAYTIME_OPENS)
+    data = Inputs(spark, data_dir)
+    return build_preference_table(data.log(), scratch_folder(spark, "preferences"), data.days_ago(30), PLAYTIME_OPENS)
 
 
 def play_log_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The account of loading the raw log: rows and late rows per day and verdict."""
-    return load_play_log(play_log(spark, data_dir), scratch_folder(spark, "log"))
+    return load_play_log(Inputs(spark, data_dir).log(), scratch_folder(spark, "log"))
 
 
 def ratings_text_import(spark: SparkSession, data_dir: str) -> DataFrame:
     """The account of importing rating text: every line's verdict and what was read from it."""
-    return import_rating_lines(table(spark, data_dir, "rating_lines"), scratch_folder(spark, "import"))
+    return import_rating_lines(Inputs(spark, data_dir).table("rating_lines"), scratch_folder(spark, "import"))
 
 
 def ratings_conform(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored table of each user's latest valid rating per game."""
-    return conform_ratings(table(spark, data_dir, "user_ratings"), scratch_folder(spark, "ratings"))
+    return conform_ratings(Inputs(spark, data_dir).table("user_ratings"), scratch_folder(spark, "ratings"))

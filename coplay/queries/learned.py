@@ -2,48 +2,50 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 
 from coplay.files import scratch_folder
 from coplay.functions.days import DayWindow
+from coplay.operators.monitoring import UPTAKE_DAYS
 from coplay.plans import training
-from coplay.queries.inputs import RUN_DAY, SPLIT_DAY, play_log, table
+from coplay.queries.inputs import Inputs
 
 
 def learned_implicit_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eight new games per user from a factor model that hasn't seen the last ten days."""
-    return training.train_factor_lists(play_log(spark, data_dir), scratch_folder(spark, "factors"), SPLIT_DAY)
+    data = Inputs(spark, data_dir)
+    return training.train_factor_lists(data.log(), scratch_folder(spark, "factors"), data.split_day).rows
 
 
 def learned_rating_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last ten days' ratings beside what a model of the earlier ones predicts."""
-    raw = table(spark, data_dir, "user_ratings")
-    return training.train_rating_model(raw, scratch_folder(spark, "biases"), SPLIT_DAY)
+    data = Inputs(spark, data_dir)
+    return training.train_rating_model(data.table("user_ratings"), scratch_folder(spark, "biases"), data.split_day).rows
 
 
 def learned_game_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sixteen numbers per game that stand in for its row of the similarity matrix."""
-    return training.train_game_vectors(play_log(spark, data_dir), scratch_folder(spark, "vectors"))
+    return training.train_game_vectors(Inputs(spark, data_dir).log(), scratch_folder(spark, "vectors"))
 
 
 def learned_user_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's place among twelve segments of similar playtime profiles."""
-    return training.train_segments(play_log(spark, data_dir), scratch_folder(spark, "segments"))
+    return training.train_segments(Inputs(spark, data_dir).log(), scratch_folder(spark, "segments"))
 
 
 def learned_uptake_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted and the real uptake of the offers of the three latest runs whose outcome is known."""
+    data = Inputs(spark, data_dir)
     return training.train_uptake_model(
-        table(spark, data_dir, "recomm_batches"),
-        play_log(spark, data_dir),
+        data.table("recomm_batches"),
+        data.log(),
         scratch_folder(spark, "uptake"),
-        training_runs=DayWindow(last=SPLIT_DAY),
-        scored_runs=DayWindow.before(RUN_DAY - timedelta(3), 3),
-    )
+        training_runs=DayWindow(last=data.split_day),
+        scored_runs=DayWindow.before(data.days_ago(UPTAKE_DAYS), 3),
+    ).rows
 
 
 def learned_measure_blend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eight new games per user, ranked by a learned mix of all measures and preference schemes."""
-    return training.train_blend(play_log(spark, data_dir), scratch_folder(spark, "blend"), RUN_DAY)
+    data = Inputs(spark, data_dir)
+    return training.train_blend(data.log(), scratch_folder(spark, "blend"), data.run_day)

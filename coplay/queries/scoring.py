@@ -3,59 +3,60 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from coplay.functions.days import midnight
-from coplay.functions.numbers import half_even
 from coplay.operators.lists import best_audience, predict_from_neighbours, with_popular_fallback, with_reasons
 from coplay.operators.profiles import history_ends
-from coplay.operators.recommend import LIST_LENGTH, SCORE_PLACES, all_scores, as_documents, best_fraction, best_unseen
+from coplay.operators.recommend import LIST_LENGTH, all_scores, as_documents, as_published, best_fraction, best_unseen
 from coplay.operators.similarity import strongest_links
-from coplay.queries.inputs import RUN_DAY, RUN_TIME, SPLIT_DAY, links, play_log, ratings, table
+from coplay.queries.inputs import Inputs
 from coplay.sources.play_log import plays
-from coplay.sources.ratings import latest_ratings, split_at
-from coplay.staging import stage
+from coplay.sources.ratings import split_ratings
 
 
 def candidate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every score that the ratings and links give, uncut, for a later ranker."""
-    scores = all_scores(ratings(spark, data_dir), links(spark, data_dir))
-    return scores.withColumn("pref", half_even(F.col("pref"), SCORE_PLACES)).withColumnRenamed("seen", "already_rated")
+    data = Inputs(spark, data_dir)
+    return as_published(all_scores(data.ratings(), data.links())).withColumnRenamed("seen", "already_rated")
 
 
 def recommend_top_half(spark: SparkSession, data_dir: str) -> DataFrame:
     """The better half of each rater's candidates over every game's eight strongest links."""
-    return as_documents(best_fraction(ratings(spark, data_dir), strongest_links(links(spark, data_dir))), RUN_TIME)
+    data = Inputs(spark, data_dir)
+    return as_documents(best_fraction(data.ratings(), strongest_links(data.links())), data.run_time)
 
 
 def recommend_unseen_top_n(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each rater's eight best unrated games over all links."""
-    lists = best_unseen(ratings(spark, data_dir), links(spark, data_dir))
-    return as_documents(lists.withColumn("pref", half_even(F.col("pref"), SCORE_PLACES)), midnight(RUN_DAY), "_")
+    data = Inputs(spark, data_dir)
+    lists = as_published(best_unseen(data.ratings(), data.links()))
+    return as_documents(lists, midnight(data.run_day), separator="_")
 
 
 def recommend_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eight games for everyone who rated or uploaded anything, popular ones where scores run out."""
-    devices = play_log(spark, data_dir).select(F.col("onlyid").alias("userid"))
-    return with_popular_fallback(ratings(spark, data_dir), links(spark, data_dir), devices)
+    data = Inputs(spark, data_dir)
+    return with_popular_fallback(data.ratings(), data.links(), other_users=data.log().select("onlyid").toDF("userid"))
 
 
 def recommendation_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each rater's eight best unrated games, with the three ratings that speak most for each."""
-    return with_reasons(ratings(spark, data_dir), links(spark, data_dir))
+    data = Inputs(spark, data_dir)
+    return with_reasons(data.ratings(), data.links())
 
 
 def audience_per_game(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hundred users to whom each game is best promoted."""
-    return best_audience(ratings(spark, data_dir), links(spark, data_dir), 100)
+    data = Inputs(spark, data_dir)
+    return best_audience(data.ratings(), data.links(), size=100)
 
 
 def neighbour_rating_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last ten days' ratings beside what the same users' earlier ratings of similar games predict."""
-    latest = stage(latest_ratings(table(spark, data_dir, "user_ratings"))).frame
-    return predict_from_neighbours(*split_at(latest, SPLIT_DAY))
+    data = Inputs(spark, data_dir)
+    return predict_from_neighbours(*split_ratings(data.table("user_ratings"), data.split_day))
 
 
 def history_head_tail(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first eight and the latest eight games that each user discovered."""
-    return history_ends(plays(play_log(spark, data_dir)), LIST_LENGTH)
+    return history_ends(plays(Inputs(spark, data_dir).log()), LIST_LENGTH)

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coplay.files import scratch_folder
-from coplay.functions.days import time_literal
 from coplay.functions.measures import COOCCURRENCE, COSINE, EUCLIDEAN, LOG_LIKELIHOOD, MEASURES
 from coplay.functions.numbers import half_even
 from coplay.operators.pairs import Audiences
@@ -18,78 +17,82 @@ from coplay.operators.rules import association_rules
 from coplay.operators.similarity import nearest_neighbours, neighbours_by_name, significant_pairs, similarity_matrix
 from coplay.plans.daily import DAILY
 from coplay.plans.rolling import RollingPairCounts
-from coplay.queries.inputs import MODEL_WINDOW, RUN_DAY, RUN_TIME, play_log, ratings, table
-from coplay.sources.play_log import played_games, plays
+from coplay.queries.inputs import Inputs
+from coplay.sources.play_log import arrived_before, played_games, plays
 from coplay.sources.purchases import bought_parts
 
 
-def _preferred(spark: SparkSession, data_dir: str) -> Audiences:
+def _preferred(data: Inputs) -> Audiences:
     """Who has a preference for which game in the last 60 days."""
-    return Audiences.of(preferences(Usage.of(plays(play_log(spark, data_dir), MODEL_WINDOW))).drop("pref"))
+    return Audiences.of(preferences(Usage.of(plays(data.log(), data.model_window))).drop("pref"))
 
 
 def similarity_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole co-occurrence matrix of the last 60 days of usage."""
-    return similarity_matrix(_preferred(spark, data_dir), COOCCURRENCE)
+    return similarity_matrix(_preferred(Inputs(spark, data_dir)), COOCCURRENCE)
 
 
 def similarity_loglikelihood(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole log-likelihood matrix of the last 60 days of usage, at six decimals."""
-    matrix = similarity_matrix(_preferred(spark, data_dir), LOG_LIKELIHOOD)
+    matrix = similarity_matrix(_preferred(Inputs(spark, data_dir)), LOG_LIKELIHOOD)
     return matrix.withColumn("similarity", half_even(F.col("similarity"), 6))
 
 
 def similarity_cosine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole cosine matrix of the star ratings."""
-    return similarity_matrix(Audiences.of(ratings(spark, data_dir)), COSINE)
+    return similarity_matrix(Audiences.of(Inputs(spark, data_dir).ratings()), COSINE)
 
 
 def similarity_euclidean(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole matrix by Euclidean distance of the star ratings."""
-    return similarity_matrix(Audiences.of(ratings(spark, data_dir)), EUCLIDEAN)
+    return similarity_matrix(Audiences.of(Inputs(spark, data_dir).ratings()), EUCLIDEAN)
 
 
 def neighbours_by_measure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each rated game's eight neighbours under every measure, and under a misspelt name that falls back."""
-    return neighbours_by_name(Audiences.of(ratings(spark, data_dir)), [*MEASURES, "Cosine"])
+    return neighbours_by_name(Audiences.of(Inputs(spark, data_dir).ratings()), [*MEASURES, "Cosine"])
 
 
 def significant_game_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Game pairs whose common audience is too large to be chance, at the level of one in a thousand."""
-    return significant_pairs(Audiences.of(played_games(play_log(spark, data_dir))))
+    return significant_pairs(Audiences.of(played_games(Inputs(spark, data_dir).log())))
 
 
 def game_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per rated game, the totals by which the measures normalise."""
-    return rating_statistics(ratings(spark, data_dir))
+    return rating_statistics(Inputs(spark, data_dir).ratings())
 
 
 def similarity_capped_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Neighbours in a model where each user speaks only for their 50 most played games, which mutes test devices."""
-    return nearest_neighbours(Audiences.of(most_played(plays(play_log(spark, data_dir), MODEL_WINDOW), 50)))
+    data = Inputs(spark, data_dir)
+    return nearest_neighbours(Audiences.of(most_played(plays(data.log(), data.model_window), games=50)))
 
 
 def similarity_window_roll(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs whose count changes when yesterday's stored window moves on to today's."""
-    log, last_run = play_log(spark, data_dir), RUN_TIME - timedelta(1)
-    had_arrived = F.col("uploaded_at") < time_literal(last_run)
+    data = Inputs(spark, data_dir)
+    log, had_arrived = data.log(), arrived_before(data.run_time - timedelta(1))
     counts = RollingPairCounts(spark, scratch_folder(spark, "counts"), DAILY.model_days)
-    counts.build(log.where(had_arrived), last_run.date())
-    return counts.advance(log.where(~had_arrived), RUN_DAY)
+    counts.build(log.where(had_arrived), data.days_ago(1))
+    return counts.advance(log.where(~had_arrived), data.run_day)
 
 
 def heavy_user_pair_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hundred users who weigh most on the similarity matrix, usually test devices and shared ids."""
-    return heaviest_users(played_games(play_log(spark, data_dir), MODEL_WINDOW), 100)
+    data = Inputs(spark, data_dir)
+    return heaviest_users(played_games(data.log(), data.model_window), count=100)
 
 
 def purchase_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each part's eight nearest parts by the customers who bought both."""
-    bought = bought_parts(table(spark, data_dir, "orders"), table(spark, data_dir, "lineitem"))
+    data = Inputs(spark, data_dir)
+    bought = bought_parts(data.table("orders"), data.table("lineitem"))
     return nearest_neighbours(Audiences.of(bought)).drop("common_users")
 
 
 def game_association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rules that hold for a quarter of their antecedent's players and for at least five, and one in 500, users."""
-    audiences = Audiences.of(played_games(play_log(spark, data_dir), MODEL_WINDOW))
+    data = Inputs(spark, data_dir)
+    audiences = Audiences.of(played_games(data.log(), data.model_window))
     return association_rules(audiences, support=max(5, audiences.population / 500), confidence=0.25)

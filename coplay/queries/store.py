@@ -5,60 +5,65 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from coplay.files import scratch_folder
-from coplay.operators.store_review import key_conflicts
-from coplay.queries.inputs import CUTOFF, table
+from coplay.operators.store_audit import key_conflicts
+from coplay.queries.inputs import Inputs
 from coplay.sinks.search_index import BulkFiles, export_to_index
 from coplay.sinks.serving import publish_changes, publish_user_documents
 from coplay.sinks.store import RecommendationStore
 from coplay.sinks.text_table import TextTable
 
 
-def _filled_store(spark: SparkSession, data_dir: str) -> RecommendationStore:
-    store = RecommendationStore(spark, scratch_folder(spark, "store"))
-    store.load(table(spark, data_dir, "recomm_store"))
+def _filled_store(data: Inputs) -> RecommendationStore:
+    store = RecommendationStore(data.spark, scratch_folder(data.spark, "store"))
+    store.load(data.table("recomm_store"))
     return store
 
 
 def store_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store after the sent batches are merged in: the newest row of every key."""
-    store = _filled_store(spark, data_dir)
-    store.merge(table(spark, data_dir, "recomm_batches"))
+    data = Inputs(spark, data_dir)
+    store = _filled_store(data)
+    store.merge(data.table("recomm_batches"))
     return store.read()
 
 
 def store_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store after its rows of more than 30 days ago are expired."""
-    store = _filled_store(spark, data_dir)
-    store.expire(CUTOFF)
+    data = Inputs(spark, data_dir)
+    store = _filled_store(data)
+    store.expire(data.cutoff)
     return store.read()
 
 
 def store_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a copy of the store must insert, update and delete to follow a merge with expiry."""
-    store = _filled_store(spark, data_dir)
+    data = Inputs(spark, data_dir)
+    store = _filled_store(data)
     before = store.read()
-    store.merge(table(spark, data_dir, "recomm_batches"), CUTOFF)
+    store.merge(data.table("recomm_batches"), data.cutoff)
     return publish_changes(before, store.read(), scratch_folder(spark, "changes"))
 
 
 def store_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored or sent rows whose key is ambiguous, or whose user and game have more than one key."""
-    return key_conflicts(table(spark, data_dir, "recomm_store").union(table(spark, data_dir, "recomm_batches")))
+    data = Inputs(spark, data_dir)
+    return key_conflicts(data.table("recomm_store").union(data.table("recomm_batches")))
 
 
 def recomm_text_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sent batches after a trip through the tab-delimited text table."""
     text_table = TextTable(spark, scratch_folder(spark, "text"))
-    text_table.append(table(spark, data_dir, "recomm_batches"))
+    text_table.append(Inputs(spark, data_dir).table("recomm_batches"))
     return text_table.read()
 
 
 def serving_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published JSON documents: each user's unexpired recommendations, best first."""
-    return publish_user_documents(table(spark, data_dir, "recomm_store"), CUTOFF, scratch_folder(spark, "lists"))
+    data = Inputs(spark, data_dir)
+    return publish_user_documents(data.table("recomm_store"), data.cutoff, scratch_folder(spark, "lists"))
 
 
 def search_index_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome per key of turning the sent batches into bulk request files for a search index."""
-    folder = scratch_folder(spark, "index")
-    return export_to_index(table(spark, data_dir, "recomm_batches"), BulkFiles(f"{folder}/bulk"), f"{folder}/report")
+    batches, folder = Inputs(spark, data_dir).table("recomm_batches"), scratch_folder(spark, "index")
+    return export_to_index(batches, BulkFiles(f"{folder}/bulk"), f"{folder}/report")

@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from coplay.files import scratch_folder
-from coplay.functions.days import midnight, time_literal
-from coplay.queries.inputs import CUTOFF, MODEL_WINDOW, RUN_DAY, SCORING_WINDOW, links, play_log, stream, table
+from coplay.functions.days import midnight
+from coplay.queries.inputs import Inputs
+from coplay.sources.play_log import arrived_before
 from coplay.streaming.charts import LiveCharts
 from coplay.streaming.cooccurrence import LiveCooccurrence
 from coplay.streaming.ingest import PlayLogIngest
@@ -17,53 +15,58 @@ from coplay.streaming.store_feed import StoreFeed
 from coplay.streaming.uptake import UptakeFeed
 from coplay.streaming.user_lists import LivePreferences, LiveRecommendations, LiveSuggestions
 
-YESTERDAY = RUN_DAY - timedelta(1)
-
 
 def stream_play_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records, users and playtime per day once resent uploads are dropped."""
-    return PlayLogIngest(spark, scratch_folder(spark, "ingest")).catch_up(stream(spark, data_dir, "play_log"))
+    return PlayLogIngest(spark, scratch_folder(spark, "ingest")).catch_up(Inputs(spark, data_dir).stream("play_log"))
 
 
 def stream_preferences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last ten days' preferences, as kept current from the uploads."""
-    job = LivePreferences(spark, scratch_folder(spark, "preferences"), SCORING_WINDOW)
-    return job.catch_up(stream(spark, data_dir, "play_log"))
+    data = Inputs(spark, data_dir)
+    job = LivePreferences(spark, scratch_folder(spark, "preferences"), data.scoring_window)
+    return job.catch_up(data.stream("play_log"))
 
 
 def stream_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last 60 days' pair counts and similarities, as kept current from the uploads."""
-    job = LiveCooccurrence(spark, scratch_folder(spark, "counts"), MODEL_WINDOW)
-    return job.catch_up(stream(spark, data_dir, "play_log"))
+    data = Inputs(spark, data_dir)
+    job = LiveCooccurrence(spark, scratch_folder(spark, "counts"), data.model_window)
+    return job.catch_up(data.stream("play_log"))
 
 
 def stream_recommend_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users' lists from all uploads, against neighbours built from what had arrived before yesterday."""
-    job = LiveRecommendations(spark, scratch_folder(spark, "lists"), RUN_DAY)
-    job.build_neighbours(play_log(spark, data_dir).where(F.col("uploaded_at") < time_literal(midnight(YESTERDAY))))
-    return job.catch_up(stream(spark, data_dir, "play_log"))
+    data = Inputs(spark, data_dir)
+    job = LiveRecommendations(spark, scratch_folder(spark, "lists"), data.run_day)
+    job.build_neighbours(data.log().where(arrived_before(midnight(data.days_ago(1)))))
+    return job.catch_up(data.stream("play_log"))
 
 
 def stream_store_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store after the stream of sent batches, without stale and expired rows."""
-    feed = StoreFeed(spark, scratch_folder(spark, "feed"), lambda: CUTOFF)
-    feed.store.load(table(spark, data_dir, "recomm_store"))
-    return feed.catch_up(stream(spark, data_dir, "recomm_batches"))
+    data = Inputs(spark, data_dir)
+    feed = StoreFeed(spark, scratch_folder(spark, "feed"), cutoff=lambda: data.cutoff)
+    feed.store.load(data.table("recomm_store"))
+    return feed.catch_up(data.stream("recomm_batches"))
 
 
 def stream_recommend_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each rater's eight best unrated games, as kept current from the stream of ratings."""
-    job = LiveSuggestions(spark, scratch_folder(spark, "suggestions"), links(spark, data_dir))
-    return job.catch_up(stream(spark, data_dir, "user_ratings"))
+    data = Inputs(spark, data_dir)
+    job = LiveSuggestions(spark, scratch_folder(spark, "suggestions"), data.links())
+    return job.catch_up(data.stream("user_ratings"))
 
 
 def stream_popular_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eight games with most players in every ten-day window within the last 90 days."""
-    job = LiveCharts(spark, scratch_folder(spark, "charts"), first_end=YESTERDAY - timedelta(80), last_end=YESTERDAY)
-    return job.catch_up(stream(spark, data_dir, "play_log"))
+    data = Inputs(spark, data_dir)
+    job = LiveCharts(spark, scratch_folder(spark, "charts"), first_end=data.days_ago(81), last_end=data.days_ago(1))
+    return job.catch_up(data.stream("play_log"))
 
 
 def stream_uptake_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every play that came one to three days after its game was offered to its user."""
+    data = Inputs(spark, data_dir)
     feed = UptakeFeed(spark, scratch_folder(spark, "uptake"))
-    return feed.catch_up(stream(spark, data_dir, "recomm_batches"), stream(spark, data_dir, "play_log"))
+    return feed.catch_up(data.stream("recomm_batches"), data.stream("play_log"))

@@ -26,7 +26,7 @@ from coplay.sinks.tables import SnapshotTable
 from coplay.sources.schemas import BIGINT, RECOMMENDATIONS, STRING, schema_of
 from coplay.staging import stage
 
-log = logging.getLogger(__name__)
+logger = logging.getLogger(__name__)
 
 REPORT = schema_of(recommid=STRING, ts=BIGINT, outcome=STRING, reason=STRING)
 
@@ -140,5 +140,5 @@ def export_to_index(rows: DataFrame, index: HttpIndex | BulkFiles, report_path:
     )
     table = SnapshotTable(rows.sparkSession, report_path, REPORT)
     report = stage(outcomes, table.replace, failed=F.count_if(F.col("outcome") == "failed"))
-    log.info("exported %d documents, of which %d failed", report.rows, report.metrics["failed"])
+    logger.info("exported %d documents, of which %d failed", report.rows, report.metrics["failed"])
     return report.frame

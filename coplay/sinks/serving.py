@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from coplay.functions.numbers import is_finite
-from coplay.operators.store_review import CHANGES, changes_between
+from coplay.operators.store_audit import CHANGES, changes_between
 from coplay.sinks.tables import SnapshotTable
 from coplay.sources.offers import identified
 from coplay.sources.schemas import BIGINT, DOUBLE, STRING, schema_of

@@ -12,8 +12,9 @@ from coplay.functions.days import epoch_seconds, midnight
 from coplay.operators.ranking import top_k
 from coplay.sinks.tables import SnapshotTable
 from coplay.sources.schemas import BOOLEAN, RECOMMENDATIONS, conform, schema_of
+from coplay.staging import Rows, Stage
 
-log = logging.getLogger(__name__)
+logger = logging.getLogger(__name__)
 
 RETENTION_DAYS = 30
 
@@ -38,11 +39,11 @@ class RecommendationStore:
         if not self.table.exists():
             self.table.replace(conform(snapshot, RECOMMENDATIONS).withColumn("sent", F.lit(False)))
 
-    def upsert(self, rows: DataFrame, cutoff: int | None = None) -> None:
+    def upsert(self, rows: Rows, cutoff: int | None = None) -> None:
         """Put a run's rows in place of any stored under the same keys, and drop rows older than ``cutoff``."""
         self._combine(rows, cutoff, overrule=True)
 
-    def merge(self, rows: DataFrame, cutoff: int | None = None) -> None:
+    def merge(self, rows: Rows, cutoff: int | None = None) -> None:
         """Keep the newest row of each key, so that stale arrivals lose, and drop rows older than ``cutoff``."""
         self._combine(rows, cutoff, overrule=False)
 
@@ -52,12 +53,18 @@ class RecommendationStore:
         expired = stored.where(F.col("ts") < cutoff).count()
         if expired:
             self.table.replace(stored.where(F.col("ts") >= cutoff))
-        log.info("expired %d rows of %s", expired, self.table.path)
+        logger.info("expired %d rows of %s", expired, self.table.path)
         return expired
 
-    def _combine(self, rows: DataFrame, cutoff: int | None, overrule: bool) -> None:
-        incoming = conform(rows, RECOMMENDATIONS).withColumns({"sent": F.lit(True), "overrules": F.lit(overrule)})
-        stored = self.table.read().withColumn("overrules", F.lit(False))
+    def _combine(self, rows: Rows, cutoff: int | None, overrule: bool) -> None:
         kept = F.lit(True) if cutoff is None else F.col("ts") >= cutoff
+        contested = self.table.read().where(kept).withColumn("overrules", F.lit(False))
+        untouched = contested.limit(0)
+        # A batch that is measured to be small contests few keys; the rest of the store is copied without a shuffle.
+        if isinstance(rows, Stage) and rows.is_small:
+            keys = rows.lookup.select("recommid")
+            contested, untouched = (contested.join(keys, "recommid", how) for how in ("left_semi", "left_anti"))
+        incoming = conform(rows.frame if isinstance(rows, Stage) else rows, RECOMMENDATIONS)
+        rivals = contested.unionByName(incoming.withColumns({"sent": F.lit(True), "overrules": F.lit(overrule)}))
         precedence = [F.desc("overrules"), F.desc("ts"), F.desc("sent"), F.desc("pref"), "userid", "itemid"]
-        self.table.replace(top_k(stored.where(kept).unionByName(incoming), ["recommid"], precedence, 1).where(kept))
+        self.table.replace(top_k(rivals, ["recommid"], precedence, 1).where(kept).drop("place").union(untouched))

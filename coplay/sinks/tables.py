@@ -20,9 +20,12 @@ from coplay import files
 
 _MARKER = "_COMMITTED"
 
+# A part whose name ends like this stands for all parts whose names sort before it.
+FOLDED = "-folded"
+
 
 @dataclass(frozen=True)
-class _Folder:
+class _Table:
     spark: SparkSession
     path: str
     schema: StructType
@@ -36,17 +39,13 @@ class _Folder:
         reader = self.spark.read.format(self.format).schema(self.schema).option("basePath", self.path)
         return reader.load(list(versions)).select(*self.schema.names)
 
-    def _committed(self, pattern: str) -> list[str]:
-        markers = files.glob(self.spark, f"{self.path}/{pattern}/{_MARKER}")
-        return [marker.removesuffix(f"/{_MARKER}") for marker in markers]
-
 
-class SnapshotTable(_Folder):
+class SnapshotTable(_Table):
     """A table that is replaced as a whole."""
 
     def versions(self) -> list[str]:
-        """The folders of all complete versions. The last is current; housekeeping may drop the others."""
-        return self._committed("version=*")
+        """The folders of all complete versions; the last is current."""
+        return _complete(self.spark, self.path)
 
     def exists(self) -> bool:
         return bool(self.versions())
@@ -70,15 +69,15 @@ class SnapshotTable(_Folder):
         self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM {source}")
 
 
-class PartedTable(_Folder):
+class PartedTable(_Table):
     """A table of parts named ``key=value``, such as days or loads, each of which is replaced on its own."""
 
     def part(self, name: str) -> SnapshotTable:
         return SnapshotTable(self.spark, f"{self.path}/{name}", self.schema, self.format, self.partition_by)
 
     def parts(self) -> dict[str, str]:
-        """The complete parts by name, each with the folder of its current version."""
-        return {version.split("/")[-2]: version for version in self._committed("*/version=*")}
+        """The complete parts in order of name, each with the folder of its current version."""
+        return _current(_complete(self.spark, f"{self.path}/*"))
 
     def read(self, names: Iterable[str] | None = None) -> DataFrame:
         """The rows of the named parts, or of all."""
@@ -86,9 +85,39 @@ class PartedTable(_Folder):
         return self._load([parts[name] for name in (parts if names is None else names)])
 
 
+def save(rows: DataFrame, path: str) -> DataFrame:
+    """Replace the Parquet table at ``path`` with ``rows``, whatever their columns."""
+    return SnapshotTable(rows.sparkSession, path, rows.schema).replace(rows)
+
+
+def current_folders(spark: SparkSession, path: str) -> list[str]:
+    """The folders that make up the table at ``path``; none if no table of this module is there."""
+    return list(_current(_all_versions(spark, path)).values())
+
+
+def superseded_folders(spark: SparkSession, path: str) -> list[str]:
+    """The folders that the table no longer needs, for housekeeping to delete once their readers are done."""
+    versions = _all_versions(spark, path)
+    return sorted(set(versions) - set(_current(versions).values()))
+
+
 def input_id(rows: DataFrame) -> str:
     """A name for the set of files that ``rows`` come from, so that a repeated load can be recognised."""
     paths = sorted(rows.inputFiles())
     if not paths:
         raise ValueError("these rows don't come from files; give the load a name")
     return "files-" + hashlib.sha256("\n".join(paths).encode()).hexdigest()[:20]
+
+
+def _complete(spark: SparkSession, pattern: str) -> list[str]:
+    return [marker.removesuffix(f"/{_MARKER}") for marker in files.glob(spark, f"{pattern}/version=*/{_MARKER}")]
+
+
+def _all_versions(spark: SparkSession, path: str) -> list[str]:
+    return _complete(spark, path) or _complete(spark, f"{path}/*=*")
+
+
+def _current(versions: Sequence[str]) -> dict[str, str]:
+    latest = {version.split("/")[-2]: version for version in versions}
+    first = max((name for name in latest if name.endswith(FOLDED)), default="")
+    return {name: version for name, version in latest.items() if name >= first}

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coplay.functions.days import utc_day
+from coplay.functions.days import epoch_seconds, midnight, utc_day
 from coplay.functions.numbers import is_finite
 
 
@@ -27,3 +29,13 @@ def scored_offers(batches: DataFrame) -> DataFrame:
         .groupBy("userid", "itemid", "run_day")
         .agg(F.max("pref").alias("pref"))
     )
+
+
+def scores_before(rows: DataFrame, day: date) -> DataFrame:
+    """Per userid and itemid the greatest finite pref that a run before ``day`` gave it."""
+    return (
+        identified(rows)
+        .where(is_finite("pref") & (F.col("ts") < epoch_seconds(midnight(day))))
+        .groupBy("userid", "itemid")
+        .agg(F.max("pref").alias("pref"))
+    )

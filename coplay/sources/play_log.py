@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coplay.functions.days import ALL_DAYS, DayWindow, parse_day
+from coplay.functions.days import ALL_DAYS, DayWindow, parse_day, time_literal
+from coplay.sources.schemas import DAILY_USAGE, checked_schema
 
 # Daily playtime in seconds must lie strictly between these: less is a stray tap, more a game left running.
 TOO_SHORT = 60
@@ -20,10 +23,12 @@ def _day() -> Column:
 
 
 def plays(log: DataFrame, window: DayWindow = ALL_DAYS) -> DataFrame:
-    """The log's usable rows within ``window``: userid, itemid, playtime, opens, uploaded_at, day.
+    """The log's usable rows within ``window``: userid, itemid, playtime, opens, day and any uploaded_at.
 
-    Repeated rows stay. Works on streams too.
+    Repeated rows stay. Works on streams too. Raises SchemaError if the log lacks a column or mistypes it.
     """
+    checked_schema(log.schema, DAILY_USAGE)
+    arrival = ["uploaded_at"] if "uploaded_at" in log.columns else []
     playtime, ymd = F.col("playtime_sum"), F.col("ymd")
     usable = F.col("onlyid").isNotNull() & F.col("packagename").isNotNull()
     usable &= (playtime > TOO_SHORT) & (playtime < TOO_LONG)
@@ -39,8 +44,8 @@ def plays(log: DataFrame, window: DayWindow = ALL_DAYS) -> DataFrame:
             F.col("packagename").alias("itemid"),
             playtime.alias("playtime"),
             F.col("open_number").alias("opens"),
-            "uploaded_at",
             _day().alias("day"),
+            *arrival,
         )
         .where(window.contains())
     )
@@ -51,6 +56,11 @@ def played_games(log: DataFrame, window: DayWindow = ALL_DAYS) -> DataFrame:
     return plays(log, window).select("userid", "itemid").distinct()
 
 
+def arrived_before(moment: datetime) -> Column:
+    """Whether a run that starts at ``moment`` can see the row."""
+    return F.col("uploaded_at") < time_literal(moment)
+
+
 def with_verdict(log: DataFrame) -> DataFrame:
     """Every log row, unchanged, with its ``play_day`` and the first ``verdict`` that applies."""
     playtime = F.col("playtime_sum")

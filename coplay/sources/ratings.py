@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from coplay.functions.days import midnight, time_literal
 from coplay.functions.numbers import is_finite
+from coplay.staging import checkpoint
 
 ACCEPTED = "accepted"
 
@@ -46,8 +47,9 @@ def rating_preferences(raw: DataFrame) -> DataFrame:
     return latest_ratings(raw).select("userid", "itemid", "pref")
 
 
-def split_at(ratings: DataFrame, day: date) -> tuple[DataFrame, DataFrame]:
-    """The preferences given before ``day``, and those given from that day on."""
+def split_ratings(raw: DataFrame, day: date) -> tuple[DataFrame, DataFrame]:
+    """The latest ratings as userid, itemid and pref: those given before ``day``, and those from that day on."""
+    ratings = checkpoint(latest_ratings(raw))
     earlier = F.col("rated_at") < time_literal(midnight(day))
     return tuple(ratings.where(side).select("userid", "itemid", "pref") for side in (earlier, ~earlier))
 

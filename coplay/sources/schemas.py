@@ -33,9 +33,9 @@ def schema_of(*bases: StructType, **columns: DataType) -> StructType:
     return StructType(inherited + [StructField(name, kind) for name, kind in columns.items()])
 
 
-PLAY_LOG = schema_of(
-    onlyid=STRING, packagename=STRING, playtime_sum=BIGINT, open_number=BIGINT, ymd=STRING, uploaded_at=UTC_TIME
-)
+# What the runs need of the log, and the whole log, which also tells when each row arrived.
+DAILY_USAGE = schema_of(onlyid=STRING, packagename=STRING, playtime_sum=BIGINT, open_number=BIGINT, ymd=STRING)
+PLAY_LOG = schema_of(DAILY_USAGE, uploaded_at=UTC_TIME)
 USER_GAME = schema_of(userid=STRING, itemid=STRING)
 PREFERENCES = schema_of(USER_GAME, pref=DOUBLE)
 USER_RATINGS = schema_of(PREFERENCES, rated_at=UTC_TIME)

@@ -6,24 +6,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from coplay import files
+from coplay.sinks.tables import current_folders
 from coplay.sources.schemas import checked_schema, conform
 
 CATALOG_PREFIX = "table:"
 
 
-def read_table(spark: SparkSession, location: str, declared: StructType) -> DataFrame:
-    """Read a Parquet file or folder, or the catalog (Hive) table named as ``table:db.name``."""
+def open_table(spark: SparkSession, location: str) -> DataFrame:
+    """A Parquet file or folder, a table that this library wrote, or the catalog (Hive) table ``table:db.name``."""
     if location.startswith(CATALOG_PREFIX):
-        return conform(spark.table(location.removeprefix(CATALOG_PREFIX)), declared)
-    schema = checked_schema(spark.read.parquet(location).schema, declared)
-    return conform(spark.read.schema(schema).parquet(location), declared)
+        return spark.table(location.removeprefix(CATALOG_PREFIX))
+    versions = current_folders(spark, location)
+    return spark.read.option("basePath", location).parquet(*versions) if versions else spark.read.parquet(location)
+
+
+def read_table(spark: SparkSession, location: str, declared: StructType) -> DataFrame:
+    """The declared columns of the table at ``location``. Raises SchemaError if one is missing or mistyped.
+
+    The stored schema is compared with the declared one, because a reader that is merely given a
+    schema fills a missing column with nulls.
+    """
+    return conform(open_table(spark, location), declared)
 
 
 def read_stream(spark: SparkSession, path: str, declared: StructType, files_per_batch: int | None = None) -> DataFrame:
     """Read the Parquet files that arrive at ``path`` as a stream. The folder may still be empty."""
     is_file = files.is_file(spark, path)
     schema = declared
-    if is_file or files.glob(spark, f"{path}/[^_.]*"):
+    if is_file or files.has_match(spark, f"{path}/[^_.]*"):
         schema = checked_schema(spark.read.parquet(path).schema, declared)
     reader = spark.readStream.schema(schema)
     if files_per_batch is not None:

@@ -14,7 +14,8 @@ from coplay.operators.recommend import LIST_LENGTH
 from coplay.sources.play_log import plays
 from coplay.sources.schemas import BIGINT, DATE, INT, STRING, USER_GAME, schema_of
 from coplay.staging import stage
-from coplay.streaming.consumer import Consumer, GroupLedger, Ledger
+from coplay.streaming.consumer import Consumer
+from coplay.streaming.ledger import GroupLedger, Ledger
 
 PLAYERS = schema_of(window_end=DATE, itemid=STRING, players=BIGINT)
 

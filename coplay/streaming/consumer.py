@@ -1,21 +1,11 @@
-"""What the streaming jobs share: how they are started, and how they keep state in tables."""
+"""How the streaming jobs are started."""
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructType
-
-from coplay.sinks.tables import PartedTable
-from coplay.sources.schemas import BIGINT, schema_of
-from coplay.staging import Stage
-
-# Batches after which a ledger's entries are folded into one, which bounds the cost of reading it.
-FOLD_EVERY = 16
 
 
 def triggered(writer: DataStreamWriter, folder: str, every: str | None) -> DataStreamWriter:
@@ -49,62 +39,3 @@ class Consumer(ABC):
         """Consume everything that has arrived, stop, and return the result."""
         self.start(stream).awaitTermination()
         return self.read()
-
-
-class Ledger:
-    """A table to which each batch adds one entry, so that a batch writes only what it changes.
-
-    ``fold`` merges rows of several entries into the current content, and must accept its own output.
-    Without it, entries just add rows.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType,
-        fold: Callable[[DataFrame], DataFrame] | None = None,
-        partition_by: Sequence[str] = (),
-    ):
-        self.table = PartedTable(spark, path, schema, partition_by=partition_by)
-        self.fold = fold
-
-    def append(self, batch: int, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the entry of ``batch``, in place of that of an earlier try, and return them as stored."""
-        if self.fold is not None and len(self._entries(before=batch)) >= FOLD_EVERY:
-            self.table.part(f"entry={batch - 1:012d}-folded").replace(self.read(before=batch))
-        return self.table.part(f"entry={batch:012d}-added").replace(rows)
-
-    def read(self, before: int | None = None, only: Stage | None = None) -> DataFrame:
-        """The content, as it was ``before`` a batch if one is given, and for ``only`` those keys if given."""
-        rows = self.table.read(self._entries(before))
-        if only is not None:
-            rows = rows.join(only.lookup, only.frame.columns, "left_semi").select(*rows.columns)
-        return rows if self.fold is None else self.fold(rows)
-
-    def _entries(self, before: int | None) -> list[str]:
-        """The latest folded entry and those after it."""
-        names = sorted(name for name in self.table.parts() if before is None or name < f"entry={before:012d}")
-        folded = max((name for name in names if name.endswith("-folded")), default="")
-        return [name for name in names if name >= folded]
-
-
-class GroupLedger:
-    """A ledger in which a batch replaces whole groups of rows, such as users' lists, possibly by nothing."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: str):
-        self.key = key
-        self.ledger = Ledger(spark, path, schema_of(schema, batch=BIGINT), self._latest)
-
-    def replace(self, batch: int, keys: DataFrame, rows: DataFrame) -> None:
-        """Make ``rows``, which must have an itemid, the groups of ``keys``."""
-        # The bare key supersedes the old group even if no row takes its place.
-        entry = rows.unionByName(keys, allowMissingColumns=True)
-        self.ledger.append(batch, entry.withColumn("batch", F.lit(batch).cast("long")))
-
-    def read(self) -> DataFrame:
-        return self.ledger.read().drop("batch")
-
-    def _latest(self, rows: DataFrame) -> DataFrame:
-        age = F.rank().over(Window.partitionBy(self.key).orderBy(F.desc("batch")))
-        return rows.withColumn("age", age).where((F.col("age") == 1) & F.col("itemid").isNotNull()).drop("age")

@@ -17,7 +17,8 @@ from coplay.operators.incremental import (
 from coplay.sources.play_log import played_games
 from coplay.sources.schemas import USER_GAME
 from coplay.staging import concurrently, stage
-from coplay.streaming.consumer import Consumer, Ledger
+from coplay.streaming.consumer import Consumer
+from coplay.streaming.ledger import Ledger
 
 
 class LiveCooccurrence(Consumer):

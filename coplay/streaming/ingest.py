@@ -7,18 +7,23 @@ from pyspark.sql import functions as F
 
 from coplay.plans.loads import REJECTED_LOG
 from coplay.sources.play_log import ACCEPTED, with_verdict
-from coplay.sources.schemas import BIGINT, DATE, STRING, schema_of
+from coplay.sources.schemas import DAILY_USAGE, DATE, schema_of
 from coplay.staging import concurrently, stage
-from coplay.streaming.consumer import Consumer, Ledger
+from coplay.streaming.consumer import Consumer
+from coplay.streaming.ledger import Ledger
 
-RECORDS = schema_of(onlyid=STRING, packagename=STRING, playtime_sum=BIGINT, open_number=BIGINT, play_day=DATE)
+RECORDS = schema_of(DAILY_USAGE, play_day=DATE)
+
+# Plays that agree in these are one record, whenever they arrived and however their day was written.
+_IDENTITY = ("onlyid", "packagename", "playtime_sum", "open_number", "play_day")
 
 
 class PlayLogIngest(Consumer):
     """Appends each play once to ``records``, by day, and puts other rows in ``quarantine``.
 
     A device may resend a row any time later. Instead of a second copy of all history in Spark's state
-    store, the table itself tells what is known, and a batch reads only the days that it brings.
+    store, the table itself tells what is known, and a batch reads only the days that it brings. The
+    daily run can take the table as its log.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -30,7 +35,7 @@ class PlayLogIngest(Consumer):
         judged, is_accepted = with_verdict(rows), F.col("verdict") == ACCEPTED
         concurrently(
             self.spark,
-            lambda: self._add_new(judged.where(is_accepted).select(*RECORDS.names), batch),
+            lambda: self._add_new(judged.where(is_accepted).select(*_IDENTITY), batch),
             lambda: self.quarantine.append(batch, judged.where(~is_accepted)),
         )
 
@@ -40,11 +45,12 @@ class PlayLogIngest(Consumer):
         new = (
             arrived.withColumn("known", F.lit(False))
             .union(known.withColumn("known", F.lit(True)))
-            .groupBy(*RECORDS.names)
+            .groupBy(*_IDENTITY)
             .agg(F.max("known").alias("known"))
             .where(~F.col("known"))
+            .hint("rebalance", "play_day")
         )
-        self.records.append(batch, new.hint("rebalance", "play_day"))
+        self.records.append(batch, new.withColumn("ymd", F.col("play_day").cast("string")))
 
     def read(self) -> DataFrame:
         """Per play_day its records, their distinct users and their total playtime."""

@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from coplay.sinks.store import RecommendationStore
+from coplay.staging import stage
 from coplay.streaming.consumer import Consumer
 
 
@@ -21,7 +22,7 @@ class StoreFeed(Consumer):
         self.store, self.cutoff = RecommendationStore(spark, f"{folder}/store"), cutoff
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        self.store.merge(rows, self.cutoff())
+        self.store.merge(stage(rows), self.cutoff())
 
     def read(self) -> DataFrame:
         return self.store.read()

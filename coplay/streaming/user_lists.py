@@ -8,16 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coplay.functions.days import DayWindow
-from coplay.functions.numbers import half_even
 from coplay.operators.preferences import OPENS_SQUARED, Usage, as_triples, preference_table, preferences
-from coplay.operators.recommend import LIST_LENGTH, SCORE_PLACES, best_unseen
+from coplay.operators.recommend import LIST_LENGTH, as_published, best_unseen
 from coplay.plans.daily import DAILY, RunSettings, build_neighbours, make_lists
 from coplay.sinks.tables import SnapshotTable
 from coplay.sources.play_log import plays
 from coplay.sources.ratings import latest_ratings
 from coplay.sources.schemas import BIGINT, DOUBLE, INT, PREFERENCES, SIMILARITIES, USER_GAME, USER_RATINGS, schema_of
 from coplay.staging import Rows, Stage, stage, staged
-from coplay.streaming.consumer import Consumer, GroupLedger, Ledger
+from coplay.streaming.consumer import Consumer
+from coplay.streaming.ledger import GroupLedger, Ledger
 
 USAGE = schema_of(USER_GAME, playtime=BIGINT, opens=BIGINT)
 
@@ -90,7 +90,7 @@ class LiveSuggestions(Consumer):
     def apply(self, rows: DataFrame, batch: int) -> None:
         users, ratings = _absorb(self.ratings, rows, batch)
         lists = best_unseen(ratings.select(*PREFERENCES.names), self.links, self.length)
-        self.lists.replace(batch, users.frame, lists.withColumn("pref", half_even(F.col("pref"), SCORE_PLACES)))
+        self.lists.replace(batch, users.frame, as_published(lists))
 
     def read(self) -> DataFrame:
         return self.lists.read()

@@ -5,6 +5,7 @@ import os
 import pytest
 
 from coplay.session import build_session
+from tests.support import TINY_LIMITS, settings
 
 
 @pytest.fixture(scope="session")
@@ -34,6 +35,8 @@ def medium_dir():
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 
-@pytest.fixture(scope="session")
-def large_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+@pytest.fixture(params=[{}, TINY_LIMITS], ids=["default-limits", "tiny-limits"])
+def limits(request, spark):
+    """Runs a test twice, since the size limits choose between plans and must never change a result."""
+    with settings(spark, request.param):
+        yield

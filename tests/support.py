@@ -3,15 +3,76 @@
 from __future__ import annotations
 
 import os
+import random
 from contextlib import contextmanager
+from datetime import datetime
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
+from pyspark.sql.pandas.types import to_arrow_schema
 
+from coplay.limits import BROADCAST_BYTES, TASK_ROWS, TILE_SIDE
 from coplay.queries.inputs import TABLES
 
+# Limits under which a few hundred rows take the paths meant for data that fits no task and no broadcast.
+TINY_LIMITS = {
+    BROADCAST_BYTES.key: 0,
+    TASK_ROWS.key: 100,
+    TILE_SIDE.key: 16,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+}
+
+# Ids that differ only in ways that must not be ignored.
+ODD_IDS = ["", " ", "a", "A", "a ", "007", "7", "\u00e9", "e\u0301", "\uff5e", "\U0001f3ae"]
+
+
+def as_arrow(values, schema) -> pa.Table:
+    return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in values], to_arrow_schema(schema))
+
+
+def frame(spark, values, schema):
+    return spark.createDataFrame(as_arrow(values, schema), schema)
+
+
+def write_rows(path, values, schema) -> None:
+    pq.write_table(as_arrow(values, schema), path)
+
+
+def rows(result, *columns) -> list[tuple]:
+    """The rows of a DataFrame or Arrow table as sorted tuples, nulls first."""
+    table = result if isinstance(result, pa.Table) else result.toArrow()
+    found = zip(*(table[name].to_pylist() for name in columns or table.column_names))
+    return sorted(found, key=lambda row: [(value is not None, value) for value in row])
+
+
+def keyed(result, *columns) -> dict:
+    """The last column by the others, or by the only other one. Keys must be unique."""
+    found = rows(result, *columns)
+    values = {row[0] if len(row) == 2 else row[:-1]: row[-1] for row in found}
+    assert len(values) == len(found)
+    return values
+
+
+def triples(values: dict) -> list[tuple]:
+    return [(*key, value) for key, value in values.items()]
+
+
+def play(user, game, playtime=100, opens=1, ymd="2018-12-05", uploaded_at=datetime(2018, 12, 6)) -> tuple:
+    return user, game, playtime, opens, ymd, uploaded_at
+
+
+def skewed_ratings(seed: int = 0, users: int = 70, games: int = 60) -> dict:
+    """Ratings by user and game, in which one user has most games and one game has most users."""
+    draw = random.Random(seed)
+    catalogue = ODD_IDS + [f"game{index}" for index in range(games - len(ODD_IDS))]
+    owned = {user: draw.sample(catalogue, draw.randint(1, 4)) for user in [*ODD_IDS, *map("u{}".format, range(users))]}
+    owned = {user: [*some, "game0"] if draw.random() < 0.8 else some for user, some in owned.items()}
+    owned["shared"] = draw.sample(catalogue, games - 5)
+    return {(user, game): draw.randint(-2, 10) / 2 for user, some in owned.items() for game in some}
+
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """The result of a DuckDB statement over the tables of a data folder."""

@@ -65,6 +65,7 @@ STATEMENTS = {
     evaluation.evaluation_per_user: evaluation_sql.OVERLAP_BY_USER,
     evaluation.evaluation_precision_recall: evaluation_sql.PRECISION_RECALL,
     evaluation.holdout_evaluation: evaluation_sql.HOLDOUT_SCORES,
+    evaluation.holdout_by_activity: evaluation_sql.HOLDOUT_SCORES_BY_ACTIVITY,
     evaluation.measure_comparison: evaluation_sql.SCORES_BY_MEASURE,
     evaluation.neighbour_count_sweep: evaluation_sql.SCORES_BY_NEIGHBOUR_COUNT,
     evaluation.window_scheme_sweep: evaluation_sql.HITS_BY_WINDOW_AND_SCHEME,
@@ -82,6 +83,7 @@ STATEMENTS = {
     streams.stream_popular_games: streams_sql.CHARTS,
     streams.stream_uptake_join: streams_sql.UPTAKE_MATCHES,
     graph.game_families: graph_sql.FAMILIES,
+    graph.game_exposure: graph_sql.REFERRALS_BY_GAME,
     graph.neighbour_reach: graph_sql.DISTANCES_FROM_POPULAR,
     graph.random_walk_recommend: graph_sql.WALK_RECOMMENDATIONS,
     approx.approx_frequent_pairs: approx_sql.FREQUENT_PAIRS,
