@@ -39,8 +39,14 @@ class PlayLogIngest(Consumer):
             lambda: self.quarantine.append(batch, judged.where(~is_accepted)),
         )
 
+    def _known_on_days_of(self, arrived: DataFrame, batch: int) -> DataFrame:
+        """The records from before ``batch`` whose play_day occurs in ``arrived``; other days aren't read."""
+        # Every day passes this filter, but Spark prunes partitions by a join only if the other side has one.
+        days = stage(arrived.select("play_day").distinct()).narrowed(lambda rows: rows.where(F.year("play_day") >= 0))
+        return self.records.read(before=batch, only=days)
+
     def _add_new(self, arrived: DataFrame, batch: int) -> None:
-        known = self.records.read(before=batch, only=stage(arrived.select("play_day").distinct()))
+        known = self._known_on_days_of(arrived, batch).select(*_IDENTITY)
         # Unlike an anti-join, the aggregate merges a flood of copies before the shuffle and equates nulls.
         new = (
             arrived.withColumn("known", F.lit(False))
