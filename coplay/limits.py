@@ -26,7 +26,7 @@ BROADCAST_BYTES = Limit("spark.coplay.broadcastBytes", 64 << 20)
 TASK_ROWS = Limit("spark.coplay.taskRows", 2_000_000)
 
 # Most terms of a sparse matrix product meant for one task.
-TASK_TERMS = Limit("spark.coplay.taskTerms", 32_000_000)
+TASK_TERMS = Limit("spark.coplay.taskTerms", 64_000_000)
 
 # Most rows of one key that either side of a many-to-many join puts into one tile.
 TILE_SIDE = Limit("spark.coplay.tileSide", 2048)

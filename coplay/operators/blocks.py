@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from functools import reduce
 from operator import itemgetter
 
 import numpy as np
@@ -70,7 +71,7 @@ def partial_stripes(product: Product, on: Sequence[str], left: pa.Table, right:
         shard = cells["column_hash"].to_numpy() % cells["shards"].to_numpy()
         stripe = row_index * (shard.max() + 1) + shard
         order = np.argsort(stripe, kind="stable")
-        starts = np.flatnonzero(np.diff(stripe[order], prepend=-1))
+        starts = _run_starts(stripe[order])
         stripes = cells.select(product.row).append_column("shard", [shard]).take(order[starts])
         for name in (*product.column, *product.sums):
             values = cells[name].take(order).combine_chunks()
@@ -132,28 +133,37 @@ def _pieces(row_of: np.ndarray, widths: np.ndarray) -> list[np.ndarray]:
     entries = np.flatnonzero(widths)
     entries = entries[np.argsort(row_of[entries])]
     piece_of_row = np.cumsum(np.bincount(row_of, widths)) // _PIECE_TERMS
-    return np.split(entries, np.flatnonzero(np.diff(piece_of_row[row_of[entries]], prepend=-1)))[1:]
+    return np.split(entries, _run_starts(piece_of_row[row_of[entries]]))[1:]
 
 
 def _sum_by(slots: np.ndarray, terms: Arrays) -> tuple[np.ndarray, Arrays]:
-    """The distinct slots, those of one row still adjacent, with the count and the sums of their terms."""
+    """The distinct slots in order, with the count and the sums of their terms: tallied if dense, else sorted."""
     if slots.max() < 4 * len(slots):
-        matches = np.bincount(slots)
-        distinct = filled = np.flatnonzero(matches > 0)
-    else:
-        encoded = pa.array(slots).dictionary_encode()
-        distinct, slots, filled = encoded.dictionary.to_numpy(), encoded.indices.to_numpy(), slice(None)
-        matches = np.bincount(slots)
-    return distinct, _at({"matches": matches} | {name: np.bincount(slots, terms[name]) for name in terms}, filled)
+        sums = {"matches": np.bincount(slots)} | {name: np.bincount(slots, terms[name]) for name in terms}
+        filled = np.flatnonzero(sums["matches"] > 0)
+        return filled, _at(sums, filled)
+    if terms:
+        terms = _at(terms, np.argsort(slots))
+    slots = np.sort(slots)
+    starts = _run_starts(slots)
+    # Like a tally, a sum starts at 0.0 and so is never -0.0.
+    sums = {name: 0.0 + np.add.reduceat(terms[name], starts) for name in terms}
+    return slots[starts], {"matches": np.diff(starts, append=len(slots))} | sums
+
+
+def _run_starts(ordered: np.ndarray) -> np.ndarray:
+    """Where each run of equal, non-negative values begins."""
+    return np.flatnonzero(np.diff(ordered, prepend=-1) != 0)
 
 
 def _distinct(table: pa.Table) -> tuple[pa.Table, np.ndarray]:
     """The distinct rows, and for every row its index among them."""
-    index = np.zeros(len(table), np.int64)
-    for values in table.flatten().columns:
-        encoded = values.combine_chunks().dictionary_encode()
-        combined = pa.array(index * len(encoded.dictionary) + encoded.indices.to_numpy()).dictionary_encode()
-        index = combined.indices.to_numpy().astype(np.int64)
+
+    def numbered(values: pa.Array) -> np.ndarray:
+        return values.dictionary_encode().indices.to_numpy().astype(np.int64)
+
+    by_column = (numbered(values.combine_chunks()) for values in table.flatten().columns)
+    index = reduce(lambda so_far, further: numbered(pa.array(so_far * len(table) + further)), by_column)
     examples = np.empty(index.max(initial=-1) + 1, np.int64)
     examples[index] = np.arange(len(table))
     return table.take(examples).combine_chunks(), index
