@@ -16,22 +16,31 @@ _WEIGHT_UNITS = 1_000_000
 _RESTING = 5
 
 
-def communities(graph: NeighbourGraph, levels: int = 2, sweeps: int = 3) -> DataFrame:
+def communities(graph: NeighbourGraph, sweeps: int = 3, least_gain: float = 0.05) -> DataFrame:
     """Every itemid with its ``community``, named by the smallest id in it.
 
-    Nodes move for ``sweeps`` sweeps, then each community becomes one node of the next of ``levels``.
+    Nodes move for ``sweeps`` sweeps, then each community becomes one node of the next level. The last
+    level is the first that raises modularity by less than ``least_gain``, so larger graphs get more.
     """
     weight = F.ceil(F.col("weight") * _WEIGHT_UNITS).alias("weight")
-    edges, found = graph.undirected().select("src", "dst", weight), []
-    for _ in range(levels):
-        level = stage(edges, total=F.sum("weight"))
-        found.append(_move_nodes(level.frame, level.metrics["total"] or 1, sweeps))
-        edges = relabel(level.frame, found[-1]).groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
-    return graph.name_groups(follow_labels(found)).select("itemid", F.col("name").alias("community"))
+    edges = stage(graph.undirected().select("src", "dst", weight), total=F.sum("weight"))
+    total = edges.metrics["total"] or 1
+    inside = F.zeroifnull(F.sum(F.when(F.col("src") == F.col("dst"), F.col("weight"))))
+    levels, modularity, gain = [], 0.0, least_gain
+    while gain >= least_gain:
+        labels = _move_nodes(edges.frame, total, sweeps)
+        merged = relabel(edges.frame, labels).groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
+        edges = stage(merged, inside=inside)
+        gain = edges.metrics["inside"] / total - int(labels.metrics["squared_volumes"] or 0) / total**2 - modularity
+        modularity += gain
+        if gain > 0 or not levels:
+            levels.append(labels)
+    return graph.name_groups(follow_labels(levels)).select("itemid", F.col("name").alias("community"))
 
 
 def _move_nodes(edges: DataFrame, total: int, sweeps: int) -> Stage:
     """Start every node alone, and let it join the adjacent community that raises modularity most."""
+    squared_volumes = F.sum(F.col("degree").cast("decimal(19)") * F.col("volume"))
     degrees = edges.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("degree"))
     labels = stage(degrees.withColumns({"label": F.col("node"), "volume": F.col("degree")}), scratch_table)
     between = edges.where(F.col("src") != F.col("dst"))
@@ -51,5 +60,6 @@ def _move_nodes(edges: DataFrame, total: int, sweeps: int) -> Stage:
             .groupBy("node", "degree")
             .agg(F.max(F.struct(gain, stays, "label"))["label"].alias("label"))
         )
-        labels = stage(with_totals(chosen, "label", labels.rows, volume=F.sum("degree")), scratch_table)
+        moved = with_totals(chosen, "label", labels.rows, volume=F.sum("degree"))
+        labels = stage(moved, scratch_table, squared_volumes=squared_volumes)
     return labels

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from coplay.graph.neighbour_graph import NeighbourGraph
 from coplay.operators.ranking import rank_all, with_totals
 from coplay.operators.recommend import LIST_LENGTH, best_unseen
-from coplay.staging import stage
+from coplay.staging import Rows, stage, staged
 
 # Power iterations, and hops of a search, between two stages. More save writes but make plans deeper.
 _STEPS_PER_STAGE = 8
@@ -97,13 +97,12 @@ def walk_links(graph: NeighbourGraph, step_weights: Sequence[float]) -> DataFram
 
 
 def recommend_by_walk(
-    graph: NeighbourGraph, starts: DataFrame, step_weights: Sequence[float] = (1, 0.5, 0.25), length: int = LIST_LENGTH
+    graph: NeighbourGraph, starts: Rows, step_weights: Sequence[float] = (1, 0.5, 0.25), length: int = LIST_LENGTH
 ) -> DataFrame:
     """Each user's best new games by the mass that short walks from their ``starts`` bring there.
 
     The walks are summed once per game, not per user, and then scored like any other links.
     """
-    starts = stage(starts)
-    mass = with_totals(starts.frame, "userid", graph.games.rows, games=F.count("*"))
+    mass = with_totals(staged(starts).frame, "userid", graph.games.rows, games=F.count("*"))
     prefs = mass.select("userid", "itemid", (1 / F.col("games")).alias("pref"))
     return best_unseen(prefs, walk_links(graph, step_weights), length, places=10).drop("place")

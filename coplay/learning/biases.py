@@ -7,25 +7,26 @@ from pyspark.sql import functions as F
 
 from coplay.functions.arrays import for_each
 from coplay.sources.schemas import DOUBLE, STRING, schema_of
-from coplay.staging import Stage, concurrently, stage
+from coplay.staging import Rows, Stage, concurrently, stage, staged
 
 BIASES = schema_of(id=STRING, value=DOUBLE, kind=STRING)
 
 
-def fit_biases(ratings: DataFrame, damping: float = 3.0, sweeps: int = 2) -> DataFrame:
+def fit_biases(ratings: Rows, damping: float = 3.0, sweeps: int = 2) -> DataFrame:
     """A ``value`` per id of ``kind`` 'userid' or 'itemid', and the 'scale' values mean, least and greatest.
 
     Games and users take turns explaining what the other leaves over. ``damping`` acts like that many
     extra ratings at the mean, so that few ratings give a small bias.
     """
-    ratings = stage(ratings, mean=F.avg("pref"), least=F.min("pref"), greatest=F.max("pref"))
-    scale = {name: value or 0.0 for name, value in ratings.metrics.items()}
+    ratings = staged(ratings).frame
+    overall = ratings.agg(F.avg("pref"), F.min("pref"), F.max("pref")).first()
+    scale = {name: value or 0.0 for name, value in zip(("mean", "least", "greatest"), overall)}
     biases: dict[str, Stage] = {}
     for key, other in (("itemid", "userid"), ("userid", "itemid")) * sweeps:
-        rows = ratings.frame.join(biases[other].lookup, other) if biases else ratings.frame.withColumn("value", F.lit(0))
+        rows = ratings.join(biases[other].lookup, other) if biases else ratings.withColumn("value", F.lit(0))
         residual = F.sum(F.col("pref") - scale["mean"] - F.col("value"))
         biases[key] = stage(rows.groupBy(key).agg((residual / (F.count("*") + damping)).alias("value")))
-    model = ratings.frame.sparkSession.range(1, numPartitions=1).select(
+    model = ratings.sparkSession.range(1, numPartitions=1).select(
         for_each([{"id": name, "value": value, "kind": "scale"} for name, value in scale.items()])
     )
     for key, bias in biases.items():

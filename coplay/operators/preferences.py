@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from coplay.functions.numbers import half_even, share
 from coplay.operators.ranking import top_k, with_totals
-from coplay.staging import stage
+from coplay.staging import Stage, stage
 
 OPENS_SQUARED = "opens_squared"
 PLAYTIME_OPENS = "playtime_opens"
@@ -26,7 +26,7 @@ SCHEMES: dict[str, Callable[[Column, Column], Column]] = {
 class Usage:
     """Stored sums of ``playtime`` and ``opens``, one row per userid and itemid."""
 
-    frame: DataFrame
+    sums: Stage
     # About how many games there are, and so the most rows that one user can have.
     games: int
 
@@ -44,12 +44,16 @@ class Usage:
         )
         summed = stage(plays.groupBy("userid", "itemid").agg(*sums), games=F.approx_count_distinct("itemid", 0.1))
 
-        def part(index: int) -> DataFrame:
-            columns = (F.col(f"{name}_{index}").alias(name) for name in ("playtime", "opens"))
-            return summed.frame.select("userid", "itemid", *columns).where(F.col("playtime").isNotNull())
+        def part(index: int) -> Stage:
+            columns = ["userid", "itemid", *(F.col(f"{name}_{index}").alias(name) for name in ("playtime", "opens"))]
+            return summed.narrowed(lambda rows: rows.select(*columns).where(F.col("playtime").isNotNull()))
 
         return [cls(part(index), summed.metrics["games"]) for index in range(len(conditions))]
 
+    @property
+    def frame(self) -> DataFrame:
+        return self.sums.frame
+
     @property
     def played(self) -> DataFrame:
         return self.frame.select("userid", "itemid")

@@ -1,4 +1,4 @@
-"""Offline experiments: recommend as if it were ``split_day``, and judge by what came from that day on."""
+"""Offline experiments: recommend as if it were ``split_day``, and measure by what came from that day on."""
 
 from __future__ import annotations
 
@@ -22,7 +22,7 @@ from coplay.operators.similarity import neighbours_by_name
 from coplay.plans.daily import DAILY, RunSettings, build_neighbours, make_lists
 from coplay.sources.play_log import plays
 from coplay.sources.ratings import split_ratings
-from coplay.staging import Stage, concurrently, stage
+from coplay.staging import Rows, Stage, concurrently, stage
 
 
 def holdout_scores(log: DataFrame, split_day: date, settings: RunSettings = DAILY) -> DataFrame:
@@ -42,7 +42,7 @@ def sweep_neighbour_counts(
     """Precision and recall for each number ``k`` of neighbours. They are ranked once, for the largest."""
     later, model, scoring = _split(log, split_day, [settings.model_days, settings.scoring_days])
     variants = [{"k": k} for k in counts]
-    prefs = _of_judged_users(preferences(scoring, settings.scheme), later.played)
+    prefs = _of_users_with_truth(preferences(scoring, settings.scheme), later.played)
     prefs, ranked = _prepare(prefs, preferences(model, settings.scheme), replace(settings, neighbours=max(counts)))
     neighbours = ranked.frame.select("*", for_each(variants)).where(F.col("place") <= F.col("k")).drop("place")
     lists = best_fraction(prefs, neighbours, settings.kept_fraction, settings.exclude_seen, by=["k"])
@@ -62,9 +62,9 @@ def sweep_windows_and_schemes(
         preferences_by_scheme(usage).withColumn("window_days", F.lit(days))
         for days, usage in zip(scoring_days, scorings)
     )
-    prefs = _of_judged_users(reduce(DataFrame.union, by_window), later.played)
+    prefs = _of_users_with_truth(reduce(DataFrame.union, by_window), later.played)
     prefs = prefs.unpivot(["userid", "itemid", "window_days"], list(SCHEMES), "scheme", "pref")
-    prefs, neighbours = _prepare(prefs, model.played, settings)
+    prefs, neighbours = _prepare(prefs, model.sums, settings)
     lists = best_fraction(prefs, neighbours, settings.kept_fraction, settings.exclude_seen, by=list(variants[0]))
     return precision_recall(lists, later.played, variants)
 
@@ -74,15 +74,15 @@ def compare_measures(raw_ratings: DataFrame, split_day: date) -> DataFrame:
     earlier, later = split_ratings(raw_ratings, split_day)
     variants = [{"measure": name} for name in MEASURES]
     neighbours = neighbours_by_name(Audiences.of(earlier), list(MEASURES)).drop("place")
-    prefs = _of_judged_users(earlier, later).select("*", for_each(variants))
-    return precision_recall(best_unseen(prefs, neighbours, places=10, by=["measure"]), later, variants)
+    prefs = _of_users_with_truth(earlier.frame, later.frame).select("*", for_each(variants))
+    return precision_recall(best_unseen(prefs, neighbours, places=10, by=["measure"]), later.frame, variants)
 
 
 def drift_between_windows(log: DataFrame, run_day: date, days: int) -> DataFrame:
     """Per game, how its neighbours in the ``days`` before ``run_day`` overlap with those of the days before that."""
     windows = [DayWindow.before(run_day - timedelta(days), days), DayWindow.before(run_day, days)]
     usages = Usage.for_each(plays(log, DayWindow.before(run_day, 2 * days)), [each.contains() for each in windows])
-    old, new = concurrently(log.sparkSession, *(partial(build_neighbours, usage.played) for usage in usages))
+    old, new = concurrently(log.sparkSession, *(partial(build_neighbours, usage.sums) for usage in usages))
     return neighbour_overlap(old.frame, new.frame)
 
 
@@ -100,12 +100,12 @@ def _split(log: DataFrame, split_day: date, days_before: Sequence[int]) -> list[
     return Usage.for_each(relevant, [window.contains() for window in windows])
 
 
-def _prepare(scoring_prefs: DataFrame, model_prefs: DataFrame, settings: RunSettings) -> list[Stage]:
+def _prepare(scoring_prefs: DataFrame, model_prefs: Rows, settings: RunSettings) -> list[Stage]:
     """The scoring preferences and the model's neighbours as stages, computed side by side."""
     spark = scoring_prefs.sparkSession
     return concurrently(spark, lambda: stage(scoring_prefs), lambda: build_neighbours(model_prefs, settings))
 
 
-def _of_judged_users(prefs: DataFrame, truth: DataFrame) -> DataFrame:
+def _of_users_with_truth(prefs: DataFrame, truth: DataFrame) -> DataFrame:
     """Users without truth count in no total, so their lists needn't be made."""
     return prefs.join(truth.select("userid").distinct(), "userid", "left_semi")

@@ -81,7 +81,7 @@ def train_rating_model(raw_ratings: DataFrame, path: str, split_day: date) -> Tr
     earlier, later = split_ratings(raw_ratings, split_day)
     model = SnapshotTable(raw_ratings.sparkSession, path, BIASES, partition_by=["kind"]).replace(fit_biases(earlier))
     errors = {name: F.sqrt(F.avg(F.pow(F.col(name) - F.col("actual"), 2))) for name in ("predicted", "mean")}
-    tests = stage(predict_ratings(model, later.withColumnRenamed("pref", "actual")), **errors)
+    tests = stage(predict_ratings(model, later.frame.withColumnRenamed("pref", "actual")), **errors)
     return _logged(Trial(tests.frame.drop("mean"), "root mean squared error", *map(tests.metrics.get, errors)))
 
 

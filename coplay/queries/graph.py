@@ -49,7 +49,7 @@ def random_walk_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eight games per user from up to three links away from what they played in the last ten days."""
     data = Inputs(spark, data_dir)
     ever, lately = Usage.for_each(plays(data.log()), [ALL_DAYS.contains(), data.scoring_window.contains()])
-    return recommend_by_walk(NeighbourGraph.of(ever.played), lately.played)
+    return recommend_by_walk(NeighbourGraph.of(ever.sums), lately.sums)
 
 
 def ratings_dense_core(spark: SparkSession, data_dir: str) -> DataFrame:

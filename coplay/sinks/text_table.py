@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,4 +45,5 @@ class TextTable:
         """All exported lines as userid, itemid and pref."""
         fields = F.split("value", "\t")
         values = (F.nullif(fields[index], F.lit(MISSING)).cast(kind) for index, kind in enumerate(FIELDS.values()))
-        return self.lines.read().select(*values).toDF(*FIELDS)
+        # Before the first line is written there is no run_day folder, and so no such column.
+        return replace(self.lines, schema=schema_of(value=STRING)).read().select(*values).toDF(*FIELDS)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from coplay.functions.days import midnight, time_literal
 from coplay.functions.numbers import is_finite
-from coplay.staging import checkpoint
+from coplay.staging import Stage, stage
 
 ACCEPTED = "accepted"
 
@@ -47,11 +47,15 @@ def rating_preferences(raw: DataFrame) -> DataFrame:
     return latest_ratings(raw).select("userid", "itemid", "pref")
 
 
-def split_ratings(raw: DataFrame, day: date) -> tuple[DataFrame, DataFrame]:
+def split_ratings(raw: DataFrame, day: date) -> tuple[Stage, Stage]:
     """The latest ratings as userid, itemid and pref: those given before ``day``, and those from that day on."""
-    ratings = checkpoint(latest_ratings(raw))
-    earlier = F.col("rated_at") < time_literal(midnight(day))
-    return tuple(ratings.where(side).select("userid", "itemid", "pref") for side in (earlier, ~earlier))
+    ratings = stage(latest_ratings(raw))
+    is_earlier = F.col("rated_at") < time_literal(midnight(day))
+
+    def where(condition: Column) -> Stage:
+        return ratings.narrowed(lambda rows: rows.where(condition).select("userid", "itemid", "pref"))
+
+    return where(is_earlier), where(~is_earlier)
 
 
 def parse_rating_lines(lines: DataFrame) -> DataFrame:

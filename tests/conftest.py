@@ -5,6 +5,7 @@ import os
 import pytest
 
 from coplay.session import build_session
+from tests.odd_data import write_odd_tables
 from tests.support import TINY_LIMITS, settings
 
 
@@ -35,6 +36,13 @@ def medium_dir():
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory):
+    folder = tmp_path_factory.mktemp("odd")
+    write_odd_tables(folder)
+    return str(folder)
+
+
 @pytest.fixture(params=[{}, TINY_LIMITS], ids=["default-limits", "tiny-limits"])
 def limits(request, spark):
     """Runs a test twice, since the size limits choose between plans and must never change a result."""

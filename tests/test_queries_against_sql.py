@@ -91,5 +91,7 @@ STATEMENTS = {
 
 
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_query_equals_its_sql(spark, small_dir, query):
-    assert_same_table(query(spark, small_dir).toArrow(), run_sql(STATEMENTS[query], small_dir))
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_query_equals_its_sql(spark, request, folder, query):
+    data_dir = request.getfixturevalue(folder)
+    assert_same_table(query(spark, data_dir).toArrow(), run_sql(STATEMENTS[query], data_dir))
