@@ -44,14 +44,14 @@ def create_file(spark: SparkSession, path: str, text: str = "") -> None:
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a local session may leave the setting out; it then gets a temporary folder that ends with it.
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         folder = spark.conf.get("spark.checkpoint.dir", None)
         if folder is None and not re.fullmatch(r"local(\[.*\])?", context.master):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="coplay-"))
+        context.setCheckpointDir(folder or _removed_on_exit(spark, f"file:{tempfile.mkdtemp(prefix='coplay-')}"))
     return context.getCheckpointDir()
 
 
@@ -60,5 +60,10 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     path = f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
     file_system, location = _resolve(spark, path)
     file_system.mkdirs(location)
+    return _removed_on_exit(spark, path)
+
+
+def _removed_on_exit(spark: SparkSession, own_folder: str) -> str:
+    file_system, location = _resolve(spark, own_folder)
     file_system.deleteOnExit(location)
-    return path
+    return own_folder

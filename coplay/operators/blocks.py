@@ -26,8 +26,9 @@ _PIECE_TERMS = 1 << 16
 class Product:
     """What a sparse product computes."""
 
-    # The left columns that name or describe a result row, and the right ones that do so for a result column.
+    # The left columns that name or describe a result row.
     row: Sequence[str]
+    # The right column that names a result column, followed by any that describe it.
     column: Sequence[str]
     # Sums to take per cell, as formulas over both sides' remaining columns. `matches` counts the terms.
     terms: Mapping[str, Formula] = field(default_factory=dict)
@@ -56,9 +57,30 @@ def near_top(values: np.ndarray, cells: Arrays, k: int, places: int | None) -> n
     return values >= np.repeat(kth_greatest, sizes) - (0.0 if places is None else 2 * 10.0**-places)
 
 
+@dataclass(frozen=True)
+class _Cells:
+    """Some cells in order of row, as indexes into a block's distinct ``rows`` and ``columns``, with their sums."""
+
+    rows: pa.Table
+    columns: pa.Table
+    row: np.ndarray
+    column: np.ndarray
+    sums: Arrays
+
+    def screened(self, screen: Formula | None) -> pa.Table:
+        kept = slice(None)
+        if screen is not None:
+            described = _at(_numbers(self.rows), self.row) | _at(_numbers(self.columns), self.column)
+            with np.errstate(all="ignore"):
+                kept = np.flatnonzero(screen(described | self.sums | {"row_index": self.row - self.row[0]}))
+        values = [*self.rows.take(self.row[kept]).columns, *self.columns.take(self.column[kept]).columns]
+        names = [*self.rows.column_names, *self.columns.column_names]
+        return pa.table(dict(zip(names, values)) | _at(self.sums, kept))
+
+
 def finished_cells(product: Product, on: Sequence[str], left: pa.Table, right: pa.Table) -> Iterator[pa.Table]:
     """The product of two sides that hold all entries of some result rows and of some result columns."""
-    return (cells for _, cells in _multiply(product, on, left, right))
+    return (cells.screened(product.screen) for cells in _multiply(product, on, left, right))
 
 
 def partial_stripes(product: Product, on: Sequence[str], left: pa.Table, right: pa.Table) -> Iterator[pa.Table]:
@@ -67,16 +89,18 @@ def partial_stripes(product: Product, on: Sequence[str], left: pa.Table, right:
     A row has ``shards`` shards, among which the ``column_hash`` of a cell chooses.
     """
     sharded = Product([*product.row, "shards"], [*product.column, "column_hash"], product.terms)
-    for row_index, cells in _multiply(sharded, on, left, right):
-        shard = cells["column_hash"].to_numpy() % cells["shards"].to_numpy()
-        stripe = row_index * (shard.max() + 1) + shard
+    for cells in _multiply(sharded, on, left, right):
+        shard = cells.columns["column_hash"].to_numpy()[cells.column] % cells.rows["shards"].to_numpy()[cells.row]
+        stripe = cells.row * (shard.max() + 1) + shard
         order = np.argsort(stripe, kind="stable")
         starts = _run_starts(stripe[order])
-        stripes = cells.select(product.row).append_column("shard", [shard]).take(order[starts])
-        for name in (*product.column, *product.sums):
-            values = cells[name].take(order).combine_chunks()
-            stripes = stripes.append_column(name, pa.ListArray.from_arrays(np.append(starts, len(order)), values))
-        yield stripes
+        heads = cells.rows.take(cells.row[order[starts]])
+        entries = {name: cells.columns[name].take(cells.column[order]).combine_chunks() for name in product.column}
+        lists = {
+            name: pa.ListArray.from_arrays(np.append(starts, len(order)), values)
+            for name, values in (entries | _at(cells.sums, order)).items()
+        }
+        yield pa.table({name: heads[name] for name in product.row} | {"shard": shard[order[starts]]} | lists)
 
 
 def merged_stripes(product: Product, stripes: pa.Table) -> Iterator[pa.Table]:
@@ -85,13 +109,11 @@ def merged_stripes(product: Product, stripes: pa.Table) -> Iterator[pa.Table]:
     entries = pa.table({name: pc.list_flatten(stripes[name]) for name in (*product.column, *product.sums)})
     totals = replace(product, terms={name: itemgetter(name) for name in product.sums})
     pieces = _add_stripes(totals, stripes.select(product.row), entries, np.cumsum(widths) - widths, widths)
-    return (cells for _, cells in pieces)
+    return (cells.screened(product.screen) for cells in pieces)
 
 
-def _multiply(
-    product: Product, on: Sequence[str], left: pa.Table, right: pa.Table
-) -> Iterator[tuple[np.ndarray, pa.Table]]:
-    keys, key_of = _distinct(pa.concat_tables([left.select(on), right.select(on)]))
+def _multiply(product: Product, on: Sequence[str], left: pa.Table, right: pa.Table) -> Iterator[_Cells]:
+    keys, key_of = _distinct(pa.concat_tables([left.select(on), right.select(on)]), on)
     left_key, right_key = np.split(key_of, [len(left)])
     widths = np.bincount(right_key, minlength=len(keys))
     starts = np.cumsum(widths) - widths
@@ -100,16 +122,11 @@ def _multiply(
 
 def _add_stripes(
     product: Product, left: pa.Table, right: pa.Table, starts: np.ndarray, widths: np.ndarray
-) -> Iterator[tuple[np.ndarray, pa.Table]]:
-    """The screened cells, a few rows at a time, each with the index of its row among those few.
-
-    Left entry i meets the ``widths[i]`` right entries from ``starts[i]`` on.
-    """
-    rows, row_of = _distinct(left.select(product.row))
-    columns, column_of = _distinct(right.select(product.column))
-    row_numbers, column_numbers = _numbers(rows), _numbers(columns)
+) -> Iterator[_Cells]:
+    """The cells, a few rows at a time. Left entry i meets the ``widths[i]`` right entries from ``starts[i]`` on."""
+    rows, row_of = _distinct(left.select(product.row), product.row)
+    columns, column_of = _distinct(right.select(product.column), product.column[:1])
     left_numbers, right_numbers = _numbers(left.drop_columns(product.row)), _numbers(right.drop_columns(product.column))
-
     for entries in _pieces(row_of, widths):
         counts, first_row = widths[entries], row_of[entries[0]]
         lefts = np.repeat(entries, counts)
@@ -117,15 +134,8 @@ def _add_stripes(
         joined = _at(left_numbers, lefts) | _at(right_numbers, rights)
         slots = np.repeat((row_of[entries] - first_row) * len(columns), counts) + column_of[rights]
         slots, sums = _sum_by(slots, {name: term(joined) for name, term in product.terms.items()})
-        row_index = slots // len(columns)
-        column = slots - row_index * len(columns)
-        if product.screen is not None:
-            described = _at(row_numbers, first_row + row_index) | _at(column_numbers, column)
-            with np.errstate(all="ignore"):
-                kept = np.flatnonzero(product.screen(described | sums | {"row_index": row_index}))
-            row_index, column, sums = row_index[kept], column[kept], _at(sums, kept)
-        values = [*rows.take(first_row + row_index).columns, *columns.take(column).columns, *sums.values()]
-        yield row_index, pa.table(values, [*product.row, *product.column, *sums])
+        row = slots // len(columns)
+        yield _Cells(rows, columns, first_row + row, slots - row * len(columns), sums)
 
 
 def _pieces(row_of: np.ndarray, widths: np.ndarray) -> list[np.ndarray]:
@@ -156,13 +166,13 @@ def _run_starts(ordered: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.diff(ordered, prepend=-1) != 0)
 
 
-def _distinct(table: pa.Table) -> tuple[pa.Table, np.ndarray]:
-    """The distinct rows, and for every row its index among them."""
+def _distinct(table: pa.Table, by: Sequence[str]) -> tuple[pa.Table, np.ndarray]:
+    """One row for each value of the columns ``by``, and for every row the index of its value among those."""
 
     def numbered(values: pa.Array) -> np.ndarray:
         return values.dictionary_encode().indices.to_numpy().astype(np.int64)
 
-    by_column = (numbered(values.combine_chunks()) for values in table.flatten().columns)
+    by_column = (numbered(values.combine_chunks()) for values in table.select(by).flatten().columns)
     index = reduce(lambda so_far, further: numbered(pa.array(so_far * len(table) + further)), by_column)
     examples = np.empty(index.max(initial=-1) + 1, np.int64)
     examples[index] = np.arange(len(table))

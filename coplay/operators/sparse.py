@@ -32,11 +32,8 @@ from coplay.operators.joins import JoinLoad, with_tiles
 from coplay.sources.schemas import BIGINT, DOUBLE, schema_of
 from coplay.staging import stage, task_count
 
-# Measured: copying an entry costs about as much as taking this many partial sums through a second shuffle.
-_SUMS_PER_COPY = 12
-
-# Measured: every group of columns lets its own best cells through a screen, which costs this many copies of the left.
-_SCREEN_COPIES = 4
+# Measured: copying one entry to a further block costs about as much as a second shuffle does for this many terms.
+_TERMS_PER_COPY = 8
 
 
 def multiply(left: DataFrame, right: DataFrame, load: JoinLoad, product: Product) -> DataFrame:
@@ -48,19 +45,19 @@ def multiply(left: DataFrame, right: DataFrame, load: JoinLoad, product: Product
     task_rows = TASK_ROWS.of(left)
     tasks = task_count(left, max(load.terms / TASK_TERMS.of(left), (load.left_rows + load.right_rows) / task_rows))
     block_side = max(task_rows // 2, 1)
-    row_groups, column_groups = _grid(load, tasks, block_side, is_screened=product.screen is not None)
+    row_groups, column_groups = _grid(load, tasks, block_side)
     copies = load.left_rows * (column_groups - 1) + load.right_rows * (row_groups - 1)
     # Cutting by result keeps a row's entries together, and only the number of keys bounds them.
-    if load.keys <= block_side and copies <= block_side + load.terms / _SUMS_PER_COPY:
+    if load.keys <= block_side and copies <= block_side + load.terms / _TERMS_PER_COPY:
         return _by_result(left, right, load, product, row_groups, column_groups)
     return _by_key(left, right, load, product, tasks)
 
 
-def _grid(load: JoinLoad, tasks: int, block_side: int, is_screened: bool) -> tuple[int, int]:
+def _grid(load: JoinLoad, tasks: int, block_side: int) -> tuple[int, int]:
     """The numbers of row and of column groups that fill ``tasks`` with fewest copies, none above ``block_side``."""
     least_rows, least_columns = (max(math.ceil(rows / block_side), 1) for rows in (load.left_rows, load.right_rows))
-    cost_of_column_group = max(load.left_rows, 1) * (_SCREEN_COPIES if is_screened else 1)
-    cheapest = round(math.sqrt(tasks * load.right_rows / cost_of_column_group))
+    # A group of columns counts double: besides copying the left, it lets its own best cells through a screen.
+    cheapest = math.isqrt(tasks * load.right_rows // max(2 * load.left_rows, 1))
     column_groups = max(least_columns, min(cheapest, tasks // least_rows))
     return max(least_rows, tasks // column_groups), column_groups
 
