@@ -58,13 +58,13 @@ OPTIONS: Mapping[str, Mapping[str, Any]] = {
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command that ``arguments`` name. Exits with a message if an input has the wrong schema."""
     values = vars(build_parser().parse_args(arguments))
-    command = values.pop("command")
+    command, spark_settings = values.pop("command"), dict(values.pop("conf"))
     if "settings" in inspect.signature(command).parameters:
         values["settings"] = RunSettings(**{name: values.pop(name) for name in _defaults(RunSettings)})
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("coplay").setLevel(logging.INFO)
     try:
-        command(build_session(), **values)
+        command(build_session(settings=spark_settings), **values)
     except SchemaError as error:
         raise SystemExit(f"unusable input: {error}") from error
 
@@ -74,7 +74,8 @@ def build_parser() -> argparse.ArgumentParser:
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, command in COMMANDS.items():
         options = subparsers.add_parser(name, help=command.__doc__, description=command.__doc__, epilog=_LOCATIONS)
-        options.set_defaults(command=command)
+        options.set_defaults(command=command, conf=[])
+        options.add_argument("--conf", action="append", type=_setting, metavar="KEY=VALUE", help="a Spark setting")
         for parameter, default in _defaults(command).items():
             option = {**OPTIONS[parameter], "required": default is inspect.Parameter.empty}
             if default not in (inspect.Parameter.empty, None, False):
@@ -83,6 +84,11 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, value = text.split("=", 1)
+    return key, value
+
+
 def _defaults(function: Callable) -> dict[str, Any]:
     """The parameters that become options, with their defaults. ``settings`` stands for those of RunSettings."""
     defaults = {name: each.default for name, each in inspect.signature(function).parameters.items() if name != "spark"}

@@ -28,7 +28,7 @@ from coplay.streaming.charts import LiveCharts
 from coplay.streaming.cooccurrence import LiveCooccurrence
 from coplay.streaming.ingest import PlayLogIngest
 from coplay.streaming.store_feed import StoreFeed
-from coplay.streaming.uptake import UptakeFeed
+from coplay.streaming.uptake import UptakeFeed, offers_and_plays
 from coplay.streaming.user_lists import LivePreferences, LiveRecommendations, LiveSuggestions
 
 COMMANDS: dict[str, Callable[..., None]] = {}
@@ -235,7 +235,7 @@ def stream_store(
 def stream_uptake(spark: SparkSession, rows: str, log: str, out: str, every: str | None = None) -> None:
     """Append each play that follows a recommendation to a table."""
     sent, played = read_stream(spark, rows, RECOMMENDATIONS), read_stream(spark, log, DAILY_USAGE)
-    UptakeFeed(spark, out).start(sent, played, every).awaitTermination()
+    UptakeFeed(spark, out).start(offers_and_plays(sent, played), every).awaitTermination()
 
 
 # Models; each is stored in `model` and its output in `result`

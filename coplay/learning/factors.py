@@ -93,9 +93,10 @@ def recommend_by_factors(
         in_pass = F.col("index").between(start, start + games_per_pass - 1)
         block = chart.frame.where(in_pass).select("index", "factors", "norm").toArrow().sort_by("index")
         vectors = model.sparkSession.sparkContext.broadcast(_matrix(block["factors"].combine_chunks()))
-        skips = F.collect_list(F.col("index") - start).alias("skips")
+        positions = F.collect_list(F.col("index") - start).alias("skips")
+        skips = seen.join(indexes, "itemid").where(in_pass).groupBy("userid").agg(positions)
         scores = (
-            waiting.frame.join(seen.join(indexes, "itemid").where(in_pass).groupBy("userid").agg(skips), "userid", "left")
+            waiting.frame.join(skips, "userid", "left")
             .repartition(task_count(users, waiting.rows * len(block) / (_BLOCK_SCORES << 10)), "userid")
             .mapInArrow(partial(_best_in_block, vectors, start, length), schema)
         )

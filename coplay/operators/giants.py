@@ -27,7 +27,7 @@ _MOST_GIANTS = 24
 
 
 def find_giants(audiences: Audiences, k: int) -> list:
-    """The largest users, as many as make the work least. Often none."""
+    """The largest users, as many as make the work least; none unless that at least halves it."""
     large = audiences.load.hot_keys
     if not large.rows:
         return []
@@ -37,7 +37,8 @@ def find_giants(audiences: Audiences, k: int) -> list:
         front_runners = 2 ** (count - 1) * (k + 1)
         return sum(games * max(games - front_runners, 0) for _, games in largest[:count])
 
-    return [userid for userid, _ in largest[: max(range(len(largest) + 1), key=terms_saved)]]
+    count = max(range(len(largest) + 1), key=terms_saved)
+    return [userid for userid, _ in largest[:count]] if 2 * terms_saved(count) >= audiences.load.terms else []
 
 
 def neighbour_candidates(audiences: Audiences, giants: list, k: int) -> DataFrame:

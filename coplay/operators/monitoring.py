@@ -11,7 +11,7 @@ from coplay.operators.pairs import Audiences
 UPTAKE_DAYS = 3
 
 
-def follows_run(day: Column) -> Column:
+def _follows_run(day: Column) -> Column:
     """Whether a play on ``day`` takes up an offer of ``run_day``."""
     return F.datediff(day, "run_day").between(1, UPTAKE_DAYS)
 
@@ -22,7 +22,7 @@ def with_play_days(offers: DataFrame, plays: DataFrame) -> DataFrame:
     return (
         offers.join(days.hint("merge"), ["userid", "itemid"], "left")
         .withColumn("days", F.coalesce("days", F.array()))
-        .withColumn("taken", F.exists("days", follows_run))
+        .withColumn("taken", F.exists("days", _follows_run))
     )
 
 

@@ -74,7 +74,11 @@ def best_fraction(
     )
     if exclude_seen:
         scores = scores.join(seen, ["userid", "itemid", *(name for name in by if name in seen.columns)], "left_anti")
-    return top_fraction(scores, ["userid", *by], [F.desc("pref"), "itemid"], fraction, neighbours.rows).drop("place")
+    # A user's candidates are bounded by the links, and more tightly by the games that those lead to.
+    most = neighbours.rows
+    if most > TASK_ROWS.of(seen):
+        most = neighbours.frame.select("itemid2").distinct().count()
+    return top_fraction(scores, ["userid", *by], [F.desc("pref"), "itemid"], fraction, most).drop("place")
 
 
 def all_scores(prefs: Rows, links: Rows) -> DataFrame:

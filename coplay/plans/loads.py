@@ -61,13 +61,13 @@ def load_play_log(log: DataFrame, folder: str, name: str | None = None) -> DataF
     spark, part = log.sparkSession, f"load={name or input_id(log)}"
     usable = PartedTable(spark, f"{folder}/plays", ACCEPTED_LOG, partition_by=["play_day"]).part(part)
     quarantine = PartedTable(spark, f"{folder}/quarantine", REJECTED_LOG).part(part)
-    judged = play_log.with_verdict(conform(log, PLAY_LOG))
+    checked = play_log.with_verdict(conform(log, PLAY_LOG))
     is_accepted = F.col("verdict") == play_log.ACCEPTED
     accepted, rejected = concurrently(
         spark,
         # Rebalancing gives a small day one file and splits a large one over many tasks.
-        lambda: usable.replace(judged.where(is_accepted).hint("rebalance", "play_day")),
-        lambda: quarantine.replace(judged.where(~is_accepted)),
+        lambda: usable.replace(checked.where(is_accepted).hint("rebalance", "play_day")),
+        lambda: quarantine.replace(checked.where(~is_accepted)),
     )
     is_late = F.datediff(F.col("uploaded_at").cast("date"), "play_day") > 1
     return (

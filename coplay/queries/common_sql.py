@@ -122,7 +122,8 @@ def top_half(prefs: str, links: str) -> str:
 SELECT * FROM (
     SELECT userid, itemid2 AS itemid, {half_even(f"sum({half_even('p.pref * similarity')})")} AS pref
     FROM {prefs} p JOIN {links} l ON p.itemid = itemid1 GROUP BY 1, 2)
-QUALIFY row_number() OVER (PARTITION BY userid ORDER BY pref DESC, itemid) * 2 <= count(*) OVER (PARTITION BY userid))"""
+QUALIFY row_number() OVER (PARTITION BY userid ORDER BY pref DESC, itemid) * 2
+     <= count(*) OVER (PARTITION BY userid))"""
 
 
 def daily_lists(model_days: str = MODEL_DAYS, scoring_days: str = SCORING_DAYS, k: int = 8) -> str:
@@ -151,7 +152,8 @@ SUGGESTIONS = top(unrated(scores(RATINGS, LINKS)), "userid", "pref DESC, itemid"
 
 
 def documents(lists: str, separator: str = "", ts: int = 1544421600) -> str:
-    return f"SELECT userid || '{separator}' || itemid AS recommid, userid, itemid, pref, {ts}::BIGINT AS ts FROM {lists}"
+    key = f"userid || '{separator}' || itemid"
+    return f"SELECT {key} AS recommid, userid, itemid, pref, {ts}::BIGINT AS ts FROM {lists}"
 
 
 def game_overlap(lists: str, truth: str) -> str:

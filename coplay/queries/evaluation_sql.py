@@ -104,7 +104,8 @@ RANKING_QUALITY = " UNION ALL ".join(map(_ranking_quality, (1, 4, 8)))
 REACH_BY_RUN = f"""
 WITH played AS MATERIALIZED {sql.played()},
 catalogue AS (SELECT itemid, count(*) AS players FROM played GROUP BY ALL),
-counted AS (SELECT run_day, itemid, players, count(*) AS c FROM {sql.OFFERS} JOIN catalogue USING (itemid) GROUP BY ALL),
+counted AS (
+    SELECT run_day, itemid, players, count(*) AS c FROM {sql.OFFERS} JOIN catalogue USING (itemid) GROUP BY ALL),
 ranked AS (
     SELECT *, row_number() OVER (PARTITION BY run_day ORDER BY c) AS i, count(*) OVER (PARTITION BY run_day) AS m
     FROM counted)

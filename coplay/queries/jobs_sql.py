@@ -53,7 +53,7 @@ FROM (SELECT *, {sql.DAY} AS play_day FROM play_log) GROUP BY ALL"""
 PARSED_RATING_LINES = r"""
 WITH split AS (SELECT *, string_split(line_text, chr(9)) AS fields FROM rating_lines),
 trimmed AS (SELECT *, trim(fields[1], ' ') AS u, trim(fields[2], ' ') AS i, trim(fields[3], ' ') AS p FROM split),
-judged AS (
+checked AS (
     SELECT *, CASE WHEN coalesce(line_text, '') = '' THEN 'blank'
                    WHEN len(fields) <> 3 THEN 'field_count'
                    WHEN u = 'userid' AND i = 'itemid' AND p = 'pref' THEN 'header'
@@ -61,9 +61,9 @@ judged AS (
                    WHEN regexp_full_match(p, '-?[0-9]+(\.[0-9]+)?') AND isfinite(try_cast(p AS DOUBLE)) THEN 'accepted'
                    ELSE 'bad_pref' END AS verdict
     FROM trimmed)
-SELECT line_id, verdict, u AS userid, i AS itemid, try_cast(p AS DOUBLE) AS pref FROM judged WHERE verdict = 'accepted'
+SELECT line_id, verdict, u AS userid, i AS itemid, try_cast(p AS DOUBLE) AS pref FROM checked WHERE verdict = 'accepted'
 UNION ALL
-SELECT line_id, verdict, NULL, NULL, NULL FROM judged WHERE verdict <> 'accepted'"""
+SELECT line_id, verdict, NULL, NULL, NULL FROM checked WHERE verdict <> 'accepted'"""
 
 CONFORMED_RATINGS = f"""
 SELECT userid, itemid, first(pref ORDER BY rated_at DESC, pref DESC) AS pref, count(*) AS versions

@@ -8,7 +8,8 @@ UNEXPIRED_ROWS = "SELECT * FROM recomm_store WHERE ts >= 1541808000"
 
 STORE_CHANGES = f"""
 WITH fresh AS (SELECT * FROM {sql.MERGED_STORE} WHERE ts >= 1541808000)
-SELECT recommid, CASE WHEN recommid IN (SELECT recommid FROM recomm_store) THEN 'update' ELSE 'insert' END AS change_kind,
+SELECT recommid,
+       CASE WHEN recommid IN (SELECT recommid FROM recomm_store) THEN 'update' ELSE 'insert' END AS change_kind,
        userid, itemid, pref, ts
 FROM (SELECT * FROM fresh EXCEPT SELECT * FROM recomm_store)
 UNION ALL

@@ -12,7 +12,7 @@ from coplay.streaming.charts import LiveCharts
 from coplay.streaming.cooccurrence import LiveCooccurrence
 from coplay.streaming.ingest import PlayLogIngest
 from coplay.streaming.store_feed import StoreFeed
-from coplay.streaming.uptake import UptakeFeed
+from coplay.streaming.uptake import UptakeFeed, offers_and_plays
 from coplay.streaming.user_lists import LivePreferences, LiveRecommendations, LiveSuggestions
 
 
@@ -69,4 +69,4 @@ def stream_uptake_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every play that came one to three days after its game was offered to its user."""
     data = Inputs(spark, data_dir)
     feed = UptakeFeed(spark, scratch_folder(spark, "uptake"))
-    return feed.catch_up(data.stream("recomm_batches"), data.stream("play_log"))
+    return feed.catch_up(offers_and_plays(data.stream("recomm_batches"), data.stream("play_log")))

@@ -3,7 +3,8 @@
 from coplay.queries import common_sql as sql
 
 RECORDS_BY_DAY = f"""
-SELECT day AS play_day, count(*) AS records, count(DISTINCT userid) AS users, sum(playtime_sum)::BIGINT AS playtime_total
+SELECT day AS play_day, count(*) AS records, count(DISTINCT userid) AS users,
+       sum(playtime_sum)::BIGINT AS playtime_total
 FROM (SELECT DISTINCT userid, itemid, day, playtime_sum, open_number FROM {sql.plays()}) GROUP BY day"""
 
 CURRENT_PREFERENCES = f"SELECT * FROM {sql.preferences(sql.SCORING_DAYS)}"

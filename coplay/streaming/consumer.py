@@ -5,13 +5,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-
-
-def triggered(writer: DataStreamWriter, folder: str, every: str | None) -> DataStreamWriter:
-    """The writer with its checkpoint in ``folder``, running at the interval ``every`` or until caught up."""
-    writer = writer.option("checkpointLocation", f"{folder}/checkpoint")
-    return writer.trigger(availableNow=True) if every is None else writer.trigger(processingTime=every)
+from pyspark.sql.streaming import StreamingQuery
 
 
 class Consumer(ABC):
@@ -33,7 +27,9 @@ class Consumer(ABC):
         """The job's result after the batches so far."""
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        return triggered(stream.writeStream.foreachBatch(self.apply), self.folder, every).start()
+        """Go on from the last committed batch, at the interval ``every`` or else until caught up."""
+        writer = stream.writeStream.foreachBatch(self.apply).option("checkpointLocation", f"{self.folder}/checkpoint")
+        return (writer.trigger(availableNow=True) if every is None else writer.trigger(processingTime=every)).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Consume everything that has arrived, stop, and return the result."""

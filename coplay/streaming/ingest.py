@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from coplay.plans.loads import REJECTED_LOG
 from coplay.sources.play_log import ACCEPTED, with_verdict
 from coplay.sources.schemas import DAILY_USAGE, DATE, schema_of
-from coplay.staging import concurrently, stage
+from coplay.staging import concurrently
 from coplay.streaming.consumer import Consumer
-from coplay.streaming.ledger import Ledger
+from coplay.streaming.ledger import DayLedger, Ledger
 
 RECORDS = schema_of(DAILY_USAGE, play_day=DATE)
 
@@ -28,35 +28,17 @@ class PlayLogIngest(Consumer):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.records = Ledger(spark, f"{folder}/records", RECORDS, partition_by=["play_day"])
+        self.records = DayLedger(spark, f"{folder}/records", RECORDS, "play_day")
         self.quarantine = Ledger(spark, f"{folder}/quarantine", REJECTED_LOG)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        judged, is_accepted = with_verdict(rows), F.col("verdict") == ACCEPTED
-        concurrently(
-            self.spark,
-            lambda: self._add_new(judged.where(is_accepted).select(*_IDENTITY), batch),
-            lambda: self.quarantine.append(batch, judged.where(~is_accepted)),
-        )
+        checked, is_accepted = with_verdict(rows), F.col("verdict") == ACCEPTED
 
-    def _known_on_days_of(self, arrived: DataFrame, batch: int) -> DataFrame:
-        """The records from before ``batch`` whose play_day occurs in ``arrived``; other days aren't read."""
-        # Every day passes this filter, but Spark prunes partitions by a join only if the other side has one.
-        days = stage(arrived.select("play_day").distinct()).narrowed(lambda rows: rows.where(F.year("play_day") >= 0))
-        return self.records.read(before=batch, only=days)
+        def add_records() -> None:
+            merged = self.records.merged_with(checked.where(is_accepted).select(*_IDENTITY), batch)
+            self.records.append_new(batch, merged.withColumn("ymd", F.col("play_day").cast("string")))
 
-    def _add_new(self, arrived: DataFrame, batch: int) -> None:
-        known = self._known_on_days_of(arrived, batch).select(*_IDENTITY)
-        # Unlike an anti-join, the aggregate merges a flood of copies before the shuffle and equates nulls.
-        new = (
-            arrived.withColumn("known", F.lit(False))
-            .union(known.withColumn("known", F.lit(True)))
-            .groupBy(*_IDENTITY)
-            .agg(F.max("known").alias("known"))
-            .where(~F.col("known"))
-            .hint("rebalance", "play_day")
-        )
-        self.records.append(batch, new.withColumn("ymd", F.col("play_day").cast("string")))
+        concurrently(self.spark, add_records, lambda: self.quarantine.append(batch, checked.where(~is_accepted)))
 
     def read(self) -> DataFrame:
         """Per play_day its records, their distinct users and their total playtime."""

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from coplay.limits import FOLD_EVERY
 from coplay.sinks.tables import FOLDED, PartedTable
 from coplay.sources.schemas import BIGINT, schema_of
-from coplay.staging import Stage
+from coplay.staging import Stage, stage
 
 
 class Ledger:
@@ -49,6 +49,33 @@ class Ledger:
         return [name for name in self.table.parts() if before is None or name < _entry(before)]
 
 
+class DayLedger(Ledger):
+    """A ledger that holds each row once, partitioned by its column ``day`` so that a batch reads few days."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, day: str):
+        super().__init__(spark, path, schema, partition_by=[day])
+        self.day = day
+
+    def merged_with(self, arrived: DataFrame, batch: int, days_around: int = 0) -> DataFrame:
+        """The distinct rows of ``arrived`` and of the stored days within ``days_around`` of theirs, with ``is_new``."""
+        nearby = F.explode(F.sequence(F.date_sub(self.day, days_around), F.date_add(self.day, days_around)))
+        days = stage(arrived.select(self.day).distinct().select(nearby.alias(self.day)))
+        # Every day passes this filter, but Spark prunes partitions by a join only if the other side has one.
+        days = days.narrowed(lambda rows: rows.where(F.month(self.day) > 0))
+        known = self.read(before=batch, only=days).select(*arrived.columns)
+        # Unlike an anti-join, the aggregate merges a flood of copies before the shuffle and equates nulls.
+        return (
+            arrived.withColumn("is_new", F.lit(True))
+            .union(known.withColumn("is_new", F.lit(False)))
+            .groupBy(*arrived.columns)
+            .agg(F.bool_and("is_new").alias("is_new"))
+        )
+
+    def append_new(self, batch: int, merged: DataFrame) -> None:
+        """Make the new rows the entry of ``batch``. A small day gets one file and a large one many."""
+        self.append(batch, merged.where("is_new").hint("rebalance", self.day))
+
+
 class GroupLedger:
     """A ledger in which a batch replaces whole groups of rows, such as users' lists, possibly by nothing."""
 

@@ -2,69 +2,56 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from coplay.operators.monitoring import follows_run
+from coplay.operators.monitoring import UPTAKE_DAYS
 from coplay.sources.offers import sent_rows
 from coplay.sources.play_log import plays
-from coplay.sources.schemas import DATE, USER_GAME, schema_of
-from coplay.streaming.consumer import triggered
+from coplay.sources.schemas import BOOLEAN, DATE, USER_GAME, schema_of
+from coplay.staging import concurrently, stage
+from coplay.streaming.consumer import Consumer
+from coplay.streaming.ledger import DayLedger, Ledger
 
+EVENTS = schema_of(USER_GAME, is_offer=BOOLEAN, day=DATE)
 MATCHES = schema_of(USER_GAME, run_day=DATE, play_day=DATE)
 
-# Either side may come first by any margin, so nothing can be evicted and the state has to live on disk.
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 
-def matches(batches: DataFrame, log: DataFrame) -> DataFrame:
-    """Each distinct offer and play of the same user and game where the play takes the offer up.
+def offers_and_plays(batches: DataFrame, log: DataFrame) -> DataFrame:
+    """Both streams as the one stream of events that :class:`UptakeFeed` consumes."""
+    offers = sent_rows(batches).select("userid", "itemid", F.lit(True), "run_day")
+    return offers.union(plays(log).select("userid", "itemid", F.lit(False), "day")).toDF(*EVENTS.names)
 
-    Both sides are made distinct first. Every match then arises exactly once, and a join key holds at
-    most one row per day.
-    """
-    offers = sent_rows(batches).drop("pref").distinct()
-    played = plays(log).select("userid", "itemid", F.col("day").alias("play_day")).distinct()
-    return offers.join(played, ["userid", "itemid"]).where(follows_run(F.col("play_day")))
 
+class UptakeFeed(Consumer):
+    """Appends a row to ``matches`` in the batch in which the later of an offer and its play first arrives.
 
-class UptakeFeed:
-    """Appends the matches of two streams to the table ``matches``, exactly once across restarts."""
+    Either may come first by any margin, so a stream-stream join could evict nothing from its state.
+    The events are kept in a table by day instead, of which a batch reads only the days near its own.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark, self.folder, self.path = spark, folder, f"{folder}/matches"
-
-    def start(self, batches: DataFrame, log: DataFrame, every: str | None = None) -> StreamingQuery:
-        with _defaults(self.spark, _STATE_ON_DISK):
-            return triggered(matches(batches, log).writeStream.format("parquet"), self.folder, every).start(self.path)
-
-    def catch_up(self, batches: DataFrame, log: DataFrame) -> DataFrame:
-        """Consume everything that has arrived, stop, and return all matches so far."""
-        self.start(batches, log).awaitTermination()
-        return self.read()
+        super().__init__(spark, folder)
+        self.events = DayLedger(spark, f"{folder}/events", EVENTS, "day")
+        self.matches = Ledger(spark, f"{folder}/matches", MATCHES)
+
+    def apply(self, rows: DataFrame, batch: int) -> None:
+        events = stage(self.events.merged_with(rows, batch, days_around=UPTAKE_DAYS)).frame
+        concurrently(
+            self.spark,
+            lambda: self.events.append_new(batch, events),
+            lambda: self.matches.append(batch, _new_matches(events)),
+        )
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(MATCHES).parquet(self.path)
+        """Each userid, itemid, run_day and play_day that match, once."""
+        return self.matches.read()
 
 
-@contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Lend the session those ``settings`` that it lacks; a query copies them when it starts."""
-    lent = {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
-    for key, value in lent.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key in lent:
-            spark.conf.unset(key)
+def _new_matches(events: DataFrame) -> DataFrame:
+    key = ["userid", "itemid", "play_day"]
+    following_day = F.explode(F.sequence(F.date_add("day", 1), F.date_add("day", UPTAKE_DAYS)))
+    offers = events.where("is_offer").select("userid", "itemid", following_day, "day", "is_new")
+    played = events.where(~F.col("is_offer")).select("userid", "itemid", "day", "is_new")
+    matches = offers.toDF(*key, "run_day", "new_offer").join(played.toDF(*key, "new_play").hint("merge"), key)
+    return matches.where(F.col("new_offer") | F.col("new_play"))

@@ -4,12 +4,39 @@ import pytest
 
 from coplay.cli import build_parser, main
 from coplay.commands import COMMANDS
-from coplay.queries import jobs_sql
+from coplay.queries import jobs_sql, store_sql
 from coplay.queries.inputs import DEFAULT_RUN_TIME, RUN_TIME_SETTING
 from coplay.sinks.store import RecommendationStore
+from coplay.sinks.text_table import TextTable
 from coplay.sources.tables import open_table
 from tests.support import rows, run_sql, settings
 
+# Commands with the input tables and the other options that they are given, and a table that they must fill.
+LOG, RATINGS, SENT = {"log": "play_log"}, {"ratings": "user_ratings"}, {"rows": "recomm_batches"}
+WIRING = {
+    "unseen": (LOG, {"run_day": "2018-12-10", "length": 2}, "store"),
+    "backfill": (LOG, {"first_day": "2018-12-09", "last_day": "2018-12-09"}, "."),
+    "preferences": (LOG, {"first_day": "2018-12-01", "scheme": "playtime_opens", "view": "levels"}, "."),
+    "import-ratings": ({"lines": "rating_lines"}, {}, "ratings"),
+    "conform-ratings": (RATINGS, {}, "ratings"),
+    "roll-counts": (LOG, {"run_day": "2018-12-10"}, "pairs"),
+    "export-index": (SENT, {}, "report"),
+    "stream-ingest": (LOG, {}, "records"),
+    "stream-preferences": (LOG, {"first_day": "2018-12-01"}, "preferences"),
+    "stream-counts": (LOG, {"first_day": "2018-12-01"}, "pairs"),
+    "stream-lists": (LOG, {"run_day": "2018-12-10"}, "lists"),
+    "stream-suggestions": (RATINGS | {"links": "related_games"}, {}, "lists"),
+    "stream-charts": (LOG, {"first_day": "2018-12-01", "last_day": "2018-12-02"}, "charts"),
+    "stream-store": (SENT, {"run_day": "2018-12-10"}, "store"),
+    "stream-uptake": (SENT | LOG, {}, "matches"),
+    "train-factors": (LOG, {"split_day": "2018-11-30"}, "result"),
+    "train-ratings": (RATINGS, {"split_day": "2018-11-30"}, "result"),
+    "train-vectors": (LOG, {}, "model"),
+    "train-segments": (LOG, {"segments": 3}, "result"),
+    "train-uptake": (SENT | LOG, {"split_day": "2018-12-04"}, "result"),
+    "train-blend": (LOG, {"run_day": "2018-12-10"}, "result"),
+}
+
 
 def run(command, **options):
     main([command, *(f"--{name.replace('_', '-')}={value}" for name, value in options.items())])
@@ -38,6 +65,21 @@ def test_load_recommend_export_and_expire(spark, small_dir, tmp_path, capsys):
     assert capsys.readouterr().out == f"{len(expected)} rows expired\nfile:{store}/version=000000001\n"
 
 
+@pytest.mark.parametrize("command", WIRING)
+def test_a_command_fills_its_table(spark, small_dir, tmp_path, command):
+    tables, options, filled = WIRING[command]
+    run(command, out=tmp_path, **options, **{key: f"{small_dir}/{name}.parquet" for key, name in tables.items()})
+    assert not open_table(spark, str(tmp_path / filled)).isEmpty()
+
+
+def test_merge_into_a_snapshot_and_export_the_store_as_text(spark, small_dir, tmp_path):
+    inputs = {"rows": f"{small_dir}/recomm_batches.parquet", "snapshot": f"{small_dir}/recomm_store.parquet"}
+    run("merge", store=tmp_path / "store", out=tmp_path / "changes", **inputs)
+    run("export-text", rows=tmp_path / "store", out=tmp_path / "text")
+    assert any(tmp_path.glob("changes/*/*.json"))
+    assert TextTable(spark, f"{tmp_path}/text").read().count() == len(run_sql(store_sql.MERGED_STORE, small_dir))
+
+
 def test_a_failed_store_write_fails_the_command_after_the_metrics(spark, small_dir, tmp_path, capsys):
     (tmp_path / "store").write_text("a file where the store's folder should be")
     with pytest.raises(SystemExit, match="could not be stored"):

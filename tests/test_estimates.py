@@ -66,7 +66,8 @@ def test_similar_users_of_the_log(spark, medium_dir):
 
 def test_clones_and_near_clones_are_all_paired(spark, limits):
     owned = {user: set("abcdefghij") for user in [*ODD_IDS, *(f"clone{index}" for index in range(20))]}
-    owned |= {"near": set("abcdefghiz"), "also near": set("abcdefghiz"), "far": set("abcdevwxyz"), "few": set("abcdefghi")}
+    owned |= {"near": set("abcdefghiz"), "also near": set("abcdefghiz")}
+    owned |= {"far": set("abcdevwxyz"), "few": set("abcdefghi")}
     played = frame(spark, [(user, game) for user, games in owned.items() for game in games], USER_GAME)
     expected = [
         (one, other, len(owned[one] & owned[other]), jaccard)

@@ -61,6 +61,17 @@ def test_a_daily_run_follows_its_settings(spark, tmp_path):
     assert keyed(found, "userid", "itemid", "pref") == brute_force.top_half(prefs, neighbours, exclude_seen=True)
 
 
+def test_a_daily_run_on_a_click_log_gives_its_known_totals(spark, medium_dir, tmp_path):
+    log = spark.read.parquet(f"{medium_dir}/events.parquet").selectExpr(
+        "string(user_id) AS onlyid",
+        "get_json_object(props, '$.k') AS packagename",
+        "ceil(value) AS playtime_sum",
+        "1L AS open_number",
+        "string(date(ts)) AS ymd",
+    )
+    assert rows(run_daily(log, str(tmp_path), datetime(2024, 1, 31)).metrics) == [(946, 2814, 309, 0.3266, 0.1098)]
+
+
 def test_a_mistyped_log_fails_before_anything_is_written(spark, tmp_path):
     log = frame(spark, LOG, PLAY_LOG)
     with pytest.raises(SchemaError, match="playtime_sum is string"):

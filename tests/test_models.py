@@ -66,7 +66,7 @@ def test_lists_from_factors_are_exact_over_several_passes(spark):
     users = {user: draw.normal(size=3) for user in ODD_IDS}
     games = {f"g{index}": draw.normal(size=3) * draw.exponential() for index in range(18)}
     seen = {(user, game) for index, user in enumerate(users) for game in list(games)[: 2 * index]}
-    vectors = [(key, list(vector), kind) for kind, of in [("user", users), ("game", games)] for key, vector in of.items()]
+    vectors = [(key, list(vector), "user" if key in users else "game") for key, vector in (users | games).items()]
     found = recommend_by_factors(frame(spark, vectors, FACTORS), frame(spark, seen, USER_GAME), 3, games_per_pass=7)
     expected = {}
     for user, vector in users.items():

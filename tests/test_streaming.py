@@ -17,7 +17,7 @@ from coplay.streaming.charts import LiveCharts
 from coplay.streaming.cooccurrence import LiveCooccurrence
 from coplay.streaming.ingest import PlayLogIngest
 from coplay.streaming.store_feed import StoreFeed
-from coplay.streaming.uptake import UptakeFeed
+from coplay.streaming.uptake import UptakeFeed, offers_and_plays
 from coplay.streaming.user_lists import LivePreferences, LiveRecommendations, LiveSuggestions
 from tests.support import assert_same_table, frame, play, rows, run_sql, settings
 
@@ -29,7 +29,8 @@ class Inbox:
         self.data, self.name, self.folder = data, name, parent / name
         self.folder.mkdir()
         table = pq.read_table(f"{data.data_dir}/{name}.parquet")
-        self.pending = [table.take(part) for part in np.array_split(np.random.default_rng(0).permutation(len(table)), 3)]
+        order = np.random.default_rng(0).permutation(len(table))
+        self.pending = [table.take(part) for part in np.array_split(order, 3)]
 
     def deliver(self, files):
         """Let more files arrive, and return the stream of the folder."""
@@ -116,8 +117,8 @@ def test_store_feed(spark, data, folder, assert_ends_at):
 
 def test_uptake_matches_across_restarts_whichever_side_comes_first(spark, data, folder, tmp_path):
     batches, log = Inbox(data, "recomm_batches", tmp_path), Inbox(data, "play_log", tmp_path)
-    UptakeFeed(spark, folder).catch_up(batches.deliver(1), log.deliver(2))
-    found = UptakeFeed(spark, folder).catch_up(batches.deliver(2), log.deliver(1))
+    UptakeFeed(spark, folder).catch_up(offers_and_plays(batches.deliver(1), log.deliver(2)))
+    found = UptakeFeed(spark, folder).catch_up(offers_and_plays(batches.deliver(2), log.deliver(1)))
     assert_same_table(found.toArrow(), run_sql(streams_sql.UPTAKE_MATCHES, data.data_dir))
 
 
