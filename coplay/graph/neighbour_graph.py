@@ -27,9 +27,14 @@ class NeighbourGraph:
         games = audiences.games.narrowed(lambda rows: rows.select("itemid", "users"))
         return cls(games, stage(links.toDF("src", "dst", "weight")))
 
-    def transitions(self) -> DataFrame:
-        """The edges with each game's outgoing weights scaled to add up to 1."""
-        return self.edges.frame.withColumn("weight", F.col("weight") / F.sum("weight").over(Window.partitionBy("src")))
+    def transitions(self) -> Stage:
+        """The edges with each game's outgoing weights scaled to add up to 1.
+
+        Every game also gets a loop of no weight, along which a step can carry values that stay in place.
+        """
+        chance = F.col("weight") / F.sum("weight").over(Window.partitionBy("src"))
+        loops = self.games.frame.select("itemid", "itemid", F.lit(0.0))
+        return stage(self.edges.frame.withColumn("weight", chance).union(loops))
 
     def undirected(self) -> DataFrame:
         """Every edge in both directions; ``mutual`` tells whether both games point to each other."""

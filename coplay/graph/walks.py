@@ -4,15 +4,15 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coplay.graph.neighbour_graph import NeighbourGraph
+from coplay.limits import TASK_ROWS
 from coplay.operators.ranking import rank_all, with_totals
 from coplay.operators.recommend import LIST_LENGTH, best_unseen
-from coplay.staging import Rows, stage, staged
+from coplay.staging import Rows, stage, staged, task_count
 
 # Power iterations, and hops of a search, between two stages. More save writes but make plans deeper.
 _STEPS_PER_STAGE = 8
@@ -41,9 +41,7 @@ def pagerank(graph: NeighbourGraph, damping: float = 0.85, tolerance: float = 1e
     without links are spread like jumps, which only scales all scores, so they are left out until
     the final division.
     """
-    # A loop of no weight keeps each game in the sum and carries its previous score along.
-    loops = graph.games.frame.select("itemid", "itemid", F.lit(0.0))
-    edges = stage(graph.transitions().union(loops))
+    edges = graph.transitions()
     scores = graph.games.frame.select(F.col("itemid").alias("src"), F.lit(1.0).alias("score"))
     inflow = (1 - damping + damping * F.sum(F.col("score") * F.col("weight"))).alias("score")
     previous = F.max(F.when(F.col("src") == F.col("dst"), F.col("score"))).alias("previous")
@@ -81,19 +79,20 @@ def reach_from_popular(graph: NeighbourGraph, one_in: int = 10) -> DataFrame:
 
 def walk_links(graph: NeighbourGraph, step_weights: Sequence[float]) -> DataFrame:
     """Links whose similarity is the weighted sum of the chances to get there in one step, two steps and so on."""
-    step = stage(graph.transitions())
-    onward = step.lookup.toDF("dst", "next", "chance")
-    walks = [step.frame]
-    for _ in step_weights[1:]:
-        longer = walks[-1].join(onward, "dst").groupBy("src", F.col("next").alias("dst"))
-        walks.append(longer.agg(F.sum(F.col("weight") * F.col("chance")).alias("weight")))
-    weighted = (walk.withColumn("weight", F.col("weight") * factor) for walk, factor in zip(walks, step_weights))
-    return (
-        reduce(DataFrame.union, weighted)
-        .where(F.col("src") != F.col("dst"))
-        .groupBy(F.col("src").alias("itemid1"), F.col("dst").alias("itemid2"))
-        .agg(F.sum("weight").alias("similarity"))
+    edges, games = graph.transitions(), graph.games
+    paths = games.rows * (edges.rows / max(games.rows, 1)) ** len(step_weights)
+    # Partitioned by their origin, the walks take all steps without a shuffle if the edges are broadcast.
+    walks = (
+        games.frame.select("itemid", "itemid", F.lit(1.0), F.lit(0.0))
+        .toDF("itemid1", "src", "chance", "similarity")
+        .repartition(task_count(games.frame, paths / TASK_ROWS.of(games.frame)), "itemid1")
     )
+    chance = F.sum(F.col("chance") * F.col("weight"))
+    so_far = F.sum(F.when(F.col("src") == F.col("dst"), F.col("similarity")).otherwise(0.0))
+    for factor in step_weights:
+        arrivals = walks.join(edges.lookup, "src").groupBy("itemid1", F.col("dst").alias("src"))
+        walks = arrivals.agg(chance.alias("chance"), (so_far + factor * chance).alias("similarity"))
+    return walks.where(F.col("itemid1") != F.col("src")).select("itemid1", F.col("src").alias("itemid2"), "similarity")
 
 
 def recommend_by_walk(

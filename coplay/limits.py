@@ -1,10 +1,10 @@
-"""Size limits at which operators change their plan. They affect speed and memory, never results."""
+"""Size limits at which operators change their plan. They affect speed and memory, never an exact result."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 @dataclass(frozen=True)
@@ -16,7 +16,10 @@ class Limit:
 
     def of(self, frame: DataFrame) -> int:
         """The limit in the session that ``frame`` belongs to."""
-        return int(frame.sparkSession.conf.get(self.key, str(self.default)))
+        return self.in_session(frame.sparkSession)
+
+    def in_session(self, spark: SparkSession) -> int:
+        return int(spark.conf.get(self.key, str(self.default)))
 
 
 # Largest measured, uncompressed size of a table that is broadcast.
@@ -31,5 +34,8 @@ TASK_TERMS = Limit("spark.coplay.taskTerms", 64_000_000)
 # Most rows of one key that either side of a many-to-many join puts into one tile.
 TILE_SIDE = Limit("spark.coplay.tileSide", 2048)
 
+# Most bytes of files that a stream takes in one batch, so that a backlog is worked off in restartable steps.
+BATCH_BYTES = Limit("spark.coplay.batchBytes", 1 << 40)
+
 # Batches after which the entries of a streaming job's ledger are folded into one, which bounds the cost of reading it.
 FOLD_EVERY = Limit("spark.coplay.foldEvery", 16)

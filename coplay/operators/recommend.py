@@ -143,8 +143,9 @@ def score_cells(
     prefs, links = (side.frame for side in stage_both(prefs, links))
     on = _join_columns(prefs, links, by)
     left = prefs.select("userid", *by, F.col("itemid").alias("itemid1"), "pref")
-    to_itself = links.select(*on[1:], "itemid2").distinct().select("itemid2", "*", F.lit(float("nan")))
-    right = links.select(*on, "itemid2", "similarity").union(to_itself)
+    to_others = links.select(*on, "itemid2", "similarity")
+    to_itself = to_others.withColumns({"itemid1": F.col("itemid2"), "similarity": F.lit(float("nan"))}).distinct()
+    right = to_others.union(to_itself)
     cells = multiply(left, right, measure_join(left, links, on), Product(["userid", *by], ["itemid2"], terms, screen))
     return cells.withColumnRenamed("itemid2", "itemid")
 

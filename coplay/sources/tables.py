@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from coplay import files
+from coplay.limits import BATCH_BYTES
 from coplay.sinks.tables import current_folders
 from coplay.sources.schemas import checked_schema, conform
 
@@ -29,14 +30,12 @@ def read_table(spark: SparkSession, location: str, declared: StructType) -> Data
     return conform(open_table(spark, location), declared)
 
 
-def read_stream(spark: SparkSession, path: str, declared: StructType, files_per_batch: int | None = None) -> DataFrame:
+def read_stream(spark: SparkSession, path: str, declared: StructType) -> DataFrame:
     """Read the Parquet files that arrive at ``path`` as a stream. The folder may still be empty."""
     is_file = files.is_file(spark, path)
     schema = declared
     if is_file or files.has_match(spark, f"{path}/[^_.]*"):
         schema = checked_schema(spark.read.parquet(path).schema, declared)
-    reader = spark.readStream.schema(schema)
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", BATCH_BYTES.in_session(spark))
     # The file source refuses a plain file but takes a pattern that matches only that file.
     return conform(reader.parquet(f"{path[:-1]}[{path[-1]}]" if is_file else path), declared)

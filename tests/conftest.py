@@ -16,6 +16,8 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "8g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+            "spark.default.parallelism": "8",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from coplay.limits import FOLD_EVERY
+from coplay.limits import BATCH_BYTES, FOLD_EVERY
 from coplay.queries import streams_sql
 from coplay.queries.inputs import TABLES, Inputs
 from coplay.sources.play_log import arrived_before, played_games
@@ -33,10 +33,11 @@ class Inbox:
         self.pending = [table.take(part) for part in np.array_split(order, 3)]
 
     def deliver(self, files):
-        """Let more files arrive, and return the stream of the folder."""
+        """Let more files arrive, and return the stream of the folder, which takes one file per batch."""
         for _ in range(files):
             pq.write_table(self.pending.pop(), self.folder / f"{len(self.pending)}.parquet")
-        return read_stream(self.data.spark, str(self.folder), TABLES[self.name], files_per_batch=1)
+        with settings(self.data.spark, {BATCH_BYTES.key: 1}):
+            return read_stream(self.data.spark, str(self.folder), TABLES[self.name])
 
 
 @pytest.fixture
