@@ -80,9 +80,9 @@ def _by_result(
 
 def _by_key(left: DataFrame, right: DataFrame, load: JoinLoad, product: Product, tasks: int) -> DataFrame:
     row, cells, task_rows = list(product.row), _cell_schema(left, right, product), TASK_ROWS.of(left)
-    terms_per_entry = load.terms / max(load.left_rows, 1)
-    shards = F.ceil(F.count("*") * (terms_per_entry / task_rows)).alias("shards")
-    hot_rows = stage(left.groupBy(*row).agg(shards).where(F.col("shards") > 1))
+    widths = stage(right.groupBy(*load.on).agg(F.count("*").alias("width")))
+    shards = F.ceil(F.sum("width") / task_rows).alias("shards")
+    hot_rows = stage(left.join(widths.lookup, list(load.on)).groupBy(*row).agg(shards).where(F.col("shards") > 1))
 
     left, right, tile = with_tiles(left, right, load)
     block = _bucket(tile, tasks)

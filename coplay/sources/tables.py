@@ -17,8 +17,9 @@ def open_table(spark: SparkSession, location: str) -> DataFrame:
     """A Parquet file or folder, a table that this library wrote, or the catalog (Hive) table ``table:db.name``."""
     if location.startswith(CATALOG_PREFIX):
         return spark.table(location.removeprefix(CATALOG_PREFIX))
-    versions = current_folders(spark, location)
-    return spark.read.option("basePath", location).parquet(*versions) if versions else spark.read.parquet(location)
+    if versions := current_folders(spark, location):
+        return spark.read.option("basePath", location).parquet(*versions).drop("version")
+    return spark.read.parquet(location)
 
 
 def read_table(spark: SparkSession, location: str, declared: StructType) -> DataFrame:

@@ -52,6 +52,15 @@ def test_a_hot_key_and_a_hot_row_are_both_cut_up(spark, block_sizes):
     assert max(by_shard) < sum(by_shard) / 20
 
 
+def test_a_row_with_few_entries_that_all_meet_wide_keys_is_cut_up(spark, block_sizes):
+    # Row 0 has only 40 of 4000 entries, but each of them meets 200 columns of its own.
+    left = entries(spark, 4000, key="id", row="if(id < 40, 0, id)")
+    right = entries(spark, 12_000, key="if(id < 8000, id % 40, id - 8000)", column="id")
+    with settings(spark, {TASK_ROWS.key: 1000}):
+        assert_product_is_right(left, right)
+    assert max(block_sizes[-1]) < 4000
+
+
 def test_a_join_on_few_keys_takes_one_shuffle_into_bounded_blocks(spark, block_sizes):
     left = entries(spark, 1500, key="if(id % 3 = 0, 0, id % 41)", row="id div 2")
     right = entries(spark, 1200, key="id % 40", column="id div 11")

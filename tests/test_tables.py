@@ -1,6 +1,7 @@
 """Reading inputs and replacing outputs."""
 
 from datetime import datetime
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -10,7 +11,8 @@ from coplay.files import scratch_folder, shared_folder
 from coplay.sinks.tables import PartedTable, SnapshotTable, superseded_folders
 from coplay.sources.schemas import PLAY_LOG, USER_GAME, SchemaError, conform
 from coplay.sources.tables import read_stream, read_table
-from tests.support import frame, play, rows, settings
+from coplay.staging import stage
+from tests.support import frame, play, rows, settings, write_rows
 
 
 def test_a_failed_write_leaves_the_earlier_table(spark, tmp_path):
@@ -60,12 +62,31 @@ def test_a_time_with_a_zone_is_put_on_the_utc_clock(spark):
         assert rows(conform(log, PLAY_LOG), "uploaded_at") == [(datetime(2018, 12, 10, 6),)]
 
 
+def test_a_stage_outlives_its_input_and_all_shuffle_output(spark, tmp_path):
+    write_rows(tmp_path / "input.parquet", [("u", "g"), ("v", "g")], USER_GAME)
+    counts = stage(read_table(spark, str(tmp_path), USER_GAME).groupBy("itemid").count())
+    # The input is spoilt on purpose, and Spark is told what it would learn on losing its only executor.
+    (tmp_path / "input.parquet").write_text("spoilt")
+    environment = spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert rows(counts.frame) == [("g", 2)]
+
+
 def test_scratch_folders_lie_in_the_shared_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in scratch_folder(spark, "test")
 
 
-def test_a_cluster_must_name_a_shared_folder():
-    # A stand-in for a session on a cluster that lacks the setting.
-    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+def session_without_shared_folder(spark, master):
+    """A stand-in for a session that lacks the setting, since one process can't have a second real one."""
+    folders = [None]
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append)
+    return SimpleNamespace(conf={}, sparkContext=context, _jvm=spark._jvm, _jsc=spark._jsc)
+
+
+def test_a_cluster_must_name_a_shared_folder(spark):
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
-        shared_folder(cluster)
+        shared_folder(session_without_shared_folder(spark, "yarn"))
+
+
+def test_a_local_session_gets_a_temporary_shared_folder(spark):
+    assert Path(shared_folder(session_without_shared_folder(spark, "local[2]")).removeprefix("file:")).is_dir()
