@@ -18,9 +18,14 @@ from tests import brute_force
 from tests.support import ODD_IDS, frame, keyed, play, rows, run_sql, triples
 
 
-def test_audiences(spark, medium_dir):
-    found = keyed(approx.approx_game_audience(spark, medium_dir))
-    exact = keyed(run_sql(approx_sql.EXACT_AUDIENCES, medium_dir))
+@pytest.fixture(params=["medium_dir", "odd_dir"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)
+
+
+def test_audiences(spark, data_dir):
+    found = keyed(approx.approx_game_audience(spark, data_dir))
+    exact = keyed(run_sql(approx_sql.EXACT_AUDIENCES, data_dir))
     assert found == pytest.approx(exact, rel=0.05, abs=2)
 
 
@@ -29,9 +34,9 @@ def test_sketches_count_odd_ids_once_each(spark):
     assert rows(audience_estimates(audience_sketches(plays(log)), date(2018, 12, 10), [1])) == [(1, "g", len(ODD_IDS))]
 
 
-def test_playtime_quantiles(spark, medium_dir):
-    exact = keyed(run_sql(approx_sql.SORTED_PLAYTIMES, medium_dir))
-    found = rows(approx.approx_playtime_quantiles(spark, medium_dir))
+def test_playtime_quantiles(spark, data_dir):
+    exact = keyed(run_sql(approx_sql.SORTED_PLAYTIMES, data_dir))
+    found = rows(approx.approx_playtime_quantiles(spark, data_dir))
     assert [game for game, *_ in found] == list(exact)
     for game, count, too_short, too_long, *quantiles in found:
         values = exact[game]
@@ -41,9 +46,9 @@ def test_playtime_quantiles(spark, medium_dir):
             assert value in values[max(math.floor((level - 0.01) * count) - 1, 0) : math.ceil((level + 0.01) * count)]
 
 
-def test_cosine_pairs(spark, medium_dir):
-    found = keyed(approx.approx_cosine_pairs(spark, medium_dir))
-    exact = keyed(run_sql(approx_sql.EXACT_COSINES, medium_dir))
+def test_cosine_pairs(spark, data_dir):
+    found = keyed(approx.approx_cosine_pairs(spark, data_dir))
+    exact = keyed(run_sql(approx_sql.EXACT_COSINES, data_dir))
     assert min(found.values()) >= 0.1
     assert found.keys() >= {pair for pair, value in exact.items() if value >= 0.15}
     assert found == pytest.approx({pair: exact[pair] for pair in found}, rel=0.2)
@@ -57,9 +62,9 @@ def test_sampling_the_raters_of_large_games_keeps_their_cosines(spark):
     assert found != pytest.approx(exact, rel=1e-6)
 
 
-def test_similar_users_of_the_log(spark, medium_dir):
-    found = rows(approx.approx_similar_users(spark, medium_dir))
-    exact = rows(run_sql(approx_sql.EXACT_SIMILAR_USERS, medium_dir))
+def test_similar_users_of_the_log(spark, data_dir):
+    found = rows(approx.approx_similar_users(spark, data_dir))
+    exact = rows(run_sql(approx_sql.EXACT_SIMILAR_USERS, data_dir))
     assert Counter(found) <= Counter(exact)
     assert len(exact) - len(found) <= max(1, len(exact) // 10)
 
@@ -83,9 +88,9 @@ def test_banding_keeps_its_miss_rate_at_any_size(users):
     assert (1 - 0.7**width) ** bands <= 0.01
 
 
-def test_unseen_lists_reach_nearly_the_best_scores(spark, medium_dir):
-    found = keyed(approx.approx_unseen_top_n(spark, medium_dir))
-    exact = keyed(run_sql(approx_sql.EXACT_UNRATED_SCORES, medium_dir))
+def test_unseen_lists_reach_nearly_the_best_scores(spark, data_dir):
+    found = keyed(approx.approx_unseen_top_n(spark, data_dir))
+    exact = keyed(run_sql(approx_sql.EXACT_UNRATED_SCORES, data_dir))
     best = brute_force.top(exact, 8)
     places = {user: sorted(games.values()) for user, games in brute_force.grouped(found).items()}
     assert places == {user: list(range(1, len(games) + 1)) for user, games in brute_force.grouped(best).items()}

@@ -11,7 +11,7 @@ from coplay.graph.components import families
 from coplay.graph.core import dense_core
 from coplay.graph.neighbour_graph import NeighbourGraph
 from coplay.graph.walks import exposure, pagerank, reach_from_popular
-from coplay.queries import graph, graph_sql
+from coplay.queries import common_sql, graph, graph_sql
 from coplay.sources.schemas import BIGINT, DOUBLE, PREFERENCES, STRING, schema_of
 from coplay.staging import stage
 from tests.support import frame, keyed, rows, run_sql, settings, skewed_ratings, triples
@@ -33,15 +33,32 @@ def modularity(edges, community_of):
     return inside / total - sum((volume / (2 * total)) ** 2 for volume in volumes.values())
 
 
-def test_centrality_solves_the_pagerank_equations(spark):
-    games = ["", "a", "b", "dead end", "alone"]
-    edges = {("", "a"): 0.1, ("", "dead end"): 0.3, ("a", "b"): 0.5, ("b", ""): 0.2, ("b", "a"): 0.5}
+def solved_pagerank(games, edges):
     moves = np.array([[edges.get((src, dst), 0.0) for dst in games] for src in games])
     moves[moves.sum(axis=1) == 0] = 1
     moves /= moves.sum(axis=1, keepdims=True)
-    expected = np.linalg.solve(np.eye(len(games)) - 0.85 * moves.T, np.full(len(games), 0.15 / len(games)))
+    return dict(zip(games, np.linalg.solve(np.eye(len(games)) - 0.85 * moves.T, [0.15 / len(games)] * len(games))))
+
+
+def peeled_core(ratings, per_user, per_game):
+    core, before = ratings, None
+    while core != before:
+        users, games = Counter(user for user, _ in core), Counter(game for _, game in core)
+        before, core = core, {(u, g): core[u, g] for u, g in core if users[u] >= per_user and games[g] >= per_game}
+    return sorted((user, game, pref, users[user], games[game]) for user, game, pref in triples(core))
+
+
+def test_centrality_solves_the_pagerank_equations(spark):
+    games = ["", "a", "b", "dead end", "alone"]
+    edges = {("", "a"): 0.1, ("", "dead end"): 0.3, ("a", "b"): 0.5, ("b", ""): 0.2, ("b", "a"): 0.5}
     found = keyed(pagerank(graph_of(spark, dict.fromkeys(games, 1), edges)))
-    assert found == pytest.approx(dict(zip(games, expected)), rel=1e-7)
+    assert found == pytest.approx(solved_pagerank(games, edges), rel=1e-7)
+
+
+def test_centrality_of_an_odd_log(spark, odd_dir):
+    games = list(keyed(run_sql(graph_sql.GAMES, odd_dir)))
+    edges = keyed(run_sql(graph_sql.POINTERS, odd_dir).drop_columns("place"))
+    assert keyed(graph.game_centrality(spark, odd_dir)) == pytest.approx(solved_pagerank(games, edges), rel=1e-7)
 
 
 def test_a_family_follows_a_long_chain_of_mutual_links_only(spark):
@@ -87,12 +104,13 @@ def test_the_dense_core_equals_peeling_by_hand(spark, limits):
     # Each link of this tail only becomes thin once the next one is gone.
     tail = {(f"t{index}", f"tail{index + step}"): 1.0 for index in range(5) for step in (0, 1)}
     ratings = skewed_ratings() | tail | {("shared", "tail0"): 1.0}
-    core, before = ratings, None
-    while core != before:
-        users, games = Counter(user for user, _ in core), Counter(game for _, game in core)
-        before, core = core, {(u, g): pref for (u, g), pref in core.items() if users[u] >= 2 and games[g] >= 2}
     found = dense_core(frame(spark, triples(ratings), PREFERENCES), per_user=2, per_game=2)
-    assert rows(found) == sorted((user, game, pref, users[user], games[game]) for user, game, pref in triples(core))
+    assert rows(found) == peeled_core(ratings, 2, 2)
+
+
+def test_the_dense_core_of_odd_ratings(spark, odd_dir):
+    ratings = keyed(run_sql(common_sql.RATINGS, odd_dir), "userid", "itemid", "pref")
+    assert rows(graph.ratings_dense_core(spark, odd_dir)) == peeled_core(ratings, 3, 5) != []
 
 
 def test_the_dense_core_may_be_empty(spark):

@@ -143,3 +143,31 @@ def test_the_blend_beats_the_chart_on_days_it_has_not_seen(spark, medium_dir, tm
     later = set(rows(run_sql(learned_sql.LATER_PLAYS, medium_dir)))
     assert 0 < min(found.values()) <= max(found.values()) < 1
     assert len(later & found.keys()) > len(later & popular_lists(earlier, {user for user, _ in found}))
+
+
+def test_factor_lists_of_an_odd_log_are_as_long_as_they_can_be(spark, odd_dir):
+    earlier = set(rows(run_sql(learned_sql.EARLIER_PLAYS, odd_dir)))
+    found = keyed(learned.learned_implicit_recommend(spark, odd_dir).drop("place"))
+    fullest = popular_lists(earlier, {user for user, _ in earlier})
+    assert Counter(user for user, _ in found) == Counter(user for user, _ in fullest)
+    assert not earlier & found.keys()
+    assert np.isfinite(list(found.values())).all()
+
+
+def test_vectors_of_an_odd_log_have_length_one(spark, odd_dir):
+    vectors = keyed(learned.learned_game_vectors(spark, odd_dir), "itemid", "embedding")
+    assert list(vectors) == [game for game, users in rows(run_sql(graph_sql.GAMES, odd_dir)) if users >= 5]
+    assert np.linalg.norm(list(vectors.values()), axis=1) == pytest.approx(1)
+
+
+def test_every_odd_offer_gets_its_outcome_and_a_probability(spark, odd_dir):
+    found = keyed(learned.learned_uptake_model(spark, odd_dir))
+    assert found.keys() == keyed(run_sql(learned_sql.HELD_OUT_OFFERS, odd_dir)).keys()
+    assert all(0 <= probability <= 1 for probability in found.values())
+
+
+def test_the_blend_of_an_odd_log_offers_nothing_played_lately(spark, odd_dir):
+    found = keyed(learned.learned_measure_blend(spark, odd_dir).drop("place"))
+    assert found
+    assert found.keys().isdisjoint(rows(run_sql(learned_sql.LATER_PLAYS, odd_dir)))
+    assert all(0 <= chance <= 1 for chance in found.values())
