@@ -30,6 +30,7 @@ class _Table:
     path: str
     schema: StructType
     format: str = "parquet"
+    # A partition column that the schema leaves out only names folders and isn't read back.
     partition_by: Sequence[str] = ()
 
     def _load(self, versions: Sequence[str]) -> DataFrame:
@@ -59,7 +60,8 @@ class SnapshotTable(_Table):
         begun = files.glob(self.spark, f"{self.path}/version=*")
         number = int(begun[-1].rpartition("=")[2]) + 1 if begun else 1
         version = f"{self.path}/version={number:09d}"
-        rows.select(*self.schema.names).write.format(self.format).partitionBy(*self.partition_by).save(version)
+        columns = dict.fromkeys([*self.schema.names, *self.partition_by])
+        rows.select(*columns).write.format(self.format).partitionBy(*self.partition_by).save(version)
         files.create_file(self.spark, f"{version}/{_MARKER}")
         return self._load([version])
 

@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coplay.functions.days import utc_day
 from coplay.sinks.tables import PartedTable, input_id
 from coplay.sources.ratings import MISSING
-from coplay.sources.schemas import DATE, RECOMMENDATIONS, STRING, schema_of
+from coplay.sources.schemas import RECOMMENDATIONS, STRING, schema_of
 from coplay.staging import concurrently
 
 FIELDS = {"userid": "string", "itemid": "string", "pref": "float"}
@@ -20,7 +18,7 @@ class TextTable:
     """One line per recommendation, without header or quoting, in a folder per export and run day."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.lines = PartedTable(spark, f"{path}/lines", schema_of(value=STRING, run_day=DATE), "text", ["run_day"])
+        self.lines = PartedTable(spark, f"{path}/lines", schema_of(value=STRING), "text", ["run_day"])
         self.quarantine = PartedTable(spark, f"{path}/quarantine", RECOMMENDATIONS)
 
     def append(self, rows: DataFrame, name: str | None = None) -> None:
@@ -45,5 +43,4 @@ class TextTable:
         """All exported lines as userid, itemid and pref."""
         fields = F.split("value", "\t")
         values = (F.nullif(fields[index], F.lit(MISSING)).cast(kind) for index, kind in enumerate(FIELDS.values()))
-        # Before the first line is written there is no run_day folder, and so no such column.
-        return replace(self.lines, schema=schema_of(value=STRING)).read().select(*values).toDF(*FIELDS)
+        return self.lines.read().select(*values).toDF(*FIELDS)

@@ -105,3 +105,11 @@ def test_text_comes_back_byte_for_byte_or_is_quarantined(spark, tmp_path):
     assert [user for (user,) in rows(table.quarantine.read(), "userid")] == sorted(unfit)
     (written,) = tmp_path.glob("lines/export=second/*/run_day=2001-09-09/*.txt")
     assert written.read_text() == "a\tg\t0.5\n"
+
+
+def test_an_export_without_lines_can_be_read_and_added_to(spark, tmp_path):
+    table = TextTable(spark, str(tmp_path))
+    table.append(documents(spark), "empty")
+    assert rows(table.read()) == []
+    table.append(documents(spark, document("k")), "filled")
+    assert rows(table.read()) == [("u", "g", 1.0)]
