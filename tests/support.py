@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-import os
 import random
 from contextlib import contextmanager
 from datetime import datetime
+from pathlib import Path
 
 import duckdb
 import numpy as np
@@ -15,7 +15,6 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from coplay.limits import BROADCAST_BYTES, TASK_ROWS, TILE_SIDE
-from coplay.queries.inputs import TABLES
 
 # Limits under which a few hundred rows take the paths meant for data that fits no task and no broadcast.
 TINY_LIMITS = {
@@ -77,11 +76,9 @@ def skewed_ratings(seed: int = 0, users: int = 70, games: int = 60) -> dict:
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """The result of a DuckDB statement over the tables of a data folder."""
     with duckdb.connect() as connection:
-        for name in TABLES:
-            path = f"{data_dir}/{name}.parquet"
-            if os.path.exists(path):
-                files = f"{path}/*.parquet" if os.path.isdir(path) else path
-                connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
         return pa.table(connection.sql(statement))
 
 
