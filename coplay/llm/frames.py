@@ -1,0 +1,68 @@
+"""DataFrame helpers that several corpus operators share."""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Callable, Iterable, Iterator, Sequence
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+# The values of one or more columns, as NumPy arrays, Arrow arrays or lists of equal length.
+Columns = Sequence
+
+
+def _batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
+    arrays = [pa.array(values, field.type) for values, field in zip(columns, schema, strict=True)]
+    return pa.RecordBatch.from_arrays(arrays, schema=schema)
+
+
+def with_computed(
+    frame: DataFrame, source: Column, columns: str, compute: Callable[[pa.Array], Iterable[Columns]]
+) -> DataFrame:
+    """``frame`` with the ``columns`` (in DDL) that ``compute`` yields, in one or more parts, for batches of ``source``.
+
+    Only ``source`` travels to Python. Other columns stay in the JVM, where they can still be pruned and filtered.
+    """
+    declared = StructType.fromDDL(columns)
+    schema = to_arrow_schema(declared)
+
+    @F.arrow_udf(declared)
+    def computed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            for part in compute(batch):
+                yield _batch(part, schema).to_struct_array()
+
+    # The generator keeps the optimizer from copying the call into every filter on its results.
+    result = f"_{uuid.uuid4().hex}"
+    extended = frame.withColumn(result, F.explode(F.array(computed(source))))
+    return extended.withColumns({name: F.col(result)[name] for name in declared.names}).drop(result)
+
+
+def map_batches(
+    frame: DataFrame, columns: str, compute: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]]
+) -> DataFrame:
+    """The rows, with the ``columns`` (in DDL), that ``compute`` yields for the batches of each partition."""
+    declared = StructType.fromDDL(columns)
+    schema = to_arrow_schema(declared)
+    return frame.mapInArrow(lambda batches: (_batch(part, schema) for part in compute(batches)), declared)
+
+
+def draw(seed: int, *keys: Column | str) -> Column:
+    """A random 64-bit number that depends on the seed and the keys alone, so that a repeated task draws the same."""
+    return F.xxhash64(F.lit(seed).cast("long"), *keys)
+
+
+def uniform(seed: int, *keys: Column | str) -> Column:
+    """:func:`draw` as a number strictly between 0 and 1."""
+    return (F.shiftrightunsigned(draw(seed, *keys), 12) + 0.5) / float(1 << 52)
+
+
+def bounded_sample(frame: DataFrame, size: int, key: Column | str, seed: int = 0) -> DataFrame:
+    """The ``size`` rows whose keys draw the least numbers, or all rows if there are no more than that."""
+    # Thinning first leaves the final selection a few times ``size`` rows, however many tasks there are.
+    share = (2 * size + 100) / max(frame.count(), 1)
+    return frame.where(uniform(seed, key) < share).orderBy(draw(seed, key)).limit(size)
