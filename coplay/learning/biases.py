@@ -6,26 +6,38 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coplay.functions.arrays import for_each
+from coplay.limits import until_converged
 from coplay.sources.schemas import DOUBLE, STRING, schema_of
 from coplay.staging import Rows, Stage, concurrently, stage, staged
 
 BIASES = schema_of(id=STRING, value=DOUBLE, kind=STRING)
 
 
-def fit_biases(ratings: Rows, damping: float = 3.0, sweeps: int = 2) -> DataFrame:
+def fit_biases(ratings: Rows, damping: float = 3.0, tolerance: float = 1e-4) -> DataFrame:
     """A ``value`` per id of ``kind`` 'userid' or 'itemid', and the 'scale' values mean, least and greatest.
 
     Games and users take turns explaining what the other leaves over. ``damping`` acts like that many
-    extra ratings at the mean, so that few ratings give a small bias.
+    extra ratings at the mean, so that few ratings give a small bias. The turns end when one lowers
+    the damped squared error by less than the share ``tolerance``.
     """
     ratings = staged(ratings).frame
     overall = ratings.agg(F.avg("pref"), F.min("pref"), F.max("pref")).first()
     scale = {name: value or 0.0 for name, value in zip(("mean", "least", "greatest"), overall)}
     biases: dict[str, Stage] = {}
-    for key, other in (("itemid", "userid"), ("userid", "itemid")) * sweeps:
+    loss = float("inf")
+    for turn in until_converged(ratings, "the rating biases"):
+        key, other = ("userid", "itemid") if turn % 2 else ("itemid", "userid")
         rows = ratings.join(biases[other].lookup, other) if biases else ratings.withColumn("value", F.lit(0))
-        residual = F.sum(F.col("pref") - scale["mean"] - F.col("value"))
-        biases[key] = stage(rows.groupBy(key).agg((residual / (F.count("*") + damping)).alias("value")))
+        residual = F.col("pref") - scale["mean"] - F.col("value")
+        value = F.sum(residual) / (F.count("*") + damping)
+        own_loss = F.sum(residual * residual) - value * F.sum(residual)
+        fitted = rows.groupBy(key).agg(value.alias("value"), own_loss.alias("loss"))
+        biases[key] = stage(fitted, loss=F.sum("loss"), penalty=damping * F.sum(F.pow("value", 2)))
+        if not biases[key].rows:
+            break
+        before, loss = loss, biases[key].metrics["loss"] + (biases[other].metrics["penalty"] if turn else 0)
+        if before - loss <= tolerance * abs(loss):
+            break
     model = ratings.sparkSession.range(1, numPartitions=1).select(
         for_each([{"id": name, "value": value, "kind": "scale"} for name, value in scale.items()])
     )

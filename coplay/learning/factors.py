@@ -1,4 +1,4 @@
-"""User and game factors from implicit feedback (Hu, Koren and Volinsky 2008), and lists made from them."""
+"""User and game factors from implicit feedback, by alternating least squares (Hu, Koren and Volinsky 2008)."""
 
 from __future__ import annotations
 
@@ -8,125 +8,128 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
-from pyspark.ml.recommendation import ALS
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from coplay.limits import TASK_ROWS
+from coplay.batches import Columns, map_batches
+from coplay.limits import TASK_ROWS, until_converged
 from coplay.operators.preferences import Usage
-from coplay.operators.ranking import rank_all, top_k
-from coplay.operators.recommend import LIST_LENGTH
-from coplay.sources.schemas import BIGINT, DOUBLE, STRING, schema_of
-from coplay.staging import concurrently, stage, task_count
+from coplay.sources.schemas import DOUBLE, STRING, schema_of
+from coplay.staging import Stage, concurrently, scratch_table, stage, task_count
 
 FACTORS = schema_of(id=STRING, factors=ArrayType(DOUBLE), kind=STRING)
 
 # Seconds of play that count as one unit of evidence; more adds ever less.
 _UNIT_PLAYTIME = 600
+# The confidence that a unit of evidence adds, and the penalty on a vector's squared length per play.
+_CONFIDENCE = 2.0
+_PENALTY = 0.2
 
-# Scores that a task holds at a time.
-_BLOCK_SCORES = 1 << 20
+# A row that carries a vector takes the room of about this many plain ones.
+_VECTOR_ROWS = 4
 
 
-def fit_factors(usage: Usage, rank: int = 16, sweeps: int = 5, seed: int = 1) -> DataFrame:
-    """One vector of ``factors`` per id, of ``kind`` 'user' or 'game', by alternating least squares.
+def fit_factors(usage: Usage, rank: int = 16, tolerance: float = 0.005, seed: int = 1) -> DataFrame:
+    """One vector of ``factors`` per id, of ``kind`` 'user' or 'game'.
 
-    The solver gathers all users of a game in one task. A game with more than a task can take is
-    therefore trained as several, each with a share of its users, and their vectors are added. Ids are
-    numbered in sorted order because the starting point follows the numbers, and must not follow row order.
+    Games start at points drawn from their ids. Users and games are then solved for in turn, until a
+    sweep lowers the loss by less than the share ``tolerance``. The model doesn't depend on how the
+    work is cut: an id with too many rows for a task has its equations summed in parts.
     """
-    rows = usage.frame
-    spark, task_rows = rows.sparkSession, TASK_ROWS.of(rows)
-    sizes, users = concurrently(
-        spark,
-        lambda: stage(rows.groupBy("itemid").count(), pairs=F.sum("count")),
-        lambda: rank_all(rows.select("userid").distinct(), ["userid"]),
-    )
-    if not users.rows:
-        return spark.createDataFrame([], FACTORS)
-    share = F.pmod(F.xxhash64("userid"), F.ceil(F.col("count") / task_rows))
-    shared = rows.join(sizes.lookup, "itemid").withColumn("share", share)
-    games = rank_all(shared.select("itemid", "share").distinct(), ["itemid", "share"])
-    evidence = (
-        shared.join(games.lookup.withColumnRenamed("place", "item"), ["itemid", "share"])
-        .join(users.lookup.withColumnRenamed("place", "user"), "userid")
-        .select("user", "item", F.log1p(F.col("playtime") / _UNIT_PLAYTIME).alias("rating"))
-    )
-    blocks = task_count(rows, sizes.metrics["pairs"] / task_rows / 2)
-    model = ALS(
-        implicitPrefs=True, rank=rank, maxIter=sweeps, regParam=0.2, alpha=2.0, seed=seed
-    ).setNumBlocks(blocks).fit(evidence)
-
-    factors = F.col("features").cast("array<double>")
-    user_vectors = model.userFactors.join(users.lookup, F.col("id") == F.col("place"))
-    game_vectors = (
-        model.itemFactors.join(games.lookup, F.col("id") == F.col("place"))
-        .groupBy("itemid")
-        .agg(F.array(*(F.sum(factors[index]) for index in range(rank))), F.lit("game"))
-    )
-    return user_vectors.select("userid", factors, F.lit("user")).union(game_vectors).toDF(*FACTORS.names)
-
-
-def recommend_by_factors(
-    model: DataFrame, seen: DataFrame, length: int = LIST_LENGTH, games_per_pass: int = 32_768
-) -> DataFrame:
-    """Each user's ``length`` unseen games of greatest ``score``, the product of both vectors, with their place.
-
-    Games are visited longest vector first, one bounded broadcast per pass. A user is finished once no
-    shorter vector could beat their list (Teflioudi, Gemulla and Mykytiuk 2015), so the result is exact
-    although most users never meet the long tail.
-    """
-    users = model.where(F.col("kind") == "user").select(F.col("id").alias("userid"), "factors")
-    games = model.where(F.col("kind") == "game").select(F.col("id").alias("itemid"), "factors", _norm().alias("norm"))
-    chart = rank_all(games, [F.desc("norm"), "itemid"]).narrowed(lambda rows: rows.withColumnRenamed("place", "index"))
-    indexes = chart.lookup.select("itemid", "index")
-    schema = schema_of(userid=STRING, index=BIGINT, score=DOUBLE)
-    order = [F.desc("score"), "index"]
-    best, waiting = top_k(model.sparkSession.createDataFrame([], schema).limit(0), ["userid"], order, length), users
-
-    for start in range(1, chart.rows + 1, games_per_pass):
-        waiting = stage(waiting)
-        if not waiting.rows:
+    weight = _CONFIDENCE * F.log1p(F.col("playtime") / _UNIT_PLAYTIME)
+    evidence = usage.sums.narrowed(lambda rows: rows.select("userid", "itemid", weight.alias("weight")))
+    rows = evidence.frame
+    hot_users, hot_games = concurrently(rows.sparkSession, *(partial(_hot, rows, key) for key in ("userid", "itemid")))
+    start = F.array(*(F.xxhash64("id", F.lit(seed), F.lit(axis)) / (2.0**63 * rank**0.5) for axis in range(rank)))
+    games = rows.select(F.col("itemid").alias("id")).distinct()
+    games = _stored(games.withColumns({"factors": start, "loss": F.lit(0.0), "penalty": F.lit(0.0)}), rank)
+
+    loss = float("inf")
+    for _ in until_converged(rows, "the factors"):
+        users = _solve(evidence, "userid", hot_users, "itemid", games, rank)
+        games = _solve(evidence, "itemid", hot_games, "userid", users, rank)
+        before, loss = loss, games.metrics["loss"] + users.metrics["penalty"]
+        if before - loss <= tolerance * loss:
             break
-        in_pass = F.col("index").between(start, start + games_per_pass - 1)
-        block = chart.frame.where(in_pass).select("index", "factors", "norm").toArrow().sort_by("index")
-        vectors = model.sparkSession.sparkContext.broadcast(_matrix(block["factors"].combine_chunks()))
-        positions = F.collect_list(F.col("index") - start).alias("skips")
-        skips = seen.join(indexes, "itemid").where(in_pass).groupBy("userid").agg(positions)
-        scores = (
-            waiting.frame.join(skips, "userid", "left")
-            .repartition(task_count(users, waiting.rows * len(block) / (_BLOCK_SCORES << 10)), "userid")
-            .mapInArrow(partial(_best_in_block, vectors, start, length), schema)
+    vectors = (side.frame.select("id", "factors", F.lit(kind)) for side, kind in ((users, "user"), (games, "game")))
+    return DataFrame.union(*vectors).toDF(*FACTORS.names)
+
+
+def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """One or more lists of equal length as the rows of a matrix."""
+    return pc.list_flatten(vectors).to_numpy().reshape(len(vectors), -1)
+
+
+def _as_lists(matrix: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
+
+
+def _hot(rows: DataFrame, key: str) -> Stage:
+    """The ids whose rows exceed a task, with the number of ``parts`` to cut them into."""
+    parts = F.ceil(F.count("*") * _VECTOR_ROWS / TASK_ROWS.of(rows)).alias("parts")
+    return stage(rows.groupBy(key).agg(parts).where(F.col("parts") > 1))
+
+
+def _stored(vectors: DataFrame, rank: int) -> Stage:
+    """The vectors with their totals, among them the upper triangle of their Gram matrix."""
+    products = (f"coalesce(sum(factors[{a}] * factors[{b}]), 0)" for a, b in zip(*np.triu_indices(rank)))
+    totals = {name: F.zeroifnull(F.sum(name)) for name in ("loss", "penalty")}
+    return stage(vectors, scratch_table, gram=F.expr(f"array({', '.join(products)})"), **totals)
+
+
+def _solve(evidence: Stage, key: str, hot: Stage, other_key: str, others: Stage, rank: int) -> Stage:
+    """The best vector for every value of ``key`` while the ``others`` stay as they are."""
+    tasks = task_count(evidence.frame, evidence.rows * _VECTOR_ROWS / TASK_ROWS.of(evidence.frame))
+    joined = evidence.frame.join(others.lookup.select(F.col("id").alias(other_key), "factors"), other_key)
+    joined = joined.join(hot.lookup, key, "left") if hot.rows else joined.withColumn("parts", F.lit(1))
+    dealt = joined.repartition(tasks, key, F.pmod(F.xxhash64(other_key), "parts"))
+    rows = dealt.select(F.col(key).alias("id"), "weight", "factors").sortWithinPartitions("id")
+    terms = _equation_terms
+    if hot.rows:
+        parts = map_batches(
+            rows,
+            "id string, sums array<double>",
+            lambda batches: ([ids, _as_lists(sums)] for ids, sums in _sums_by_id(batches, _equation_terms)),
         )
-        best = stage(top_k(best.drop("place").union(scores), ["userid"], order, length)).frame
-        vectors.unpersist()
-        last = best.where(F.col("place") == length).select("userid", "score")
-        open_list = F.col("score").isNull() | (F.col("score") < _norm() * block["norm"][-1].as_py())
-        waiting = waiting.frame.join(last, "userid", "left").where(open_list).drop("score")
-    return best.join(indexes, "index").select("userid", "itemid", "score", "place")
-
-
-def _norm() -> Column:
-    return F.sqrt(F.aggregate("factors", F.lit(0.0), lambda total, value: total + value * value))
-
-
-def _matrix(vectors: pa.Array) -> np.ndarray:
-    return np.asarray(vectors.flatten()).reshape(len(vectors), -1)
-
-
-def _best_in_block(
-    vectors: Broadcast, start: int, length: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    games = vectors.value.T
-    length, step = min(length, games.shape[1]), max(1, _BLOCK_SCORES // games.shape[1])
-    for users in (batch.slice(offset, step) for batch in batches for offset in range(0, len(batch), step)):
-        scores = _matrix(users["factors"]) @ games
-        skips = np.asarray(pc.list_value_length(users["skips"]).fill_null(0))
-        scores[np.repeat(np.arange(len(users)), skips), np.asarray(users["skips"].flatten())] = -np.inf
-        best = np.argpartition(scores, -length, axis=1)[:, -length:]
-        scores = np.take_along_axis(scores, best, axis=1)
-        unseen = np.nonzero(np.isfinite(scores))
-        columns = [users["userid"].take(unseen[0]), best[unseen] + start, scores[unseen]]
-        yield pa.RecordBatch.from_arrays(columns, ["userid", "index", "score"])
+        rows, terms = parts.repartition(tasks, "id").sortWithinPartitions("id"), lambda batch: as_matrix(batch["sums"])
+    gram = np.array(others.metrics["gram"])
+
+    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        return ([ids, *_solutions(sums, gram, rank)] for ids, sums in _sums_by_id(batches, terms))
+
+    return _stored(map_batches(rows, "id string, factors array<double>, loss double, penalty double", solve), rank)
+
+
+def _equation_terms(batch: pa.RecordBatch) -> np.ndarray:
+    """Per play, its part of the normal equations: a count, its confidence, the right side and the upper triangle."""
+    weight, axes = batch["weight"].to_numpy(), as_matrix(batch["factors"]).T.copy()
+    first, second = np.triu_indices(len(axes))
+    return np.vstack((np.ones_like(weight), 1 + weight, (1 + weight) * axes, (weight * axes)[first] * axes[second])).T
+
+
+def _sums_by_id(batches: Iterator[pa.RecordBatch], terms) -> Iterator[tuple[pa.Array, np.ndarray]]:
+    """The sums of ``terms`` per id, over batches that are sorted by it. The last id of a batch waits for the next."""
+    ids = sums = None
+    for batch in batches:
+        runs = pc.run_end_encode(batch["id"])
+        found = np.add.reduceat(terms(batch), np.append(0, runs.run_ends.to_numpy()[:-1]))
+        if ids is not None:
+            if ids[-1] == runs.values[0]:
+                found[0] += sums[-1]
+                ids, sums = ids[:-1], sums[:-1]
+            yield ids, sums
+        ids, sums = runs.values, found
+    if ids is not None:
+        yield ids, sums
+
+
+def _solutions(sums: np.ndarray, gram: np.ndarray, rank: int) -> Columns:
+    """Per row of summed equations: the vector, its part of the loss, and the penalty within that."""
+    plays, confidence, right, triangle = np.split(sums, [1, 2, 2 + rank], axis=1)
+    first, second = np.triu_indices(rank)
+    left = np.empty((len(sums), rank, rank))
+    left[:, first, second] = left[:, second, first] = triangle + gram + _PENALTY * plays * (first == second)
+    vectors = np.linalg.solve(left, right[:, :, None])[:, :, 0]
+    penalty = _PENALTY * plays[:, 0] * np.square(vectors).sum(axis=1)
+    return [_as_lists(vectors), confidence[:, 0] - (vectors * right).sum(axis=1), penalty]

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coplay.functions.arrays import for_each
+from coplay.limits import MOST_STEPS, NotConverged
 from coplay.sources.schemas import DOUBLE, STRING, schema_of
 from coplay.staging import stage
 
@@ -28,8 +29,10 @@ def fit_logistic(examples: DataFrame, features: Sequence[str], label: str) -> Da
     )
     positives = examples.metrics["positives"] or 0
     if 0 < positives < examples.rows:
-        trainer = LogisticRegression(regParam=1e-4, maxIter=30, tol=1e-4)
+        trainer = LogisticRegression(regParam=1e-4, maxIter=MOST_STEPS.of(examples.frame), tol=1e-4)
         model = trainer.fit(examples.frame.withColumn("features", array_to_vector("features")))
+        if model.summary.totalIterations >= trainer.getMaxIter():
+            raise NotConverged("the logistic regression")
         weights = [model.intercept, *model.coefficients.toArray().tolist()]
     else:
         weights = [math.log((positives + 1) / (examples.rows - positives + 1)), *[0.0] * len(features)]
@@ -45,6 +48,6 @@ def probability(model: DataFrame) -> Column:
 
 
 def area_under_roc(rows: DataFrame, score: str, label: str) -> float:
-    """The chance that a random positive row scores above a random negative one, from a curve of 1000 points."""
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol=score, labelCol=label)
+    """The chance that a random positive row scores above a random negative one, ties counting half. It is exact."""
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol=score, labelCol=label, numBins=0)
     return evaluator.evaluate(rows.select(score, F.col(label).cast("double")))

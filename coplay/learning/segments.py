@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from coplay.limits import until_converged
 from coplay.operators.preferences import Usage
 from coplay.operators.ranking import with_totals
 from coplay.sources.schemas import DOUBLE, STRING, schema_of
@@ -35,7 +36,7 @@ class Profiles:
         return cls(stage(rows.select("userid", "itemid", weight.alias("weight"))).frame, usage.games)
 
 
-def fit_centres(profiles: Profiles, k: int, tolerance: float = 0.01, most_steps: int = 20) -> DataFrame:
+def fit_centres(profiles: Profiles, k: int, tolerance: float = 0.01) -> DataFrame:
     """Per itemid its weight in each of the ``k`` segments' ``centres``.
 
     Most users spend most of their time on one game, so the games that hold most weight each seed a
@@ -48,7 +49,7 @@ def fit_centres(profiles: Profiles, k: int, tolerance: float = 0.01, most_steps:
     start = [F.when(F.col("itemid") == seed, 0.7).otherwise(0.0) for seed in seeds] + [F.lit(0.0)] * (k - len(seeds))
     centres, lengths = _measured(games.select("itemid", F.array(*start).alias("centres")), k)
     explained = 0.0
-    for _ in range(most_steps):
+    for _ in until_converged(profiles.frame, "the segments"):
         sums = stage(
             _assigned(profiles, centres, lengths)
             .groupBy("itemid")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,5 +38,24 @@ TILE_SIDE = Limit("spark.coplay.tileSide", 2048)
 # Most bytes of files that a stream takes in one batch, so that a backlog is worked off in restartable steps.
 BATCH_BYTES = Limit("spark.coplay.batchBytes", 1 << 40)
 
-# Batches after which the entries of a streaming job's ledger are folded into one, which bounds the cost of reading it.
+# Entries at which the recent ones of a streaming job's ledger are folded into one, which bounds the cost of reading it.
 FOLD_EVERY = Limit("spark.coplay.foldEvery", 16)
+
+# Folders by key in a new ledger. A batch reads only those that hold its keys.
+STATE_BUCKETS = Limit("spark.coplay.stateBuckets", 16)
+
+# Steps after which a fit that hasn't converged is given up with an error.
+MOST_STEPS = Limit("spark.coplay.mostSteps", 500)
+
+
+class NotConverged(RuntimeError):
+    """An iteration reached ``MOST_STEPS``."""
+
+    def __init__(self, what: str):
+        super().__init__(f"{what} did not converge; raise {MOST_STEPS.key} or the tolerance")
+
+
+def until_converged(frame: DataFrame, what: str) -> Iterator[int]:
+    """Step numbers for a loop that ends by its own test. Running out of them is an error, never a result."""
+    yield from range(MOST_STEPS.of(frame))
+    raise NotConverged(what)

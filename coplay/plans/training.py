@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from coplay.functions.days import DayWindow
 from coplay.learning import blend, uptake
 from coplay.learning.biases import BIASES, fit_biases, predict_ratings
-from coplay.learning.factors import FACTORS, fit_factors, recommend_by_factors
+from coplay.learning.factor_lists import recommend_by_factors
+from coplay.learning.factors import FACTORS, fit_factors
 from coplay.learning.logistic import WEIGHTS, area_under_roc, fit_logistic, probability
 from coplay.learning.segments import CENTRES, Profiles, assign_segments, fit_centres
 from coplay.learning.vectors import GAME_VECTORS, game_vectors

@@ -11,15 +11,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from coplay.functions.days import parse_day
-from coplay.learning.factors import FACTORS, fit_factors, recommend_by_factors
-from coplay.limits import TASK_ROWS
+from coplay.learning import logistic
+from coplay.learning.biases import fit_biases
+from coplay.learning.factor_lists import recommend_by_factors
+from coplay.learning.factors import FACTORS, fit_factors
+from coplay.learning.segments import Profiles, fit_centres
+from coplay.limits import MOST_STEPS, NotConverged
 from coplay.operators.preferences import Usage
 from coplay.plans import training
 from coplay.queries import graph_sql, learned, learned_sql
 from coplay.queries.inputs import Inputs
 from coplay.sources.play_log import plays
-from coplay.sources.schemas import PLAY_LOG, USER_GAME, USER_RATINGS
-from tests.support import ODD_IDS, frame, keyed, play, rows, run_sql, settings
+from coplay.sources.schemas import PLAY_LOG, PREFERENCES, USER_GAME, USER_RATINGS
+from tests.support import ODD_IDS, TINY_LIMITS, frame, keyed, play, rows, run_sql, settings, skewed_ratings, triples
 
 
 def log_before(data, day):
@@ -53,21 +57,60 @@ def test_factor_lists_beat_the_chart_without_seeing_later_plays(spark, medium_di
     assert keyed(blind.rows.drop("place")) == pytest.approx(found, abs=1e-6)
 
 
-def test_a_game_trained_in_shares_is_still_recommended_to_its_kind(spark):
+def test_a_user_is_recommended_the_game_of_their_kind(spark):
     log = [play(f"{kind}{user}", game) for kind in ("abc", "xyz") for user in range(30) for game in kind[not user :]]
     usage = Usage.of(plays(frame(spark, log, PLAY_LOG)))
-    with settings(spark, {TASK_ROWS.key: 16}):
-        found = recommend_by_factors(fit_factors(usage, rank=2), usage.played, length=1)
+    found = recommend_by_factors(fit_factors(usage, rank=2), usage.played, length=1)
     assert {("abc0", "a"), ("xyz0", "x")} <= set(rows(found, "userid", "itemid"))
 
 
-def test_lists_from_factors_are_exact_over_several_passes(spark):
+def test_the_factors_solve_their_equations_however_hot_ids_are_cut(spark):
+    playtimes = {pair: int(400 * pref) + 500 for pair, pref in skewed_ratings().items()}
+    usage = Usage.of(plays(frame(spark, [play(*pair, seconds) for pair, seconds in playtimes.items()], PLAY_LOG)))
+
+    def trained():
+        model = fit_factors(usage, rank=3, tolerance=0.1)
+        return keyed(model, "kind", "id", "factors"), keyed(recommend_by_factors(model, usage.played).drop("place"))
+
+    vectors, lists = trained()
+    with settings(spark, TINY_LIMITS | {"spark.sql.execution.arrow.maxRecordsPerBatch": 7}):
+        assert trained()[1] == pytest.approx(lists, abs=1e-8)
+    users = {name: vector for (kind, name), vector in vectors.items() if kind == "user"}
+    matrix, seconds = np.array(list(users.values())), np.array([playtimes.get((user, "game0"), 0) for user in users])
+    confidence = 1 + 2 * np.log1p(seconds / 600)
+    left = matrix.T * confidence @ matrix + 0.2 * np.count_nonzero(seconds) * np.eye(3)
+    assert vectors["game", "game0"] == pytest.approx(np.linalg.solve(left, matrix.T @ (confidence * (seconds > 0))))
+
+
+def test_a_fit_that_runs_out_of_steps_raises(spark):
+    ratings = frame(spark, triples(skewed_ratings()), PREFERENCES)
+    usage = Usage.of(plays(frame(spark, [play(*pair) for pair in skewed_ratings()], PLAY_LOG)))
+    fits = (
+        lambda: fit_biases(ratings),
+        lambda: fit_factors(usage, rank=2),
+        lambda: fit_centres(Profiles.of(usage), 3),
+        lambda: logistic.fit_logistic(ratings.withColumn("liked", F.col("pref") > 2), ["pref"], "liked"),
+    )
+    for fit in fits:
+        with settings(spark, {MOST_STEPS.key: 1}), pytest.raises(NotConverged):
+            fit()
+
+
+def test_the_area_under_the_curve_is_exact(spark):
+    draw = np.random.default_rng(0)
+    scores = draw.random(20_000).round(4)
+    labels = draw.random(len(scores)) < scores
+    scored = spark.createDataFrame(pd.DataFrame({"score": scores, "label": labels}))
+    assert logistic.area_under_roc(scored, "score", "label") == pytest.approx(area_under_roc(scores, labels), abs=1e-12)
+
+
+def test_lists_from_factors_are_exact_over_several_blocks(spark):
     draw = np.random.default_rng(0)
     users = {user: draw.normal(size=3) for user in ODD_IDS}
     games = {f"g{index}": draw.normal(size=3) * draw.exponential() for index in range(18)}
     seen = {(user, game) for index, user in enumerate(users) for game in list(games)[: 2 * index]}
     vectors = [(key, list(vector), "user" if key in users else "game") for key, vector in (users | games).items()]
-    found = recommend_by_factors(frame(spark, vectors, FACTORS), frame(spark, seen, USER_GAME), 3, games_per_pass=7)
+    found = recommend_by_factors(frame(spark, vectors, FACTORS), frame(spark, seen, USER_GAME), 3, games_per_block=7)
     expected = {}
     for user, vector in users.items():
         ranked = sorted((-vector @ games[game], game) for game in games if (user, game) not in seen)
