@@ -13,7 +13,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coplay.llm.frames import Columns, with_computed
+from coplay.batches import Columns, with_computed
 from coplay.llm.texts import PIECE_BYTES, Texts, encode_distinct, offsets_of, slices, with_measures
 
 # How the public 50k vocabularies cut a text into the pieces that are merged separately.

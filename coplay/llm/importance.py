@@ -12,7 +12,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coplay.llm.frames import Columns, map_batches, uniform
+from coplay.batches import Columns, map_batches
+from coplay.llm.sampling import uniform
 from coplay.llm.texts import WHITESPACE, Runs, Texts, encode_distinct, pieces, utf8, with_measures
 from coplay.operators.ranking import rank_all
 from coplay.staging import stage

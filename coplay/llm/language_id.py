@@ -12,8 +12,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from coplay.llm.frames import Columns, map_batches, uniform
+from coplay.batches import Columns, map_batches
 from coplay.llm.kneser_ney import CharacterModel, hash_grams, surprisal
+from coplay.llm.sampling import uniform
 from coplay.llm.texts import PIECE_BYTES, Texts, encode_distinct, offsets_of, pieces, utf8, with_measures
 from coplay.staging import Stage, stage
 

@@ -9,8 +9,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coplay.batches import Columns, map_batches
 from coplay.limits import TASK_ROWS
-from coplay.llm.frames import Columns, draw, map_batches
+from coplay.llm.sampling import draw
 from coplay.staging import Stage, scratch_table, stage
 
 LINK_COLUMNS = "src long, dst long"

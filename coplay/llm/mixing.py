@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from coplay.limits import TASK_ROWS
-from coplay.llm.frames import draw
+from coplay.llm.sampling import draw
 from coplay.operators.ranking import rank_all
 from coplay.staging import Stage, stage
 

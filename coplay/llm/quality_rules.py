@@ -9,7 +9,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coplay.llm.frames import Columns
+from coplay.batches import Columns
 from coplay.llm.texts import UTF8_CONTINUATIONS, WHITESPACE, Runs, Texts, all_bytes_but, encode_distinct, with_measures
 
 SYMBOLS = b"#*$%&|<>"

@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 
 from coplay import files
 from coplay.llm.byte_pairs import Vocabulary, decode, encode
-from coplay.llm.frames import bounded_sample
 from coplay.llm.importance import ImportanceModel, resample
 from coplay.llm.language_id import identify_language, train_languages
 from coplay.llm.license_scan import LicenseIndex, find_licenses
 from coplay.llm.mixing import Inventory, Mix, plan_mix
 from coplay.llm.quality_rules import judge_quality
+from coplay.llm.sampling import bounded_sample
 from coplay.llm.secret_samples import bootstrap_samples
 from coplay.llm.secret_scan import RANDOM, SHAPES, RandomnessModel, find_secrets
 from coplay.llm.simhash import near_duplicate_groups

@@ -14,7 +14,8 @@ from collections.abc import Iterator, Sequence
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from coplay.llm.frames import Columns, bounded_sample, map_batches
+from coplay.batches import Columns, map_batches
+from coplay.llm.sampling import bounded_sample
 from coplay.llm.texts import utf8
 
 SAMPLE_COLUMNS = "sample string, is_secret boolean"

@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coplay.llm.frames import Columns, with_computed
+from coplay.batches import Columns, with_computed
 
 # A task works on about this many bytes and at most this many texts at a time. A longer text stays whole.
 PIECE_BYTES = 1 << 20

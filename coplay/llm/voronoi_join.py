@@ -17,8 +17,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from coplay.batches import Columns, map_batches, with_computed
 from coplay.limits import TASK_ROWS
-from coplay.llm.frames import Columns, bounded_sample, map_batches, with_computed
+from coplay.llm.sampling import bounded_sample
 from coplay.llm.texts import offsets_of
 from coplay.operators.ranking import top_k
 from coplay.staging import Stage, scratch_table, stage, task_count

@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from coplay.llm import queries, queries_sql
-from coplay.llm.frames import bounded_sample
 from coplay.llm.quality_rules import judge_quality
+from coplay.llm.sampling import bounded_sample
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.support import assert_same_table, run_sql
 
