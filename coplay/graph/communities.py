@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coplay.graph.neighbour_graph import NeighbourGraph, follow_labels, relabel
+from coplay.limits import until_converged
 from coplay.operators.ranking import with_totals
 from coplay.staging import Stage, scratch_table, stage
 
@@ -16,50 +17,70 @@ _WEIGHT_UNITS = 1_000_000
 _RESTING = 5
 
 
-def communities(graph: NeighbourGraph, sweeps: int = 3, least_gain: float = 0.05) -> DataFrame:
+def communities(graph: NeighbourGraph, tolerance: float = 1e-3) -> DataFrame:
     """Every itemid with its ``community``, named by the smallest id in it.
 
-    Nodes move for ``sweeps`` sweeps, then each community becomes one node of the next level. The last
-    level is the first that raises modularity by less than ``least_gain``, so larger graphs get more.
+    Nodes move for as long as that raises modularity by ``tolerance``. Then each community becomes one
+    node of the next level, until a whole level gains less than that.
     """
     weight = F.ceil(F.col("weight") * _WEIGHT_UNITS).alias("weight")
     edges = stage(graph.undirected().select("src", "dst", weight), total=F.sum("weight"))
-    total = edges.metrics["total"] or 1
-    inside = F.zeroifnull(F.sum(F.when(F.col("src") == F.col("dst"), F.col("weight"))))
-    levels, modularity, gain = [], 0.0, least_gain
-    while gain >= least_gain:
-        labels = _move_nodes(edges.frame, total, sweeps)
-        merged = relabel(edges.frame, labels).groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
-        edges = stage(merged, inside=inside)
-        gain = edges.metrics["inside"] / total - int(labels.metrics["squared_volumes"] or 0) / total**2 - modularity
-        modularity += gain
-        if gain > 0 or not levels:
-            levels.append(labels)
-    return graph.name_groups(follow_labels(levels)).select("itemid", F.col("name").alias("community"))
+    total, levels = edges.metrics["total"] or 1, []
+    while True:
+        labels, gain = _move_nodes(edges.frame, total, tolerance)
+        levels.append(labels)
+        if gain < tolerance:
+            return graph.name_groups(follow_labels(levels)).select("itemid", F.col("name").alias("community"))
+        edges = stage(relabel(edges.frame, labels).groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
 
 
-def _move_nodes(edges: DataFrame, total: int, sweeps: int) -> Stage:
-    """Start every node alone, and let it join the adjacent community that raises modularity most."""
-    squared_volumes = F.sum(F.col("degree").cast("decimal(19)") * F.col("volume"))
+def _move_nodes(edges: DataFrame, total: int, tolerance: float) -> tuple[Stage, float]:
+    """The best labels that sweeps reach from every node being alone, and the modularity that they gain.
+
+    Simultaneous moves can undo each other, so one sweep without gain doesn't end the level; two in a row do.
+    """
     degrees = edges.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("degree"))
-    labels = stage(degrees.withColumns({"label": F.col("node"), "volume": F.col("degree")}), scratch_table)
+    labels = _stored(degrees.withColumns({"label": F.col("node"), "volume": F.col("degree")}))
     between = edges.where(F.col("src") != F.col("dst"))
-    for sweep in range(sweeps):
-        theirs = labels.lookup.select(F.col("node").alias("dst"), "label", "volume")
-        own = labels.lookup.select("node", "degree", F.col("label").alias("current"))
-        ties = between.join(theirs, "dst").select(F.col("src").alias("node"), "label", "volume", "weight")
-        stays = F.col("label") == F.col("current")
-        others_volume = F.col("volume") - F.when(stays, F.col("degree")).otherwise(0)
-        gain = F.col("weight") - F.col("degree") * (others_volume / total)
-        chosen = (
-            ties.union(labels.frame.select("node", "label", "volume", F.lit(0)))
-            .groupBy("node", "label", "volume")
-            .agg(F.sum("weight").alias("weight"))
-            .join(own, "node")
-            .where(stays | (F.pmod(F.xxhash64("node", F.lit(sweep)), F.lit(_RESTING)) > 0))
-            .groupBy("node", "degree")
-            .agg(F.max(F.struct(gain, stays, "label"))["label"].alias("label"))
+    best, history = labels, []
+    for sweep in until_converged(edges, "the communities"):
+        moved = _sweep(between, labels, total, sweep)
+        # A sweep measures the labels that it starts from. Loops are left out, as they add the same to any labels.
+        modularity = (moved.metrics["inside"] or 0) / total - int(labels.metrics["squared_volumes"] or 0) / total**2
+        if all(modularity > earlier for earlier in history):
+            best = labels
+        history.append(modularity)
+        if not moved.metrics["restless"] or (len(history) > 2 and max(history) - max(history[:-2]) < tolerance):
+            break
+        labels = moved
+    return best, max(history) - history[0]
+
+
+def _sweep(between: DataFrame, labels: Stage, total: int, number: int) -> Stage:
+    """Let every node that isn't resting join the adjacent community that raises modularity most."""
+    theirs = labels.lookup.select(F.col("node").alias("dst"), "label", "volume")
+    own = labels.lookup.select("node", "degree", F.col("label").alias("current"))
+    ties = between.join(theirs, "dst").select(F.col("src").alias("node"), "label", "volume", "weight")
+    stays = F.col("label") == F.col("current")
+    others_volume = F.col("volume") - F.when(stays, F.col("degree")).otherwise(0)
+    gain = F.col("weight") - F.col("degree") * (others_volume / total)
+    rests = F.pmod(F.xxhash64("node", F.lit(number)), F.lit(_RESTING)) == 0
+    chosen = (
+        ties.union(labels.frame.select("node", "label", "volume", F.lit(0)))
+        .groupBy("node", "label", "volume")
+        .agg(F.sum("weight").alias("weight"))
+        .join(own, "node")
+        .groupBy("node", "degree", "current")
+        .agg(
+            F.max(F.struct(gain, stays, "label"))["label"].alias("wish"),
+            F.sum(F.when(stays, F.col("weight"))).alias("inside"),
         )
-        moved = with_totals(chosen, "label", labels.rows, volume=F.sum("degree"))
-        labels = stage(moved, scratch_table, squared_volumes=squared_volumes)
-    return labels
+        .withColumn("label", F.when(rests, F.col("current")).otherwise(F.col("wish")))
+    )
+    moved = with_totals(chosen, "label", labels.rows, volume=F.sum("degree"))
+    return _stored(moved, inside=F.sum("inside"), restless=F.count_if(F.col("wish") != F.col("current")))
+
+
+def _stored(labels: DataFrame, **metrics: Column) -> Stage:
+    squared_volumes = F.sum(F.col("degree").cast("decimal(19)") * F.col("volume"))
+    return stage(labels, scratch_table, squared_volumes=squared_volumes, **metrics)

@@ -2,30 +2,53 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coplay.operators.ranking import with_totals
-from coplay.staging import Rows, Stage, stage, staged
+from coplay.graph.components import connected_components
+from coplay.graph.neighbour_graph import both_ways
+from coplay.staging import Rows, Stage, scratch_table, stage, staged
+
+# Peeling that lasts this many passes is probably working its way along a chain.
+_PASSES_PER_SHORTCUT = 12
+
+_USER, _GAME = "u", "g"
 
 
 def dense_core(ratings: Rows, per_user: int, per_game: int) -> DataFrame:
     """The largest subset in which every user has ``per_user`` ratings and every game ``per_game``.
 
     Each row comes with its ``user_degree`` and ``game_degree`` in that subset. Dropping a thin user can
-    make a game thin and the other way about, so both are peeled until neither is left. The surviving
-    games determine the surviving users, so a pass stores only those and never rewrites the ratings.
+    make a game thin and the other way about, so both are peeled until neither is left. Degrees are
+    counted once; a pass shuffles only the ratings of the nodes that it drops, and subtracts those.
     """
     ratings = staged(ratings).frame
-    is_thin = F.col("game_degree") < per_game
-
-    def game_degrees(rows: DataFrame) -> Stage:
-        return stage(rows.groupBy("itemid").agg(F.count("*").alias("game_degree")), thin=F.count_if(is_thin))
-
-    games = game_degrees(ratings)
-    while True:
-        kept = ratings.join(games.lookup.where(~is_thin), "itemid", "left_semi")
-        kept = with_totals(kept, "userid", games.rows, user_degree=F.count("*")).where(F.col("user_degree") >= per_user)
-        games = game_degrees(kept)
-        if not games.metrics["thin"]:
-            return kept.join(games.lookup, "itemid").select(*ratings.columns, "user_degree", "game_degree")
+    user, game = F.concat(F.lit(_USER), "userid"), F.concat(F.lit(_GAME), "itemid")
+    edges = both_ways(ratings.select(user.alias("src"), game.alias("dst")))
+    spare = F.col("degree") - F.when(F.col("src").startswith(_USER), per_user).otherwise(per_game)
+
+    def stored(degrees: DataFrame) -> Stage:
+        return stage(degrees, scratch_table, thin=F.count_if(spare < 0))
+
+    nodes, passes = stored(edges.groupBy("src").agg(F.count("*").alias("degree"))), 0
+    while nodes.metrics["thin"]:
+        passes += 1
+        thin = nodes.frame.where(spare < 0).select("src")
+        leaving = stage(thin if passes % _PASSES_PER_SHORTCUT else _with_chains(thin, nodes.frame, edges, spare))
+        losses = stage(edges.join(leaving.lookup, "src", "left_semi").groupBy(F.col("dst").alias("src")).count())
+        left = nodes.frame.join(leaving.lookup, "src", "left_anti").join(losses.lookup, "src", "left")
+        nodes = stored(left.select("src", (F.col("degree") - F.zeroifnull("count")).alias("degree")))
+
+    core = ratings
+    for node, name in ((user, "user_degree"), (game, "game_degree")):
+        core = core.withColumn("src", node).join(nodes.lookup.withColumnRenamed("degree", name), "src").drop("src")
+    return core
+
+
+def _with_chains(thin: DataFrame, nodes: DataFrame, edges: DataFrame, spare: Column) -> DataFrame:
+    """The thin nodes, and all that hang on them through nodes with no rating to spare, which must fall one by one."""
+    fragile = stage(nodes.where(spare <= 0).select("src"))
+    links = edges.join(fragile.lookup, "src", "left_semi").join(fragile.lookup.toDF("dst"), "dst", "left_semi")
+    groups = stage(connected_components(links).toDF("src", "label")).frame
+    falling = stage(groups.join(thin, "src").select("label").distinct())
+    return thin.union(groups.join(falling.lookup, "label").select("src"))

@@ -6,6 +6,7 @@ from itertools import permutations
 import numpy as np
 import pytest
 
+from coplay.graph import core
 from coplay.graph.communities import communities
 from coplay.graph.components import families
 from coplay.graph.core import dense_core
@@ -97,7 +98,7 @@ def test_communities_of_the_log_are_modular_and_repeatable(spark, medium_dir):
         assert keyed(graph.game_communities(spark, medium_dir)) == found
     assert found.keys() == keyed(run_sql(graph_sql.GAMES, medium_dir)).keys()
     assert all(found[name] == name <= game for game, name in found.items())
-    assert modularity(keyed(run_sql(graph_sql.POINTERS, medium_dir).drop_columns("place")), found) >= 0.35
+    assert modularity(keyed(run_sql(graph_sql.POINTERS, medium_dir).drop_columns("place")), found) >= 0.55
 
 
 def test_the_dense_core_equals_peeling_by_hand(spark, limits):
@@ -108,6 +109,16 @@ def test_the_dense_core_equals_peeling_by_hand(spark, limits):
     assert rows(found) == peeled_core(ratings, 2, 2)
 
 
+def test_a_long_chain_is_peeled_at_once_and_a_ring_stays(spark, monkeypatch):
+    ring = {(f"r{index}", f"ring{(index + step) % 9}"): 1.0 for index in range(9) for step in (0, 1)}
+    chain = {(f"c{index}", f"chain{index + step}"): 1.0 for index in range(300) for step in (0, 1)}
+    ratings, passes, store = ring | chain | {("r0", "chain0"): 1.0}, [], core.scratch_table
+    monkeypatch.setattr(core, "_PASSES_PER_SHORTCUT", 2)
+    monkeypatch.setattr(core, "scratch_table", lambda degrees: passes.append(1) or store(degrees))
+    assert rows(dense_core(frame(spark, triples(ratings), PREFERENCES), 2, 2)) == peeled_core(ratings, 2, 2) != []
+    assert len(passes) <= 4
+
+
 def test_the_dense_core_of_odd_ratings(spark, odd_dir):
     ratings = keyed(run_sql(common_sql.RATINGS, odd_dir), "userid", "itemid", "pref")
     assert rows(graph.ratings_dense_core(spark, odd_dir)) == peeled_core(ratings, 3, 5) != []
