@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -10,36 +10,32 @@ from pyspark.sql import functions as F
 
 from coplay.functions.measures import COLUMNS, COSINE, cosine
 from coplay.functions.numbers import is_finite
-from coplay.operators.joins import measure_join
+from coplay.operators.blocks import Arrays, Product, near_top
 from coplay.operators.pairs import Audiences, common_users
-from coplay.operators.recommend import LIST_LENGTH, best_unseen
+from coplay.operators.ranking import top_k
+from coplay.operators.recommend import LIST_LENGTH, SCORE_PLACES, cut_lists, scoring_sides
 from coplay.operators.rules import frequent_games
-from coplay.operators.similarity import nearest_neighbours, similarity_matrix
-from coplay.staging import Rows, stage, staged
+from coplay.operators.similarity import nearest_neighbours
+from coplay.operators.sparse import multiply
+from coplay.staging import Rows, Stage, stage, staged
 
+# How many times as many neighbours are used for the users whose lists aren't certain enough.
+_DEEPENING = 8
 
-def sampled_cosine_pairs(audiences: Audiences, threshold: float, oversampling: int = 4000, seed: int = 0) -> DataFrame:
-    """The pairs itemid1 < itemid2 whose estimated cosine ``similarity`` reaches ``threshold``.
 
-    Following DIMSUM (Zadeh and Carlsson 2013), a game with n > ``oversampling`` raters keeps each with
-    probability sqrt(oversampling / n) and weights it up, so the estimate is unbiased and a pair of such
-    games costs at most ``oversampling`` terms however many users there are. Its relative error at cosine
-    c is about 1 / sqrt(c * oversampling). Pairs of smaller games are exact.
+def strong_cosine_pairs(audiences: Audiences, threshold: float) -> DataFrame:
+    """The pairs itemid1 < itemid2 whose cosine ``similarity`` reaches ``threshold``.
+
+    Every rating counts, so the values are exact: a few raters can carry all of a large game's cosine,
+    and a sample would miss them. The threshold is applied inside the tasks, and weak pairs never become rows.
     """
-    chance = F.least(F.lit(1.0), F.sqrt(oversampling / F.col("users")))
-    draw = F.pmod(F.xxhash64("userid", "itemid", F.lit(seed)), F.lit(1 << 40)) / (1 << 40)
-    members = (
-        audiences.members.join(audiences.games.lookup, "itemid")
-        .where(draw < chance)
-        .select("userid", "itemid", (F.col("pref") / chance).alias("pref"))
-    )
-    sample = replace(audiences, members=members, load=measure_join(members, members, ["userid"]))
-    pairs = sample.pair_sums(COSINE.needs, lambda pair: cosine(np, pair) >= threshold)
-    return (
-        pairs.where(F.col("itemid1") < F.col("itemid2"))
-        .select("itemid1", "itemid2", cosine(COLUMNS, pairs).alias("similarity"))
-        .where(is_finite("similarity") & (F.col("similarity") >= threshold))
-    )
+
+    def screen(pair: Arrays) -> np.ndarray:
+        return (pair["code1"] < pair["code2"]) & (cosine(np, pair) >= threshold)
+
+    pairs = audiences.pair_sums(COSINE.needs, screen)
+    scored = pairs.select("itemid1", "itemid2", cosine(COLUMNS, pairs).alias("similarity"))
+    return scored.where(is_finite("similarity") & (F.col("similarity") >= threshold))
 
 
 def frequent_pairs(audiences: Audiences, one_in: int) -> DataFrame:
@@ -52,29 +48,69 @@ def frequent_pairs(audiences: Audiences, one_in: int) -> DataFrame:
     return common_users(frequent_games(audiences, support), support)
 
 
-def best_unseen_from_neighbours(prefs: Rows, depth: int = 64, length: int = LIST_LENGTH) -> DataFrame:
-    """Each user's best unseen games, scored over only the ``depth`` nearest neighbours of their games.
+def best_unseen_from_neighbours(
+    prefs: Rows, depth: int = 64, length: int = LIST_LENGTH, share: float = 0.95
+) -> DataFrame:
+    """Each user's best unseen games, whose true scores are proven to add up to ``share`` of the best possible.
 
-    A preference then costs ``depth`` terms instead of a row of the matrix, and the strong links that
-    decide the top of a list are all there. A user whom those links leave with a short list is scored
-    exactly, over the whole matrix, so every list is as long as the exact one.
+    Scoring starts with the ``depth`` nearest neighbours of each game. A link that was left out is no
+    stronger than the last one kept, which bounds every score from both sides; ``pref`` is the lower
+    bound. Until the bounds prove the share over all users, those who fall short of it are scored again
+    with deeper lists of just their games. So is anyone whose list may be shorter than the exact one.
     """
-    prefs = staged(prefs)
-    audiences = Audiences.of(prefs.narrowed(lambda rows: rows.drop("pref")))
+    waiting = staged(prefs)
+    audiences = Audiences.of(waiting.narrowed(lambda rows: rows.drop("pref")))
+    finished, reserve = [], 0.0
+    while True:
+        lists, users = _bounded_lists(waiting, audiences, depth, length, share)
+        totals = {name: value or 0 for name, value in users.metrics.items()}
+        is_proven = reserve + totals["margin"] >= 0
+        if not totals["short"] and (is_proven or not totals["doubtful"]):
+            return reduce(DataFrame.union, finished, lists)
+        again = stage(users.frame.where("short OR doubtful"), margin=F.sum("margin"))
+        finished.append(lists.join(again.lookup, "userid", "left_anti"))
+        reserve += totals["margin"] - again.metrics["margin"]
+        waiting, depth = stage(waiting.frame.join(again.lookup, "userid", "left_semi")), depth * _DEEPENING
+        audiences = audiences.asked_by(stage(waiting.frame.select("itemid").distinct()))
+
+
+def _bounded_lists(
+    prefs: Stage, audiences: Audiences, depth: int, length: int, share: float
+) -> tuple[DataFrame, Stage]:
+    """The lists at one depth, and per user the ``margin`` by which their bounds exceed ``share``."""
     links = stage(nearest_neighbours(audiences, k=depth).drop("common_users"))
-    lists = stage(best_unseen(prefs, links, length)).frame
+    cuts = stage(links.frame.where(F.col("place") == depth).select("itemid1", "similarity").toDF("itemid", "cut"))
+    cut_prefs = prefs.narrowed(lambda rows: rows.join(cuts.lookup, "itemid", "left").fillna({"cut": 0.0}))
+
+    # A bound first assumes that all of a user's games lack the link, and each link that is there corrects it.
+    def correction(clip):
+        return lambda entries: entries["pref"] * entries["similarity"] - clip(entries["pref"], 0) * entries["cut"]
+
+    def screen(cells: Arrays) -> np.ndarray:
+        return near_top(cells["pref"], cells, length, SCORE_PLACES) | near_top(cells["most"], cells, length, None)
+
+    product = Product(["userid"], ["itemid2"], {"pref": correction(np.minimum), "most": correction(np.maximum)}, screen)
+    cells = stage(multiply(*scoring_sides(cut_prefs, links, ["cut"]), product)).frame
+    lists = cut_lists(cells.select("userid", F.col("itemid2").alias("itemid"), "pref"), length, SCORE_PLACES)
+    highest = top_k(cells.select("userid", "most"), ["userid"], [F.desc("most")], length).drop("place")
+    unlinked = cut_prefs.frame.select("userid", "cut", (F.col("pref") * F.col("cut")).alias("lost"))
 
-    cut_games = links.lookup.where(F.col("place") == depth).select(F.col("itemid1").alias("cut_game"))
-    unseen_games = audiences.games.rows - F.count("itemid")
-    short_users = stage(
-        prefs.frame.join(cut_games, F.col("itemid") == F.col("cut_game"), "left")
-        .unionByName(lists.select("userid", "place"), allowMissingColumns=True)
+    floor, ceiling = (F.sum(clip("lost", F.lit(0.0))) for clip in (F.least, F.greatest))
+    is_cut, listed = F.max("cut") > 0, F.count("place")
+    room = F.least(F.lit(length), audiences.games.rows - F.count("cut"))
+    least = F.zeroifnull(F.sum("pref")) + listed * floor
+    # A game that no kept link reaches may score as much as the ceiling.
+    most = F.when(is_cut, F.sum(F.greatest("most", F.lit(0.0))) + room * ceiling).otherwise(least)
+    margin = least - share * most
+    verdicts = {"margin": margin, "doubtful": is_cut & (margin < 0), "short": is_cut & (listed < room), "floor": floor}
+    users = stage(
+        lists.unionByName(highest, allowMissingColumns=True)
+        .unionByName(unlinked, allowMissingColumns=True)
         .groupBy("userid")
-        .agg(((F.count("cut_game") > 0) & (F.count("place") < F.least(F.lit(length), unseen_games))).alias("short"))
-        .where("short")
+        .agg(*(value.alias(name) for name, value in verdicts.items())),
+        margin=F.sum("margin"),
+        doubtful=F.count_if("doubtful"),
+        short=F.count_if("short"),
     )
-    if not short_users.rows:
-        return lists
-    their_prefs = prefs.frame.join(short_users.lookup, "userid", "left_semi")
-    exact = best_unseen(their_prefs, similarity_matrix(audiences), length)
-    return lists.join(short_users.lookup, "userid", "left_anti").unionByName(exact)
+    bounded = lists.join(users.lookup, "userid")
+    return bounded.select("userid", "itemid", (F.col("pref") + F.col("floor")).alias("pref"), "place"), users

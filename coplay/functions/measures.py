@@ -18,7 +18,7 @@ and ``numpy`` when it holds arrays, so Spark's result and the screening in tasks
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from types import SimpleNamespace
 
@@ -98,6 +98,11 @@ LOG_LIKELIHOOD = Measure(
 MEASURES = {measure.name: measure for measure in (COOCCURRENCE, COSINE, EUCLIDEAN, LOG_LIKELIHOOD)}
 
 
+def needs_of(measures: Iterable[Measure]) -> frozenset[str]:
+    """The fields that any of the measures reads."""
+    return frozenset().union(*(measure.needs for measure in measures))
+
+
 def measure_named(name: str, strict: bool = False) -> Measure:
     """The measure of that exact name. An unknown name means co-occurrence, or an error if ``strict``."""
     if name not in MEASURES:

@@ -35,6 +35,8 @@ class Product:
     # Marks the finished cells that are worth returning. It may see a row in several parts, so it only
     # saves work: the caller still applies its own filter or cut.
     screen: Formula | None = None
+    # Marks the cells to be counted, screened out or not. A row's returned cells have a `tally` that adds up to that.
+    counted: Formula | None = None
 
     @property
     def sums(self) -> list[str]:
@@ -44,7 +46,7 @@ class Product:
 def near_top(values: np.ndarray, cells: Arrays, k: int, places: int | None) -> np.ndarray:
     """Screen: the cells that may be among their row's ``k`` greatest when compared at ``places`` decimals.
 
-    Ties pass, since Spark breaks them by id. NaN never does.
+    Ties go to the smaller column, so of equal values only the first ``k`` pass. NaN never does.
     """
     numbers = np.where(np.isnan(values), -np.inf, values)
     sizes = np.bincount(cells["row_index"])
@@ -54,12 +56,17 @@ def near_top(values: np.ndarray, cells: Arrays, k: int, places: int | None) -> n
         row = numbers[ends[index] - sizes[index] : ends[index]]
         row.partition(-k)
         kth_greatest[index] = row[-k]
-    return values >= np.repeat(kth_greatest, sizes) - (0.0 if places is None else 2 * 10.0**-places)
+    passes = values >= np.repeat(kth_greatest, sizes) - (0.0 if places is None else 2 * 10.0**-places)
+    close = np.flatnonzero(passes)
+    close = close[np.lexsort((values[close], cells["row_index"][close]))]
+    row, value = cells["row_index"][close], values[close]
+    passes[close[k:]] = (row[k:] != row[: len(row[k:])]) | (value[k:] != value[: len(row[k:])])
+    return passes
 
 
 @dataclass(frozen=True)
 class _Cells:
-    """Some cells in order of row, as indexes into a block's distinct ``rows`` and ``columns``, with their sums."""
+    """Some cells in order of row and column, as indexes into a block's ``rows`` and ``columns``, with their sums."""
 
     rows: pa.Table
     columns: pa.Table
@@ -67,20 +74,24 @@ class _Cells:
     column: np.ndarray
     sums: Arrays
 
-    def screened(self, screen: Formula | None) -> pa.Table:
-        kept = slice(None)
-        if screen is not None:
+    def screened(self, product: Product) -> pa.Table:
+        kept, tally = slice(None), {}
+        if product.screen is not None:
             described = _at(_numbers(self.rows), self.row) | _at(_numbers(self.columns), self.column)
+            cells = described | self.sums | {"row_index": (row := self.row - self.row[0])}
             with np.errstate(all="ignore"):
-                kept = np.flatnonzero(screen(described | self.sums | {"row_index": self.row - self.row[0]}))
+                kept = np.flatnonzero(product.screen(cells))
+            if product.counted is not None:
+                is_first = np.diff(row[kept], prepend=-1) != 0
+                tally = {"tally": np.bincount(row, product.counted(cells))[row[kept]] * is_first}
         values = [*self.rows.take(self.row[kept]).columns, *self.columns.take(self.column[kept]).columns]
         names = [*self.rows.column_names, *self.columns.column_names]
-        return pa.table(dict(zip(names, values)) | _at(self.sums, kept))
+        return pa.table(dict(zip(names, values)) | _at(self.sums, kept) | tally)
 
 
 def finished_cells(product: Product, on: Sequence[str], left: pa.Table, right: pa.Table) -> Iterator[pa.Table]:
     """The product of two sides that hold all entries of some result rows and of some result columns."""
-    return (cells.screened(product.screen) for cells in _multiply(product, on, left, right))
+    return (cells.screened(product) for cells in _multiply(product, on, left, right))
 
 
 def partial_stripes(product: Product, on: Sequence[str], left: pa.Table, right: pa.Table) -> Iterator[pa.Table]:
@@ -109,7 +120,7 @@ def merged_stripes(product: Product, stripes: pa.Table) -> Iterator[pa.Table]:
     entries = pa.table({name: pc.list_flatten(stripes[name]) for name in (*product.column, *product.sums)})
     totals = replace(product, terms={name: itemgetter(name) for name in product.sums})
     pieces = _add_stripes(totals, stripes.select(product.row), entries, np.cumsum(widths) - widths, widths)
-    return (cells.screened(product.screen) for cells in pieces)
+    return (cells.screened(product) for cells in pieces)
 
 
 def _multiply(product: Product, on: Sequence[str], left: pa.Table, right: pa.Table) -> Iterator[_Cells]:
@@ -126,6 +137,9 @@ def _add_stripes(
     """The cells, a few rows at a time. Left entry i meets the ``widths[i]`` right entries from ``starts[i]`` on."""
     rows, row_of = _distinct(left.select(product.row), product.row)
     columns, column_of = _distinct(right.select(product.column), product.column[:1])
+    if product.screen is not None:
+        ascending = pc.sort_indices(columns[0]).to_numpy()
+        columns, column_of = columns.take(ascending), np.argsort(ascending)[column_of]
     left_numbers, right_numbers = _numbers(left.drop_columns(product.row)), _numbers(right.drop_columns(product.column))
     for entries in _pieces(row_of, widths):
         counts, first_row = widths[entries], row_of[entries[0]]

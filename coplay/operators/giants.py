@@ -1,67 +1,116 @@
-"""Exact co-occurrence neighbours without pairing all the games of a giant user.
+"""Exact nearest neighbours without pairing all the games of a giant user.
 
 A placeholder id that many devices share can hold most of the catalogue, and its pairs alone would
-outweigh everyone else's. Games are therefore classed by which giants have them. Among games of one
-class, the giants favour none, so those with the fewest users are the most similar to anything.
-A game that isn't among the first k + 1 of its class can only become a neighbour through an
-ordinary user. The giants need to be paired with those few front runners alone, and their part in
-every pair's count can be read from the two games' classes.
+outweigh everyone else's. But what the giants add to any pair can be read from the two games alone:
+which giants have them, and with what preference. The giants are needed only to bring up the pairs
+that no ordinary user has.
+
+For that, games are put in classes within which it is known beforehand who comes first. A game
+that isn't among the front runners of its class can only become a neighbour through an ordinary
+user, so the giants are paired with the front runners alone.
+
+- Under co-occurrence a class is a set of giants, and the games with the fewest users come first.
+  Ordinary users only raise a similarity, so k + 1 front runners suffice.
+- Under the other measures a class also has equal totals and preferences, so that its games tie and
+  go by id. An ordinary user may lower a similarity and thus spoil a front runner. A class therefore
+  has some to spare, and a game with more ordinary partners than that meets all the giants' games.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coplay.functions.measures import cooccurrence
-from coplay.operators.blocks import Arrays, Product, near_top
+from coplay.functions.measures import COOCCURRENCE, Measure, needs_of
+from coplay.limits import TILE_SIDE
+from coplay.operators.blocks import Arrays, Formula, Product
 from coplay.operators.joins import measure_join
-from coplay.operators.pairs import Audiences, of_side
+from coplay.operators.pairs import PAIR_TERMS, Audiences, of_side
 from coplay.operators.ranking import top_k
 from coplay.operators.sparse import multiply
-from coplay.staging import stage
+from coplay.staging import Stage, stage
 
 # Each further giant may double the number of classes, so more than these never pay.
 _MOST_GIANTS = 24
 
 
-def find_giants(audiences: Audiences, k: int) -> list:
+def find_giants(audiences: Audiences, k: int, measures: Sequence[Measure] = (COOCCURRENCE,)) -> list:
     """The largest users, as many as make the work least; none unless that at least halves it."""
     large = audiences.load.hot_keys
     if not large.rows:
         return []
-    largest = large.frame.orderBy(F.desc("left_rows"), "userid").select("userid", "left_rows").take(_MOST_GIANTS)
+    largest = large.frame.orderBy(F.desc("right_rows"), "userid").take(_MOST_GIANTS)
 
     def terms_saved(count: int) -> float:
-        front_runners = 2 ** (count - 1) * (k + 1)
-        return sum(games * max(games - front_runners, 0) for _, games in largest[:count])
+        front_runners = 2 ** (count - 1) * (k + 1 + _spares(audiences, measures))
+        return sum(user.left_rows * max(user.right_rows - front_runners, 0) for user in largest[:count])
 
     count = max(range(len(largest) + 1), key=terms_saved)
-    return [userid for userid, _ in largest[:count]] if 2 * terms_saved(count) >= audiences.load.terms else []
+    return [user.userid for user in largest[:count]] if 2 * terms_saved(count) >= audiences.load.terms else []
 
 
-def neighbour_candidates(audiences: Audiences, giants: list, k: int) -> DataFrame:
-    """Exact pair sums for a set of pairs that includes every game's ``k`` nearest by co-occurrence."""
-    members = audiences.members
-    is_giant = F.col("userid").isin(giants)
-    bit = F.coalesce(*(F.when(F.col("userid") == giant, 1 << index) for index, giant in enumerate(giants)), F.lit(0))
-    classes = members.groupBy("itemid").agg(F.sum(bit).alias("giants"))
-    games = stage(classes.join(audiences.games.lookup, "itemid").select("itemid", "code", "users", "giants"))
-    front_runners = stage(top_k(games.frame, ["giants"], ["users", "itemid"], k + 1).select("itemid"))
+def neighbour_candidates(
+    audiences: Audiences, giants: list, k: int, measures: Sequence[Measure], screen: Formula
+) -> DataFrame:
+    """Like ``audiences.pair_sums`` with that ``screen``, for pairs that include every game's ``k`` nearest."""
+    needs, spares = needs_of(measures), _spares(audiences, measures)
+    sums = [name for name in PAIR_TERMS if name in needs]
+    prefs = [f"giant{index}_" for index in range(len(giants) if sums else 0)]
+    alike = ["giants", *prefs, *(name for name in ("users", "squares") if name in needs)]
+    games = _described_games(audiences, giants, prefs, spares)
+    classes, order = (alike, ["code"]) if spares else (["giants"], ["users", "code"])
+    front_runners = stage(top_k(games.frame, classes, order, k + 1 + spares).select("itemid"))
 
-    coded, traits = members.join(games.lookup, "itemid"), ["code", "users", "giants"]
-    row, column = of_side(traits, "1"), of_side(traits, "2")
+    # A giant is two keys: one that leads to the front runners, and one that leads to `everything`.
+    coded, is_giant = audiences.members.join(games.lookup, "itemid"), F.col("userid").isin(giants)
+    askers = audiences.asking(coded).withColumn("everything", is_giant & (F.col("partners") > spares))
     partners = coded.where(~is_giant).union(coded.where(is_giant).join(front_runners.lookup, "itemid", "left_semi"))
-    left = coded.select("userid", *traits, (~is_giant).cast("double")).toDF("userid", *row, "ordinary")
-    right = partners.select("userid", *traits).toDF("userid", *column)
-
-    def screen(cells: Arrays) -> np.ndarray:
-        common = cells["ordinary"] + np.bitwise_count(cells["giants1"] & cells["giants2"])
-        similarity = cooccurrence(np, cells | {"common": common})
-        return near_top(np.where(cells["code1"] == cells["code2"], np.nan, similarity), cells, k, None)
-
-    product = Product(row, column, {"ordinary": lambda entries: entries["ordinary"]}, screen)
-    cells = multiply(left, right, measure_join(left, right, ["userid"]), product)
-    common = F.col("ordinary").cast("long") + F.bit_count(F.col("giants1").bitwiseAND(F.col("giants2")))
-    return audiences.describe(cells.select("code1", "code2", common.alias("common")))
+    partners = partners.withColumn("everything", F.lit(False))
+    if spares:
+        partners = partners.union(coded.where(is_giant).withColumn("everything", F.lit(True)))
+    key, traits = ["userid", "everything"], ["code", *alike]
+    carried = [*traits, "pref"] if sums else traits
+    left = askers.select(*key, *carried, (~is_giant).cast("double")).toDF(*key, *of_side(carried, "1"), "ordinary")
+    right = partners.select(*key, *carried).toDF(*key, *of_side(carried, "2"))
+
+    def with_giants(cells, shared: Sequence, shared_count) -> dict:
+        """The whole sums, in a task or in Spark, from the ordinary ones and a 1 for each giant who has both games."""
+        whole = {"common": cells["common"] + shared_count}
+        for name in sums:
+            terms = (PAIR_TERMS[name]({f"pref{side}": cells[pref + side] for side in "12"}) for pref in prefs)
+            whole[name] = cells[name] + sum(has_both * term for has_both, term in zip(shared, terms))
+        return whole
+
+    def screen_cells(cells: Arrays, population: int = audiences.population) -> np.ndarray:
+        both = cells["giants1"] & cells["giants2"]
+        whole = with_giants(cells, [both >> index & 1 for index in range(len(prefs))], np.bitwise_count(both))
+        return screen(cells | whole | {"population": population, "is_self": cells["code1"] == cells["code2"]})
+
+    terms = {name: lambda entries, name=name: entries["ordinary"] * PAIR_TERMS[name](entries) for name in sums}
+    terms["common"] = lambda entries: entries["ordinary"]
+    product = Product(of_side(traits, "1"), of_side(traits, "2"), terms, screen_cells)
+    cells = multiply(left, right, measure_join(left, right, key), product)
+    both = F.col("giants1").bitwiseAND(F.col("giants2"))
+    whole = with_giants(cells, [F.getbit(both, F.lit(index)) for index in range(len(prefs))], F.bit_count(both))
+    return audiences.describe(cells.withColumns(whole).select("code1", "code2", F.col("common").cast("long"), *sums))
+
+
+def _spares(audiences: Audiences, measures: Sequence[Measure]) -> int:
+    """The front runners of a class that ordinary users may spoil."""
+    return 0 if list(measures) == [COOCCURRENCE] else max(TILE_SIDE.of(audiences.members) // 16, 1)
+
+
+def _described_games(audiences: Audiences, giants: list, prefs: Sequence[str], spares: int) -> Stage:
+    """The games with a bit and a pref per giant and, if it matters, an upper bound of their ordinary ``partners``."""
+    members, user = audiences.members, F.col("userid")
+    bit = F.coalesce(*(F.when(user == giant, 1 << index) for index, giant in enumerate(giants)), F.lit(0))
+    given = (F.zeroifnull(F.max(F.when(user == who, F.col("pref")))).alias(pref) for who, pref in zip(giants, prefs))
+    others = F.lit(0)
+    if spares:
+        sizes = stage(members.where(~user.isin(giants)).groupBy("userid").count())
+        members, others = members.join(sizes.lookup, "userid", "left"), F.zeroifnull(F.col("count") - 1)
+    described = members.groupBy("itemid").agg(F.sum(bit).alias("giants"), F.sum(others).alias("partners"), *given)
+    return stage(described.join(audiences.games.lookup, "itemid"))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +25,12 @@ class JoinLoad:
     # The keys that exceed one tile, with their left_rows and right_rows.
     hot_keys: Stage
 
+    def mirrored(self) -> JoinLoad:
+        """The load with left and right exchanged."""
+        exchanged = {"left_rows": F.col("right_rows"), "right_rows": F.col("left_rows")}
+        hot_keys = self.hot_keys.narrowed(lambda keys: keys.withColumns(exchanged))
+        return replace(self, left_rows=self.right_rows, right_rows=self.left_rows, hot_keys=hot_keys)
+
 
 def measure_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> JoinLoad:
     """Count both sides per key. Only the hot keys are stored."""

@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coplay.functions.arrays import collect_in_order
-from coplay.functions.measures import COSINE
+from coplay.functions.measures import COLUMNS, COSINE, cosine
 from coplay.functions.numbers import half_even
+from coplay.operators.blocks import Product, near_top
 from coplay.operators.joins import tiled_join
 from coplay.operators.pairs import Audiences
 from coplay.operators.ranking import rank_all, top_k
-from coplay.operators.recommend import LIST_LENGTH, SCORE_PLACES, all_scores, as_published, best_unseen, stage_both
-from coplay.operators.similarity import NEIGHBOURS, similarity_matrix
+from coplay.operators.recommend import LIST_LENGTH, SCORE_PLACES, as_published, best_unseen, scoring_sides, stage_both
+from coplay.operators.similarity import NEIGHBOURS
+from coplay.operators.sparse import multiply
 from coplay.staging import Rows, concurrently, stage, staged
 
 
@@ -89,17 +92,29 @@ def with_reasons(ratings: Rows, links: Rows, length: int = LIST_LENGTH, reasons:
 
 
 def best_audience(ratings: Rows, links: Rows, size: int) -> DataFrame:
-    """Per game the ``size`` best-scoring users who haven't rated it, and how many ``candidates`` it had."""
-    scores = as_published(all_scores(ratings, links)).where(~F.col("seen"))
-    scores = stage(scores.select("itemid", "userid", "pref")).frame
-    candidates = stage(scores.groupBy("itemid").agg(F.count("*").alias("candidates")))
-    return top_k(scores, ["itemid"], [F.desc("pref"), "userid"], size).join(candidates.lookup, "itemid")
+    """Per game the ``size`` best-scoring users who haven't rated it, and how many ``candidates`` it had.
+
+    Games are the rows of the product, so a task returns only its best users per game and a count of the rest.
+    """
+    raters, promoted, load = scoring_sides(ratings, links)
+    product = Product(
+        ["itemid2"],
+        ["userid"],
+        {"pref": lambda entries: entries["pref"] * entries["similarity"]},
+        screen=lambda cells: near_top(cells["pref"], cells, size, SCORE_PLACES),
+        counted=lambda cells: ~np.isnan(cells["pref"]),
+    )
+    cells = as_published(multiply(promoted, raters, load.mirrored(), product))
+    scores = stage(cells.select(F.col("itemid2").alias("itemid"), "userid", "pref", "tally")).frame
+    candidates = stage(scores.groupBy("itemid").agg(F.sum("tally").alias("candidates")))
+    return top_k(scores.drop("tally"), ["itemid"], [F.desc("pref"), "userid"], size).join(candidates.lookup, "itemid")
 
 
 def predict_from_neighbours(training: Rows, tests: Rows, k: int = NEIGHBOURS) -> DataFrame:
     """Each test's rating as the mean of its user's ``k`` most similar training games, weighted by cosine.
 
-    Only games of positive similarity count; a test without any has a null prediction.
+    Only games of positive similarity count; a test without any has a null prediction. Of the matrix,
+    only the cells that some test asks for are produced.
     """
     training, tests = staged(training), staged(tests).frame
     asked = tests.select("userid", F.col("itemid").alias("itemid1"))
@@ -108,7 +123,8 @@ def predict_from_neighbours(training: Rows, tests: Rows, k: int = NEIGHBOURS) ->
         tests.sparkSession, lambda: Audiences.of(training), lambda: tiled_join(asked, known, ["userid"])
     )
     similarity = F.col("similarity")
-    matrix = similarity_matrix(audiences, COSINE).where(similarity > 0)
+    pairs = audiences.positive_dots(options)
+    matrix = pairs.select("itemid1", "itemid2", cosine(COLUMNS, pairs).alias("similarity")).where(~F.isnan(similarity))
     sources = options.join(matrix.hint("merge"), ["itemid1", "itemid2"])
     predictions = (
         top_k(sources, ["userid", "itemid1"], [half_even(similarity, COSINE.places).desc(), "itemid2"], k)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -14,7 +14,7 @@ from coplay.operators.joins import JoinLoad, measure_join
 from coplay.operators.sparse import multiply
 from coplay.staging import Rows, Stage, concurrently, stage, staged
 
-_TERMS = {
+PAIR_TERMS = {
     "dot": lambda entries: entries["pref1"] * entries["pref2"],
     "gap": lambda entries: np.square(entries["pref1"] - entries["pref2"]),
 }
@@ -31,11 +31,14 @@ class Audiences:
 
     # One row per userid and itemid, with a finite pref if a measure needs one.
     members: DataFrame
-    # One row per itemid: its users, given prefs the sum of their squares, and a code that travels for the long id.
+    # One row per itemid: its users, given prefs the sum of their squares, and a code that travels for the long id
+    # and sorts like it.
     games: Stage
     load: JoinLoad
     # The number of users.
     population: int
+    # The itemid of every game that may be the first of a pair; None stands for all.
+    askers: Stage | None = None
 
     @classmethod
     def of(cls, members: Rows) -> Audiences:
@@ -43,7 +46,8 @@ class Audiences:
         totals = [F.count("*").alias("users")]
         if "pref" in members.columns:
             totals.append(F.sum(F.col("pref") * F.col("pref")).alias("squares"))
-        coded = members.groupBy("itemid").agg(*totals).withColumn("code", F.monotonically_increasing_id())
+        ordered = members.groupBy("itemid").agg(*totals).orderBy("itemid")
+        coded = ordered.withColumn("code", F.monotonically_increasing_id())
         games, load = concurrently(
             members.sparkSession, lambda: stage(coded), lambda: measure_join(members, members, ["userid"])
         )
@@ -54,6 +58,15 @@ class Audiences:
         members = self.members.join(games.lookup, "itemid", "left_semi")
         return Audiences(members, games, measure_join(members, members, ["userid"]), self.population)
 
+    def asked_by(self, games: Stage) -> Audiences:
+        """The same audiences, of whose matrix only the rows of the given itemid values are computed."""
+        narrowed = replace(self, askers=games)
+        return replace(narrowed, load=measure_join(narrowed.asking(self.members), self.members, ["userid"]))
+
+    def asking(self, rows: DataFrame) -> DataFrame:
+        """Those of ``rows`` whose itemid may be the first of a pair."""
+        return rows if self.askers is None else rows.join(self.askers.lookup, "itemid", "left_semi")
+
     def pair_sums(self, needs: Collection[str] = (), screen: Formula | None = None) -> DataFrame:
         """One row per ordered pair of different games with a common user.
 
@@ -61,7 +74,7 @@ class Audiences:
         which dot and gap only if ``needs`` names them. ``screen`` sees the fields in ``needs``, with
         ``is_self`` marking a game's cell with itself, and may thin out pairs that the caller would drop.
         """
-        terms = {name: term for name, term in _TERMS.items() if name in needs}
+        terms = {name: term for name, term in PAIR_TERMS.items() if name in needs}
         traits = ["code", *(name for name in ("users", "squares") if screen is not None and name in needs)]
         carried = [*traits, "pref"] if terms else traits
         population = self.population
@@ -71,11 +84,34 @@ class Audiences:
             return screen(cells | {"common": cells["matches"], "population": population, "is_self": is_self})
 
         coded = self.members.join(self.games.lookup, "itemid")
-        left, right = (coded.select("userid", *carried).toDF("userid", *of_side(carried, side)) for side in "12")
+        left = self.asking(coded).select("userid", *carried).toDF("userid", *of_side(carried, "1"))
+        right = coded.select("userid", *carried).toDF("userid", *of_side(carried, "2"))
         product = Product(of_side(traits, "1"), of_side(traits, "2"), terms, screen and screen_cells)
         cells = multiply(left, right, self.load, product)
         return self.describe(cells.select("code1", "code2", F.col("matches").alias("common"), *terms))
 
+    def positive_dots(self, wanted: DataFrame) -> DataFrame:
+        """Those ``wanted`` pairs (itemid1, itemid2) whose dot product is positive, described as by :meth:`pair_sums`.
+
+        Each first game gets a key of its own, which meets just the wanted partners and so marks their
+        cells within the product. No other cell leaves a task.
+        """
+        for side in "12":
+            codes = self.games.lookup.select("itemid", "code").toDF(f"itemid{side}", f"code{side}")
+            wanted = wanted.join(codes, f"itemid{side}")
+        wanted = stage(wanted.select("code1", "code2").distinct()).frame
+        askers = stage(wanted.select(F.col("code1").alias("code")).distinct())
+        rated = self.members.join(self.games.lookup, "itemid").select("userid", F.lit(-1), "code", "pref")
+        nobody, key = F.lit("0").cast(rated.schema["userid"].dataType), ["userid", "asker"]
+
+        left = rated.join(askers.lookup, "code", "left_semi").select("userid", F.lit(-1), "code", "pref")
+        left = left.union(askers.frame.select(nobody, "code", "code", F.lit(0.0))).toDF(*key, "code1", "pref1")
+        right = rated.union(wanted.select(nobody, "code1", "code2", F.lit(0.0))).toDF(*key, "code2", "pref2")
+        terms = {"dot": PAIR_TERMS["dot"], "wanted": lambda entries: entries["asker"] >= 0}
+        product = Product(["code1"], ["code2"], terms, lambda cells: (cells["wanted"] > 0) & (cells["dot"] > 0))
+        cells = multiply(left, right, measure_join(left, right, key), product)
+        return self.describe(cells.select("code1", "code2", "dot"))
+
     def describe(self, cells: DataFrame) -> DataFrame:
         """The cells of different games, with both games' ids and totals in place of code1 and code2."""
         pairs = cells.where(F.col("code1") != F.col("code2"))

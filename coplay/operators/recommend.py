@@ -135,7 +135,14 @@ def as_documents(lists: DataFrame, moment: datetime, separator: str = "") -> Dat
 def score_cells(
     prefs: Rows, links: Rows, terms: Mapping[str, Formula], screen: Formula | None = None, by: Sequence[str] = ()
 ) -> DataFrame:
-    """The product of preferences and links: the sums of ``terms`` per userid, ``by`` and itemid.
+    """The product of preferences and links: the sums of ``terms`` per userid, ``by`` and itemid."""
+    left, right, load = scoring_sides(prefs, links, by)
+    cells = multiply(left, right, load, Product(["userid", *by], ["itemid2"], terms, screen))
+    return cells.withColumnRenamed("itemid2", "itemid")
+
+
+def scoring_sides(prefs: Rows, links: Rows, by: Sequence[str] = ()) -> tuple[DataFrame, DataFrame, JoinLoad]:
+    """Preferences and links as the two sides of a product on itemid1, and its load.
 
     Every game is also linked to itself with a similarity of NaN. That marks the cells of a user's own
     games within the sum and spares an anti-join of all candidates. ``prefs`` must hold all of ``by``.
@@ -145,9 +152,7 @@ def score_cells(
     left = prefs.select("userid", *by, F.col("itemid").alias("itemid1"), "pref")
     to_others = links.select(*on, "itemid2", "similarity")
     to_itself = to_others.withColumns({"itemid1": F.col("itemid2"), "similarity": F.lit(float("nan"))}).distinct()
-    right = to_others.union(to_itself)
-    cells = multiply(left, right, measure_join(left, links, on), Product(["userid", *by], ["itemid2"], terms, screen))
-    return cells.withColumnRenamed("itemid2", "itemid")
+    return left, to_others.union(to_itself), measure_join(left, links, on)
 
 
 def _join_columns(prefs: DataFrame, links: DataFrame, by: Sequence[str]) -> list[str]:

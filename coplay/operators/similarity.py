@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coplay.functions.measures import COLUMNS, COOCCURRENCE, Measure, g_statistic, measure_named, surplus
+from coplay.functions.measures import COLUMNS, COOCCURRENCE, Measure, g_statistic, measure_named, needs_of, surplus
 from coplay.functions.numbers import half_even
 from coplay.operators.blocks import Arrays, near_top
 from coplay.operators.giants import find_giants, neighbour_candidates
@@ -38,8 +38,7 @@ def nearest_neighbours(audiences: Audiences, measure: Measure = COOCCURRENCE, k:
     The result equals the top of the whole matrix, ties going to the smaller id, but the matrix is
     never built.
     """
-    giants = find_giants(audiences, k) if measure is COOCCURRENCE else []
-    pairs = neighbour_candidates(audiences, giants, k) if giants else _contenders(audiences, [measure], k)
+    pairs = _contenders(audiences, [measure], k)
     scored = pairs.withColumn("strength", measure.strength(COLUMNS, pairs)).where(~F.isnan("strength"))
     order = [half_even(F.col("strength"), measure.places).desc(), "itemid2"]
     return top_k(scored, ["itemid1"], order, k).select(
@@ -106,4 +105,6 @@ def _contenders(audiences: Audiences, measures: Sequence[Measure], k: int) -> Da
         strengths = ((np.where(pair["is_self"], np.nan, each.strength(np, pair)), each.places) for each in measures)
         return np.logical_or.reduce([near_top(strength, pair, k, places) for strength, places in strengths])
 
-    return audiences.pair_sums(frozenset().union(*(measure.needs for measure in measures)), screen)
+    if giants := find_giants(audiences, k, measures):
+        return neighbour_candidates(audiences, giants, k, measures, screen)
+    return audiences.pair_sums(needs_of(measures), screen)

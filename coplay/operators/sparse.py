@@ -87,6 +87,7 @@ def _by_key(left: DataFrame, right: DataFrame, load: JoinLoad, product: Product,
     left, right, tile = with_tiles(left, right, load)
     block = _bucket(tile, tasks)
     lists = {each.name: each.dataType if each.name in row else ArrayType(each.dataType) for each in cells}
+    lists.pop("tally", None)
     stripes = _apply_to_sides(
         left.join(hot_rows.lookup, row, "left").fillna(1, "shards").withColumn("block", block),
         right.withColumns({"column_hash": F.xxhash64(*product.column), "block": block}),
@@ -108,6 +109,7 @@ def _cell_schema(left: DataFrame, right: DataFrame, product: Product) -> StructT
         **{name: right.schema[name].dataType for name in product.column},
         matches=BIGINT,
         **dict.fromkeys(product.terms, DOUBLE),
+        **({} if product.counted is None else {"tally": BIGINT}),
     )
 
 

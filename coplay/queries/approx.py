@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coplay.approx.game_pairs import best_unseen_from_neighbours, frequent_pairs, sampled_cosine_pairs
+from coplay.approx.game_pairs import best_unseen_from_neighbours, frequent_pairs, strong_cosine_pairs
 from coplay.approx.similar_users import similar_users
 from coplay.approx.sketches import AUDIENCE_SKETCHES, audience_estimates, audience_sketches, playtime_distribution
 from coplay.files import scratch_folder
@@ -23,8 +23,8 @@ def approx_game_audience(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_cosine_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rated game pairs with an estimated cosine of at least 0.1."""
-    return sampled_cosine_pairs(Audiences.of(Inputs(spark, data_dir).ratings()), threshold=0.1)
+    """Rated game pairs with a cosine of at least 0.1, found without building the matrix."""
+    return strong_cosine_pairs(Audiences.of(Inputs(spark, data_dir).ratings()), threshold=0.1)
 
 
 def approx_similar_users(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -67,3 +67,8 @@ def test_the_screen_keeps_ties_and_near_ties_but_no_nan():
     cells = {"row_index": np.array([0, 0, 0, 0, 0, 0, 2, 2])}
     assert np.flatnonzero(near_top(values, cells, 2, None)).tolist() == [0, 1, 2, 7]
     assert np.flatnonzero(near_top(values, cells, 2, 4)).tolist() == [0, 1, 2, 3, 7]
+
+
+def test_the_screen_keeps_only_the_first_of_many_equal_values():
+    values, cells = np.array([1.0, 2.0, 1.0, 1.0, 1.0, 1.0]), {"row_index": np.array([0, 0, 0, 0, 1, 1])}
+    assert np.flatnonzero(near_top(values, cells, 2, None)).tolist() == [0, 1, 2, 4, 5]

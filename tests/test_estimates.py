@@ -7,7 +7,7 @@ from itertools import combinations
 
 import pytest
 
-from coplay.approx.game_pairs import best_unseen_from_neighbours, sampled_cosine_pairs
+from coplay.approx.game_pairs import best_unseen_from_neighbours, strong_cosine_pairs
 from coplay.approx.similar_users import banding, similar_users
 from coplay.approx.sketches import audience_estimates, audience_sketches
 from coplay.operators.pairs import Audiences
@@ -15,7 +15,7 @@ from coplay.queries import approx, approx_sql
 from coplay.sources.play_log import plays
 from coplay.sources.schemas import PLAY_LOG, PREFERENCES, USER_GAME
 from tests import brute_force
-from tests.support import ODD_IDS, frame, keyed, play, rows, run_sql, triples
+from tests.support import ODD_IDS, frame, keyed, play, rows, run_sql, skewed_ratings, triples
 
 
 @pytest.fixture(params=["medium_dir", "odd_dir"])
@@ -54,12 +54,11 @@ def test_cosine_pairs(spark, data_dir):
     assert found == pytest.approx({pair: exact[pair] for pair in found}, rel=0.2)
 
 
-def test_sampling_the_raters_of_large_games_keeps_their_cosines(spark):
-    ratings = {(str(user), f"g{step}"): 1.0 + user % 5 for step in (1, 2, 3, 7) for user in range(0, 30_000, step)}
-    exact = {pair: value for pair, value in brute_force.similarities(ratings, "cosine").items() if pair[0] < pair[1]}
-    found = keyed(sampled_cosine_pairs(Audiences.of(frame(spark, triples(ratings), PREFERENCES)), threshold=0.1))
-    assert found == pytest.approx(exact, rel=0.1)
-    assert found != pytest.approx(exact, rel=1e-6)
+def test_a_large_game_whose_few_keen_raters_carry_its_cosines(spark):
+    ratings = {(str(user), "large"): 5.0 if user < 320 else 0.5 for user in range(20_000)}
+    ratings |= {(str(user), f"small{user % 20}"): 5.0 for user in range(320)} | {("400", "weak"): 5.0}
+    found = keyed(strong_cosine_pairs(Audiences.of(frame(spark, triples(ratings), PREFERENCES)), threshold=0.1))
+    assert found == pytest.approx({("large", f"small{game}"): 20 / math.sqrt(12_920) for game in range(20)})
 
 
 def test_similar_users_of_the_log(spark, data_dir):
@@ -103,3 +102,13 @@ def test_a_user_whose_neighbours_are_all_seen_is_scored_exactly(spark):
     found = best_unseen_from_neighbours(frame(spark, triples(ratings), PREFERENCES), depth=1)
     scores = brute_force.scores(ratings, brute_force.similarities(ratings, "cooccurrence"))
     assert keyed(found.drop("place")) == pytest.approx(brute_force.unseen(scores, ratings))
+
+
+@pytest.mark.parametrize("share", [0.5, 0.99])
+def test_too_few_neighbours_are_deepened_until_the_share_is_reached(spark, share):
+    ratings = skewed_ratings()
+    exact = brute_force.unseen(brute_force.scores(ratings, brute_force.similarities(ratings, "cooccurrence")), ratings)
+    lists = best_unseen_from_neighbours(frame(spark, triples(ratings), PREFERENCES), depth=4, length=2, share=share)
+    found = keyed(lists.drop("place"))
+    assert all(bound <= exact[pair] + 1e-9 for pair, bound in found.items())
+    assert sum(exact[pair] for pair in found) >= share * sum(brute_force.top(exact, 2).values())

@@ -82,6 +82,26 @@ def test_giant_users_change_the_plan_but_not_the_neighbours(spark, limits, giant
     assert found == brute_force.top(brute_force.similarities(ratings, "cooccurrence"), 2)
 
 
+@pytest.mark.parametrize("giants", [1, 2])
+def test_giant_users_change_no_neighbour_under_any_measure(spark, giants):
+    # A long tail that is full of ties, some of which ordinary users raise and some of which they lower.
+    draw, ratings = random.Random(giants), skewed_ratings(giants, users=30, games=25)
+    tail = [f"rare{index:03d}" for index in range(130)]
+    catalogue = sorted({game for _, game in ratings}) + tail
+    for giant in range(giants):
+        ratings |= {(f"giant{giant}", game): draw.choice([-1.0, 2.0, 2.0]) for game in draw.sample(catalogue, 145)}
+    for index, game in enumerate(tail):
+        ratings[f"fan{index % 45}", game] = draw.choice([-3.0, 3.0])
+    with settings(spark, {TILE_SIDE.key: 64}):
+        audiences = audiences_of(spark, ratings)
+        assert len(find_giants(audiences, 2, list(MEASURES.values()))) == giants
+        for names in (list(MEASURES), ["euclidean"], ["logLikelihoodSimilar"]):
+            found = keyed(neighbours_by_name(audiences, names, k=2).drop("place"))
+            best = {name: brute_force.top(brute_force.similarities(ratings, name), 2, 8) for name in names}
+            expected = {(name, *pair): value for name in names for pair, value in best[name].items()}
+            assert found == pytest.approx(expected, abs=1e-8)
+
+
 def test_rules_equal_those_from_counting_every_set(spark, limits):
     draw = random.Random(1)
     baskets = {f"u{index}": sorted({"hot", *draw.sample("abcdefg", draw.randint(0, 3))}) for index in range(60)}
