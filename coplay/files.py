@@ -6,7 +6,7 @@ import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -31,10 +31,34 @@ def has_match(spark: SparkSession, pattern: str) -> bool:
     return len(file_system.globStatus(location) or ()) > 0
 
 
-def create_file(spark: SparkSession, path: str, text: str = "") -> None:
-    """Write a small new file; fails if it exists."""
+def size(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files under ``folder``."""
+    file_system, location = _resolve(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
+def partition_names(rows: DataFrame) -> list[str]:
+    """The columns that the ``name=value`` folders above the files of ``rows`` stand for."""
+    paths = rows._jdf.inputFiles()
+    return re.findall(r"/([^/=]+)=", paths[0]) if len(paths) else []
+
+
+def read_file(spark: SparkSession, path: str) -> str | None:
+    """The text of a small file; None if there is none."""
+    file_system, location = _resolve(spark, path)
+    if not file_system.isFile(location):
+        return None
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def create_file(spark: SparkSession, path: str, text: str = "", replace: bool = False) -> None:
+    """Write a small file; fails if it exists, unless told to ``replace`` it."""
     file_system, location = _resolve(spark, path)
-    stream = file_system.create(location, False)
+    stream = file_system.create(location, replace)
     try:
         stream.write(text.encode())
     finally:

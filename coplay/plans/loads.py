@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from coplay.functions.days import DayWindow
 from coplay.operators.preferences import OPENS_SQUARED, Usage, preference_table
-from coplay.sinks.tables import PartedTable, SnapshotTable, input_id
+from coplay.sinks.receipts import Receipts
+from coplay.sinks.tables import PartedTable, SnapshotTable
 from coplay.sources import play_log, ratings
 from coplay.sources.schemas import (
     BIGINT,
@@ -40,35 +41,51 @@ ACCEPTED_LOG = schema_of(PLAY_LOG, play_day=DATE)
 REJECTED_LOG = schema_of(ACCEPTED_LOG, verdict=STRING)
 
 
-def store_preferences(usage: Usage, path: str, scheme: str = OPENS_SQUARED) -> Stage:
-    """Replace the preference table at ``path`` and return what it then holds."""
+def store_preferences(usage: Usage, path: str, scheme: str = OPENS_SQUARED, publish_as: str | None = None) -> Stage:
+    """Replace the preference table at ``path``, and the catalog table ``publish_as`` if given; return their rows."""
     table = SnapshotTable(usage.frame.sparkSession, path, PREFERENCE_TABLE)
-    return stage(preference_table(usage, scheme), table.replace)
+    stored = stage(preference_table(usage, scheme), table.replace)
+    if publish_as is not None:
+        table.publish_as(publish_as)
+    return stored
 
 
-def build_preference_table(log: DataFrame, path: str, first_day: date, scheme: str = OPENS_SQUARED) -> DataFrame:
+def build_preference_table(
+    log: DataFrame, path: str, first_day: date, scheme: str = OPENS_SQUARED, publish_as: str | None = None
+) -> DataFrame:
     """Replace the preference table with that of the plays from ``first_day`` on, and return its rows."""
-    return store_preferences(Usage.of(play_log.plays(log, DayWindow(first_day))), path, scheme).frame
+    return store_preferences(Usage.of(play_log.plays(log, DayWindow(first_day))), path, scheme, publish_as).frame
+
+
+def append_to_catalog(log: DataFrame, name: str) -> None:
+    """Add log rows, as they are, to the catalog table ``name``, which is partitioned by ymd and made if missing."""
+    rows = conform(log, PLAY_LOG).hint("rebalance", "ymd")
+    rows.write.saveAsTable(name, format="parquet", mode="append", partitionBy="ymd")
 
 
 def load_play_log(log: DataFrame, folder: str, name: str | None = None) -> DataFrame:
     """Store usable log rows by day in ``plays`` and the others in ``quarantine``, and count what was written.
 
-    Returns per play_day and verdict the ``row_count``, and as ``late_count`` the rows that arrived
-    more than a day later. A load is known by ``name``, by default that of its input files;
-    repeating it replaces it.
+    Files that were loaded before are passed over, and earlier loads stay; only a load that is given a
+    ``name`` replaces its namesake. Returns, for the loads that hold the input, the ``row_count`` per
+    play_day and verdict, and as ``late_count`` the rows that arrived more than a day later.
     """
-    spark, part = log.sparkSession, f"load={name or input_id(log)}"
-    usable = PartedTable(spark, f"{folder}/plays", ACCEPTED_LOG, partition_by=["play_day"]).part(part)
-    quarantine = PartedTable(spark, f"{folder}/quarantine", REJECTED_LOG).part(part)
-    checked = play_log.with_verdict(conform(log, PLAY_LOG))
-    is_accepted = F.col("verdict") == play_log.ACCEPTED
-    accepted, rejected = concurrently(
-        spark,
-        # Rebalancing gives a small day one file and splits a large one over many tasks.
-        lambda: usable.replace(checked.where(is_accepted).hint("rebalance", "play_day")),
-        lambda: quarantine.replace(checked.where(~is_accepted)),
-    )
+    spark = log.sparkSession
+    # Folders by ymd let every reader of the log's own columns prune days.
+    usable = PartedTable(spark, f"{folder}/plays", ACCEPTED_LOG, partition_by=["play_day", "ymd"])
+    quarantine = PartedTable(spark, f"{folder}/quarantine", REJECTED_LOG)
+
+    def store(load: str, rows: DataFrame) -> None:
+        checked, is_accepted = play_log.with_verdict(rows), F.col("verdict") == play_log.ACCEPTED
+        concurrently(
+            spark,
+            # Rebalancing gives a small day one task and splits a large one over many.
+            lambda: usable.part(_part(load)).replace(checked.where(is_accepted).hint("rebalance", "play_day")),
+            lambda: quarantine.part(_part(load)).replace(checked.where(~is_accepted)),
+        )
+
+    loads = Receipts(spark, f"{folder}/receipts").take_in(conform(log, PLAY_LOG), store, name)
+    accepted, rejected = (table.read(map(_part, loads)) for table in (usable, quarantine))
     is_late = F.datediff(F.col("uploaded_at").cast("date"), "play_day") > 1
     return (
         accepted.withColumn("verdict", F.lit(play_log.ACCEPTED))
@@ -81,17 +98,23 @@ def load_play_log(log: DataFrame, folder: str, name: str | None = None) -> DataF
 def import_rating_lines(lines: DataFrame, folder: str, name: str | None = None) -> DataFrame:
     """Store well-formed lines as typed rows in ``ratings`` and the others, with their text, in ``quarantine``.
 
-    Returns every line_id as written, with its verdict and any userid, itemid and pref. An import is known
-    by ``name``, by default that of its input files; repeating it replaces it.
+    Repeats are recognised as by :func:`load_play_log`. Returns every line_id of the loads that hold the
+    input, as written, with its verdict and any userid, itemid and pref.
     """
-    spark, part = lines.sparkSession, f"load={name or input_id(lines)}"
-    typed = PartedTable(spark, f"{folder}/ratings", schema_of(PREFERENCES, line_id=BIGINT)).part(part)
-    quarantine = PartedTable(spark, f"{folder}/quarantine", schema_of(RATING_LINES, verdict=STRING)).part(part)
-    parsed = stage(ratings.parse_rating_lines(conform(lines, RATING_LINES))).frame
-    is_accepted = F.col("verdict") == ratings.ACCEPTED
-    accepted, rejected = concurrently(
-        spark, lambda: typed.replace(parsed.where(is_accepted)), lambda: quarantine.replace(parsed.where(~is_accepted))
-    )
+    spark = lines.sparkSession
+    typed = PartedTable(spark, f"{folder}/ratings", schema_of(PREFERENCES, line_id=BIGINT))
+    quarantine = PartedTable(spark, f"{folder}/quarantine", schema_of(RATING_LINES, verdict=STRING))
+
+    def store(load: str, rows: DataFrame) -> None:
+        parsed, is_accepted = stage(ratings.parse_rating_lines(rows)).frame, F.col("verdict") == ratings.ACCEPTED
+        concurrently(
+            spark,
+            lambda: typed.part(_part(load)).replace(parsed.where(is_accepted)),
+            lambda: quarantine.part(_part(load)).replace(parsed.where(~is_accepted)),
+        )
+
+    loads = Receipts(spark, f"{folder}/receipts").take_in(conform(lines, RATING_LINES), store, name)
+    accepted, rejected = (table.read(map(_part, loads)) for table in (typed, quarantine))
     accepted = accepted.select("line_id", F.lit(ratings.ACCEPTED).alias("verdict"), *PREFERENCES.names)
     return accepted.unionByName(rejected.drop("line_text"), allowMissingColumns=True)
 
@@ -106,3 +129,7 @@ def conform_ratings(raw: DataFrame, folder: str) -> DataFrame:
         spark, lambda: conformed.replace(ratings.latest_ratings(raw)), lambda: quarantine.replace(invalid)
     )
     return rows
+
+
+def _part(load: str) -> str:
+    return f"load={load}"

@@ -5,11 +5,13 @@ from __future__ import annotations
 import logging
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coplay import files
 from coplay.functions.days import epoch_seconds, midnight
 from coplay.operators.ranking import top_k
+from coplay.sinks.ledger import Ledger
 from coplay.sinks.tables import SnapshotTable
 from coplay.sources.schemas import BOOLEAN, RECOMMENDATIONS, conform, schema_of
 from coplay.staging import Rows, Stage
@@ -18,6 +20,9 @@ logger = logging.getLogger(__name__)
 
 RETENTION_DAYS = 30
 
+# `sent` tells a run's rows from loaded ones, so that ties fall alike in any order of batches.
+STORED_ROWS = schema_of(RECOMMENDATIONS, sent=BOOLEAN)
+
 
 def retention_cutoff(run_day: date, days: int = RETENTION_DAYS) -> int:
     """The least ``ts`` that is kept on ``run_day``."""
@@ -25,14 +30,17 @@ def retention_cutoff(run_day: date, days: int = RETENTION_DAYS) -> int:
 
 
 class RecommendationStore:
-    """Every change is one atomic replacement, can be repeated safely, and creates the store if need be."""
+    """A snapshot, and the small batches that were added to it since it was written.
+
+    Every change can be repeated safely and creates the store if need be. All but :meth:`add` write a
+    new snapshot in one atomic step.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
-        # `sent` tells a run's rows from loaded ones, so that ties fall alike in any order of batches.
-        self.table = SnapshotTable(spark, path, schema_of(RECOMMENDATIONS, sent=BOOLEAN))
+        self.spark, self.table = spark, SnapshotTable(spark, path, STORED_ROWS)
 
     def read(self) -> DataFrame:
-        return self.table.read().drop("sent")
+        return self._rows().drop("sent")
 
     def load(self, snapshot: DataFrame) -> None:
         """Start from a snapshot with unique keys. A store that already exists is left as it is."""
@@ -47,24 +55,60 @@ class RecommendationStore:
         """Keep the newest row of each key, so that stale arrivals lose, and drop rows older than ``cutoff``."""
         self._combine(rows, cutoff, overrule=False)
 
+    def add(self, rows: DataFrame, cutoff: int) -> None:
+        """The same as :meth:`merge` for readers, but only the batch is written and the snapshot isn't read.
+
+        Once the added batches take half as much room as the snapshot, they are merged into a new one.
+        """
+        self.load(rows.limit(0))
+        added = self._added()
+        batch = added.next_batch()
+        added.compact(batch, _newest)
+        added.append(batch, _newest(_sent(rows).where(F.col("ts") >= cutoff)))
+        if all(cutoff > earlier for earlier in self._cutoffs(added)):
+            files.create_file(self.spark, f"{added.table.path}/_CUTOFF_{cutoff}")
+        snapshot_size = files.size(self.spark, self.table.versions()[-1]) - files.size(self.spark, added.table.path)
+        if 2 * added.size() >= snapshot_size:
+            self.table.replace(self._rows())
+
     def expire(self, cutoff: int) -> int:
         """Drop the rows older than ``cutoff`` and return their number."""
-        stored = self.table.read()
+        stored = self._rows()
         expired = stored.where(F.col("ts") < cutoff).count()
         if expired:
             self.table.replace(stored.where(F.col("ts") >= cutoff))
         logger.info("expired %d rows of %s", expired, self.table.path)
         return expired
 
+    def _added(self) -> Ledger:
+        # They lie within the snapshot's folder, so that the next snapshot supersedes them with it.
+        return Ledger(self.spark, f"{self.table.versions()[-1]}/_added", STORED_ROWS)
+
+    def _cutoffs(self, added: Ledger) -> list[int]:
+        return [int(path.rpartition("_")[2]) for path in files.glob(self.spark, f"{added.table.path}/_CUTOFF_*")]
+
+    def _rows(self) -> DataFrame:
+        rows = self.table.read()
+        if self.table.exists() and (cutoffs := self._cutoffs(added := self._added())):
+            return _newest(rows.union(added.read()).where(F.col("ts") >= max(cutoffs)))
+        return rows
+
     def _combine(self, rows: Rows, cutoff: int | None, overrule: bool) -> None:
         kept = F.lit(True) if cutoff is None else F.col("ts") >= cutoff
-        contested = self.table.read().where(kept).withColumn("overrules", F.lit(False))
+        contested = self._rows().where(kept).withColumn("overrules", F.lit(False))
         untouched = contested.limit(0)
         # A batch that is measured to be small contests few keys; the rest of the store is copied without a shuffle.
         if isinstance(rows, Stage) and rows.is_small:
             keys = rows.lookup.select("recommid")
             contested, untouched = (contested.join(keys, "recommid", how) for how in ("left_semi", "left_anti"))
-        incoming = conform(rows.frame if isinstance(rows, Stage) else rows, RECOMMENDATIONS)
-        rivals = contested.unionByName(incoming.withColumns({"sent": F.lit(True), "overrules": F.lit(overrule)}))
-        precedence = [F.desc("overrules"), F.desc("ts"), F.desc("sent"), F.desc("pref"), "userid", "itemid"]
-        self.table.replace(top_k(rivals, ["recommid"], precedence, 1).where(kept).drop("place").union(untouched))
+        incoming = _sent(rows.frame if isinstance(rows, Stage) else rows).withColumn("overrules", F.lit(overrule))
+        self.table.replace(_newest(contested.unionByName(incoming), F.desc("overrules")).where(kept).union(untouched))
+
+
+def _sent(rows: DataFrame) -> DataFrame:
+    return conform(rows, RECOMMENDATIONS).withColumn("sent", F.lit(True))
+
+
+def _newest(rows: DataFrame, *first: Column) -> DataFrame:
+    precedence = [*first, F.desc("ts"), F.desc("sent"), F.desc("pref"), "userid", "itemid"]
+    return top_k(rows, ["recommid"], precedence, 1).drop("place")

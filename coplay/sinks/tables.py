@@ -8,7 +8,8 @@ writer at a time.
 
 from __future__ import annotations
 
-import hashlib
+import json
+import re
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
@@ -19,9 +20,11 @@ from pyspark.sql.types import StructType
 from coplay import files
 
 _MARKER = "_COMMITTED"
+_SCHEMA = "_SCHEMA"
 
-# A part whose name ends like this stands for all parts whose names sort before it.
+# A part named key=LAST-folded-FIRST stands for the parts from key=FIRST up to itself; without FIRST, for all before it.
 FOLDED = "-folded"
+_FOLDED_NAME = re.compile(rf"(\w+=)\d+{FOLDED}-?(\d*)")
 
 
 @dataclass(frozen=True)
@@ -62,13 +65,16 @@ class SnapshotTable(_Table):
         version = f"{self.path}/version={number:09d}"
         columns = dict.fromkeys([*self.schema.names, *self.partition_by])
         rows.select(*columns).write.format(self.format).partitionBy(*self.partition_by).save(version)
+        files.create_file(self.spark, f"{version}/{_SCHEMA}", self.schema.json())
         files.create_file(self.spark, f"{version}/{_MARKER}")
         return self._load([version])
 
-    def publish_as(self, view: str) -> None:
-        """Point a catalog view at the current version, for readers that use SQL."""
-        source = f"{self.format}.`{self.versions()[-1]}`"
-        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM {source}")
+    def publish_as(self, name: str) -> None:
+        """Make the current version the content of the catalog table ``name``, in one step that deletes nothing."""
+        location = self.versions()[-1].replace("\\", "\\\\").replace("'", "\\'")
+        definition = f"({self.schema.toDDL()}) USING {self.format} LOCATION '{location}'"
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) {definition}", {"name": name})
+        self.spark.sql(f"ALTER TABLE IDENTIFIER(:name) SET LOCATION '{location}'", {"name": name})
 
 
 class PartedTable(_Table):
@@ -103,12 +109,10 @@ def superseded_folders(spark: SparkSession, path: str) -> list[str]:
     return sorted(set(versions) - set(_current(versions).values()))
 
 
-def input_id(rows: DataFrame) -> str:
-    """A name for the set of files that ``rows`` come from, so that a repeated load can be recognised."""
-    paths = sorted(rows.inputFiles())
-    if not paths:
-        raise ValueError("these rows don't come from files; give the load a name")
-    return "files-" + hashlib.sha256("\n".join(paths).encode()).hexdigest()[:20]
+def stored_schema(spark: SparkSession, version: str) -> StructType | None:
+    """The schema that a version was written with, which its files may not show: they lack the partition columns."""
+    text = files.read_file(spark, f"{version}/{_SCHEMA}")
+    return StructType.fromJson(json.loads(text)) if text else None
 
 
 def _complete(spark: SparkSession, pattern: str) -> list[str]:
@@ -121,5 +125,9 @@ def _all_versions(spark: SparkSession, path: str) -> list[str]:
 
 def _current(versions: Sequence[str]) -> dict[str, str]:
     latest = {version.split("/")[-2]: version for version in versions}
-    first = max((name for name in latest if name.endswith(FOLDED)), default="")
-    return {name: version for name, version in latest.items() if name >= first}
+    current: dict[str, str] = {}
+    for name in sorted(latest):
+        if folded := _FOLDED_NAME.fullmatch(name):
+            current = {earlier: version for earlier, version in current.items() if earlier < "".join(folded.groups())}
+        current[name] = latest[name]
+    return current

@@ -5,42 +5,62 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coplay import files
 from coplay.functions.days import utc_day
-from coplay.sinks.tables import PartedTable, input_id
+from coplay.sinks.receipts import Receipts
+from coplay.sinks.tables import PartedTable
 from coplay.sources.ratings import MISSING
-from coplay.sources.schemas import RECOMMENDATIONS, STRING, schema_of
+from coplay.sources.schemas import RECOMMENDATIONS, STRING, conform, schema_of
 from coplay.staging import concurrently
 
 FIELDS = {"userid": "string", "itemid": "string", "pref": "float"}
 
+# A line reader drops this character at the start of a file. Lines that begin with it are ``marked``:
+# they go to files of their own, which are read whole.
+_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+
 
 class TextTable:
     """One line per recommendation, without header or quoting, in a folder per export and run day."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.lines = PartedTable(spark, f"{path}/lines", schema_of(value=STRING), "text", ["run_day"])
+        self.spark = spark
+        self.lines = PartedTable(spark, f"{path}/lines", schema_of(value=STRING), "text", ["run_day", "marked"])
         self.quarantine = PartedTable(spark, f"{path}/quarantine", RECOMMENDATIONS)
+        self.receipts = Receipts(spark, f"{path}/receipts")
 
     def append(self, rows: DataFrame, name: str | None = None) -> None:
         """Add ``rows`` beside the earlier exports. Rows whose ids the format can't hold go to quarantine.
 
-        An export is known by ``name``, by default that of its input files; repeating it doubles nothing.
+        What a file holds of a run is exported once, however often and under whatever path it is
+        offered. Given a ``name``, all rows are exported, in place of the earlier export of that name.
         """
-        part = f"export={name or input_id(rows)}"
+        self.receipts.take_in(conform(rows, RECOMMENDATIONS), self._store, name, portion=utc_day(F.col("ts")))
+
+    def read(self) -> DataFrame:
+        """All exported lines as userid, itemid and pref."""
+        marked = self._files(marked=True).select(F.explode(F.split("value", "\n")).alias("value"))
+        lines = self._files(marked=False).union(marked.where(F.col("value") != ""))
+        fields = F.split("value", "\t")
+        values = (F.nullif(fields[index], F.lit(MISSING)).cast(kind) for index, kind in enumerate(FIELDS.values()))
+        return lines.select(*values).toDF(*FIELDS)
+
+    def _store(self, name: str, rows: DataFrame) -> None:
         user, game = (F.col(key).rlike(r"[\t\r\n]") | (F.col(key) == MISSING) for key in ("userid", "itemid"))
         unfit = F.coalesce(user | game, F.lit(False))
         fields = (F.coalesce(F.col(key).cast(kind).cast("string"), F.lit(MISSING)) for key, kind in FIELDS.items())
         lines = rows.where(~unfit).select(
-            F.concat_ws("\t", *fields).alias("value"), utc_day(F.col("ts")).alias("run_day")
+            F.concat_ws("\t", *fields).alias("value"),
+            utc_day(F.col("ts")).alias("run_day"),
+            F.col("userid").startswith(_BYTE_ORDER_MARK).eqNullSafe(True).alias("marked"),
         )
         concurrently(
-            rows.sparkSession,
-            lambda: self.lines.part(part).replace(lines),
-            lambda: self.quarantine.part(part).replace(rows.where(unfit)),
+            self.spark,
+            lambda: self.lines.part(f"export={name}").replace(lines),
+            lambda: self.quarantine.part(f"export={name}").replace(rows.where(unfit)),
         )
 
-    def read(self) -> DataFrame:
-        """All exported lines as userid, itemid and pref."""
-        fields = F.split("value", "\t")
-        values = (F.nullif(fields[index], F.lit(MISSING)).cast(kind) for index, kind in enumerate(FIELDS.values()))
-        return self.lines.read().select(*values).toDF(*FIELDS)
+    def _files(self, marked: bool) -> DataFrame:
+        patterns = (f"{version}/*/marked={str(marked).lower()}" for version in self.lines.parts().values())
+        present = [pattern for pattern in patterns if files.has_match(self.spark, pattern)]
+        return self.spark.read.text(present, wholetext=marked, recursiveFileLookup=True)

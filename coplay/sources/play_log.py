@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +22,10 @@ def _day() -> Column:
     return F.explode(F.array(parse_day(F.col("ymd"))))
 
 
+def _compact(day: date) -> str:
+    return day.isoformat().replace("-", "")
+
+
 def plays(log: DataFrame, window: DayWindow = ALL_DAYS) -> DataFrame:
     """The log's usable rows within ``window``: userid, itemid, playtime, opens, day and any uploaded_at.
 
@@ -32,11 +36,12 @@ def plays(log: DataFrame, window: DayWindow = ALL_DAYS) -> DataFrame:
     playtime, ymd = F.col("playtime_sum"), F.col("ymd")
     usable = F.col("onlyid").isNotNull() & F.col("packagename").isNotNull()
     usable &= (playtime > TOO_SHORT) & (playtime < TOO_LONG)
-    # Bounds on the raw text reach the scan. Within a year, dashed days sort before all compact ones.
-    if window.first is not None:
-        usable &= ymd >= window.first.isoformat()
-    if window.last is not None:
-        usable &= ymd <= window.last.isoformat().replace("-", "")
+    # Bounds on the raw text reach the scan and prune a log that is partitioned by it. Within a year, all
+    # dashed days sort before all compact ones, so each form needs a range of its own.
+    if (first := window.first) is not None:
+        usable &= ((ymd >= first.isoformat()) & (ymd < f"{first.year:04d}-2")) | (ymd >= _compact(first))
+    if (last := window.last) is not None:
+        usable &= (ymd <= last.isoformat()) | ((ymd > f"{last.year:04d}0") & (ymd <= _compact(last)))
     return (
         log.where(usable)
         .select(

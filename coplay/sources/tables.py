@@ -7,19 +7,32 @@ from pyspark.sql.types import StructType
 
 from coplay import files
 from coplay.limits import BATCH_BYTES
-from coplay.sinks.tables import current_folders
+from coplay.sinks.ledger import KeyedLedger
+from coplay.sinks.store import STORED_ROWS, RecommendationStore
+from coplay.sinks.tables import current_folders, stored_schema
 from coplay.sources.schemas import checked_schema, conform
 
 CATALOG_PREFIX = "table:"
 
 
-def open_table(spark: SparkSession, location: str) -> DataFrame:
-    """A Parquet file or folder, a table that this library wrote, or the catalog (Hive) table ``table:db.name``."""
+def open_table(spark: SparkSession, location: str, declared: StructType | None = None) -> DataFrame:
+    """A Parquet file or folder, a table that this library wrote, or the catalog (Hive) table ``table:db.name``.
+
+    The tables of streaming jobs are read as their current content. Partition columns get the type
+    that ``declared`` gives them.
+    """
     if location.startswith(CATALOG_PREFIX):
         return spark.table(location.removeprefix(CATALOG_PREFIX))
-    if versions := current_folders(spark, location):
-        return spark.read.option("basePath", location).parquet(*versions).drop("version")
-    return spark.read.parquet(location)
+    if ledger := KeyedLedger.at(spark, location):
+        return ledger.read()
+    if not (versions := current_folders(spark, location)):
+        return _open_files(spark, location, declared or StructType())
+    schema, reader = stored_schema(spark, versions[-1]), spark.read.option("basePath", location)
+    if schema == STORED_ROWS:
+        return RecommendationStore(spark, location).read()
+    if schema is None:
+        return reader.parquet(*versions).drop("version")
+    return reader.schema(schema).parquet(*versions).select(*schema.names)
 
 
 def read_table(spark: SparkSession, location: str, declared: StructType) -> DataFrame:
@@ -28,7 +41,7 @@ def read_table(spark: SparkSession, location: str, declared: StructType) -> Data
     The stored schema is compared with the declared one, because a reader that is merely given a
     schema fills a missing column with nulls.
     """
-    return conform(open_table(spark, location), declared)
+    return conform(open_table(spark, location, declared), declared)
 
 
 def read_stream(spark: SparkSession, path: str, declared: StructType) -> DataFrame:
@@ -36,7 +49,15 @@ def read_stream(spark: SparkSession, path: str, declared: StructType) -> DataFra
     is_file = files.is_file(spark, path)
     schema = declared
     if is_file or files.has_match(spark, f"{path}/[^_.]*"):
-        schema = checked_schema(spark.read.parquet(path).schema, declared)
+        schema = checked_schema(_open_files(spark, path, declared).schema, declared)
     reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", BATCH_BYTES.in_session(spark))
     # The file source refuses a plain file but takes a pattern that matches only that file.
     return conform(reader.parquet(f"{path[:-1]}[{path[-1]}]" if is_file else path), declared)
+
+
+def _open_files(spark: SparkSession, path: str, declared: StructType) -> DataFrame:
+    """Parquet files. Left alone, Spark would take a folder ymd=2018-12-05 for a date and ymd=20181205 for a number."""
+    found = spark.read.parquet(path)
+    retyped = set(files.partition_names(found)) & set(declared.names)
+    schema = StructType([declared[field.name] if field.name in retyped else field for field in found.schema])
+    return found if schema == found.schema else spark.read.schema(schema).parquet(path)

@@ -8,25 +8,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coplay.functions.days import DayWindow, day_literal
-from coplay.operators.incremental import add_up
 from coplay.operators.ranking import top_k
 from coplay.operators.recommend import LIST_LENGTH
+from coplay.sinks.ledger import Fold, GroupLedger, KeyedLedger
 from coplay.sources.play_log import plays
 from coplay.sources.schemas import BIGINT, DATE, INT, STRING, USER_GAME, schema_of
 from coplay.staging import stage
 from coplay.streaming.consumer import Consumer
-from coplay.streaming.ledger import GroupLedger, Ledger
 
+FLAGS = schema_of(USER_GAME, block=INT, windows=BIGINT)
 PLAYERS = schema_of(window_end=DATE, itemid=STRING, players=BIGINT)
 
 # Consecutive windows whose flags share one integer.
 _BLOCK = 32
 
 
-def _merged(flags: DataFrame) -> DataFrame:
-    return flags.groupBy("userid", "itemid", "block").agg(F.bit_or("windows").alias("windows"))
-
-
 class LiveCharts(Consumer):
     """Keeps a chart by distinct players for each window that ends from ``first_end`` through ``last_end``.
 
@@ -45,13 +41,13 @@ class LiveCharts(Consumer):
     ):
         super().__init__(spark, folder)
         self.first_end, self.last_end, self.window_days, self.length = first_end, last_end, window_days, length
-        self.counted = Ledger(spark, f"{folder}/counted", schema_of(USER_GAME, block=INT, windows=BIGINT), _merged)
-        self.players = Ledger(spark, f"{folder}/players", PLAYERS, add_up)
+        self.counted = KeyedLedger(spark, f"{folder}/counted", FLAGS, Fold("bit_or", ["userid", "itemid", "block"]))
+        self.players = KeyedLedger(spark, f"{folder}/players", PLAYERS, Fold("sum", ["window_end", "itemid"]))
         self.charts = GroupLedger(spark, f"{folder}/charts", schema_of(PLAYERS, place=INT), "window_end")
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        arrived = stage(_merged(self._flags(rows)))
-        key = ["userid", "itemid", "block"]
+        arrived = stage(self.counted.fold(self._flags(rows).select(*FLAGS.names)))
+        key = list(self.counted.fold.keys)
         known = self.counted.read(before=batch, only=arrived.narrowed(lambda flags: flags.select(*key)))
         fresh = (
             arrived.frame.join(known.withColumnRenamed("windows", "known"), key, "left")

@@ -9,16 +9,15 @@ from coplay.functions.days import DayWindow
 from coplay.operators.incremental import (
     GAME_COUNTS,
     PAIR_COUNTS,
-    add_up,
     game_count_changes,
     pair_count_changes,
     with_cooccurrence,
 )
+from coplay.sinks.ledger import Fold, KeyedLedger
 from coplay.sources.play_log import played_games
 from coplay.sources.schemas import USER_GAME
 from coplay.staging import concurrently, stage
 from coplay.streaming.consumer import Consumer
-from coplay.streaming.ledger import Ledger
 
 
 class LiveCooccurrence(Consumer):
@@ -27,9 +26,9 @@ class LiveCooccurrence(Consumer):
     def __init__(self, spark: SparkSession, folder: str, window: DayWindow):
         super().__init__(spark, folder)
         self.window = window
-        self.members = Ledger(spark, f"{folder}/members", USER_GAME, fold=lambda rows: rows)
-        self.games = Ledger(spark, f"{folder}/games", GAME_COUNTS, add_up)
-        self.pairs = Ledger(spark, f"{folder}/pairs", PAIR_COUNTS, add_up)
+        self.members = KeyedLedger(spark, f"{folder}/members", USER_GAME, Fold("all", ["userid"]))
+        self.games = KeyedLedger(spark, f"{folder}/games", GAME_COUNTS, Fold("sum", ["itemid"]))
+        self.pairs = KeyedLedger(spark, f"{folder}/pairs", PAIR_COUNTS, Fold("sum", ["itemid1", "itemid2"]))
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         arrived = stage(played_games(rows, self.window)).frame

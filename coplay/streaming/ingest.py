@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coplay.plans.loads import REJECTED_LOG
+from coplay.sinks.ledger import DayLedger, Ledger
 from coplay.sources.play_log import ACCEPTED, with_verdict
 from coplay.sources.schemas import DAILY_USAGE, DATE, schema_of
 from coplay.staging import concurrently
 from coplay.streaming.consumer import Consumer
-from coplay.streaming.ledger import DayLedger, Ledger
 
 RECORDS = schema_of(DAILY_USAGE, play_day=DATE)
 
@@ -28,7 +28,7 @@ class PlayLogIngest(Consumer):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.records = DayLedger(spark, f"{folder}/records", RECORDS, "play_day")
+        self.records = DayLedger(spark, f"{folder}/records", RECORDS, "play_day", "ymd")
         self.quarantine = Ledger(spark, f"{folder}/quarantine", REJECTED_LOG)
 
     def apply(self, rows: DataFrame, batch: int) -> None:

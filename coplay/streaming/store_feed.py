@@ -7,12 +7,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from coplay.sinks.store import RecommendationStore
-from coplay.staging import stage
 from coplay.streaming.consumer import Consumer
 
 
 class StoreFeed(Consumer):
-    """Merges each batch into ``store`` and drops the rows older than ``cutoff()`` says at that moment.
+    """Adds each batch to ``store`` and drops the rows older than ``cutoff()`` says at that moment.
 
     The newest row of a key wins however often and in whatever order rows come, so a replay does no harm.
     """
@@ -22,7 +21,7 @@ class StoreFeed(Consumer):
         self.store, self.cutoff = RecommendationStore(spark, f"{folder}/store"), cutoff
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        self.store.merge(stage(rows), self.cutoff())
+        self.store.add(rows, self.cutoff())
 
     def read(self) -> DataFrame:
         return self.store.read()

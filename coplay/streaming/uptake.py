@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coplay.operators.monitoring import UPTAKE_DAYS
+from coplay.sinks.ledger import DayLedger, Ledger
 from coplay.sources.offers import sent_rows
 from coplay.sources.play_log import plays
 from coplay.sources.schemas import BOOLEAN, DATE, USER_GAME, schema_of
 from coplay.staging import concurrently, stage
 from coplay.streaming.consumer import Consumer
-from coplay.streaming.ledger import DayLedger, Ledger
 
 EVENTS = schema_of(USER_GAME, is_offer=BOOLEAN, day=DATE)
 MATCHES = schema_of(USER_GAME, run_day=DATE, play_day=DATE)

@@ -11,24 +11,22 @@ from coplay.functions.days import DayWindow
 from coplay.operators.preferences import OPENS_SQUARED, Usage, as_triples, preference_table, preferences
 from coplay.operators.recommend import LIST_LENGTH, as_published, best_unseen
 from coplay.plans.daily import DAILY, RunSettings, build_neighbours, make_lists
+from coplay.sinks.ledger import Fold, GroupLedger, KeyedLedger
 from coplay.sinks.tables import SnapshotTable
 from coplay.sources.play_log import plays
-from coplay.sources.ratings import latest_ratings
-from coplay.sources.schemas import BIGINT, DOUBLE, INT, PREFERENCES, SIMILARITIES, USER_GAME, USER_RATINGS, schema_of
+from coplay.sources.ratings import rejection_reason
+from coplay.sources.schemas import BIGINT, DOUBLE, INT, PREFERENCES, SIMILARITIES, USER_GAME, UTC_TIME, schema_of
 from coplay.staging import Rows, Stage, stage, staged
 from coplay.streaming.consumer import Consumer
-from coplay.streaming.ledger import GroupLedger, Ledger
 
 USAGE = schema_of(USER_GAME, playtime=BIGINT, opens=BIGINT)
+# The order of the columns is that in which two ratings of one game are compared.
+RATINGS = schema_of(USER_GAME, rated_at=UTC_TIME, pref=DOUBLE)
 
 
-def _summed(usage: DataFrame) -> DataFrame:
-    return usage.groupBy("userid", "itemid").agg(F.sum("playtime").alias("playtime"), F.sum("opens").alias("opens"))
-
-
-def _absorb(history: Ledger, rows: DataFrame, batch: int) -> tuple[Stage, DataFrame]:
+def _absorb(history: KeyedLedger, rows: DataFrame, batch: int) -> tuple[Stage, DataFrame]:
     """Add ``rows`` to the history; returns the users that they touch and those users' whole history."""
-    users = stage(history.append(batch, history.fold(rows)).select("userid").distinct())
+    users = stage(history.append(batch, history.fold(rows.select(*history.schema.names))).select("userid").distinct())
     return users, history.read(before=batch + 1, only=users)
 
 
@@ -38,7 +36,7 @@ class LivePreferences(Consumer):
     def __init__(self, spark: SparkSession, folder: str, window: DayWindow, scheme: str = OPENS_SQUARED):
         super().__init__(spark, folder)
         self.window, self.scheme = window, scheme
-        self.usage = Ledger(spark, f"{folder}/usage", USAGE, _summed)
+        self.usage = KeyedLedger(spark, f"{folder}/usage", USAGE, Fold("sum", USER_GAME.names))
         schema = schema_of(USER_GAME, opens=BIGINT, pref=DOUBLE)
         self.preferences = GroupLedger(spark, f"{folder}/preferences", schema, "userid")
 
@@ -59,7 +57,7 @@ class LiveRecommendations(Consumer):
         self.settings = settings
         self.model_window, self.scoring_window = settings.windows(run_day)
         self.neighbours = SnapshotTable(spark, f"{folder}/neighbours", SIMILARITIES)
-        self.usage = Ledger(spark, f"{folder}/usage", USAGE, _summed)
+        self.usage = KeyedLedger(spark, f"{folder}/usage", USAGE, Fold("sum", USER_GAME.names))
         self.lists = GroupLedger(spark, f"{folder}/lists", PREFERENCES, "userid")
 
     def build_neighbours(self, log: DataFrame) -> None:
@@ -84,11 +82,11 @@ class LiveSuggestions(Consumer):
     def __init__(self, spark: SparkSession, folder: str, links: Rows, length: int = LIST_LENGTH):
         super().__init__(spark, folder)
         self.links, self.length = staged(links), length
-        self.ratings = Ledger(spark, f"{folder}/ratings", USER_RATINGS, latest_ratings)
+        self.ratings = KeyedLedger(spark, f"{folder}/ratings", RATINGS, Fold("greatest", USER_GAME.names))
         self.lists = GroupLedger(spark, f"{folder}/lists", schema_of(PREFERENCES, place=INT), "userid")
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        users, ratings = _absorb(self.ratings, rows, batch)
+        users, ratings = _absorb(self.ratings, rows.where(rejection_reason().isNull()), batch)
         lists = best_unseen(ratings.select(*PREFERENCES.names), self.links, self.length)
         self.lists.replace(batch, users.frame, as_published(lists))
 

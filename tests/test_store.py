@@ -5,13 +5,15 @@ from datetime import date
 
 import pytest
 
+from coplay.limits import FOLD_EVERY
 from coplay.operators.store_audit import key_conflicts
 from coplay.sinks.serving import publish_changes, publish_user_documents
 from coplay.sinks.store import RecommendationStore, retention_cutoff
 from coplay.sinks.text_table import TextTable
 from coplay.sources.schemas import RECOMMENDATIONS
+from coplay.sources.tables import open_table
 from coplay.staging import stage
-from tests.support import ODD_IDS, frame, keyed, rows
+from tests.support import ODD_IDS, frame, keyed, rows, settings
 
 
 def document(key, ts=10, pref=1.0, user="u", game="g"):
@@ -103,7 +105,7 @@ def test_text_comes_back_byte_for_byte_or_is_quarantined(spark, tmp_path):
     table.append(documents(spark, document("k", user="a", pref=0.5, ts=10**9)), "second")
     assert [user for user, *_ in rows(table.read())] == [None, *sorted([*fit[1:], "a"])]
     assert [user for (user,) in rows(table.quarantine.read(), "userid")] == sorted(unfit)
-    (written,) = tmp_path.glob("lines/export=second/*/run_day=2001-09-09/*.txt")
+    (written,) = tmp_path.glob("lines/export=second/*/run_day=2001-09-09/*/*.txt")
     assert written.read_text() == "a\tg\t0.5\n"
 
 
@@ -113,3 +115,30 @@ def test_an_export_without_lines_can_be_read_and_added_to(spark, tmp_path):
     assert rows(table.read()) == []
     table.append(documents(spark, document("k")), "filled")
     assert rows(table.read()) == [("u", "g", 1.0)]
+
+
+def test_a_byte_order_mark_at_the_start_of_a_file_is_part_of_the_id(spark, tmp_path):
+    table, users = TextTable(spark, str(tmp_path)), ["\ufeff", "\ufeffa", "\ufeff\ufeffa"]
+    table.append(documents(spark, *(document("k", user=user, ts=86_400 * day) for day, user in enumerate(users))))
+    assert [user for user, *_ in rows(table.read())] == users
+
+
+def test_small_batches_are_added_without_reading_or_rewriting_the_snapshot(spark, store, tmp_path):
+    snapshot = spark.range(20_000).selectExpr("md5(string(id))", "'stored'", "'g'", "1D", "10 + id % 2")
+    store.load(snapshot.toDF(*RECOMMENDATIONS.names).union(documents(spark, document("tie", ts=11, pref=9.0))))
+    # The snapshot's files are spoilt on purpose for a while, so that reading them would fail.
+    contents = {file: file.read_bytes() for file in tmp_path.glob("version=*/*.parquet")}
+    for file, content in contents.items():
+        file.write_bytes(bytes(len(content)))
+    batches = [document("tie", 11, user="sent"), document("new", 13, user="newer"), document("new", 12, user="late")]
+    with settings(spark, {FOLD_EVERY.key: 2}):
+        for row, cutoff in zip(batches, (0, 11, 11)):
+            store.add(documents(spark, row), cutoff)
+    for file, content in contents.items():
+        file.write_bytes(content)
+
+    expected = {"stored": 10_000, "sent": 1, "newer": 1}
+    assert len(store.table.versions()) == 1
+    assert keyed(open_table(spark, str(tmp_path)).groupBy("userid").count()) == expected
+    store.merge(documents(spark))
+    assert keyed(store.read().groupBy("userid").count()) == expected

@@ -8,18 +8,20 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from coplay.limits import BATCH_BYTES, FOLD_EVERY
+from coplay.operators.incremental import GAME_COUNTS
 from coplay.queries import streams_sql
 from coplay.queries.inputs import TABLES, Inputs
+from coplay.sinks.ledger import Fold, KeyedLedger
 from coplay.sources.play_log import arrived_before, played_games
 from coplay.sources.schemas import DAILY_USAGE, PLAY_LOG
-from coplay.sources.tables import read_stream, read_table
+from coplay.sources.tables import open_table, read_stream, read_table
 from coplay.streaming.charts import LiveCharts
 from coplay.streaming.cooccurrence import LiveCooccurrence
 from coplay.streaming.ingest import PlayLogIngest
 from coplay.streaming.store_feed import StoreFeed
 from coplay.streaming.uptake import UptakeFeed, offers_and_plays
 from coplay.streaming.user_lists import LivePreferences, LiveRecommendations, LiveSuggestions
-from tests.support import assert_same_table, frame, play, rows, run_sql, settings
+from tests.support import assert_same_table, frame, keyed, play, rows, run_sql, settings
 
 
 class Inbox:
@@ -52,11 +54,17 @@ def folder(tmp_path):
 
 @pytest.fixture
 def assert_ends_at(spark, data, tmp_path, monkeypatch):
-    def check(job, table, statement):
+    def check(job, table, statement, stored_as=None):
         inbox, apply = Inbox(data, table, tmp_path), job.apply
 
+        def assert_any_reader_agrees():
+            if stored_as is not None:
+                stored = open_table(spark, f"{job.folder}/{stored_as}")
+                assert_same_table(stored.toArrow(), job.read().drop("similarity").toArrow())
+
         def stop_before_last_commit(arrived, batch):
             apply(arrived, batch)
+            assert_any_reader_agrees()
             if batch == 2:
                 raise InterruptedError("stopped")
 
@@ -65,6 +73,7 @@ def assert_ends_at(spark, data, tmp_path, monkeypatch):
                 patched.setattr(job, "apply", stop_before_last_commit)
                 job.catch_up(inbox.deliver(3))
             assert_same_table(job.catch_up(inbox.deliver(0)).toArrow(), run_sql(statement, data.data_dir))
+        assert_any_reader_agrees()
 
     return check
 
@@ -80,40 +89,45 @@ def test_ingest_looks_for_resent_rows_only_in_the_days_of_the_batch(spark, folde
     job = PlayLogIngest(spark, folder)
     job.apply(frame(spark, [play("u", "g", ymd="20181201"), play("u", "g", ymd="20181202")], PLAY_LOG), 0)
     # The first day's file is spoilt on purpose, so that reading it would fail.
-    (first_day,) = tmp_path.glob("job/records/*/*/play_day=2018-12-01/*.parquet")
+    (first_day,) = tmp_path.glob("job/records/*/*/play_day=2018-12-01/*/*.parquet")
     first_day.write_text("spoilt")
     job.apply(frame(spark, [play(user, "g", ymd="2018-12-02") for user in "uv"], PLAY_LOG), 1)
     assert rows(job.records.read().where("play_day = '2018-12-02'"), "onlyid") == [("u",), ("v",)]
 
 
 def test_preferences(spark, data, folder, assert_ends_at):
-    assert_ends_at(LivePreferences(spark, folder, data.scoring_window), "play_log", streams_sql.CURRENT_PREFERENCES)
+    job = LivePreferences(spark, folder, data.scoring_window)
+    assert_ends_at(job, "play_log", streams_sql.CURRENT_PREFERENCES, "preferences")
 
 
 def test_cooccurrence(spark, data, folder, assert_ends_at):
     job = LiveCooccurrence(spark, folder, data.model_window)
-    assert_ends_at(job, "play_log", streams_sql.PAIR_COUNTS)
+    assert_ends_at(job, "play_log", streams_sql.PAIR_COUNTS, "pairs")
+    audiences = played_games(data.log(), data.model_window).groupBy("itemid").count()
+    assert rows(open_table(spark, f"{folder}/games")) == rows(audiences)
     assert list(job.pairs.table.parts()) == ["entry=000000000001-folded", "entry=000000000002-added"]
 
 
 def test_recommendations(spark, data, folder, assert_ends_at):
     job = LiveRecommendations(spark, folder, data.run_day)
     job.build_neighbours(data.log().where(arrived_before(datetime(2018, 12, 9))))
-    assert_ends_at(job, "play_log", streams_sql.CURRENT_LISTS)
+    assert_ends_at(job, "play_log", streams_sql.CURRENT_LISTS, "lists")
 
 
 def test_suggestions(spark, data, folder, assert_ends_at):
-    assert_ends_at(LiveSuggestions(spark, folder, data.links()), "user_ratings", streams_sql.CURRENT_SUGGESTIONS)
+    job = LiveSuggestions(spark, folder, data.links())
+    assert_ends_at(job, "user_ratings", streams_sql.CURRENT_SUGGESTIONS, "lists")
 
 
 def test_charts(spark, folder, assert_ends_at):
-    assert_ends_at(LiveCharts(spark, folder, date(2018, 9, 20), date(2018, 12, 9)), "play_log", streams_sql.CHARTS)
+    job = LiveCharts(spark, folder, date(2018, 9, 20), date(2018, 12, 9))
+    assert_ends_at(job, "play_log", streams_sql.CHARTS, "charts")
 
 
 def test_store_feed(spark, data, folder, assert_ends_at):
     feed = StoreFeed(spark, folder, lambda: data.cutoff)
     feed.store.load(data.table("recomm_store"))
-    assert_ends_at(feed, "recomm_batches", streams_sql.CURRENT_STORE)
+    assert_ends_at(feed, "recomm_batches", streams_sql.CURRENT_STORE, "store")
 
 
 def test_uptake_matches_across_restarts_whichever_side_comes_first(spark, data, folder, tmp_path):
@@ -129,3 +143,34 @@ def test_preferences_vanish_when_a_users_opens_cancel_out(spark, data, folder):
     assert rows(job.read()) == [("u", "a", 1, 1.0), ("v", "a", 1, 1.0)]
     job.apply(frame(spark, [play("u", "b", opens=-1)], PLAY_LOG), 1)
     assert rows(job.read()) == [("v", "a", 1, 1.0)]
+
+
+def test_a_batch_of_one_user_reads_and_writes_one_bucket_of_the_state(spark, data, folder, tmp_path):
+    job = LivePreferences(spark, folder, data.scoring_window)
+    job.apply(frame(spark, [play(f"u{number}", "a") for number in range(200)], PLAY_LOG), 0)
+    # All files without that user are spoilt on purpose, so that reading them would fail.
+    state = list(tmp_path.glob("job/*/entry=*/*/bucket=*/*.parquet"))
+    others = [file for file in state if "u7" not in pq.ParquetFile(file).read()["userid"].to_pylist()]
+    assert len(others) == len(state) - 2 > 20
+    contents = {file: file.read_bytes() for file in others}
+    for file in others:
+        file.write_text("spoilt")
+    job.apply(frame(spark, [play("u7", "b")], PLAY_LOG), 1)
+    for file, content in contents.items():
+        file.write_bytes(content)
+    assert len(list(tmp_path.glob("job/*/entry=*/*/bucket=*/*.parquet"))) == len(state) + 2
+    assert keyed(job.read().groupBy("pref").count()) == {1.0: 199, 0.25: 2}
+
+
+def test_folding_small_entries_leaves_a_large_one_alone(spark, folder):
+    ledger = KeyedLedger(spark, folder, GAME_COUNTS, Fold("sum", ["itemid"]))
+    ledger.append(0, spark.range(3000).selectExpr("string(id) AS itemid", "1L AS users"))
+    with settings(spark, {FOLD_EVERY.key: 3}):
+        for batch in (1, 2, 3, 3, 4):
+            ledger.append(batch, frame(spark, [("7", 1)], GAME_COUNTS))
+    assert list(ledger.table.parts()) == [
+        "entry=000000000000-added",
+        "entry=000000000003-folded-000000000001",
+        "entry=000000000004-added",
+    ]
+    assert keyed(open_table(spark, folder).groupBy("users").count()) == {1: 2999, 5: 1}
