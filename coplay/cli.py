@@ -9,6 +9,7 @@ from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 from typing import Any
 
+from coplay import files
 from coplay.commands import COMMANDS
 from coplay.functions.measures import MEASURES
 from coplay.operators.preferences import SCHEMES
@@ -17,6 +18,8 @@ from coplay.queries.catalog import all_queries
 from coplay.session import build_session
 from coplay.sources.schemas import SchemaError
 
+logger = logging.getLogger(__name__)
+
 _LOCATIONS = "Input tables are Parquet paths, tables written by another command, or table:db.name for the catalog."
 
 # What each parameter means, for whichever command has it.
@@ -31,9 +34,13 @@ OPTIONS: Mapping[str, Mapping[str, Any]] = {
     "table": {"help": "folder of a table written by another command"},
     "data": {"help": "folder that holds each input table as <name>.parquet"},
     "out": {"help": "folder to write to"},
-    "view": {"help": "catalog view to point at the result"},
+    "users": {"help": "a table with a userid column"},
+    "publish_as": {"help": "catalog table, such as db.name, that is to show the preferences"},
+    "index": {"help": "name of a search index for which the run's upserts and deletes are written as requests"},
+    "address": {"help": "address of the search server; without it the requests aren't sent"},
+    "credentials": {"help": "local file that holds the value of the Authorization header"},
     "url": {"help": "address of a live index; without it the requests are written to files"},
-    "load_name": {"help": "name under which a repeat replaces this load; by default that of its input files"},
+    "load_name": {"help": "name under which a repeat replaces this load; without it only new files are loaded"},
     "name": {"choices": list(all_queries()), "metavar": "NAME", "help": "one of: %(choices)s"},
     "run_time": {"type": datetime.fromisoformat, "help": "start of the run, in UTC unless it has an offset"},
     "run_day": {"type": date.fromisoformat, "help": "day of the run"},
@@ -63,8 +70,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
         values["settings"] = RunSettings(**{name: values.pop(name) for name in _defaults(RunSettings)})
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("coplay").setLevel(logging.INFO)
+    if catalog := values.pop("catalog"):
+        spark_settings["spark.sql.catalogImplementation"] = catalog
+    spark = build_session(settings=spark_settings)
+    logger.info("intermediate results go to %s; delete that folder once this job has ended", files.shared_folder(spark))
     try:
-        command(build_session(settings=spark_settings), **values)
+        command(spark, **values)
     except SchemaError as error:
         raise SystemExit(f"unusable input: {error}") from error
 
@@ -76,6 +87,7 @@ def build_parser() -> argparse.ArgumentParser:
         options = subparsers.add_parser(name, help=command.__doc__, description=command.__doc__, epilog=_LOCATIONS)
         options.set_defaults(command=command, conf=[])
         options.add_argument("--conf", action="append", type=_setting, metavar="KEY=VALUE", help="a Spark setting")
+        options.add_argument("--catalog", choices=["hive", "in-memory"], help="where table names are looked up")
         for parameter, default in _defaults(command).items():
             option = {**OPTIONS[parameter], "required": default is inspect.Parameter.empty}
             if default not in (inspect.Parameter.empty, None, False):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import date, datetime, timedelta, timezone
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -13,13 +14,15 @@ from coplay.operators.recommend import LIST_LENGTH
 from coplay.plans import loads, training
 from coplay.plans.backfill import backfill as backfill_runs
 from coplay.plans.daily import DAILY, RunResult, RunSettings, run_daily, run_on_ratings, run_unseen
+from coplay.plans.erasure import erase_users
 from coplay.plans.rolling import RollingPairCounts
 from coplay.queries.catalog import all_queries
-from coplay.queries.inputs import RUN_TIME_SETTING
+from coplay.queries.inputs import RUN_TIME_SETTING, Inputs
+from coplay.sinks.index_sync import SearchIndex
 from coplay.sinks.search_index import BulkFiles, HttpIndex, export_to_index
 from coplay.sinks.serving import publish_changes, publish_user_documents
 from coplay.sinks.store import RETENTION_DAYS, RecommendationStore, retention_cutoff
-from coplay.sinks.tables import SnapshotTable, save, superseded_folders
+from coplay.sinks.tables import save, superseded_folders
 from coplay.sinks.text_table import TextTable
 from coplay.sources.links import clean_links
 from coplay.sources.schemas import DAILY_USAGE, PLAY_LOG, RATING_LINES, RECOMMENDATIONS, SIMILARITIES, USER_RATINGS
@@ -47,15 +50,34 @@ def _report(result: RunResult) -> None:
     result.metrics.show()
     if result.store_error is not None:
         raise SystemExit("the recommendations were measured but could not be stored")
+    if result.index_error is not None:
+        raise SystemExit("the recommendations were stored but could not be sent; the next run sends them")
+
+
+def _authorization(credentials: str | None) -> str | None:
+    return None if credentials is None else Path(credentials).read_text().strip()
 
 
 # Recommendation runs
 
 
 @command
-def daily(spark: SparkSession, log: str, out: str, settings: RunSettings, run_time: datetime | None = None) -> None:
+def daily(
+    spark: SparkSession,
+    log: str,
+    out: str,
+    settings: RunSettings,
+    run_time: datetime | None = None,
+    publish_as: str | None = None,
+    index: str | None = None,
+    address: str | None = None,
+    credentials: str | None = None,
+) -> None:
     """Recommend from the usage log, by default as of now; store the lists and print precision and recall."""
-    _report(run_daily(read_table(spark, log, DAILY_USAGE), out, run_time or _now(), settings))
+    if address is not None and index is None:
+        raise SystemExit("--address needs the name of an --index")
+    target = None if index is None else SearchIndex.at(index, address, _authorization(credentials))
+    _report(run_daily(read_table(spark, log, DAILY_USAGE), out, run_time or _now(), settings, target, publish_as))
 
 
 @command
@@ -88,12 +110,10 @@ def backfill(
 
 @command
 def preferences(
-    spark: SparkSession, log: str, out: str, first_day: date, scheme: str = DAILY.scheme, view: str | None = None
+    spark: SparkSession, log: str, out: str, first_day: date, scheme: str = DAILY.scheme, publish_as: str | None = None
 ) -> None:
     """Replace the preference table with that of the plays from the first day on."""
-    loads.build_preference_table(read_table(spark, log, DAILY_USAGE), out, first_day, scheme)
-    if view is not None:
-        SnapshotTable(spark, out, loads.PREFERENCE_TABLE).publish_as(view)
+    loads.build_preference_table(read_table(spark, log, DAILY_USAGE), out, first_day, scheme, publish_as)
 
 
 @command
@@ -155,9 +175,11 @@ def export_lists(spark: SparkSession, rows: str, out: str, run_day: date, retent
 
 
 @command
-def export_index(spark: SparkSession, rows: str, out: str, url: str | None = None) -> None:
+def export_index(
+    spark: SparkSession, rows: str, out: str, url: str | None = None, credentials: str | None = None
+) -> None:
     """Send recommendations to a search index in bulk, and print how many had each outcome."""
-    index = BulkFiles(f"{out}/bulk") if url is None else HttpIndex(url)
+    index = BulkFiles(f"{out}/bulk") if url is None else HttpIndex.at(url, _authorization(credentials))
     outcomes = export_to_index(read_table(spark, rows, RECOMMENDATIONS), index, f"{out}/report")
     outcomes.groupBy("outcome", "reason").count().show(truncate=False)
 
@@ -169,6 +191,15 @@ def superseded(spark: SparkSession, table: str) -> None:
         print(folder)
 
 
+@command
+def erase(spark: SparkSession, users: str, data: str, out: str) -> None:
+    """Keep the log, ratings and recommendations without the given users, and print what was removed."""
+    erasure = erase_users(open_table(spark, users), Inputs(spark, data).personal_tables(), out)
+    erasure.account.show()
+    if erasure.leftovers:
+        raise SystemExit("\n".join(["the erasure is complete once these folders are deleted:", *erasure.leftovers]))
+
+
 # Streams
 
 
@@ -286,6 +317,16 @@ def train_blend(spark: SparkSession, log: str, out: str, run_day: date, length:
 # Reports
 
 
+@command
+def show(spark: SparkSession, table: str, out: str | None = None) -> None:
+    """Print the first rows of any table's current content or, given --out, copy it there as plain Parquet."""
+    rows = open_table(spark, table)
+    if out is None:
+        rows.show(truncate=False)
+    else:
+        rows.write.parquet(out)
+
+
 @command
 def query(spark: SparkSession, name: str, data: str, out: str | None = None, run_time: datetime | None = None) -> None:
     """Run a ready-made query on a data folder; store its result or, without --out, print its first rows."""

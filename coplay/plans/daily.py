@@ -1,7 +1,7 @@
 """The recommendation runs: preferences, similarity, lists, store and metrics.
 
-A run keeps its tables under one folder (``preferences`` and ``store``). Each is replaced atomically
-and depends only on the input and the run time, so a stopped run can simply be started again.
+A run keeps its tables under one folder (``preferences``, ``store`` and, if it feeds one, ``index``).
+Each is replaced atomically, so a stopped run can simply be started again.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from coplay.operators.preferences import OPENS_SQUARED, Usage, as_triples, prefe
 from coplay.operators.recommend import KEPT_FRACTION, LIST_LENGTH, as_documents, best_fraction, best_unseen
 from coplay.operators.similarity import NEIGHBOURS, nearest_neighbours, similarity_matrix
 from coplay.plans.loads import store_preferences
+from coplay.sinks.index_sync import IndexSync, SearchIndex
 from coplay.sinks.store import RecommendationStore, retention_cutoff
 from coplay.sources.play_log import plays
 from coplay.sources.ratings import latest_ratings
@@ -70,20 +71,34 @@ class RunResult:
     # One row of totals, recall and precision.
     metrics: DataFrame
     # Why the store couldn't be written, if so.
-    store_error: Exception | None
+    store_error: Exception | None = None
+    # For a run that feeds an index: the changes due, and why they couldn't be sent, if so.
+    index_changes: DataFrame | None = None
+    index_error: Exception | None = None
     # For a run on ratings, the input rows that lacked an id or a finite pref.
     rejected_rows: int | None = None
 
 
-def run_daily(log: DataFrame, folder: str, run_time: datetime, settings: RunSettings = DAILY) -> RunResult:
-    """Recommend from the usage log, store the lists and measure them against the scoring preferences."""
+def run_daily(
+    log: DataFrame,
+    folder: str,
+    run_time: datetime,
+    settings: RunSettings = DAILY,
+    index: SearchIndex | None = None,
+    publish_as: str | None = None,
+) -> RunResult:
+    """Recommend from the usage log, store the lists and measure them against the scoring preferences.
+
+    Those preferences also become the catalog table ``publish_as``, and ``index`` gets the run's upserts
+    and expiries, if given. A failure of the store or the index is reported beside the metrics.
+    """
     model_usage, scoring_usage = _usage(log, as_utc(run_time).date(), settings)
     neighbours, table = concurrently(
         log.sparkSession,
         lambda: build_neighbours(preferences(model_usage, settings.scheme), settings),
-        lambda: store_preferences(scoring_usage, f"{folder}/preferences", settings.scheme),
+        lambda: store_preferences(scoring_usage, f"{folder}/preferences", settings.scheme, publish_as),
     )
-    return _deliver(table.narrowed(as_triples), neighbours, folder, run_time, settings)
+    return _deliver(table.narrowed(as_triples), neighbours, folder, run_time, settings, index)
 
 
 def run_on_ratings(raw: DataFrame, folder: str, run_time: datetime, settings: RunSettings = DAILY) -> RunResult:
@@ -134,18 +149,28 @@ def _audiences(prefs: Rows, measure: Measure) -> Audiences:
     return Audiences.of(prefs.drop("pref") if only_counts else prefs)
 
 
-def _deliver(prefs: Stage, neighbours: Stage, folder: str, run_time: datetime, settings: RunSettings) -> RunResult:
+def _deliver(
+    prefs: Stage,
+    neighbours: Stage,
+    folder: str,
+    run_time: datetime,
+    settings: RunSettings,
+    index: SearchIndex | None = None,
+) -> RunResult:
     spark = prefs.frame.sparkSession
     # Staged once, so that the rows stored are the rows measured.
     documents = as_documents(stage(make_lists(prefs, neighbours, settings)).frame, run_time)
 
-    def store() -> Exception | None:
+    def publish() -> dict:
+        store, cutoff = RecommendationStore(spark, f"{folder}/store"), settings.cutoff(as_utc(run_time).date())
+        sync, changes = index and IndexSync(spark, f"{folder}/index", index, run_time), None
         try:
-            RecommendationStore(spark, f"{folder}/store").upsert(documents, settings.cutoff(as_utc(run_time).date()))
+            changes = sync and sync.record(documents, store.read(), cutoff)
+            store.upsert(documents, cutoff)
         except (PySparkException, Py4JJavaError) as error:
             logger.error("the recommendations could not be stored in %s/store: %s", folder, error)
-            return error
-        return None
+            return {"index_changes": changes, "store_error": error}
+        return {"index_changes": changes, "index_error": sync and sync.send()}
 
     def measure() -> DataFrame:
         totals = precision_recall(documents, prefs.frame)
@@ -153,4 +178,5 @@ def _deliver(prefs: Stage, neighbours: Stage, folder: str, run_time: datetime, s
         logger.info("run metrics: %s", metrics.metrics)
         return metrics.frame
 
-    return RunResult(documents, *concurrently(spark, measure, store))
+    metrics, outcome = concurrently(spark, measure, publish)
+    return RunResult(documents, metrics, **outcome)

@@ -53,6 +53,10 @@ class Inputs:
     def stream(self, name: str) -> DataFrame:
         return read_stream(self.spark, f"{self.data_dir}/{name}.parquet", TABLES[name])
 
+    def personal_tables(self) -> dict[str, DataFrame]:
+        """The typed tables whose rows belong to users."""
+        return {name: self.table(name) for name in ("play_log", "user_ratings", "recomm_store", "recomm_batches")}
+
     def log(self) -> DataFrame:
         return self.table("play_log")
 

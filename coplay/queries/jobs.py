@@ -2,16 +2,32 @@
 
 from __future__ import annotations
 
+import uuid
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from coplay.files import scratch_folder
+from coplay.functions.days import day_literal, midnight
 from coplay.functions.measures import COSINE, LOG_LIKELIHOOD
 from coplay.operators.preferences import OPENS_SQUARED, PLAYTIME_OPENS
 from coplay.plans.backfill import backfill
 from coplay.plans.daily import RunSettings, run_daily, run_on_ratings, run_unseen
-from coplay.plans.loads import build_preference_table, conform_ratings, import_rating_lines, load_play_log
+from coplay.plans.erasure import erase_users, silent_users
+from coplay.plans.loads import (
+    append_to_catalog,
+    build_preference_table,
+    conform_ratings,
+    import_rating_lines,
+    load_play_log,
+)
 from coplay.queries.inputs import Inputs
+from coplay.sinks.index_sync import SearchIndex
 from coplay.sinks.store import RETENTION_DAYS, RecommendationStore
+from coplay.sources.play_log import arrived_before
+from coplay.sources.schemas import DAILY_USAGE
+from coplay.sources.tables import CATALOG_PREFIX, read_table
+from coplay.staging import checkpoint
 
 
 def daily_recommend_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,6 +53,37 @@ def daily_job_store_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read()
 
 
+def daily_job_index_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the daily run asks of a search index that mirrors a filled store: its own rows, and deletes of old ones."""
+    data, folder = Inputs(spark, data_dir), scratch_folder(spark, "daily")
+    RecommendationStore(spark, f"{folder}/store").load(data.table("recomm_store"))
+    settings = RunSettings(retention_days=RETENTION_DAYS)
+    result = run_daily(data.log(), folder, data.run_time, settings, SearchIndex("recommendations"))
+    if result.store_error is not None:
+        raise result.store_error
+    return result.index_changes
+
+
+def warehouse_daily_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the published preference table shows after yesterday's and today's run on a growing catalog log."""
+    data, folder = Inputs(spark, data_dir), scratch_folder(spark, "warehouse")
+    database, yesterday = f"coplay_{uuid.uuid4().hex}", data.run_time - timedelta(1)
+    log, preferences = f"{database}.play_log", f"{database}.preferences"
+
+    def run(arrivals: DataFrame, run_time: datetime) -> DataFrame:
+        append_to_catalog(arrivals, log)
+        run_daily(read_table(spark, CATALOG_PREFIX + log, DAILY_USAGE), folder, run_time, publish_as=preferences)
+        columns = ("onlyid", "packagename", "open_number", "open_number_total", "ugld")
+        return checkpoint(spark.table(preferences).select(day_literal(run_time.date()).alias("run_day"), *columns))
+
+    spark.sql(f"CREATE DATABASE {database} LOCATION '{folder}/database'")
+    try:
+        first = run(data.log().where(arrived_before(yesterday)), yesterday)
+        return first.union(run(data.log().where(~arrived_before(yesterday)), data.run_time))
+    finally:
+        spark.sql(f"DROP DATABASE {database} CASCADE")
+
+
 def loglikelihood_recommend_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily run's rows when neighbours are chosen by log-likelihood."""
     data, settings = Inputs(spark, data_dir), RunSettings(measure=LOG_LIKELIHOOD.name)
@@ -87,3 +134,10 @@ def ratings_text_import(spark: SparkSession, data_dir: str) -> DataFrame:
 def ratings_conform(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored table of each user's latest valid rating per game."""
     return conform_ratings(Inputs(spark, data_dir).table("user_ratings"), scratch_folder(spark, "ratings"))
+
+
+def user_erasure_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per table, the rows and users that go and stay when the devices that were silent for 30 days are erased."""
+    data = Inputs(spark, data_dir)
+    users = silent_users(data.log(), since=midnight(data.days_ago(30)))
+    return erase_users(users, data.personal_tables(), scratch_folder(spark, "erasure")).account

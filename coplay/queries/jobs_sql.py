@@ -68,3 +68,30 @@ SELECT line_id, verdict, NULL, NULL, NULL FROM checked WHERE verdict <> 'accepte
 CONFORMED_RATINGS = f"""
 SELECT userid, itemid, first(pref ORDER BY rated_at DESC, pref DESC) AS pref, count(*) AS versions
 FROM {sql.VALID_RATINGS} GROUP BY ALL"""
+
+INDEX_CHANGES = f"""
+WITH run AS MATERIALIZED (
+    SELECT * FROM ({DAILY_RECOMMENDATIONS})
+    QUALIFY row_number() OVER (PARTITION BY recommid ORDER BY pref DESC, userid) = 1)
+SELECT recommid, 'index' AS action, userid, itemid, pref, ts FROM run
+UNION ALL
+SELECT recommid, 'delete', NULL, NULL, NULL, NULL FROM recomm_store
+WHERE ts < 1541808000 AND recommid NOT IN (SELECT recommid FROM run)"""
+
+PUBLISHED_PREFERENCES = " UNION ALL ".join(
+    f"""SELECT DATE '{day}' AS run_day, onlyid, packagename, open_number, open_number_total, ugld
+    FROM {sql.preference_table(f"day >= DATE '{day}' - 10 AND {arrived}")}"""
+    for day, arrived in (("2018-12-09", "uploaded_at < TIMESTAMP '2018-12-09 06:00:00'"), ("2018-12-10", "true"))
+)
+
+_SILENT_USERS = """(
+SELECT onlyid AS silent FROM play_log GROUP BY onlyid HAVING max(uploaded_at) < TIMESTAMP '2018-11-10')"""
+
+_USER_COLUMNS = {"play_log": "onlyid", "user_ratings": "userid", "recomm_store": "userid", "recomm_batches": "userid"}
+
+ERASED_AND_KEPT = " UNION ALL ".join(
+    f"""SELECT '{table}' AS table_name, count(silent) AS rows_removed, count(*) - count(silent) AS rows_kept,
+           count(DISTINCT silent) AS users_removed, count(DISTINCT {user}) - count(DISTINCT silent) AS users_kept
+    FROM {table} LEFT JOIN {_SILENT_USERS} ON {user} = silent"""
+    for table, user in _USER_COLUMNS.items()
+)

@@ -16,7 +16,7 @@ from urllib.error import HTTPError
 from urllib.request import Request, urlopen
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coplay import files
@@ -33,6 +33,10 @@ REPORT = schema_of(recommid=STRING, ts=BIGINT, outcome=STRING, reason=STRING)
 FIELD_TYPES = {"recommid": "keyword", "userid": "keyword", "itemid": "keyword", "pref": "double", "ts": "long"}
 INDEX_DEFINITION = json.dumps({"mappings": {"properties": {key: {"type": kind} for key, kind in FIELD_TYPES.items()}}})
 
+# The two actions of a request, and the reason given for one that the index never found time for.
+INDEX, DELETE = "index", "delete"
+BUSY = "index_busy"
+
 # The protocol's limit on the size of a document id.
 _MOST_ID_BYTES = 512
 
@@ -61,6 +65,10 @@ class HttpIndex:
     first_pause: float = 0.5
     request: Callable[[str, str, str, Mapping[str, str]], tuple[int, str]] = http_request
 
+    @classmethod
+    def at(cls, url: str, authorization: str | None = None) -> HttpIndex:
+        return cls(url, {} if authorization is None else {"Authorization": authorization})
+
     def deliver(self, documents: DataFrame) -> DataFrame:
         status, text = self._call("PUT", self.url, INDEX_DEFINITION, "application/json")
         if status != HTTPStatus.OK and "resource_already_exists" not in text:
@@ -83,13 +91,15 @@ class HttpIndex:
             body = "".join(f"{documents[index]}\n" for index in waiting)
             status, text = self._call("POST", f"{self.url}/_bulk", body, "application/x-ndjson")
             if status == HTTPStatus.OK:
-                answers = zip(waiting, (item["index"] for item in json.loads(text)["items"]), strict=True)
-                results |= {index: _outcome(answer) for index, answer in answers if not _is_transient(answer["status"])}
+                for index, item in zip(waiting, json.loads(text)["items"], strict=True):
+                    ((action, answer),) = item.items()
+                    if not _is_transient(answer["status"]):
+                        results[index] = _outcome(action, answer)
             if len(results) == len(documents) or not (status == HTTPStatus.OK or _is_transient(status)):
                 break
         if status != HTTPStatus.OK:
             raise OSError(f"bulk request failed: HTTP {status} {text}")
-        return [results.get(index, ("failed", "index_busy")) for index in range(len(documents))]
+        return [results.get(index, ("failed", BUSY)) for index in range(len(documents))]
 
     def _call(self, method: str, url: str, body: str, content_type: str) -> tuple[int, str]:
         try:
@@ -98,10 +108,12 @@ class HttpIndex:
             return HTTPStatus.SERVICE_UNAVAILABLE, str(error)
 
 
-def _outcome(answer: Mapping) -> tuple[str, str | None]:
+def _outcome(action: str, answer: Mapping) -> tuple[str, str | None]:
     if answer["status"] == HTTPStatus.CONFLICT:
         return "stale", None
-    return ("failed", answer["error"]["type"]) if "error" in answer else ("indexed", None)
+    if "error" in answer:
+        return "failed", answer["error"]["type"]
+    return {INDEX: "indexed", DELETE: "deleted"}[action], None
 
 
 @dataclass(frozen=True)
@@ -115,7 +127,7 @@ class BulkFiles:
         if not files.is_file(spark, f"{self.path}/index.json"):
             files.create_file(spark, f"{self.path}/index.json", INDEX_DEFINITION)
         SnapshotTable(spark, f"{self.path}/requests", schema_of(value=STRING), "text").replace(documents)
-        return documents.select("recommid", "ts", F.lit("written"), F.lit(None).cast("string")).toDF(*REPORT.names)
+        return with_outcome(documents, "written", F.lit(None))
 
 
 def export_to_index(rows: DataFrame, index: HttpIndex | BulkFiles, report_path: str) -> DataFrame:
@@ -124,21 +136,37 @@ def export_to_index(rows: DataFrame, index: HttpIndex | BulkFiles, report_path:
     Rows that no index would take fail with a ``reason`` without being sent.
     """
     newest = top_k(rows, ["recommid"], [F.desc("ts"), F.desc("pref"), "userid", "itemid"], 1)
+    requests = bulk_requests(newest.withColumn("action", F.lit(INDEX)))
+    outcomes = index.deliver(requests.where(F.col("reason").isNull()))
+    return store_report(requests, outcomes, SnapshotTable(rows.sparkSession, report_path, REPORT))
+
+
+def bulk_requests(changes: DataFrame, index_name: str | None = None) -> DataFrame:
+    """For recommendations with an ``action``: recommid, ts, the request as ``value``, and any ``reason`` against it."""
     target = F.struct(
-        F.col("recommid").alias("_id"), F.col("ts").alias("version"), F.lit("external_gte").alias("version_type")
+        F.lit(index_name).cast("string").alias("_index"),
+        F.col("recommid").alias("_id"),
+        F.col("ts").alias("version"),
+        F.lit("external_gte").alias("version_type"),
     )
-    request = F.concat_ws("\n", F.to_json(F.struct(target.alias("index"))), F.to_json(F.struct(RECOMMENDATIONS.names)))
+    has_document = F.col("action") == INDEX
+    head = F.to_json(F.create_map("action", target), {"ignoreNullFields": "true"})
+    request = F.concat_ws("\n", head, F.when(has_document, F.to_json(F.struct(RECOMMENDATIONS.names))))
     reason = (
         F.when(~F.octet_length("recommid").between(1, _MOST_ID_BYTES), "bad_key")
-        .when(F.col("userid").isNull() | F.col("itemid").isNull(), "missing_id")
+        .when(has_document & (F.col("userid").isNull() | F.col("itemid").isNull()), "missing_id")
         .when(~is_finite("pref"), "non_finite_pref")
     )
-    documents = stage(newest.select("recommid", "ts", request.alias("value"), reason.alias("reason"))).frame
-    fit = F.col("reason").isNull()
-    outcomes = index.deliver(documents.where(fit).drop("reason")).union(
-        documents.where(~fit).select("recommid", "ts", F.lit("failed"), "reason")
-    )
-    table = SnapshotTable(rows.sparkSession, report_path, REPORT)
-    report = stage(outcomes, table.replace, failed=F.count_if(F.col("outcome") == "failed"))
-    logger.info("exported %d documents, of which %d failed", report.rows, report.metrics["failed"])
+    return stage(changes.select("recommid", "ts", request.alias("value"), reason.alias("reason"))).frame
+
+
+def with_outcome(requests: DataFrame, outcome: str, reason: Column) -> DataFrame:
+    return requests.select("recommid", "ts", F.lit(outcome), reason.cast("string")).toDF(*REPORT.names)
+
+
+def store_report(requests: DataFrame, outcomes: DataFrame, table: SnapshotTable) -> DataFrame:
+    """Store and return the ``outcomes`` of the delivered requests, together with the requests that were unfit."""
+    unfit = with_outcome(requests.where(F.col("reason").isNotNull()), "failed", F.col("reason"))
+    report = stage(outcomes.union(unfit), table.replace, failed=F.count_if(F.col("outcome") == "failed"))
+    logger.info("%d of %d requests to the index failed", report.metrics["failed"], report.rows)
     return report.frame

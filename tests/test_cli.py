@@ -4,29 +4,29 @@ import pytest
 
 from coplay.cli import build_parser, main
 from coplay.commands import COMMANDS
-from coplay.queries import jobs_sql, store_sql
+from coplay.queries import jobs_sql, store_sql, streams_sql
 from coplay.queries.inputs import DEFAULT_RUN_TIME, RUN_TIME_SETTING
 from coplay.sinks.store import RecommendationStore
 from coplay.sinks.text_table import TextTable
 from coplay.sources.tables import open_table
-from tests.support import rows, run_sql, settings
+from tests.support import assert_same_table, rows, run_sql, settings
 
 # Commands with the input tables and the other options that they are given, and a table that they must fill.
 LOG, RATINGS, SENT = {"log": "play_log"}, {"ratings": "user_ratings"}, {"rows": "recomm_batches"}
 WIRING = {
     "unseen": (LOG, {"run_day": "2018-12-10", "length": 2}, "store"),
     "backfill": (LOG, {"first_day": "2018-12-09", "last_day": "2018-12-09"}, "."),
-    "preferences": (LOG, {"first_day": "2018-12-01", "scheme": "playtime_opens", "view": "levels"}, "."),
+    "preferences": (LOG, {"first_day": "2018-11-10", "scheme": "playtime_opens", "publish_as": "levels"}, "."),
     "import-ratings": ({"lines": "rating_lines"}, {}, "ratings"),
     "conform-ratings": (RATINGS, {}, "ratings"),
     "roll-counts": (LOG, {"run_day": "2018-12-10"}, "pairs"),
     "export-index": (SENT, {}, "report"),
     "stream-ingest": (LOG, {}, "records"),
-    "stream-preferences": (LOG, {"first_day": "2018-12-01"}, "preferences"),
-    "stream-counts": (LOG, {"first_day": "2018-12-01"}, "pairs"),
+    "stream-preferences": (LOG, {"first_day": "2018-11-30"}, "preferences"),
+    "stream-counts": (LOG, {"first_day": "2018-10-11"}, "pairs"),
     "stream-lists": (LOG, {"run_day": "2018-12-10"}, "lists"),
     "stream-suggestions": (RATINGS | {"links": "related_games"}, {}, "lists"),
-    "stream-charts": (LOG, {"first_day": "2018-12-01", "last_day": "2018-12-02"}, "charts"),
+    "stream-charts": (LOG, {"first_day": "2018-09-20", "last_day": "2018-12-09"}, "charts"),
     "stream-store": (SENT, {"run_day": "2018-12-10"}, "store"),
     "stream-uptake": (SENT | LOG, {}, "matches"),
     "train-factors": (LOG, {"split_day": "2018-11-30"}, "result"),
@@ -37,6 +37,19 @@ WIRING = {
     "train-blend": (LOG, {"run_day": "2018-12-10"}, "result"),
 }
 
+# What that table must then hold, where SQL can say it.
+CONTENTS = {
+    "preferences": jobs_sql.PLAYTIME_OPENS_PREFERENCES,
+    "conform-ratings": jobs_sql.CONFORMED_RATINGS,
+    "export-index": store_sql.EXPORT_OUTCOMES,
+    "stream-preferences": streams_sql.CURRENT_PREFERENCES,
+    "stream-counts": f"SELECT * EXCLUDE (similarity) FROM ({streams_sql.PAIR_COUNTS})",
+    "stream-suggestions": streams_sql.CURRENT_SUGGESTIONS,
+    "stream-charts": streams_sql.CHARTS,
+    "stream-lists": f"SELECT userid, itemid, pref FROM ({jobs_sql.DAILY_RECOMMENDATIONS})",
+    "stream-uptake": streams_sql.UPTAKE_MATCHES,
+}
+
 
 def run(command, **options):
     main([command, *(f"--{name.replace('_', '-')}={value}" for name, value in options.items())])
@@ -52,7 +65,9 @@ def test_every_command_explains_itself(command, capsys):
 def test_load_recommend_export_and_expire(spark, small_dir, tmp_path, capsys):
     store = f"{tmp_path}/run/store"
     run("load-log", log=f"{small_dir}/play_log.parquet", out=f"{tmp_path}/log")
-    run("daily", log=f"{tmp_path}/log/plays", out=f"{tmp_path}/run", run_time="2018-12-10T07:00+01:00")
+    sinks = {"index": "lists", "publish_as": "nightly_levels"}
+    run("daily", log=f"{tmp_path}/log/plays", out=f"{tmp_path}/run", run_time="2018-12-10T07:00+01:00", **sinks)
+    assert any(tmp_path.glob("run/index/bulk/**/*.txt")) and not spark.table("nightly_levels").isEmpty()
     assert "precision_rate" in capsys.readouterr().out
     expected = rows(run_sql(jobs_sql.DAILY_RECOMMENDATIONS, small_dir))
     assert rows(RecommendationStore(spark, store).read()) == expected
@@ -69,7 +84,17 @@ def test_load_recommend_export_and_expire(spark, small_dir, tmp_path, capsys):
 def test_a_command_fills_its_table(spark, small_dir, tmp_path, command):
     tables, options, filled = WIRING[command]
     run(command, out=tmp_path, **options, **{key: f"{small_dir}/{name}.parquet" for key, name in tables.items()})
-    assert not open_table(spark, str(tmp_path / filled)).isEmpty()
+    found = open_table(spark, str(tmp_path / filled)).toArrow()
+    assert found.num_rows
+    if command in CONTENTS:
+        assert_same_table(found, run_sql(CONTENTS[command], small_dir))
+
+
+def test_erase_the_users_of_a_table_and_copy_out_what_is_left(spark, small_dir, tmp_path, capsys):
+    run("erase", users=f"{small_dir}/user_ratings.parquet", data=small_dir, out=tmp_path / "kept")
+    assert "users_removed" in capsys.readouterr().out
+    run("show", table=tmp_path / "kept/user_ratings", out=tmp_path / "copy")
+    assert set(rows(spark.read.parquet(f"{tmp_path}/copy"), "userid")) == {(None,)}
 
 
 def test_merge_into_a_snapshot_and_export_the_store_as_text(spark, small_dir, tmp_path):
