@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from coplay.functions.days import midnight
+from coplay.operators.diversity import diversified
 from coplay.operators.lists import best_audience, predict_from_neighbours, with_popular_fallback, with_reasons
 from coplay.operators.profiles import history_ends
 from coplay.operators.recommend import LIST_LENGTH, all_scores, as_documents, as_published, best_fraction, best_unseen
 from coplay.operators.similarity import strongest_links
 from coplay.queries.inputs import Inputs
+from coplay.sources.offers import current_scores
 from coplay.sources.play_log import plays
 from coplay.sources.ratings import split_ratings
 
@@ -45,6 +47,12 @@ def recommendation_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_reasons(data.ratings(), data.links())
 
 
+def diversified_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eight of each user's unexpired stored games, chosen so that no one series fills the list."""
+    data = Inputs(spark, data_dir)
+    return diversified(current_scores(data.table("recomm_store"), data.cutoff), data.links())
+
+
 def audience_per_game(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hundred users to whom each game is best promoted."""
     data = Inputs(spark, data_dir)

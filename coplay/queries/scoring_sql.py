@@ -54,3 +54,32 @@ SELECT userid, len(history)::INT AS games, history[1:8] AS first_games,
 FROM (
     SELECT userid, list(itemid ORDER BY discovered, itemid) AS history
     FROM (SELECT userid, itemid, min(day) AS discovered FROM {sql.plays()} GROUP BY ALL) GROUP BY ALL)"""
+
+
+def _next_place(place: int) -> str:
+    redundancy = "coalesce(max(similarity), 0)"
+    return f"""
+placed{place} AS MATERIALIZED (
+    SELECT * FROM placed{place - 1}
+    UNION ALL (
+    SELECT c.userid, c.itemid, {place}, c.pref, {redundancy}, relevance - {redundancy}
+    FROM (SELECT * FROM candidates ANTI JOIN placed{place - 1} USING (userid, itemid)) c
+    LEFT JOIN placed{place - 1} p ON p.userid = c.userid
+    LEFT JOIN close ON itemid1 = c.itemid AND itemid2 = p.itemid
+    GROUP BY c.userid, c.itemid, c.pref, relevance
+    QUALIFY row_number() OVER (PARTITION BY c.userid ORDER BY relevance - {redundancy} DESC, c.itemid) = 1))"""
+
+
+DIVERSIFIED_LISTS = f"""
+WITH candidates AS MATERIALIZED (
+    SELECT userid, itemid, pref, coalesce(pref / nullif(max(abs(pref)) OVER (PARTITION BY userid), 0), 0) AS relevance
+    FROM (
+        SELECT * FROM recomm_store
+        WHERE userid IS NOT NULL AND itemid IS NOT NULL AND isfinite(pref) AND ts >= 1541808000
+        QUALIFY row_number() OVER (PARTITION BY userid, itemid ORDER BY ts DESC, pref DESC) = 1)),
+close AS MATERIALIZED (
+    SELECT * FROM (SELECT * FROM {sql.LINKS} UNION ALL SELECT itemid2, itemid1, similarity FROM {sql.LINKS})
+    WHERE similarity > 0),
+placed0 AS (SELECT userid, itemid, 0 AS place, pref, pref AS redundancy, pref AS gain FROM candidates WHERE false),
+{",".join(map(_next_place, range(1, 9)))}
+SELECT * FROM placed8"""

@@ -14,6 +14,7 @@ from coplay.operators.pairs import Audiences
 from coplay.operators.preferences import Usage, most_played, preferences
 from coplay.operators.profiles import heaviest_users, rating_statistics
 from coplay.operators.rules import association_rules
+from coplay.operators.sequels import next_games
 from coplay.operators.similarity import nearest_neighbours, neighbours_by_name, significant_pairs, similarity_matrix
 from coplay.plans.daily import DAILY
 from coplay.plans.rolling import RollingPairCounts
@@ -96,3 +97,8 @@ def game_association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Inputs(spark, data_dir)
     audiences = Audiences.of(played_games(data.log(), data.model_window))
     return association_rules(audiences, support=max(5, audiences.population / 500), confidence=0.25)
+
+
+def next_game_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each game, the eight that its players most typically take up within the next ten days."""
+    return next_games(plays(Inputs(spark, data_dir).log()), within_days=10)

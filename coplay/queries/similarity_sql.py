@@ -79,3 +79,15 @@ rules AS (
 SELECT rules.*, rules.support / a.support AS confidence, confidence * (SELECT n FROM population) / c.support AS lift
 FROM rules JOIN frequent a ON a.games = antecedent JOIN frequent c ON c.games = [consequent]
 WHERE rules.support / a.support >= 0.25"""
+
+_FOLLOWED = """(
+SELECT a.itemid AS itemid1, b.itemid AS itemid2, count(*) AS followers,
+       count(*) / sqrt(a.users * b.users) AS strength, avg(b.day - a.day) AS mean_gap_days
+FROM starts a JOIN starts b ON a.userid = b.userid AND b.day - a.day BETWEEN 1 AND 10
+GROUP BY a.itemid, b.itemid, a.users, b.users)"""
+
+GAMES_TAKEN_UP_NEXT = f"""
+WITH starts AS MATERIALIZED (
+    SELECT userid, itemid, min(day) AS day, count(*) OVER (PARTITION BY itemid) AS users
+    FROM {sql.plays()} GROUP BY userid, itemid)
+SELECT * FROM {sql.neighbours(_FOLLOWED, strength="strength")}"""

@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from coplay.functions.numbers import is_finite
 from coplay.operators.store_audit import CHANGES, changes_between
 from coplay.sinks.tables import SnapshotTable
-from coplay.sources.offers import identified
+from coplay.sources.offers import current_scores
 from coplay.sources.schemas import BIGINT, DOUBLE, STRING, schema_of
 
 USER_DOCUMENTS = schema_of(userid=STRING, itemids=ArrayType(STRING), prefs=ArrayType(DOUBLE), last_ts=BIGINT)
@@ -21,16 +20,11 @@ def user_documents(stored: DataFrame, cutoff: int) -> DataFrame:
     Of a game held under several keys the newest row counts. That is settled before lists are
     gathered, so no list is longer than the catalogue.
     """
-    newest = (
-        identified(stored)
-        .where(is_finite("pref") & (F.col("ts") >= cutoff))
-        .groupBy("userid", "itemid")
-        .agg(F.max(F.struct("ts", "pref")).alias("row"))
-    )
-    entry = F.struct((-F.col("row.pref")).alias("order"), "itemid", "row.pref")
+    entry = F.struct((-F.col("pref")).alias("order"), "itemid", "pref")
     return (
-        newest.groupBy("userid")
-        .agg(F.sort_array(F.collect_list(entry)).alias("list"), F.max("row.ts").alias("last_ts"))
+        current_scores(stored, cutoff)
+        .groupBy("userid")
+        .agg(F.sort_array(F.collect_list(entry)).alias("list"), F.max("ts").alias("last_ts"))
         .select("userid", F.col("list.itemid").alias("itemids"), F.col("list.pref").alias("prefs"), "last_ts")
     )
 

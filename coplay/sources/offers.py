@@ -39,3 +39,14 @@ def scores_before(rows: DataFrame, day: date) -> DataFrame:
         .groupBy("userid", "itemid")
         .agg(F.max("pref").alias("pref"))
     )
+
+
+def current_scores(stored: DataFrame, cutoff: int) -> DataFrame:
+    """Per userid and itemid the ts and pref of the newest row from ``cutoff`` on that has a finite pref."""
+    return (
+        identified(stored)
+        .where(is_finite("pref") & (F.col("ts") >= cutoff))
+        .groupBy("userid", "itemid")
+        .agg(F.max(F.struct("ts", "pref")).alias("row"))
+        .select("userid", "itemid", "row.*")
+    )

@@ -26,6 +26,8 @@ STATEMENTS = {
     jobs.daily_recommend_job: jobs_sql.DAILY_RECOMMENDATIONS,
     jobs.daily_job_metrics: jobs_sql.DAILY_METRICS,
     jobs.daily_job_store_refresh: jobs_sql.REFRESHED_STORE,
+    jobs.daily_job_index_sync: jobs_sql.INDEX_CHANGES,
+    jobs.warehouse_daily_job: jobs_sql.PUBLISHED_PREFERENCES,
     jobs.loglikelihood_recommend_job: jobs_sql.LOG_LIKELIHOOD_RECOMMENDATIONS,
     jobs.unseen_recommend_job: jobs_sql.UNSEEN_RECOMMENDATIONS,
     jobs.ratings_recommend_job: jobs_sql.RATING_RECOMMENDATIONS,
@@ -35,6 +37,7 @@ STATEMENTS = {
     jobs.play_log_load: jobs_sql.LOG_VERDICT_COUNTS,
     jobs.ratings_text_import: jobs_sql.PARSED_RATING_LINES,
     jobs.ratings_conform: jobs_sql.CONFORMED_RATINGS,
+    jobs.user_erasure_job: jobs_sql.ERASED_AND_KEPT,
     store.store_upsert: store_sql.MERGED_STORE,
     store.store_retention: store_sql.UNEXPIRED_ROWS,
     store.store_change_feed: store_sql.STORE_CHANGES,
@@ -54,11 +57,13 @@ STATEMENTS = {
     similarity.heavy_user_pair_load: similarity_sql.HEAVIEST_USERS,
     similarity.purchase_neighbours: similarity_sql.PART_NEIGHBOURS,
     similarity.game_association_rules: similarity_sql.ASSOCIATION_RULES,
+    similarity.next_game_transitions: similarity_sql.GAMES_TAKEN_UP_NEXT,
     scoring.candidate_scores: scoring_sql.CANDIDATE_SCORES,
     scoring.recommend_top_half: scoring_sql.TOP_HALF,
     scoring.recommend_unseen_top_n: scoring_sql.BEST_UNRATED,
     scoring.recommend_with_fallback: scoring_sql.LISTS_WITH_FALLBACK,
     scoring.recommendation_reasons: scoring_sql.REASONS,
+    scoring.diversified_lists: scoring_sql.DIVERSIFIED_LISTS,
     scoring.audience_per_game: scoring_sql.BEST_AUDIENCES,
     scoring.neighbour_rating_prediction: scoring_sql.NEIGHBOUR_PREDICTIONS,
     scoring.history_head_tail: scoring_sql.HISTORY_ENDS,
