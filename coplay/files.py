@@ -65,6 +65,14 @@ def create_file(spark: SparkSession, path: str, text: str = "", replace: bool =
         stream.close()
 
 
+def change_suffix(spark: SparkSession, own_folder: str, old: str, new: str) -> None:
+    """Give the files that Spark just wrote to ``own_folder`` the suffix by which their readers know them."""
+    file_system, location = _resolve(spark, own_folder)
+    for path in (status.getPath() for status in file_system.listStatus(location)):
+        if (name := path.getName()).endswith(old):
+            file_system.rename(path, spark._jvm.org.apache.hadoop.fs.Path(location, name.removesuffix(old) + new))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach.
 
