@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass, replace
 
 import numpy as np
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coplay.batches import Columns
@@ -28,79 +29,97 @@ PROSE_BANDS = (
 )
 
 _WORD_COLUMNS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
-_COMPRESSION_COLUMNS = (
-    "n_bytes long, ratio double, least_ratio double, greatest_ratio double, "
-    "n_chunks long, n_repetitive_chunks long, n_incompressible_chunks long"
-)
+_COMPRESSION_COLUMNS = "n_bytes long, ratio double, chunk_bytes long, chunk_ratios array<float>"
+
+# A quartile of a normal distribution lies this many standard deviations from its median.
+_QUARTILE = 0.6745
 
 
 @dataclass(frozen=True)
 class QualityRules:
     """What a document has to meet."""
 
-    # Between two lengths the limits are interpolated on a logarithmic scale; beyond the last they stay.
-    bands: tuple[tuple[int, float, float], ...] = PROSE_BANDS
-    zstandard_level: int = 3
-    chunk_bytes: int = 1024
-    # The greatest share of a text's chunks that may lie outside the band.
+    # Between two lengths the limits are interpolated on a logarithmic scale; beyond the ends they stay.
+    bands: tuple[tuple[float, float, float], ...] = PROSE_BANDS
+    # The greatest share of a text's chunks that may lie outside their band.
     stray_chunks: float = 0.3
     least_words: int = 50
     most_repeated_percent: int = 50
 
-    def band(self, n_bytes) -> tuple[np.ndarray, np.ndarray]:
-        """The least and greatest ratio allowed at the given lengths."""
-        lengths, least, greatest = np.array(self.bands).T
-        at = np.log2(np.maximum(n_bytes, 1))
-        return np.interp(at, np.log2(lengths), least), np.interp(at, np.log2(lengths), greatest)
+    def band(self, length: str) -> list[Column]:
+        """The least and the greatest ratio allowed at the number of bytes in the column ``length``."""
+        lengths, *limits = np.array(self.bands, float).T
+        knots = np.log2(lengths).tolist()
+        # Each stretch between two lengths adds its change of the limit, as far as the text reaches into it.
+        reached = [f"least(greatest(log2({length}) - {a}D, 0) / {b - a}D, 1)" for a, b in zip(knots, knots[1:])]
+        steps = ([f"{limit[0]}D", *map("{}D * {}".format, np.diff(limit), reached)] for limit in limits)
+        return [F.expr(" + ".join(terms)) for terms in steps]
 
 
-def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules(), text: str = "text") -> DataFrame:
-    """``docs`` with word statistics, compression ratios, the verdict ``kept`` and the ``reason`` for a rejection.
+def measure_quality(docs: DataFrame, level: int = 3, chunk_bytes: int = 1024, text: str = "text") -> DataFrame:
+    """``docs`` with word statistics, the ``ratio`` of compressed to plain size, and the ``chunk_ratios``.
 
-    A text is compressed whole, which shows repetition over any distance, and in fixed chunks, which
-    shows parts of noise and of repetition that would cancel out. ``base_failed`` marks texts that
-    already fail on their words: too few, or too many in three-word windows that occur again.
+    Zstandard compresses a text whole, which shows repetition over any distance, and in fixed chunks,
+    which shows parts of noise and of repetition that would cancel out. A text within one chunk has none.
 
-    Null and empty texts have counts of zero and a null ratio, and fail as ``too_short``. Every row
-    is judged alone and in full, however long; input columns named like an output are replaced.
+    Null and empty texts have counts of zero and a null ratio. Every row is measured alone and in full,
+    however long; input columns named like an output are replaced.
     """
-    measured = with_measures(
+    return with_measures(
         docs,
         text,
         f"{_WORD_COLUMNS}, {_COMPRESSION_COLUMNS}",
-        lambda texts: [*_word_statistics(texts), *_compression(texts, rules)],
+        lambda texts: [*_word_statistics(texts), *_compression(texts, level, chunk_bytes)],
     )
+
+
+def judge_quality(measured: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
+    """The rows of :func:`measure_quality` with the verdict ``kept`` and the ``reason`` for a rejection.
+
+    ``base_failed`` marks texts that already fail on their words: too few, as null and empty texts
+    have, or too many in three-word windows that occur again. A ratio right on a limit passes.
+    """
     too_short = F.col("n_words") < rules.least_words
     repeated = 100 * F.col("n_repeat_words") > rules.most_repeated_percent * F.col("n_words")
-    stray = F.col("n_repetitive_chunks") + F.col("n_incompressible_chunks")
+    (least, greatest), chunk_band = rules.band("n_bytes"), rules.band("chunk_bytes")
+    stray = F.size(F.filter("chunk_ratios", lambda ratio: ~ratio.between(*chunk_band)))
     reason = (
         F.when(too_short, "too_short")
         .when(repeated, "repeated_words")
-        .when(F.col("ratio") < F.col("least_ratio"), "repetitive")
-        .when(F.col("ratio") > F.col("greatest_ratio"), "incompressible")
-        .when(stray > rules.stray_chunks * F.col("n_chunks"), "stray_chunks")
+        .when(F.col("ratio") < least, "repetitive")
+        .when(F.col("ratio") > greatest, "incompressible")
+        .when(stray > rules.stray_chunks * F.size("chunk_ratios"), "stray_chunks")
     )
-    return measured.withColumns({"base_failed": too_short | repeated, "kept": reason.isNull(), "reason": reason})
+    judged = measured.withColumns({"base_failed": too_short | repeated, "reason": reason})
+    return judged.withColumn("kept", F.col("reason").isNull())
 
 
 def fit_bands(
-    trusted: DataFrame,
+    measured: DataFrame,
     rules: QualityRules = QualityRules(),
-    tail: float = 0.005,
-    slack: float = 0.15,
-    text: str = "text",
+    deviations: float = 5.0,
+    least_slack: float = 0.08,
+    least_lengths: int = 30,
 ) -> QualityRules:
-    """``rules`` with bands for another kind of text, such as source code or a script of many bytes per letter.
+    """``rules`` with bands around what is usual in all the ``measured`` texts, for each half octave of length.
 
-    For each power of two in length, the band spans the ratios of all ``trusted`` texts but ``tail``
-    at either end, widened by the share ``slack``. Without any text the bands stay as they are.
+    In logarithms, a band reaches ``deviations`` robust standard deviations, and at least ``least_slack``,
+    below the median ratio. It reaches twice as far above, as names and numbers make good text less
+    compressible. Every exact length has one vote, so a flood of copies can't narrow a band. Where
+    fewer than ``least_lengths`` vote, the given bands stay.
     """
-    ratios = judge_quality(trusted.select(text), rules, text).where(F.col("ratio").isNotNull())
-    # Rounded ratios take few values, which bounds the state of the exact percentile.
-    ends = F.percentile(F.round("ratio", 3), [tail, 1 - tail])
-    found = sorted(ratios.groupBy(F.round(F.log2("n_bytes")).cast("int")).agg(ends).collect())
-    bands = tuple((1 << power, least * (1 - slack), greatest * (1 + slack)) for power, (least, greatest) in found)
-    return replace(rules, bands=bands or rules.bands)
+    cells = measured.where(F.col("ratio").isNotNull()).groupBy("n_bytes", F.round(F.log("ratio"), 3).alias("log_ratio"))
+    vote = F.col("count") / F.sum("count").over(Window.partitionBy("n_bytes"))
+    classes = cells.count().withColumn("vote", vote).groupBy(F.round(2 * F.log2("n_bytes")))
+    quartiles = F.percentile("log_ratio", [0.25, 0.5, 0.75], F.ceil(F.col("vote") * 1e6))
+    fitted = []
+    for half_octave, votes, (lower, median, upper) in sorted(classes.agg(F.sum("vote"), quartiles).collect()):
+        if round(votes) >= least_lengths:
+            # Junk widens one side, so the narrower one tells the spread of good text.
+            slack = max(deviations * min(median - lower, upper - median) / _QUARTILE, least_slack)
+            fitted.append((2 ** (half_octave / 2), math.exp(median - slack), math.exp(median + 2 * slack)))
+    distant = [band for band in rules.bands if all(not 0.5 <= band[0] / length <= 2 for length, *_ in fitted)]
+    return replace(rules, bands=tuple(sorted(fitted + distant)))
 
 
 def _word_statistics(texts: Texts) -> Columns:
@@ -132,18 +151,14 @@ def _repeated_words(texts: Texts, words: Runs) -> np.ndarray:
     return np.bincount(words.owner[covered], minlength=len(texts))
 
 
-def _compression(texts: Texts, rules: QualityRules) -> Columns:
-    compress = zstandard.ZstdCompressor(level=rules.zstandard_level).compress
-    size = rules.chunk_bytes
-    least, greatest = (limit * size for limit in rules.band(size))
+def _compression(texts: Texts, level: int, size: int) -> Columns:
+    compress = zstandard.ZstdCompressor(level=level).compress
 
-    def chunk_counts(value: bytes) -> tuple[int, int, int]:
+    def chunk_ratios(value: bytes) -> list[float]:
         # The last chunk ends with the text and overlaps the one before, so all are held to the same band.
         last = len(value) - size
         starts = [*range(0, last, size), last] if last > 0 else []
-        packed = [len(compress(value[start : start + size])) for start in starts]
-        return len(packed), sum(length < least for length in packed), sum(length > greatest for length in packed)
+        return [len(compress(value[start : start + size])) / size for start in starts]
 
-    n_bytes = np.diff(texts.bounds) - 1
     ratios = [len(compress(value)) / len(value) if value else None for value in texts.values]
-    return [n_bytes, ratios, *rules.band(n_bytes), *zip(*map(chunk_counts, texts.values))]
+    return [np.diff(texts.bounds) - 1, ratios, [size] * len(texts), list(map(chunk_ratios, texts.values))]

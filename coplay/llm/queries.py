@@ -15,7 +15,7 @@ from coplay.llm.importance import ImportanceModel, resample
 from coplay.llm.language_id import identify_language, train_languages
 from coplay.llm.license_scan import LicenseIndex, find_licenses
 from coplay.llm.mixing import Inventory, Mix, plan_mix
-from coplay.llm.quality_rules import judge_quality
+from coplay.llm.quality_rules import fit_bands, judge_quality, measure_quality
 from coplay.llm.sampling import bounded_sample
 from coplay.llm.secret_samples import bootstrap_samples
 from coplay.llm.secret_scan import RANDOM, SHAPES, RandomnessModel, find_secrets
@@ -68,8 +68,10 @@ def with_token_digests(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 
 def compression_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's word statistics and compression ratio, and whether the quality rules keep it."""
-    judged = judge_quality(read_corpus_table(spark, data_dir, "documents"))
+    """Every document's word statistics and compression ratio, and whether bands fitted to the corpus keep it."""
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    measured = stage(measure_quality(docs).drop("text")).frame
+    judged = judge_quality(measured, fit_bands(measured))
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     return judged.select("doc_id", *counts, "base_failed", "kept", "reason", "ratio")
 

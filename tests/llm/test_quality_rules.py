@@ -7,7 +7,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from coplay.llm.quality_rules import QualityRules, fit_bands, judge_quality
+from coplay.llm.quality_rules import QualityRules, fit_bands, judge_quality, measure_quality
 from coplay.llm.queries import compression_quality
 from tests.llm.corpus import ODD_TEXTS, documents, given_rows, given_texts, in_order, prose, write_documents
 
@@ -49,7 +49,7 @@ def test_each_rule_names_its_reason(spark):
         # The halves cancel out in the ratio of the whole.
         f"{counting} {noise(330)}": "stray_chunks",
     }
-    rows = in_order(judge_quality(documents(spark, cases)))
+    rows = in_order(judge_quality(measure_quality(documents(spark, cases))))
     assert [row.reason for row in rows] == list(cases.values())
     assert [row.kept for row in rows] == [reason is None for reason in cases.values()]
 
@@ -58,15 +58,33 @@ def test_documents_labelled_good_pass_the_bands(spark, medium_dir):
     good = {row["doc_id"] for row in given_rows(medium_dir, "labels") if row["quality"] == 1}
     rows = compression_quality(spark, medium_dir).collect()
     assert all(row.kept for row in rows if row.doc_id in good and not row.base_failed)
+    assert any(row.reason == "repetitive" for row in rows)
+
+
+def verdicts(spark, corpus, texts):
+    rules = fit_bands(measure_quality(documents(spark, corpus)))
+    return [row.reason for row in in_order(judge_quality(measure_quality(documents(spark, texts)), rules))]
 
 
 def test_fitted_bands_admit_their_own_kind_of_text_only(spark):
-    rules = fit_bands(documents(spark, [noise(words) for words in range(20, 400, 10)]))
-    assert [row.kept for row in in_order(judge_quality(documents(spark, [noise(205), prose(5, 900)]), rules))] == [1, 0]
-    assert fit_bands(documents(spark, [None, ""])) == QualityRules()
+    corpus = [noise(400)[:length] for length in range(500, 9000, 10)]
+    assert verdicts(spark, corpus, [noise(205), prose(5, 900)]) == [None, "repetitive"]
+    assert fit_bands(measure_quality(documents(spark, [None, "", prose(0)]))) == QualityRules()
+
+
+def test_a_flood_of_copies_does_not_move_the_bands(spark):
+    padded = prose(0, 300).replace(" ", " | | ")
+    corpus = [prose(seed, seed) for seed in range(300, 700)] + [padded] * 1000
+    assert verdicts(spark, corpus, [prose(0, 450), padded]) == [None, "repetitive"]
+
+
+def test_limits_are_interpolated_between_lengths_and_held_beyond_them(spark):
+    lengths = spark.createDataFrame([(0,), (16,), (64,), (256,), (10**9,)], "n_bytes long")
+    found = lengths.select(*QualityRules(bands=((16, 0.5, 2.0), (256, 0.25, 1.0))).band("n_bytes")).collect()
+    assert found == [(0.5, 2.0), (0.5, 2.0), (0.375, 1.5), (0.25, 1.0), (0.25, 1.0)]
 
 
 def test_bytes_that_are_not_utf8_count_as_one_character_each(spark):
     # Deliberately corrupted text, made up for the test.
     broken = spark.range(1).select(F.lit(b"ab\xff \x80").cast("string").alias("text"))
-    assert judge_quality(broken).select("n_words", "word_chars").first() == (2, 4)
+    assert measure_quality(broken).select("n_words", "word_chars").first() == (2, 4)

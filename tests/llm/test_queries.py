@@ -6,8 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from coplay.llm import queries, queries_sql
-from coplay.llm.quality_rules import judge_quality
+from coplay.llm.__main__ import main
+from coplay.llm.quality_rules import judge_quality, measure_quality
 from coplay.llm.sampling import bounded_sample
+from coplay.sources.tables import open_table
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.support import assert_same_table, run_sql
 
@@ -70,7 +72,7 @@ def test_a_query_equals_its_sql(spark, medium_dir, query):
 
 
 def test_a_filter_on_a_measure_runs_python_once_and_leaves_other_filters_to_the_scan(spark, small_dir):
-    judged = judge_quality(queries.read_corpus_table(spark, small_dir, "documents"))
+    judged = judge_quality(measure_quality(queries.read_corpus_table(spark, small_dir, "documents")))
     chosen = judged.where("kept AND lang = 'de'").select("doc_id", "ratio")
     plan = chosen._jdf.queryExecution().executedPlan().toString()
     assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
@@ -79,9 +81,14 @@ def test_a_filter_on_a_measure_runs_python_once_and_leaves_other_filters_to_the_
 
 def test_columns_with_awkward_names_pass_through(spark):
     docs = documents(spark, ["a b"]).select("text", F.lit(1).alias("a.b"), F.lit(2).alias("N_WORDS"))
-    assert judge_quality(docs).select("`a.b`", "n_words").first() == (1, 2)
+    assert measure_quality(docs).select("`a.b`", "n_words").first() == (1, 2)
 
 
 def test_a_bounded_sample_does_not_depend_on_the_partitions(spark):
     samples = [bounded_sample(spark.range(0, 5000, 1, partitions), 40, "id").collect() for partitions in (1, 7)]
     assert samples[0] == samples[1] and len(samples[0]) == 40
+
+
+def test_the_command_line_stores_a_result(spark, small_dir, tmp_path):
+    main(["archived_pages", "--data", small_dir, "--out", str(tmp_path)])
+    assert_same_table(open_table(spark, str(tmp_path)).toArrow(), run_sql(queries_sql.ARCHIVED_PAGES, small_dir))
