@@ -83,9 +83,9 @@ def identify_language(docs: DataFrame, models: LanguageModels, text: str = "text
     whole text, after letters are lower-cased and everything between words is made one space. A text
     is rejected if that exceeds the calibrated limit for its length: it is in none of the languages.
 
-    A text that is null or has no letter is ``und``, rejected, with score 0; so is every text if no
-    language was learned. Ties go to the language that sorts first. Only the text is read, each row
-    alone, and input columns named like an output are replaced.
+    A text that is null or has no letter is ``und``, rejected, with score 0. If no language was
+    learned, the others are ``und`` too but not rejected. Ties go to the language that sorts first.
+    Only the text is read, each row alone, and input columns named like an output are replaced.
     """
     return with_measures(docs, text, _COLUMNS, lambda texts: _identify(texts, models))
 
@@ -186,7 +186,7 @@ def _calibrate(held_back: DataFrame, models: LanguageModels, training: Training)
 def _identify(texts: Texts, models: LanguageModels) -> Columns:
     letters, count = _Letters(texts, models.order), len(texts)
     if not models.languages:
-        return [[UNDETERMINED] * count, [0.0] * count, [True] * count, [None] * count, letters.lengths]
+        return [[UNDETERMINED] * count, [0.0] * count, ~letters.has_letter, [None] * count, letters.lengths]
     bits = np.zeros((len(models.languages), count))
     for start, codes, grams, real in letters.blocks():
         bounds = np.clip(letters.bounds - start, 0, len(codes))

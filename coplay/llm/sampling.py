@@ -17,7 +17,7 @@ def uniform(seed: int, *keys: Column | str) -> Column:
 
 
 def bounded_sample(frame: DataFrame, size: int, key: Column | str, seed: int = 0) -> DataFrame:
-    """The ``size`` rows whose keys draw the least numbers, or all rows if there are no more than that."""
+    """The ``size`` distinct rows whose keys draw the least numbers, or all if there are no more than that."""
     # Thinning first leaves the final selection a few times ``size`` rows, however many tasks there are.
     share = (2 * size + 100) / max(frame.count(), 1)
-    return frame.where(uniform(seed, key) < share).orderBy(draw(seed, key)).limit(size)
+    return frame.where(uniform(seed, key) < share).distinct().orderBy(draw(seed, key)).limit(size)

@@ -27,7 +27,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Drop the documents that the language models reject, and set ``lang`` to what they find in the others.
 
     The models are learned from the labelled documents. Texts that are null or have no letter go. If no
-    document has a label, no language is known and none stays.
+    document has a label, nothing speaks against the others, and they stay as ``und``.
     """
     identified = identify_language(_packed(docs), train_languages(docs))
     return _unpacked(identified.where(~F.col("rejected")), lang=F.col("lang_pred"))

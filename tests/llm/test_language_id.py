@@ -102,3 +102,9 @@ def test_a_bounded_model_keeps_the_most_frequent_grams(spark, labelled):
 def test_equal_models_tie_to_the_first_language(spark):
     trained = train_languages(documents(spark, ["same words"], "b").union(documents(spark, ["same words"], "a")))
     assert identify_language(documents(spark, ["same"]), trained).first().lang_pred == "a"
+
+
+def test_without_labels_only_texts_without_a_letter_are_rejected(spark):
+    docs = documents(spark, ["some words", "123", None], lang=None)
+    rows = in_order(identify_language(docs, train_languages(docs)))
+    assert [(row.lang_pred, row.rejected) for row in rows] == [("und", False), ("und", True), ("und", True)]
