@@ -9,7 +9,6 @@ from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 from typing import Any
 
-from coplay import files
 from coplay.commands import COMMANDS
 from coplay.functions.measures import MEASURES
 from coplay.operators.preferences import SCHEMES
@@ -73,7 +72,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if catalog := values.pop("catalog"):
         spark_settings["spark.sql.catalogImplementation"] = catalog
     spark = build_session(settings=spark_settings)
-    logger.info("intermediate results go to %s; delete that folder once this job has ended", files.shared_folder(spark))
+    if folder := spark.sparkContext.getCheckpointDir():
+        logger.info("intermediate results go to %s; delete that folder once this job has ended", folder)
     try:
         command(spark, **values)
     except SchemaError as error:

@@ -43,7 +43,7 @@ class SearchIndex:
 
     @classmethod
     def at(cls, name: str, address: str | None = None, authorization: str | None = None) -> SearchIndex:
-        """The index ``name`` of the server at ``address``, with the value of an Authorization header if it needs one."""
+        """The index ``name`` of the server at ``address``, with an Authorization header if it needs one."""
         return cls(name, None if address is None else HttpIndex.at(f"{address.rstrip('/')}/{name}", authorization))
 
 
