@@ -9,12 +9,15 @@ start of the file. Reading therefore takes three steps:
 2. Pointer jumping over those exits finds, in logarithmically many joins, where the true chain enters
    each range.
 3. Each range is read along the chain from that entry. Only offsets were shuffled.
+
+In a compressed archive the links of the chain are gzip members, whose ends show by inflating them.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+import zlib
+from collections.abc import Callable, Iterable, Iterator
 from urllib.parse import unquote, urlsplit
 
 import numpy as np
@@ -24,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coplay.batches import Columns, map_batches
+from coplay.llm.warc_writer import GZIP_FORMAT
 from coplay.staging import scratch_table, stage, task_count
 
 RECORD_COLUMNS = (
@@ -35,6 +39,7 @@ _MAGIC = re.compile(rb"WARC/1\.[01]\r\n")
 _HEADER_LINES = re.compile(_MAGIC.pattern + rb"((?:(?:[!-9;-~]++:|[ \t])[^\r\n]*+\r\n)*+)")
 _FIELD = re.compile(r"^([^:\s]+):[ \t]*([^\r\n]*)\r$", re.MULTILINE)
 _FOLD = re.compile(r"\r\n[ \t]+")
+_GZIP_MAGIC = re.compile(rb"\x1f\x8b\x08")
 _BLANK_LINE = b"\r\n\r\n"
 
 _HEADER_BYTES = 2048
@@ -46,7 +51,7 @@ _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
 def read_warc(spark: SparkSession, path: str, range_bytes: int = 8 << 20, strict: bool = True) -> DataFrame:
-    """The records of the uncompressed archives at ``path``, with the columns ``RECORD_COLUMNS``.
+    """The records of the archives at ``path``, plain or gzipped record by record, with ``RECORD_COLUMNS``.
 
     ``headers`` has every field under its lower-case name. An HTTP message is split into ``http_head``
     and ``payload``; any other block is all payload. A task holds ``range_bytes`` and one record at a
@@ -103,8 +108,32 @@ def _reachable(origins: DataFrame, candidates: DataFrame, most_hops: int) -> Dat
     return reached
 
 
+# The header fields of a record and its block.
+_Record = tuple[dict[str, str], bytes]
+
+
+def _parse(read: Callable[[int, int], bytes], offset: int) -> tuple[dict[str, str], int, int] | None:
+    """The fields of the record at ``offset`` and where its block starts and ends, if it is well-formed."""
+    wanted = _HEADER_BYTES
+    while (lines := _HEADER_LINES.match(head := read(offset, offset + wanted))) and len(head) == wanted:
+        if b"\n" in head[lines.end() :]:
+            break
+        wanted *= 8
+    if not lines or not head.startswith(b"\r\n", lines.end()):
+        return None
+    unfolded = _FOLD.sub(" ", lines[1].decode(errors="replace"))
+    fields = {name.lower(): value for name, value in _FIELD.findall(unfolded)}
+    if not re.fullmatch(r"[0-9]{1,18}", length := fields.get("content-length", "").strip()):
+        return None
+    start = offset + lines.end() + 2
+    end = start + int(length)
+    return (fields, start, end) if read(end, end + len(_BLANK_LINE)) == _BLANK_LINE else None
+
+
 class _Range:
-    """The bytes of an archive from ``start`` to ``end`` in memory, with the rest of the file within reach."""
+    """The bytes of a plain archive from ``start`` to ``end`` in memory, with the rest of the file within reach."""
+
+    magic = _MAGIC
 
     def __init__(self, file: str, source: pa.NativeFile, start: int, end: int):
         self.file, self.source, self.size = file, source, source.size()
@@ -117,22 +146,35 @@ class _Range:
             return self.data[start - self.start : end - self.start]
         return self.source.read_at(end - start, start) if start < end else b""
 
-    def record_at(self, offset: int) -> tuple[dict[str, str], int, int] | None:
-        """The fields of the record at ``offset`` and where its block starts and ends, if it is well-formed."""
-        wanted = _HEADER_BYTES
-        while (lines := _HEADER_LINES.match(head := self.read(offset, offset + wanted))) and len(head) == wanted:
-            if b"\n" in head[lines.end() :]:
-                break
-            wanted *= 8
-        if not lines or not head.startswith(b"\r\n", lines.end()):
+    def link_at(self, offset: int) -> tuple[int, Iterable[_Record]] | None:
+        """The successor of whatever well-formed starts at ``offset``, and its records, which are read on demand."""
+        if not (found := _parse(self.read, offset)):
             return None
-        unfolded = _FOLD.sub(" ", lines[1].decode(errors="replace"))
-        fields = {name.lower(): value for name, value in _FIELD.findall(unfolded)}
-        if not re.fullmatch(r"[0-9]{1,18}", length := fields.get("content-length", "").strip()):
-            return None
-        start = offset + lines.end() + 2
-        end = start + int(length)
-        return (fields, start, end) if self.read(end, end + len(_BLANK_LINE)) == _BLANK_LINE else None
+        return found[2] + len(_BLANK_LINE), ((fields, self.read(start, end)) for fields, start, end in [found])
+
+
+class _GzipRange(_Range):
+    """The same for an archive of gzip members, each of which holds whole records."""
+
+    magic = _GZIP_MAGIC
+
+    def link_at(self, offset: int) -> tuple[int, Iterable[_Record]] | None:
+        inflater, content, step = zlib.decompressobj(GZIP_FORMAT), bytearray(), _HEADER_BYTES
+        while not inflater.eof:
+            packed = self.read(offset, offset + step)
+            try:
+                content += inflater.decompress(packed)
+            except zlib.error:
+                return None
+            if not packed or not b"WARC/".startswith(content[:5]):
+                return None
+            offset, step = offset + len(packed), 2 * step
+        records, at = [], 0
+        while found := _parse(lambda start, end: content[start:end], at):
+            fields, start, end = found
+            records.append((fields, bytes(content[start:end])))
+            at = end + len(_BLANK_LINE)
+        return (offset - len(inflater.unused_data), records) if at == len(content) else None
 
 
 def _open(file: str) -> pa.NativeFile:
@@ -149,13 +191,14 @@ def _ranges(batches: Iterator[pa.RecordBatch], range_bytes: int) -> Iterator[_Ra
         for file, offset in zip(batch["file"].to_pylist(), batch["offset"].to_pylist()):
             with _open(file) as source:
                 if offset < source.size():
-                    yield _Range(file, source, offset, (offset // range_bytes + 1) * range_bytes)
+                    kind = _GzipRange if _GZIP_MAGIC.match(source.read_at(3, 0)) else _Range
+                    yield kind(file, source, offset, (offset // range_bytes + 1) * range_bytes)
 
 
 def _candidates(part: _Range) -> Columns:
     """Everything that looks like a record and whose chain leaves the range without a break."""
-    places = (part.start + magic.start() for magic in _MAGIC.finditer(part.data))
-    found = [(at, record[2] + len(_BLANK_LINE)) for at in places if at < part.end and (record := part.record_at(at))]
+    places = (part.start + magic.start() for magic in part.magic.finditer(part.data))
+    found = [(at, link[0]) for at in places if at < part.end and (link := part.link_at(at))]
     offsets, successors = np.array(found, np.int64).reshape(-1, 2).T
     following = np.minimum(offsets.searchsorted(successors), len(offsets) - 1)
     last = np.where(offsets[following] == successors, following, np.arange(len(offsets)))
@@ -167,15 +210,15 @@ def _candidates(part: _Range) -> Columns:
 
 def _records(part: _Range, strict: bool) -> list[tuple]:
     rows, offset = [], part.start
-    while offset < part.end and (record := part.record_at(offset)):
-        fields, start, end = record
-        http_head, payload = None, part.read(start, end)
-        if fields.get("content-type", "").lower().startswith("application/http"):
-            http_head, _, payload = payload.partition(_BLANK_LINE)
-        named = (fields.get(f"warc-{name}") for name in ("type", "record-id", "refers-to", "target-uri"))
-        length = end + len(_BLANK_LINE) - offset
-        rows.append((part.file, offset, length, *named, list(fields.items()), http_head, payload))
-        offset += length
+    while offset < part.end and (link := part.link_at(offset)):
+        successor, records = link
+        for fields, payload in records:
+            http_head = None
+            if fields.get("content-type", "").lower().startswith("application/http"):
+                http_head, _, payload = payload.partition(_BLANK_LINE)
+            named = (fields.get(f"warc-{name}") for name in ("type", "record-id", "refers-to", "target-uri"))
+            rows.append((part.file, offset, successor - offset, *named, list(fields.items()), http_head, payload))
+        offset = successor
     if strict and offset < part.end:
         raise ValueError(f"{part.file} has no whole WARC record at byte {offset}")
     return rows

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import zlib
+from collections.abc import Iterator
 from datetime import datetime
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from coplay import files
+from coplay.batches import Columns, map_batches
 from coplay.functions.days import as_utc
 from coplay.staging import stage
 
@@ -14,16 +19,22 @@ from coplay.staging import stage
 PAGE_ID_FIELD = "WARC-Page-ID"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
+# The window size by which zlib is told to read and write gzip members.
+GZIP_FORMAT = 16 + zlib.MAX_WBITS
+
 _LINE_END = "\r\n"
 
 
-def write_warc(pages: DataFrame, folder: str, fetched: datetime, least_revisit_bytes: int = 100) -> None:
+def write_warc(
+    pages: DataFrame, folder: str, fetched: datetime, least_revisit_bytes: int = 100, gzip: bool = True
+) -> None:
     """Write a record per row of ``pages`` (page_id, url, html) into the new ``folder``, an archive per task.
 
     ``html`` is text, stored as UTF-8, or bytes. Of pages with equal payloads of at least
     ``least_revisit_bytes``, that with the smallest page_id is a response and the others are revisits,
     which refer to it and hold no payload. Only digests are shuffled to find them, unless the repeated
     ones are too many to broadcast. Files are committed by Spark, so a repeated task leaves no trace.
+    With ``gzip``, every record is compressed on its own, as is usual for ``.warc.gz``.
 
     A null html is an empty payload and a null url is ``about:blank``; line breaks in a url are
     percent-encoded. A null page_id sorts last. Repeated rows give repeated records.
@@ -53,9 +64,26 @@ def write_warc(pages: DataFrame, folder: str, fetched: datetime, least_revisit_b
             "Content-Length": F.length(http_head).cast("long") + F.length(body),
         },
     )
-    records = rows.join(repeated.lookup, "digest", "left").select(F.concat(warc_head, http_head, body).cast("string"))
-    # The text writer copies bytes as they are, and its line separator supplies the end of each record.
-    records.write.text(folder, compression="none", lineSep=2 * _LINE_END)
+    records = rows.join(repeated.lookup, "digest", "left").select(F.concat(warc_head, http_head, body).alias("record"))
+    if gzip:
+        records = map_batches(records, "record binary", _gzip_members)
+    # The text writer copies bytes as they are, and its line separator supplies the last bytes of each record.
+    separator, suffix = ("\0", ".warc.gz") if gzip else (2 * _LINE_END, ".warc")
+    records.select(F.col("record").cast("string")).write.text(folder, compression="none", lineSep=separator)
+    files.change_suffix(pages.sparkSession, folder, ".txt", suffix)
+
+
+def _gzip_members(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """Each record as a gzip member that lacks its last byte, a zero.
+
+    That byte is the highest of the record's length. After a record of 16 MiB or more, an empty member provides it.
+    """
+
+    def member(record: bytes) -> bytes:
+        packed = zlib.compress(record + 2 * _LINE_END.encode(), wbits=GZIP_FORMAT)
+        return (packed + zlib.compress(b"", wbits=GZIP_FORMAT) if packed[-1] else packed)[:-1]
+
+    return ([[member(record.as_py()) for record in batch["record"]]] for batch in batches)
 
 
 def _head(first_line: str, fields: dict[str, Column]) -> Column:

@@ -1,5 +1,6 @@
 """Archives come back byte for byte at any range size, also when their pages quote whole archives."""
 
+import gzip
 from datetime import datetime
 
 import pytest
@@ -29,11 +30,11 @@ MISLEADING = [
 ]
 
 
-@pytest.mark.parametrize("range_bytes", [97, 3000, 8 << 20])
-def test_only_true_records_come_back(spark, tmp_path, range_bytes):
+@pytest.mark.parametrize(("range_bytes", "packed"), [(97, False), (3000, False), (8 << 20, False), (300, True)])
+def test_only_true_records_come_back(spark, tmp_path, range_bytes, packed):
     pages = spark.createDataFrame([(n, f"http://example.org/{n}", html) for n, html in enumerate(MISLEADING)], PAGES)
     folder = f"{tmp_path}/with space %41"
-    write_warc(pages.coalesce(2), folder, FETCHED)
+    write_warc(pages.coalesce(2), folder, FETCHED, gzip=packed)
     rows = sorted(read_warc(spark, folder, range_bytes).collect(), key=lambda row: row.target_uri)
     assert [row.payload for row in rows] == MISLEADING
     assert sum(row.length for row in rows) == sum(path.stat().st_size for path in tmp_path.glob("*/part-*"))
@@ -68,3 +69,22 @@ def test_a_broken_chain_fails_or_ends_the_file(spark, tmp_path):
     assert sorted(row.record_id for row in read_warc(spark, str(tmp_path), 200, strict=False).collect()) == list("abd")
     with pytest.raises(Exception, match="no whole WARC record at byte"):
         read_warc(spark, str(tmp_path), 200).collect()
+
+
+def test_a_compressed_archive_is_the_plain_one_to_any_gzip_reader(spark, tmp_path):
+    # The length of the second record doesn't end in a zero byte.
+    pages = spark.range(0, 3, 1, 1).selectExpr("id AS page_id", "'u' AS url", "repeat('x', int(id % 2 * 17e6)) AS html")
+    for name in ("plain", "packed"):
+        write_warc(pages, f"{tmp_path}/{name}", FETCHED, gzip=name == "packed")
+    (plain,), (packed,) = tmp_path.glob("plain/*.warc"), tmp_path.glob("packed/*.warc.gz")
+    assert gzip.decompress(packed.read_bytes()) == plain.read_bytes()
+    lengths = read_warc(spark, f"{tmp_path}/*").selectExpr("length(payload)").collect()
+    assert sorted(length for (length,) in lengths) == [0] * 4 + [17_000_000] * 2
+
+
+def test_gzip_members_stored_inside_a_payload_are_not_records(spark, tmp_path):
+    quoted = gzip.compress(record(b"inner")) * 30
+    members = [gzip.compress(record(quoted, "a"), compresslevel=0), gzip.compress(record(b"", "b") + record(b"", "c"))]
+    # The last member is cut short on purpose.
+    (tmp_path / "nested.warc.gz").write_bytes(b"".join(members) + members[0][:-3])
+    assert sorted(row.record_id for row in read_warc(spark, str(tmp_path), 700, strict=False).collect()) == list("abc")
