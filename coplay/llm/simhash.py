@@ -6,10 +6,13 @@ the fingerprints' bit distance, and a range join of the points finds every link.
 
 A cell of one grid over all axes would have far too many neighbours. The axes are therefore dealt to a
 few grids, with radii so chosen that points out of range on every grid are out of range in total.
+Fewer grids with larger radii copy a point to more cells but give far fewer candidates, which pays
+for a large corpus.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -25,13 +28,19 @@ from coplay.limits import TASK_ROWS, TASK_TERMS
 from coplay.llm.linking import LINK_COLUMNS, Forest, linked_groups
 from coplay.llm.texts import Texts, encode_distinct, offsets_of, with_measures
 from coplay.operators.joins import measure_join, with_tiles
-from coplay.staging import stage, task_count
+from coplay.staging import Rows, stage, staged, task_count
 
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(float)
 
 # A task compares about this many rows, of whole cells, at a time.
 _CHUNK_ROWS = 1 << 17
 
+# Measured: sending a point to one more cell costs about as much as this many comparisons.
+_PAIRS_PER_COPY = 500
+
+# The lowest bit of each segment that is an axis of a grid, and the Manhattan radius that is searched on it.
+Grid = tuple[range, int]
+
 
 @dataclass(frozen=True)
 class SimHash:
@@ -40,22 +49,37 @@ class SimHash:
     shingle_words: int = 4
     max_distance: int = 4
     seed: int = 42
-    # Changes the work, never the result: the narrower the segments, the tighter the lower bound.
+    # These change the work, never the result. The narrower the segments, the tighter the lower bound. The
+    # largest radius of a grid follows the number of fingerprints unless it is given.
     segment_bits: int = 2
+    grid_radius: int | None = None
 
     def __post_init__(self):
         if self.shingle_words < 1 or self.max_distance < 0 or self.segment_bits not in (2, 4, 8, 16):
             raise ValueError("shingle_words must be positive, max_distance not negative, segment_bits 2, 4, 8 or 16")
 
-    def grids(self) -> list[tuple[range, int]]:
-        """Per grid, the lowest bit of each of its segments, and the Manhattan radius that is searched on it."""
-        wide, narrow = divmod(self.max_distance + 1, 2)
-        radii = [1] * wide + [0] * narrow
-        # A grid that also searches the adjacent cells needs more axes to be as selective.
+    def grids(self, fingerprints: int) -> list[Grid]:
+        """The grids on which that many random fingerprints are searched with least work."""
+        layouts = map(self._grids, (1, 2, 3) if self.grid_radius is None else [self.grid_radius])
+        return min(layouts, key=lambda grids: sum(self._work(grid, fingerprints) for grid in grids))
+
+    def _grids(self, largest_radius: int) -> list[Grid]:
+        count = math.ceil((self.max_distance + 1) / (largest_radius + 1))
+        radii = [(self.max_distance - number) // count for number in range(count)]
+        # A grid with a larger radius needs more axes to be as selective.
         shares = offsets_of([2 + radius for radius in radii])
         cuts = (shares * (64 // self.segment_bits) // shares[-1] * self.segment_bits).tolist()
         return [(range(start, end, self.segment_bits), radius) for start, end, radius in zip(cuts, cuts[1:], radii)]
 
+    def _work(self, grid: Grid, fingerprints: int) -> float:
+        """Per fingerprint, its comparisons and the price of its copies."""
+        (axes, radius), bits = grid, self.segment_bits
+        # The chance that two random counts differ by 0, 1 and so on; a power of this polynomial adds up axes.
+        gaps = np.polynomial.Polynomial([math.comb(2 * bits, bits + gap) * (1 + (gap > 0)) for gap in range(bits + 1)])
+        in_range = ((gaps / 4**bits) ** len(axes)).coef[: radius + 1].sum()
+        copies = sum(math.comb(len(axes), steps) * 1.5**steps for steps in range(radius + 1))
+        return (fingerprints * in_range + _PAIRS_PER_COPY * copies) / 2
+
 
 def with_fingerprints(docs: DataFrame, simhash: SimHash = SimHash(), text: str = "text") -> DataFrame:
     """``docs`` with the 64-bit ``fingerprint`` of each whole text, in place of any column of that name.
@@ -78,12 +102,12 @@ def near_duplicate_groups(docs: DataFrame, simhash: SimHash = SimHash(), text: s
     """
     prints = stage(with_fingerprints(docs.select("doc_id", F.col(text).alias("text")), simhash).drop("text")).frame
     equals = prints.groupBy("fingerprint")
-    distinct = stage(equals.agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))).frame
+    distinct = stage(equals.agg(F.min("doc_id").alias("first"), F.count("*").alias("copies")))
     labels = linked_groups(fingerprint_links(distinct, simhash))
     labels = labels.narrowed(lambda frame: frame.toDF("fingerprint", "label"))
 
     # Most documents are alone in their group, and need no row in the table that is joined back.
-    shared = distinct.join(labels.lookup, "fingerprint", "left").where("label IS NOT NULL OR copies > 1")
+    shared = distinct.frame.join(labels.lookup, "fingerprint", "left").where("label IS NOT NULL OR copies > 1")
     shared = stage(shared.select("fingerprint", "first", F.coalesce("label", "fingerprint").alias("label")))
     least = stage(shared.frame.groupBy("label").agg(F.min("first").alias("least")))
     groups = shared.narrowed(lambda frame: frame.join(least.lookup, "label").select("fingerprint", "least"))
@@ -110,10 +134,19 @@ def drop_near_duplicates(docs: DataFrame, simhash: SimHash = SimHash(), text: st
     return single.union(among(F.col("leads"), "left_semi").dropDuplicates(["doc_id", text]))
 
 
-def fingerprint_links(fingerprints: DataFrame, simhash: SimHash) -> DataFrame:
+def fingerprint_links(fingerprints: Rows, simhash: SimHash) -> DataFrame:
     """Links (src, dst) between the values of ``fingerprint`` that connect exactly what all close pairs would."""
-    points = fingerprints.select("fingerprint", _embedding(F.col("fingerprint"), simhash.segment_bits).alias("point"))
-    residents, visitors = (_in_cells(points, simhash, visiting) for visiting in (False, True))
+    fingerprints, bits = staged(fingerprints), simhash.segment_bits
+    points = fingerprints.frame.select("fingerprint", _embedding(F.col("fingerprint"), bits).alias("point"))
+
+    def placed(visiting: bool) -> DataFrame:
+        by_grid = (
+            _in_cells(points, axes, bits, radius * visiting).withColumn("grid", F.lit(number))
+            for number, (axes, radius) in enumerate(simhash.grids(fingerprints.rows))
+        )
+        return reduce(DataFrame.union, by_grid).withColumn("visiting", F.lit(visiting))
+
+    residents, visitors = placed(visiting=False), placed(visiting=True)
     load = measure_join(residents, visitors, ["grid", "cell"])
     residents, visitors, tile = with_tiles(residents, visitors, load)
     rows = load.left_rows + load.right_rows
@@ -160,20 +193,25 @@ def _mask(low: int, bits: int) -> Column:
     return F.lit(value - (value >> 63 << 64)).cast("long")
 
 
-def _in_cells(points: DataFrame, simhash: SimHash, visiting: bool) -> DataFrame:
-    """Each point in its own cell of every grid and, if ``visiting``, in the cells one step up each axis."""
-    cells = []
-    for grid, (lows, radius) in enumerate(simhash.grids()):
-        own = F.col("point").bitwiseAND(_mask(lows.start, lows.stop - lows.start))
-        cells.append((grid, own))
-        for low in lows if visiting and radius else ():
-            raised = F.shiftleft(own, 1).bitwiseOR(_mask(low, 1)).bitwiseAND(_mask(low, simhash.segment_bits))
-            has_room = own.bitwiseAND(_mask(low + simhash.segment_bits - 1, 1)) == 0
-            cells.append((grid, F.when(has_room, own.bitwiseOR(raised))))
-    numbered = F.posexplode(F.array(*(cell for _, cell in cells))).alias("at", "cell")
-    placed = points.select("fingerprint", "point", numbered)
-    grid = F.lit([grid for grid, _ in cells])[F.col("at")]
-    return placed.dropna().select(grid.alias("grid"), "cell", F.lit(visiting).alias("visiting"), "fingerprint", "point")
+def _in_cells(points: DataFrame, axes: range, bits: int, steps: int) -> DataFrame:
+    """Each point in its own ``cell`` and in half of those within ``steps``, so that of two points one visits the other.
+
+    A way to a cell takes its axes in order and starts upwards. ``move`` numbers the last step: up
+    and down for each axis, and then staying.
+    """
+    cell, move = F.col("cell"), F.col("move")
+    own = F.col("point").bitwiseAND(_mask(axes.start, axes.stop - axes.start))
+    placed = points.withColumns({"cell": own, "move": F.lit(-1)})
+    for step in range(steps):
+        onward = []
+        for low in axes:
+            count = cell.bitwiseAND(_mask(low, bits))
+            for changed in (F.shiftleft(count, 1).bitwiseOR(_mask(low, 1)), F.shiftrightunsigned(count, 1)):
+                number, flipped = len(onward), changed.bitwiseAND(_mask(low, bits)).bitwiseXOR(count)
+                in_order = (move == number) | (move < number - number % 2) if step else F.lit(number % 2 == 0)
+                onward.append(F.when(in_order & (flipped != 0), cell.bitwiseXOR(flipped)))
+        placed = placed.select(*points.columns, F.posexplode(F.array(*onward, cell)).alias("move", "cell")).dropna()
+    return placed.drop("move")
 
 
 def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

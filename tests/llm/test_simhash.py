@@ -62,15 +62,19 @@ def test_groups_equal_those_of_all_pairs(spark, limits, small_dir, tmp_path):
     assert in_order(simhash_groups(spark, write_documents(tmp_path, texts))) == expected
 
 
-@pytest.mark.parametrize(("distance", "segment_bits"), [(0, 2), (3, 4), (4, 2), (4, 16), (7, 8)])
-def test_pairs_at_the_limit_link_and_pairs_beyond_it_do_not(spark, distance, segment_bits):
+@pytest.mark.parametrize(("distance", "bits", "radius"), [(0, 2, 1), (3, 4, 1), (4, 2, 1), (4, 2, 2), (7, 16, 3)])
+def test_pairs_at_the_limit_link_and_pairs_beyond_it_do_not(spark, distance, bits, radius):
     die = random.Random(distance)
     origins = [0, -1, *(flipped(0, 32, die) for _ in range(500))]
     prints = {*origins, *(flipped(value, distance + number % 2, die) for number, value in enumerate(origins))}
-    found = links_of(spark, prints, SimHash(max_distance=distance, segment_bits=segment_bits))
+    found = links_of(spark, prints, SimHash(max_distance=distance, segment_bits=bits, grid_radius=radius))
     assert least_reachable(prints, found) == least_reachable(prints, close_pairs(dict(zip(prints, prints)), distance))
 
 
+def test_a_larger_corpus_is_searched_on_fewer_grids():
+    assert [[radius for _, radius in SimHash().grids(size)] for size in (0, 10**10)] == [[1, 1, 0], [2, 1]]
+
+
 def test_a_dense_group_gives_far_fewer_links_than_it_has_pairs(spark):
     prints = [1 << low | 1 << high for low, high in combinations(range(63), 2)]
     found = links_of(spark, prints, SimHash())
