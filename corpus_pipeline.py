@@ -10,6 +10,7 @@ include. Empty input gives empty output.
 from __future__ import annotations
 
 import argparse
+from collections.abc import Callable, Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,8 +30,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     The models are learned from the labelled documents. Texts that are null or have no letter go. If no
     document has a label, nothing speaks against the others, and they stay as ``und``.
     """
-    identified = identify_language(_packed(docs), train_languages(docs))
-    return _unpacked(identified.where(~F.col("rejected")), lang=F.col("lang_pred"))
+    models, found = train_languages(docs), F.col("lang_pred")
+    return _through(docs, ["text"], lambda rows: identify_language(rows, models).where("NOT rejected"), lang=found)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,15 +41,15 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 def blank_out_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put a mark in place of every secret and count ``n_chars`` anew. Rows without a secret stay as they are."""
-    redacted = redact_secrets(_packed(docs), RandomnessModel.train(bootstrap_samples(docs)))
-    n_chars = F.when(F.col("n_secrets") > 0, F.length("text")).otherwise(F.col("row.n_chars"))
-    return _unpacked(redacted, text=F.col("text"), n_chars=n_chars)
+    model = RandomnessModel.train(bootstrap_samples(docs))
+    n_chars = F.when(F.col("n_secrets") > 0, F.length("text")).otherwise(F.col("n_chars"))
+    return _through(docs, ["text", "n_chars"], lambda rows: redact_secrets(rows, model), n_chars=n_chars)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every row as often as the standard mix takes it: not at all, once or twice. Null is a source of its own."""
     _, mix = standard_mix(docs)
-    return _unpacked(mix.sample(_packed(docs, "doc_id", "source")))
+    return _through(docs, ["doc_id", "source"], mix.sample)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -74,16 +75,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-def _packed(docs: DataFrame, *keys: str) -> DataFrame:
-    """What an operator reads, by default the text, beside the whole row, which its outputs then can't overwrite."""
-    return docs.select(*(keys or ["text"]), F.struct("*").alias("row"))
+def _through(
+    docs: DataFrame, reads: Collection[str], operator: Callable[[DataFrame], DataFrame], **changes: Column
+) -> DataFrame:
+    """The rows that ``operator`` gives, with the columns of ``docs`` and the named ``changes`` to them.
 
-
-def _unpacked(packed: DataFrame, **changes: Column) -> DataFrame:
-    row = F.col("row")
-    for name, value in changes.items():
-        row = row.withField(name, value)
-    return packed.select(row.alias("row")).select("row.*")
+    Columns other than those it ``reads`` go by other names meanwhile, so that its outputs can't overwrite them.
+    """
+    aliases = [name if name in reads else f"column_{number}" for number, name in enumerate(docs.columns)]
+    return operator(docs.toDF(*aliases)).select(*map(changes.get, docs.columns, aliases)).toDF(*docs.columns)
 
 
 def main() -> None:
