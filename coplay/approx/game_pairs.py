@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import reduce
+import math
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -10,17 +10,18 @@ from pyspark.sql import functions as F
 
 from coplay.functions.measures import COLUMNS, COSINE, cosine
 from coplay.functions.numbers import is_finite
-from coplay.operators.blocks import Arrays, Product, near_top
+from coplay.operators.blocks import Arrays
 from coplay.operators.pairs import Audiences, common_users
-from coplay.operators.ranking import top_k
-from coplay.operators.recommend import LIST_LENGTH, SCORE_PLACES, cut_lists, scoring_sides
+from coplay.operators.recommend import LIST_LENGTH, best_unseen
 from coplay.operators.rules import frequent_games
-from coplay.operators.similarity import nearest_neighbours
-from coplay.operators.sparse import multiply
-from coplay.staging import Rows, Stage, stage, staged
+from coplay.operators.similarity import nearest_neighbours, similarity_matrix
+from coplay.staging import Rows, Stage, concurrently, stage, staged
 
-# How many times as many neighbours are used for the users whose lists aren't certain enough.
-_DEEPENING = 8
+# How many times as many neighbours are tried when too much may have been lost.
+_DEEPENING = 4
+
+# The chance that an audit passes lists which miss their share.
+_AUDIT_RISK = 1e-3
 
 
 def strong_cosine_pairs(audiences: Audiences, threshold: float) -> DataFrame:
@@ -49,68 +50,73 @@ def frequent_pairs(audiences: Audiences, one_in: int) -> DataFrame:
 
 
 def best_unseen_from_neighbours(
-    prefs: Rows, depth: int = 64, length: int = LIST_LENGTH, share: float = 0.95
+    prefs: Rows, depth: int = 64, length: int = LIST_LENGTH, share: float = 0.95, audited: int = 1000
 ) -> DataFrame:
-    """Each user's best unseen games, whose true scores are proven to add up to ``share`` of the best possible.
+    """Each user's best unseen games, whose true scores add up to ``share`` of the best possible.
+
+    Scoring uses the ``depth`` nearest neighbours of each game, so a preference costs that many terms
+    instead of a row of the matrix. A link that was left out is no stronger than the last one kept,
+    which bounds each user's lost score. Few users lose nearly that much. About ``audited`` of them,
+    drawn in proportion to their bounds, are therefore scored exactly, and their real losses bound the
+    total, with a risk of one in a thousand. Until that total is small enough, the depth is raised.
 
-    Scoring starts with the ``depth`` nearest neighbours of each game. A link that was left out is no
-    stronger than the last one kept, which bounds every score from both sides; ``pref`` is the lower
-    bound. Until the bounds prove the share over all users, those who fall short of it are scored again
-    with deeper lists of just their games. So is anyone whose list may be shorter than the exact one.
+    Audited users get their exact lists, and so does anyone whose list could be longer.
     """
-    waiting = staged(prefs)
-    audiences = Audiences.of(waiting.narrowed(lambda rows: rows.drop("pref")))
-    finished, reserve = [], 0.0
+    prefs = staged(prefs)
+    audiences = Audiences.of(prefs.narrowed(lambda rows: rows.drop("pref")))
     while True:
-        lists, users = _bounded_lists(waiting, audiences, depth, length, share)
+        links = stage(nearest_neighbours(audiences, k=depth).drop("common_users"))
+        lists = stage(best_unseen(prefs, links, length)).frame
+        users = _stakes(prefs.frame, links.narrowed(lambda rows: rows.where(F.col("place") == depth)), lists, length)
         totals = {name: value or 0 for name, value in users.metrics.items()}
-        is_proven = reserve + totals["margin"] >= 0
-        if not totals["short"] and (is_proven or not totals["doubtful"]):
-            return reduce(DataFrame.union, finished, lists)
-        again = stage(users.frame.where("short OR doubtful"), margin=F.sum("margin"))
-        finished.append(lists.join(again.lookup, "userid", "left_anti"))
-        reserve += totals["margin"] - again.metrics["margin"]
-        waiting, depth = stage(waiting.frame.join(again.lookup, "userid", "left_semi")), depth * _DEEPENING
-        audiences = audiences.asked_by(stage(waiting.frame.select("itemid").distinct()))
-
-
-def _bounded_lists(
-    prefs: Stage, audiences: Audiences, depth: int, length: int, share: float
-) -> tuple[DataFrame, Stage]:
-    """The lists at one depth, and per user the ``margin`` by which their bounds exceed ``share``."""
-    links = stage(nearest_neighbours(audiences, k=depth).drop("common_users"))
-    cuts = stage(links.frame.where(F.col("place") == depth).select("itemid1", "similarity").toDF("itemid", "cut"))
-    cut_prefs = prefs.narrowed(lambda rows: rows.join(cuts.lookup, "itemid", "left").fillna({"cut": 0.0}))
-
-    # A bound first assumes that all of a user's games lack the link, and each link that is there corrects it.
-    def correction(clip):
-        return lambda entries: entries["pref"] * entries["similarity"] - clip(entries["pref"], 0) * entries["cut"]
-
-    def screen(cells: Arrays) -> np.ndarray:
-        return near_top(cells["pref"], cells, length, SCORE_PLACES) | near_top(cells["most"], cells, length, None)
-
-    product = Product(["userid"], ["itemid2"], {"pref": correction(np.minimum), "most": correction(np.maximum)}, screen)
-    cells = stage(multiply(*scoring_sides(cut_prefs, links, ["cut"]), product)).frame
-    lists = cut_lists(cells.select("userid", F.col("itemid2").alias("itemid"), "pref"), length, SCORE_PLACES)
-    highest = top_k(cells.select("userid", "most"), ["userid"], [F.desc("most")], length).drop("place")
-    unlinked = cut_prefs.frame.select("userid", "cut", (F.col("pref") * F.col("cut")).alias("lost"))
-
-    floor, ceiling = (F.sum(clip("lost", F.lit(0.0))) for clip in (F.least, F.greatest))
-    is_cut, listed = F.max("cut") > 0, F.count("place")
-    room = F.least(F.lit(length), audiences.games.rows - F.count("cut"))
-    least = F.zeroifnull(F.sum("pref")) + listed * floor
-    # A game that no kept link reaches may score as much as the ceiling.
-    most = F.when(is_cut, F.sum(F.greatest("most", F.lit(0.0))) + room * ceiling).otherwise(least)
-    margin = least - share * most
-    verdicts = {"margin": margin, "doubtful": is_cut & (margin < 0), "short": is_cut & (listed < room), "floor": floor}
-    users = stage(
-        lists.unionByName(highest, allowMissingColumns=True)
-        .unionByName(unlinked, allowMissingColumns=True)
-        .groupBy("userid")
-        .agg(*(value.alias(name) for name, value in verdicts.items())),
-        margin=F.sum("margin"),
-        doubtful=F.count_if("doubtful"),
-        short=F.count_if("short"),
-    )
-    bounded = lists.join(users.lookup, "userid")
-    return bounded.select("userid", "itemid", (F.col("pref") + F.col("floor")).alias("pref"), "place"), users
+        allowance = max(totals["assured"], 0) * (1 - share) / share
+        if totals["stake"] <= allowance and not totals["short"]:
+            return lists
+
+        unit = totals["stake"] / audited or 1.0
+        chance = F.when(F.col("short"), 1.0).otherwise(F.least(F.col("stake") / unit, F.lit(1.0)))
+        draw = F.pmod(F.xxhash64("userid", F.lit(depth)), F.lit(1 << 40)) / (1 << 40)
+        chosen = stage(users.frame.where(draw < chance).select("userid", chance.alias("chance")))
+        exact, estimate = _audit(prefs.frame, audiences, lists, chosen, length)
+        # A Chernoff bound, which holds whatever the losses are, as no drawn user adds more than one unit.
+        doubt = unit * math.log(1 / _AUDIT_RISK) / 2
+        if min((math.sqrt(estimate + doubt) + math.sqrt(doubt)) ** 2, totals["stake"]) <= allowance:
+            return lists.join(chosen.lookup, "userid", "left_anti").unionByName(exact)
+        depth *= _DEEPENING
+
+
+def _stakes(prefs: DataFrame, last_links: Stage, lists: DataFrame, length: int) -> Stage:
+    """Per user the most that their list can have lost (``stake``), and whether it is too ``short`` to tell."""
+    cuts = last_links.lookup.select("itemid1", "similarity").toDF("itemid", "cut")
+    missed = prefs.join(cuts, "itemid").select("userid", (F.col("pref") * F.col("cut")).alias("missed"))
+    # A game that no kept link reaches counts as scoring zero, so a listed game only stands in for it from zero up.
+    short = (F.count("missed") > 0) & (F.count_if(F.col("pref") >= 0) < length)
+    assured = F.zeroifnull(F.sum("pref")) + length * F.sum(F.least("missed", F.lit(0.0)))
+    stake = length * F.zeroifnull(F.sum(F.abs("missed")))
+    users = lists.unionByName(missed, allowMissingColumns=True).groupBy("userid")
+    users = users.agg(short.alias("short"), assured.alias("assured"), stake.alias("stake"))
+    return stage(users, short=F.count_if("short"), assured=F.sum("assured"), stake=F.sum("stake"))
+
+
+def _audit(
+    prefs: DataFrame, audiences: Audiences, lists: DataFrame, chosen: Stage, length: int
+) -> tuple[DataFrame, float]:
+    """The exact lists of the ``chosen`` users, and an unbiased estimate of the loss among all who might not be chosen.
+
+    Only the matrix rows of those users' games are computed.
+    """
+    theirs = stage(prefs.join(chosen.lookup, "userid", "left_semi"))
+    matrix = stage(similarity_matrix(audiences.asked_by(stage(theirs.frame.select("itemid").distinct()))))
+    by_chance = chosen.lookup.where(F.col("chance") < 1)
+
+    def total(scores: DataFrame) -> float:
+        return scores.join(by_chance, "userid").agg(F.zeroifnull(F.sum(F.col("pref") / F.col("chance")))).first()[0]
+
+    def listed_total() -> float:
+        listed = lists.join(by_chance, "userid", "left_semi").select("userid", F.col("itemid").alias("itemid2"))
+        sources = stage(theirs.frame.withColumnRenamed("itemid", "itemid1").join(listed, "userid"))
+        terms = matrix.frame.join(sources.lookup, ["itemid1", "itemid2"])
+        return total(terms.select("userid", (F.col("pref") * F.col("similarity")).alias("pref")))
+
+    exact, reached = concurrently(prefs.sparkSession, lambda: stage(best_unseen(theirs, matrix, length)), listed_total)
+    return exact.frame, max(total(exact.frame) - reached, 0.0)
