@@ -9,27 +9,13 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coplay.batches import Columns, with_computed
+from coplay.llm.splitting import SPLIT_PATTERN, PatternSplit, StandardSplit
 from coplay.llm.texts import PIECE_BYTES, Texts, encode_distinct, offsets_of, slices, with_measures
 
-# How the public 50k vocabularies cut a text into the pieces that are merged separately.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
-# Letters and numbers that Unicode added after version 16. The tiktoken library knows them as neither,
-# and token ids must not change with the release of the regex module.
-_AFTER_UNICODE_16 = """
-    558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF 10940-10959
-    10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3
-    16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6
-    1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4
-    1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
-"""
-_TOO_NEW = "[" + regex.sub(r"\s*(\w+)\s*", lambda point: chr(int(point[1], 16)), _AFTER_UNICODE_16) + "]"
-
 # Widths of the matrices; a piece goes to the narrowest that holds it.
 BUCKET_WIDTHS = (4, 8, 12, 16, 24, 32, 64, 128, 256, 512)
 
@@ -60,18 +46,20 @@ class PairTable:
     def rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The merged token of each pair. A probe ends at its key or at an empty slot, whose rank says none."""
         keys, slots = self._home(left, right)
-        probing, found = np.arange(len(keys)), self.keys[slots]
-        while len(probing := probing[(found != keys[probing]) & (found >= 0)]):
-            slots[probing] = (slots[probing] + 1) % len(self.keys)
-            found = self.keys[slots[probing]]
-        return self.ranks[slots].reshape(left.shape)
+        found = self.keys.take(slots)
+        probing = np.flatnonzero((found != keys) & (found >= 0))
+        while len(probing):
+            slots[probing] = onward = (slots[probing] + 1) % len(self.keys)
+            found = self.keys.take(onward)
+            probing = probing[(found != keys[probing]) & (found >= 0)]
+        return self.ranks.take(slots).reshape(left.shape)
 
 
 class Vocabulary:
     """Tokens in the order of their ranks. A token's rank is both its id and its turn in merging."""
 
     def __init__(self, tokens: Sequence[bytes | None], pattern: str = SPLIT_PATTERN):
-        self.pattern = pattern
+        self.split = StandardSplit() if pattern == SPLIT_PATTERN else PatternSplit(pattern)
         self.tokens = pa.array(tokens, pa.binary())
         self.ranks = {token: rank for rank, token in enumerate(tokens) if token}
         if missing := [byte for byte in range(256) if bytes([byte]) not in self.ranks]:
@@ -120,16 +108,10 @@ def decode(docs: DataFrame, vocabulary: Vocabulary, token_ids: str = "token_ids"
 
 def _encode(texts: Texts, vocabulary: Vocabulary) -> pa.Array:
     """Cut the texts into pieces, merge each distinct piece once and lay the results end to end."""
-    plain = regex.compile(vocabulary.pattern)
-    pinned = regex.compile(regex.sub(r"\\p\{[LN]\}", lambda name: f"[{name[0]}--{_TOO_NEW}]", plain.pattern), regex.V1)
-    has_new = pc.match_substring_regex(pa.array(texts.values, pa.large_string()), _TOO_NEW).to_pylist()
-    cuts = [
-        pa.array((pinned if new else plain).findall(value.decode()), pa.string())
-        for value, new in zip(texts.values, has_new)
-    ]
-    codes, distinct = encode_distinct(pa.concat_arrays(cuts).cast(pa.binary()))
+    pieces, bounds = vocabulary.split(texts)
+    codes, distinct = encode_distinct(pieces)
     tokens = _merge_pieces(distinct, vocabulary).take(codes)
-    return pa.ListArray.from_arrays(tokens.offsets.take(offsets_of([len(cut) for cut in cuts])), tokens.values)
+    return pa.ListArray.from_arrays(tokens.offsets.take(bounds), tokens.values)
 
 
 def _merge_pieces(pieces: pa.Array, vocabulary: Vocabulary) -> pa.ListArray:
@@ -170,8 +152,9 @@ def _merge_rows(ids: np.ndarray, pairs: PairTable) -> np.ndarray:
         at = ranks.argmin(axis=1)
         token = ranks[np.arange(len(rows)), at]
         active = token != _NONE
-        result[rows[~active], : ids.shape[1] - 2] = ids[~active, 1:-1]
-        rows, ids, ranks, at, token = rows[active], ids[active], ranks[active], at[active], token[active]
+        if not active.all():
+            result[rows[~active], : ids.shape[1] - 2] = ids[~active, 1:-1]
+            rows, ids, ranks, at, token = (each.compress(active, axis=0) for each in (rows, ids, ranks, at, token))
 
         before = np.arange(ids.shape[1] - 1) < at[:, None]
         ids = np.where(before, ids[:, :-1], ids[:, 1:])

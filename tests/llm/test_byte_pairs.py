@@ -5,12 +5,17 @@ import random
 
 import pytest
 import tiktoken
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
-from coplay.llm.byte_pairs import BUCKET_WIDTHS, SPLIT_PATTERN, Vocabulary, decode, encode
+from coplay.llm.byte_pairs import BUCKET_WIDTHS, Vocabulary, decode, encode
 from coplay.llm.queries import standard_vocabulary, token_digests
+from coplay.llm.splitting import SPLIT_PATTERN, PatternSplit, StandardSplit
+from coplay.llm.texts import Texts
 from tests.llm.corpus import ODD_TEXTS, documents, given_texts, in_order, prose, write_documents
 
 BYTES = [bytes([byte]) for byte in range(256)]
+STANDARD = StandardSplit()
 
 
 @pytest.fixture(scope="module")
@@ -56,6 +61,27 @@ def test_ties_and_unordered_ranks_merge_as_in_the_library_at_every_width(spark):
     assert [row.token_ids for row in rows] == library_ids(vocabulary, texts)
 
 
+@settings(deadline=None, derandomize=True, database=None, max_examples=1500)
+@given(st.lists(st.lists(st.sampled_from([*"'  \n\u00a0aé1½!😀", *"s t re ve m ll d l S".split()])).map("".join)))
+def test_the_standard_split_equals_its_pattern(texts):
+    batch = Texts([text.encode() for text in ["", *texts]])
+    found, expected = (split(batch) for split in (STANDARD, PatternSplit(SPLIT_PATTERN)))
+    assert (found[0].to_pylist(), found[1].tolist()) == (expected[0].to_pylist(), expected[1].tolist())
+
+
+def test_every_character_is_of_the_kind_that_the_library_takes_it_for():
+    everything = "".join(chr(point) for point in range(0x110000) if not 0xD800 <= point < 0xE000)
+    for example, pattern in (("a", r"\p{L}+"), ("1", r"\p{N}+"), (" ", r"\s+")):
+        sieve = tiktoken.Encoding("sieve", pat_str=pattern, mergeable_ranks={b: b[0] for b in BYTES}, special_tokens={})
+        (points,) = (STANDARD.kinds == STANDARD.kinds[ord(example)]).nonzero()
+        assert points.tolist() == list(map(ord, sieve.decode(sieve.encode_ordinary(everything))))
+
+
+def test_another_pattern_keeps_merges_within_its_matches(spark):
+    vocabulary = Vocabulary([*BYTES, b"23", b"34"], pattern=r"\d{1,2}")
+    assert encode(documents(spark, ["1234"]), vocabulary).first().token_ids == [ord("1"), ord("2"), 257]
+
+
 def test_lists_that_name_no_tokens_decode_to_null(spark):
     lists = [[104, 257], [], None, [None], [-1], [256], [9999], [255]]
     frame = spark.createDataFrame(enumerate(lists), "id int, token_ids array<int>")
