@@ -6,7 +6,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -14,6 +14,15 @@ from pyspark.sql.types import StructType
 # The values of one or more columns, as NumPy arrays, Arrow arrays or lists of equal length.
 Columns = Sequence
 
+# Spark sends 10,000 rows at a time, which for texts is tens of megabytes, held several times over outside the heap.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+
+
+def _limit_batches(spark: SparkSession) -> None:
+    """Bound the bytes of a batch, unless the session has chosen a bound of its own."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
 
 def _batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     arrays = [pa.array(values, field.type) for values, field in zip(columns, schema, strict=True)]
@@ -27,6 +36,7 @@ def with_computed(
 
     Only ``source`` travels to Python. Other columns stay in the JVM, where they can still be pruned and filtered.
     """
+    _limit_batches(frame.sparkSession)
     declared = StructType.fromDDL(columns)
     schema = to_arrow_schema(declared)
 
@@ -46,6 +56,7 @@ def map_batches(
     frame: DataFrame, columns: str, compute: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]]
 ) -> DataFrame:
     """The rows, with the ``columns`` (in DDL), that ``compute`` yields for the batches of each partition."""
+    _limit_batches(frame.sparkSession)
     declared = StructType.fromDDL(columns)
     schema = to_arrow_schema(declared)
     return frame.mapInArrow(lambda batches: (_batch(part, schema) for part in compute(batches)), declared)
