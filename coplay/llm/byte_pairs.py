@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import base64
 import heapq
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -12,9 +12,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coplay import files
 from coplay.batches import Columns, with_computed
 from coplay.llm.splitting import SPLIT_PATTERN, PatternSplit, StandardSplit
-from coplay.llm.texts import PIECE_BYTES, Texts, encode_distinct, offsets_of, slices, with_measures
+from coplay.llm.texts import Texts, encode_distinct, offsets_of, with_measures
 
 # Widths of the matrices; a piece goes to the narrowest that holds it.
 BUCKET_WIDTHS = (4, 8, 12, 16, 24, 32, 64, 128, 256, 512)
@@ -75,9 +76,11 @@ class Vocabulary:
 
     @classmethod
     def read(cls, spark: SparkSession, path: str, pattern: str = SPLIT_PATTERN) -> Vocabulary:
-        """Read a ``.tiktoken`` file, which has a base64 token and its rank on each line."""
-        lines = spark.read.text(path, wholetext=True).first().value.splitlines()
-        tokens = {int(rank): base64.b64decode(token) for token, rank in (line.split() for line in lines if line)}
+        """Read a ``.tiktoken`` file, which has a base64 token and its rank on each line. Executors need no copy."""
+        if (content := files.read_file(spark, path)) is None:
+            raise FileNotFoundError(path)
+        lines = (line.split() for line in content.splitlines() if line)
+        tokens = {int(rank): base64.b64decode(token) for token, rank in lines}
         return cls([tokens.get(rank) for rank in range(max(tokens) + 1)], pattern)
 
 
@@ -95,15 +98,24 @@ def decode(docs: DataFrame, vocabulary: Vocabulary, token_ids: str = "token_ids"
 
     The bytes are null if the list is null or holds a null or an id that the vocabulary lacks.
     """
+    return with_computed(docs, F.col(token_ids), "decoded binary", lambda lists: [[_decode(lists, vocabulary)]])
 
-    def join_tokens(lists: pa.Array) -> Iterator[Columns]:
-        for part in slices(lists, pc.list_value_length(lists).fill_null(0).to_numpy(), PIECE_BYTES // 4):
-            ids = part.flatten().fill_null(-1).to_numpy()
-            tokens = vocabulary.tokens.take(pa.array(ids, mask=(ids < 0) | (ids >= len(vocabulary.tokens))))
-            offsets = offsets_of(pc.list_value_length(part).fill_null(0).to_numpy())
-            yield [pc.binary_join(pa.ListArray.from_arrays(offsets, tokens, mask=part.is_null()), b"")]
 
-    return with_computed(docs, F.col(token_ids), "decoded binary", join_tokens)
+def round_trip(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
+    """The same as :func:`encode` followed by :func:`decode`, with one Python worker per task instead of two."""
+
+    def there_and_back(texts: Texts) -> Columns:
+        token_ids = _encode(texts, vocabulary)
+        return [token_ids, _decode(token_ids, vocabulary)]
+
+    return with_measures(docs, text, "token_ids array<int>, decoded binary", there_and_back)
+
+
+def _decode(lists: pa.Array, vocabulary: Vocabulary) -> pa.Array:
+    ids = lists.flatten().fill_null(-1).to_numpy()
+    tokens = vocabulary.tokens.take(pa.array(ids, mask=(ids < 0) | (ids >= len(vocabulary.tokens))))
+    offsets = offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())
+    return pc.binary_join(pa.ListArray.from_arrays(offsets, tokens, mask=lists.is_null()), b"")
 
 
 def _encode(texts: Texts, vocabulary: Vocabulary) -> pa.Array:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -15,13 +16,15 @@ from pyspark.sql import functions as F
 from coplay.batches import Columns, map_batches
 from coplay.llm.kneser_ney import CharacterModel, hash_grams, surprisal
 from coplay.llm.sampling import uniform
-from coplay.llm.texts import PIECE_BYTES, Texts, encode_distinct, offsets_of, pieces, utf8, with_measures
+from coplay.llm.texts import PIECE_BYTES, Texts, byte_strings, encode_distinct, offsets_of, pieces, utf8, with_measures
 from coplay.staging import Stage, stage
 
 UNDETERMINED = "und"
 
 # The cross-entropy of a text of n characters scatters in proportion to sqrt(1 + _NOISY_LENGTH / n).
 _NOISY_LENGTH = 200
+# Most distinct n-grams that a task keeps counting.
+_TASK_GRAMS = 200_000
 _SPACE = ord(" ")
 _COLUMNS = "lang_pred string, score double, rejected boolean, cross_entropy double, n_scored long"
 
@@ -128,20 +131,41 @@ class _Letters:
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[Columns]:
-    """Per batch, language and n-gram: the ``total`` count, and the ``early`` one that leaves out held-back texts."""
+    """Per language and n-gram: the ``total`` count, and the ``early`` one that leaves out held-back texts.
+
+    Counts are added up within the task, which passes them on early only if very many are distinct.
+    """
+    tallies: list[pa.Table] = []
+    for tally in _tallies(batches, order):
+        tallies.append(tally)
+        if sum(map(len, tallies)) > 2 * _TASK_GRAMS:
+            tallies = [_added_up(tallies)]
+            if len(tallies[0]) > _TASK_GRAMS:
+                yield _spelled_out(tallies.pop(), order)
+    if tallies:
+        yield _spelled_out(_added_up(tallies), order)
+
+
+def _tallies(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.Table]:
     for batch in batches:
-        for lang in batch["lang"].unique():
-            parts = []
-            for held_back in (False, True):
-                chosen = pc.and_(pc.equal(batch["lang"], lang), pc.equal(batch["held_back"], held_back))
-                for texts in pieces(batch["text"].filter(chosen)):
-                    for _, codes, grams, real in _Letters(texts, order).blocks():
-                        counts = np.bincount(codes)[real]
-                        parts.append((grams[real], counts, counts * (not held_back)))
-            grams, *counts = map(np.concatenate, zip(*parts))
-            _, first, codes = np.unique(hash_grams(grams), return_index=True, return_inverse=True)
-            sums = (np.bincount(codes, column).astype(np.int64) for column in counts)
-            yield [pa.repeat(lang, len(first)), grams[first].view(f"U{order}").ravel().tolist(), *sums]
+        for lang, held_back in product(batch["lang"].unique(), (False, True)):
+            chosen = pc.and_(pc.equal(batch["lang"], lang), pc.equal(batch["held_back"], held_back))
+            for texts in pieces(batch["text"].filter(chosen)):
+                for _, codes, grams, real in _Letters(texts, order).blocks():
+                    counts = np.bincount(codes)[real]
+                    packed = byte_strings(grams[real].tobytes(), np.arange(len(counts) + 1) * order * grams.itemsize)
+                    columns = [pa.repeat(lang, len(counts)), packed, counts, counts * (not held_back)]
+                    yield pa.table(columns, ["lang", "gram", "total", "early"])
+
+
+def _added_up(tallies: list[pa.Table]) -> pa.Table:
+    groups = pa.concat_tables(tallies).group_by(["lang", "gram"], use_threads=False)
+    return groups.aggregate([("total", "sum"), ("early", "sum")]).rename_columns(tallies[0].column_names)
+
+
+def _spelled_out(tally: pa.Table, order: int) -> Columns:
+    lang, packed, *counts = (column.combine_chunks() for column in tally.columns)
+    return [lang, np.frombuffer(b"".join(packed.to_pylist()), f"U{order}").tolist(), *counts]
 
 
 def _most_frequent(counted: Stage, max_grams: int) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coplay import files
-from coplay.llm.byte_pairs import Vocabulary, decode, encode
+from coplay.llm.byte_pairs import Vocabulary, round_trip
 from coplay.llm.importance import ImportanceModel, resample
 from coplay.llm.language_id import identify_language, train_languages
 from coplay.llm.license_scan import LicenseIndex, find_licenses
@@ -64,7 +64,7 @@ def with_token_digests(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         "ids_sha256": F.sha2(F.concat_ws(",", F.col("token_ids").cast("array<string>")), 256),
         "decoded_sha256": F.sha2("decoded", 256),
     }
-    return decode(encode(docs, vocabulary), vocabulary).withColumns(digests).drop("decoded")
+    return round_trip(docs, vocabulary).withColumns(digests).drop("decoded")
 
 
 def compression_quality(spark: SparkSession, data_dir: str) -> DataFrame:

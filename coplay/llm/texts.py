@@ -41,15 +41,6 @@ def byte_strings(data, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
-def slices(values: pa.Array, sizes: np.ndarray, limit: int) -> Iterator[pa.Array]:
-    """``values`` in consecutive parts whose ``sizes`` add up to about ``limit``."""
-    offsets, start = offsets_of(sizes), 0
-    while start < len(values):
-        end = min(int(np.searchsorted(offsets, offsets[start] + limit)), start + PIECE_TEXTS)
-        yield values[start:end]
-        start = end
-
-
 class Runs:
     """Stretches of a :class:`Texts`, such as its words, in order."""
 
@@ -104,8 +95,11 @@ class Texts:
 
 def pieces(texts: pa.Array) -> Iterator[Texts]:
     """A batch of :func:`utf8` values in pieces of bounded size."""
-    for part in slices(texts, pc.binary_length(texts).to_numpy(), PIECE_BYTES):
-        yield Texts(part.to_pylist())
+    offsets, start = offsets_of(pc.binary_length(texts).to_numpy()), 0
+    while start < len(texts):
+        end = min(int(offsets.searchsorted(offsets[start] + PIECE_BYTES)), start + PIECE_TEXTS)
+        yield Texts(texts[start:end].to_pylist())
+        start = end
 
 
 def utf8(text: str) -> Column:
