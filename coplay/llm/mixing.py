@@ -8,7 +8,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from coplay.limits import TASK_ROWS
 from coplay.llm.sampling import draw
 from coplay.operators.ranking import rank_all
 from coplay.staging import Stage, stage
@@ -125,8 +124,9 @@ def _cutoffs(documents: Stage, targets: DataFrame, seed: int) -> DataFrame:
 
     This is a running sum in the order of the draws, taken in two steps so that no task holds a whole
     source: over the totals of ranges of draws, and then over the one range in which the rest runs out.
+    There are about as many ranges as a range has documents, so either step sees the root of their number.
     """
-    shift = 64 - min((4 * documents.rows // TASK_ROWS.of(documents.frame)).bit_length() + 6, 20)
+    shift = 64 - max(documents.rows.bit_length() // 2, 1)
     drawn = documents.frame.select("source", "size", draw(seed, "doc_id").alias("draw"))
     drawn = drawn.withColumn("range", F.shiftright("draw", shift))
 
