@@ -30,6 +30,8 @@ _SLACK = 1e-6
 _BLOCK_ROWS = 256
 # Most pairs of a query and a data vector meant for one task.
 _TASK_PAIRS = 1 << 30
+# Sending a data vector to one more group costs about as much as scoring it against this many queries.
+_PAIRS_PER_COPY = 1000
 _LARGEST = np.iinfo(np.int64).max
 _EXCLUDED = np.iinfo(np.int64).min
 
@@ -61,7 +63,8 @@ def top_inner_products(queries: DataFrame, data: DataFrame, k: int, layout: Layo
     Both tables have an integer ``vec_id`` and a ``vector`` of integers. Data is grouped into the
     Voronoi cells of sampled pivots, and queries likewise. The cells' summaries bound how far each
     query's k-th neighbour can be, which leaves a ring of every cell that a group may need; only
-    those rings are sent to it. Where the data has no clusters, the rings hold nearly everything.
+    those rings are sent to it. Groups that need much the same are merged first. Where the data has
+    no clusters, that leaves a few large groups, each of which needs nearly everything.
 
     A query never finds its own vec_id, and ties go to the smaller vec_id. Rows with a null id, vector or
     component take no part. A shorter vector is padded with zeros, and a score beyond 64 bits stops at
@@ -69,13 +72,13 @@ def top_inner_products(queries: DataFrame, data: DataFrame, k: int, layout: Layo
     """
     if k < 1:
         raise ValueError("k must be positive")
-    queries, data = _usable(queries), _usable(data)
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x))
-    rows, width, radius = data.agg(F.count("*"), F.max(F.size("vector")), F.max(length)).first()
+    stored = stage(_usable(data), scratch_table, width=F.max(F.size("vector")), radius=F.max(length))
+    queries, data, rows, width = _usable(queries), stored.frame, stored.rows, stored.metrics["width"]
     if not rows or not (n_queries := queries.count()):
         return data.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score long")
 
-    sphere = _Sphere(width, radius or 1.0)
+    sphere = _Sphere(width, stored.metrics["radius"] or 1.0)
     sampled = bounded_sample(data, min(layout.max_pivots, math.isqrt(rows)), "vec_id").toArrow()
     pivots = sphere.data_points(sampled["vector"])
     centres = pivots[: min(layout.max_groups, math.ceil(n_queries / layout.least_group_queries))]
@@ -83,10 +86,35 @@ def top_inner_products(queries: DataFrame, data: DataFrame, k: int, layout: Layo
     groups = stage(_with_nearest(queries, "group", centres, sphere.query_points).drop("distance"), scratch_table)
 
     landmarks = top_k(cells.frame, ["cell"], ["distance", "vec_id"], k + 1).toArrow()
-    inner, outer = _rings(groups.frame, sphere, pivots, len(centres), landmarks, k)
-    group_queries = _sizes(groups, "group", len(centres))
-    group_vectors = (inner <= outer) @ _sizes(cells, "cell", len(pivots))
-    blocks, shards = _parts(group_queries, layout.block_queries), _parts(group_vectors, layout.shard_vectors)
+    rings = _rings(groups.frame, sphere, pivots, len(centres), landmarks, k)
+    plan = _Plan(*rings, _sizes(groups, "group", len(centres)), _sizes(cells, "cell", len(pivots)), layout)
+    best = top_k(_solve_tiles(groups.frame, cells.frame, plan, width, k), ["query_id"], [F.desc("score"), "vec_id"], k)
+    return best.select("query_id", F.col("place").alias("rank"), "vec_id", "score")
+
+
+class _Plan:
+    """The groups after merging: each first group's ``leader``, and per leader its rings, queries and vectors."""
+
+    def __init__(self, inner: np.ndarray, outer: np.ndarray, queries: np.ndarray, cells: np.ndarray, layout: Layout):
+        def work(needed: np.ndarray, asking: np.ndarray) -> np.ndarray:
+            return needed @ cells.astype(float) * (_PAIRS_PER_COPY + asking)
+
+        self.leader = np.arange(len(queries))
+        for group in range(1, len(queries)):
+            needed, together = inner <= outer, queries[:group] + queries[group]
+            apart = work(needed[:group], queries[:group]) + work(needed[group], queries[group])
+            saving = (apart - work(needed[:group] | needed[group], together)) * (together <= layout.block_queries)
+            if saving[best := saving.argmax()] > 0:
+                inner[best], outer[best] = np.minimum(inner[best], inner[group]), np.maximum(outer[best], outer[group])
+                inner[group], outer[group] = np.inf, -np.inf
+                self.leader[group], queries[best], queries[group] = best, together[best], 0
+        self.inner, self.outer, self.layout = inner, outer, layout
+        self.queries, self.vectors = queries, (inner <= outer) @ cells
+
+
+def _solve_tiles(queries: DataFrame, cells: DataFrame, plan: _Plan, width: int, k: int) -> DataFrame:
+    """The best of every tile, in which a block of a group's queries meets a shard of the data that it needs."""
+    blocks, shards = _parts(plan.queries, plan.layout.block_queries), _parts(plan.vectors, plan.layout.shard_vectors)
 
     def every(parts: Column) -> Column:
         return F.explode(F.sequence(F.lit(0), parts - 1))
@@ -94,17 +122,17 @@ def top_inner_products(queries: DataFrame, data: DataFrame, k: int, layout: Layo
     def one_of(parts: Column) -> Column:
         return F.pmod(F.hash("vec_id"), parts)
 
-    tile = ["group", "block", "shard"]
-    tasks = task_count(data, max(group_queries.astype(float) @ group_vectors / _TASK_PAIRS, rows / TASK_ROWS.of(data)))
-    asking = groups.frame.withColumn("block", one_of(blocks)).withColumn("shard", every(shards))
-    offered = _replicated(cells.frame, inner, outer)
+    asking = queries.withColumn("group", F.lit(plan.leader.tolist())[F.col("group")])
+    asking = asking.withColumn("block", one_of(blocks)).withColumn("shard", every(shards))
+    offered = _replicated(cells, plan.inner, plan.outer)
     offered = offered.withColumn("block", every(blocks)).withColumn("shard", one_of(shards))
+
+    tile, pairs = ["group", "block", "shard"], plan.queries.astype(float) @ plan.vectors
+    tasks = task_count(cells, max(pairs / _TASK_PAIRS, plan.vectors.sum() / TASK_ROWS.of(cells)))
     asking, offered = (side.repartition(tasks, *tile).groupBy(*tile) for side in (asking, offered))
-    found = asking.cogroup(offered).applyInArrow(
+    return asking.cogroup(offered).applyInArrow(
         lambda left, right: _best_in_tile(left, right, width, k), "query_id long, vec_id long, score long"
     )
-    best = top_k(found, ["query_id"], [F.desc("score"), "vec_id"], k)
-    return best.select("query_id", F.col("place").alias("rank"), "vec_id", "score")
 
 
 @dataclass(frozen=True)

@@ -25,13 +25,25 @@ def search(spark, queries, data, k, layout=FINE):
     return sorted(top_inner_products(*frames, k, layout).collect())
 
 
-def test_clustered_data_is_searched_exactly_with_little_replication(spark, monkeypatch):
+@pytest.fixture
+def sent(monkeypatch):
+    """Per search, the data vectors as they are sent to the groups."""
+    found, replicate = [], voronoi_join._replicated
+    monkeypatch.setattr(voronoi_join, "_replicated", lambda *given: found.append(replicate(*given)) or found[-1])
+    return found
+
+
+def test_data_without_clusters_is_sent_at_most_once(spark, sent):
+    data = list(enumerate(np.random.default_rng(0).integers(-99, 100, (500, 48)).tolist()))
+    assert search(spark, data[::20], data, 5, Layout(least_group_queries=2)) == brute_force(data[::20], data, 5)
+    assert sent[0].count() == sent[0].select("vec_id").distinct().count()
+
+
+def test_clustered_data_is_searched_exactly_with_little_replication(spark, sent):
     die = np.random.default_rng(0)
     centres = die.normal(size=(12, 8))
     centres *= 1000 / np.linalg.norm(centres, axis=1, keepdims=True)
     data = list(enumerate((centres[die.integers(12, size=3000)] + die.normal(0, 15, (3000, 8))).astype(int).tolist()))
-    sent, replicate = [], voronoi_join._replicated
-    monkeypatch.setattr(voronoi_join, "_replicated", lambda *given: sent.append(replicate(*given)) or sent[0])
     assert search(spark, data[::40], data, 5) == brute_force(data[::40], data, 5)
     rows, groups = sent[0].agg(F.count("*"), F.count_distinct("group")).first()
     assert rows < 0.3 * groups * len(data)
