@@ -8,7 +8,7 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
-from coplay.functions.days import DayWindow
+from coplay.functions.days import DayWindow, day_literal, utc_day
 from coplay.operators.monitoring import UPTAKE_DAYS
 from coplay.operators.recommend import LIST_LENGTH
 from coplay.plans import loads, training
@@ -163,9 +163,14 @@ def expire(spark: SparkSession, store: str, run_day: date, retention_days: int =
 
 
 @command
-def export_text(spark: SparkSession, rows: str, out: str, load_name: str | None = None) -> None:
-    """Append recommendations to a tab-delimited text table."""
-    TextTable(spark, out).append(read_table(spark, rows, RECOMMENDATIONS), load_name)
+def export_text(
+    spark: SparkSession, rows: str, out: str, load_name: str | None = None, run_day: date | None = None
+) -> None:
+    """Append recommendations to a tab-delimited text table. From the store, export one --run-day at a time."""
+    sent = read_table(spark, rows, RECOMMENDATIONS)
+    if run_day is not None:
+        sent, load_name = sent.where(utc_day(sent["ts"]) == day_literal(run_day)), load_name or run_day.isoformat()
+    TextTable(spark, out).append(sent, load_name)
 
 
 @command

@@ -72,6 +72,9 @@ def test_load_recommend_export_and_expire(spark, small_dir, tmp_path, capsys):
     expected = rows(run_sql(jobs_sql.DAILY_RECOMMENDATIONS, small_dir))
     assert rows(RecommendationStore(spark, store).read()) == expected
 
+    for day in ("2018-12-09", "2018-12-10", "2018-12-10"):
+        run("export-text", rows=store, out=f"{tmp_path}/text", run_day=day)
+    assert TextTable(spark, f"{tmp_path}/text").read().count() == len(expected)
     run("export-lists", rows=store, out=f"{tmp_path}/lists", run_day="2018-12-10")
     documents = "".join(part.read_text() for part in tmp_path.glob("lists/*/*.json"))
     assert documents.count("\n") == len({user for _, user, *_ in expected})
