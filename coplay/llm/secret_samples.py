@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from coplay.batches import Columns, map_batches
 from coplay.llm.sampling import bounded_sample
 from coplay.llm.texts import utf8
+from coplay.staging import checkpoint
 
 SAMPLE_COLUMNS = "sample string, is_secret boolean"
 
@@ -74,7 +75,9 @@ def bootstrap_samples(
 
     sampled = bounded_sample(docs.select(utf8(text).alias("text")), max_documents, "text", seed)
     numbers = docs.sparkSession.range(drawn)
-    return map_batches(numbers, SAMPLE_COLUMNS, invented).union(map_batches(sampled, SAMPLE_COLUMNS, borrowed))
+    samples = map_batches(numbers, SAMPLE_COLUMNS, invented).union(map_batches(sampled, SAMPLE_COLUMNS, borrowed))
+    # Training on them in the same task would start a second Python worker, which then stays for the whole job.
+    return checkpoint(samples)
 
 
 def _identifier(first: str, words: Sequence[str], die: random.Random) -> str:
