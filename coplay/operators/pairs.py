@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from coplay.operators.blocks import Arrays, Formula, Product
 from coplay.operators.joins import JoinLoad, measure_join
 from coplay.operators.sparse import multiply
-from coplay.staging import Rows, Stage, concurrently, stage, staged
+from coplay.staging import Rows, Stage, by_size, concurrently, stage, staged
 
 PAIR_TERMS = {
     "dot": lambda entries: entries["pref1"] * entries["pref2"],
@@ -42,7 +42,7 @@ class Audiences:
 
     @classmethod
     def of(cls, members: Rows) -> Audiences:
-        members = staged(members).frame
+        members = staged(members, by_size).frame
         totals = [F.count("*").alias("users")]
         if "pref" in members.columns:
             totals.append(F.sum(F.col("pref") * F.col("pref")).alias("squares"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from coplay.functions.numbers import half_even, share
 from coplay.operators.ranking import top_k, with_totals
-from coplay.staging import Stage, stage
+from coplay.staging import Stage, by_size, stage
 
 OPENS_SQUARED = "opens_squared"
 PLAYTIME_OPENS = "playtime_opens"
@@ -42,7 +42,8 @@ class Usage:
             for index, condition in enumerate(conditions)
             for name in ("playtime", "opens")
         )
-        summed = stage(plays.groupBy("userid", "itemid").agg(*sums), games=F.approx_count_distinct("itemid", 0.1))
+        pairs = plays.groupBy("userid", "itemid").agg(*sums)
+        summed = stage(pairs, by_size, games=F.approx_count_distinct("itemid", 0.1))
 
         def part(index: int) -> Stage:
             columns = ["userid", "itemid", *(F.col(f"{name}_{index}").alias(name) for name in ("playtime", "opens"))]

@@ -68,6 +68,16 @@ def scratch_table(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def by_size(frame: DataFrame) -> DataFrame:
+    """Keep the rows as Parquet if they come from large inputs, and else as a checkpoint.
+
+    Parquet takes far less room and lets each reader prune columns, but costs more to write and open.
+    """
+    inputs = frame._jdf.queryExecution().analyzed().collectLeaves()
+    size = sum(int(str(inputs.apply(index).stats().sizeInBytes())) for index in range(inputs.size()))
+    return scratch_table(frame) if size > BROADCAST_BYTES.of(frame) else checkpoint(frame)
+
+
 def stage(frame: DataFrame, keep: Callable[[DataFrame], DataFrame] = checkpoint, **metrics: Column) -> Stage:
     """Compute ``frame`` now, store it with ``keep`` and take the named aggregates in the same pass."""
     observation = Observation()
@@ -84,9 +94,9 @@ def stage(frame: DataFrame, keep: Callable[[DataFrame], DataFrame] = checkpoint,
     return Stage(stored, seen.pop("_rows"), seen.pop("_size") or 0, seen)
 
 
-def staged(rows: Rows) -> Stage:
+def staged(rows: Rows, keep: Callable[[DataFrame], DataFrame] = checkpoint) -> Stage:
     """``rows`` as a stage, computing them only if they aren't one already."""
-    return rows if isinstance(rows, Stage) else stage(rows)
+    return rows if isinstance(rows, Stage) else stage(rows, keep)
 
 
 def _bytes(value: Column, kind: T.DataType) -> Column:

@@ -4,10 +4,11 @@ from datetime import date
 
 from coplay.functions.days import DayWindow
 from coplay.operators.pairs import Audiences
+from coplay.operators.preferences import Usage
 from coplay.operators.recommend import best_fraction
 from coplay.operators.similarity import nearest_neighbours, strongest_links
 from coplay.queries.inputs import Inputs
-from coplay.sources.play_log import played_games
+from coplay.sources.play_log import played_games, plays
 from tests.support import TINY_LIMITS, settings
 
 
@@ -41,3 +42,11 @@ def test_nothing_is_broadcast_beyond_the_limit(spark, small_dir, capsys):
         plan = plan_of(nearest_neighbours(Audiences.of(Inputs(spark, small_dir).ratings())), capsys)
     assert "Broadcast" not in plan
     assert "Cartesian" not in plan
+
+
+def test_the_usage_of_a_large_log_is_kept_so_that_each_window_reads_only_its_columns(spark, small_dir, capsys):
+    data = Inputs(spark, small_dir)
+    with settings(spark, TINY_LIMITS):
+        _, recent = Usage.for_each(plays(data.log()), [data.model_window.contains(), data.scoring_window.contains()])
+    plan = plan_of(recent.played, capsys, "formatted")
+    assert "ReadSchema: struct<userid:string,itemid:string,playtime_1:bigint>" in plan
