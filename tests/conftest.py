@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from pyspark.sql import SparkSession
 
 from coplay.session import build_session
 from tests.odd_data import write_odd_tables
@@ -11,6 +12,9 @@ from tests.support import TINY_LIMITS, settings
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    # A process has one session, and asking for it again with other folders would leave its settings at odds with it.
+    if running := SparkSession.getActiveSession():
+        return running
     session = build_session(
         "coplay-tests",
         {
