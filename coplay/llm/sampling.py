@@ -5,6 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from coplay.staging import stage
+
+# How many times as large a share of the keys is tried when repeated rows have left a sample short.
+_WIDENING = 8
+
 
 def draw(seed: int, *keys: Column | str) -> Column:
     """A random 64-bit number that depends on the seed and the keys alone, so that a repeated task draws the same."""
@@ -20,4 +25,6 @@ def bounded_sample(frame: DataFrame, size: int, key: Column | str, seed: int = 0
     """The ``size`` distinct rows whose keys draw the least numbers, or all if there are no more than that."""
     # Thinning first leaves the final selection a few times ``size`` rows, however many tasks there are.
     share = (2 * size + 100) / max(frame.count(), 1)
-    return frame.where(uniform(seed, key) < share).distinct().orderBy(draw(seed, key)).limit(size)
+    while (thinned := stage(frame.where(uniform(seed, key) < share).distinct())).rows < size and share < 1:
+        share *= _WIDENING
+    return thinned.frame.orderBy(uniform(seed, key)).limit(size)

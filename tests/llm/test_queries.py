@@ -89,6 +89,12 @@ def test_a_bounded_sample_does_not_depend_on_the_partitions(spark):
     assert samples[0] == samples[1] and len(samples[0]) == 40
 
 
+def test_a_bounded_sample_is_full_however_often_rows_repeat(spark):
+    repeated = spark.range(100_000).select((F.col("id") % 30).alias("id"))
+    assert bounded_sample(repeated, 20, "id").collect() == bounded_sample(spark.range(30), 20, "id").collect()
+    assert bounded_sample(repeated, 40, "id").count() == 30
+
+
 def test_the_command_line_stores_a_result(spark, small_dir, tmp_path):
     main(["archived_pages", "--data", small_dir, "--out", str(tmp_path)])
     assert_same_table(open_table(spark, str(tmp_path)).toArrow(), run_sql(queries_sql.ARCHIVED_PAGES, small_dir))
