@@ -68,27 +68,29 @@ def top_inner_products(queries: DataFrame, data: DataFrame, k: int, layout: Layo
 
     A query never finds its own vec_id, and ties go to the smaller vec_id. Rows with a null id, vector or
     component take no part. A shorter vector is padded with zeros, and a score beyond 64 bits stops at
-    that limit. Repeated data rows are separate candidates, and queries that share an id share one list.
+    that limit. Repeated data rows are separate candidates. A repeated query is answered once, and
+    different vectors under one id get a list each.
     """
     if k < 1:
         raise ValueError("k must be positive")
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x))
     stored = stage(_usable(data), scratch_table, width=F.max(F.size("vector")), radius=F.max(length))
-    queries, data, rows, width = _usable(queries), stored.frame, stored.rows, stored.metrics["width"]
-    if not rows or not (n_queries := queries.count()):
+    asked = stage(_usable(queries).distinct().withColumn("query", F.monotonically_increasing_id()), scratch_table)
+    data, rows, width = stored.frame, stored.rows, stored.metrics["width"]
+    if not rows or not asked.rows:
         return data.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score long")
 
     sphere = _Sphere(width, stored.metrics["radius"] or 1.0)
     sampled = bounded_sample(data, min(layout.max_pivots, math.isqrt(rows)), "vec_id").toArrow()
     pivots = sphere.data_points(sampled["vector"])
-    centres = pivots[: min(layout.max_groups, math.ceil(n_queries / layout.least_group_queries))]
+    centres = pivots[: min(layout.max_groups, math.ceil(asked.rows / layout.least_group_queries))]
     cells = stage(_with_nearest(data, "cell", pivots, sphere.data_points), scratch_table)
-    groups = stage(_with_nearest(queries, "group", centres, sphere.query_points).drop("distance"), scratch_table)
+    groups = stage(_with_nearest(asked.frame, "group", centres, sphere.query_points).drop("distance"), scratch_table)
 
     landmarks = top_k(cells.frame, ["cell"], ["distance", "vec_id"], k + 1).toArrow()
     rings = _rings(groups.frame, sphere, pivots, len(centres), landmarks, k)
     plan = _Plan(*rings, _sizes(groups, "group", len(centres)), _sizes(cells, "cell", len(pivots)), layout)
-    best = top_k(_solve_tiles(groups.frame, cells.frame, plan, width, k), ["query_id"], [F.desc("score"), "vec_id"], k)
+    best = top_k(_solve_tiles(groups.frame, cells.frame, plan, width, k), ["query"], [F.desc("score"), "vec_id"], k)
     return best.select("query_id", F.col("place").alias("rank"), "vec_id", "score")
 
 
@@ -131,7 +133,7 @@ def _solve_tiles(queries: DataFrame, cells: DataFrame, plan: _Plan, width: int,
     tasks = task_count(cells, max(pairs / _TASK_PAIRS, plan.vectors.sum() / TASK_ROWS.of(cells)))
     asking, offered = (side.repartition(tasks, *tile).groupBy(*tile) for side in (asking, offered))
     return asking.cogroup(offered).applyInArrow(
-        lambda left, right: _best_in_tile(left, right, width, k), "query_id long, vec_id long, score long"
+        lambda left, right: _best_in_tile(left, right, width, k), "query long, query_id long, vec_id long, score long"
     )
 
 
@@ -238,17 +240,17 @@ def _replicated(cells: DataFrame, inner: np.ndarray, outer: np.ndarray) -> DataF
 def _best_in_tile(queries: pa.Table, data: pa.Table, width: int, k: int) -> pa.Table:
     data = data.sort_by("vec_id")
     ids, vectors = data["vec_id"].to_numpy(), _matrix(data["vector"], width)
-    found = [np.empty((3, 0), np.int64)]
+    found = [np.empty((4, 0), np.int64)]
     for block in _blocks(queries):
-        query_ids, row = block["vec_id"].to_numpy(), np.arange(len(block))
+        numbers, query_ids, row = block["query"].to_numpy(), block["vec_id"].to_numpy(), np.arange(len(block))
         scores = _inner_products(_matrix(block["vector"], width), vectors)
         scores[query_ids[:, None] == ids] = _EXCLUDED
         for _ in range(min(k, len(ids))):
             best = scores.argmax(axis=1)
-            found.append(np.stack((query_ids, ids[best], scores[row, best])))
+            found.append(np.stack((numbers, query_ids, ids[best], scores[row, best])))
             scores[row, best] = _EXCLUDED
     found = np.concatenate(found, axis=1)
-    return pa.table(list(found[:, found[2] != _EXCLUDED]), ["query_id", "vec_id", "score"])
+    return pa.table(list(found[:, found[-1] != _EXCLUDED]), ["query", "query_id", "vec_id", "score"])
 
 
 def _inner_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:

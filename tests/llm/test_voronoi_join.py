@@ -64,6 +64,17 @@ def test_odd_rows(spark):
     assert search(spark, queries + unusable, data + unusable, 10) == brute_force(queries, data, 10)
 
 
+def test_a_repeated_query_is_answered_once_and_another_vector_of_its_id_apart(spark):
+    data = [(number, [number, 1]) for number in range(1, 9)]
+    queries = [(0, [1, 2]), (0, [-1, 2])]
+    assert search(spark, queries * 3, data, 5) == sorted(brute_force(queries, data, 5))
+
+
+def test_data_that_is_nearly_all_one_repeated_row(spark):
+    data = [(3, [2, 1]), (4, [0, 1]), *[(50, [1, 2])] * 3000]
+    assert search(spark, data, data, 5) == brute_force(data[:3], data, 5)
+
+
 def test_scores_stop_at_the_limits_of_64_bits(spark):
     data = [(1, [2**62]), (2, [2**62]), (3, [-(2**62)]), (4, [1])]
     assert [row.score for row in search(spark, data[:1], data, 3)] == [2**63 - 1, 2**62, 1 - 2**63]
