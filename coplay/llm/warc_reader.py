@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import re
 import zlib
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Generator, Iterable, Iterator
 from urllib.parse import unquote, urlsplit
 
 import numpy as np
@@ -55,13 +55,17 @@ def read_warc(spark: SparkSession, path: str, range_bytes: int = 8 << 20, strict
 
     ``headers`` has every field under its lower-case name. An HTTP message is split into ``http_head``
     and ``payload``; any other block is all payload. A task holds ``range_bytes`` and one record at a
-    time, and opens the files through Arrow, which reaches shared disks, HDFS and the object stores.
+    time, and opens the files through Arrow, as Spark has no reader of byte ranges. Where Arrow lacks a
+    store's library or credentials, Spark hands each task whole archives, which must be under 2 GB.
 
     Empty files and folders have no records. Where a file's chain breaks, the read fails and names the
     place; without ``strict``, the file ends there.
     """
-    listed = spark.read.format("binaryFile").load(path).select("path", "length").toDF("file", "size")
-    archives = stage(listed.where("size > 0"), total=F.sum("size"), largest=F.max("size"))
+    contents = spark.read.format("binaryFile").load(path).withColumnsRenamed({"path": "file", "length": "size"})
+    listed = contents.select("file", "size").where("size > 0")
+    archives = stage(listed, total=F.sum("size"), largest=F.max("size"))
+    if not _opens_in_tasks(archives.frame):
+        return _read_whole(contents, range_bytes, strict)
     tasks = task_count(listed, (archives.metrics["total"] or 0) / _TASK_BYTES)
     starts = F.explode(F.sequence(F.lit(0), F.col("size") - 1, F.lit(range_bytes)))
     candidates = map_batches(
@@ -74,8 +78,7 @@ def read_warc(spark: SparkSession, path: str, range_bytes: int = 8 << 20, strict
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for part in _ranges(batches, range_bytes):
-            if rows := _records(part, strict):
-                yield list(zip(*rows))
+            yield from _records(part, strict)
 
     return map_batches(reached.repartition(tasks, "file", "offset"), RECORD_COLUMNS, read)
 
@@ -91,6 +94,34 @@ def resolve_revisits(records: DataFrame, *columns: str) -> DataFrame:
     return stored.join(stage(originals.agg(F.min(F.struct(*columns)).alias("original"))).lookup, "refers_to", "left")
 
 
+def _opens_in_tasks(archives: DataFrame) -> bool:
+    """Whether a task can open the store that the archives lie in, judged by one of them."""
+
+    def opens(file: str) -> bool:
+        try:
+            with _open(file):
+                return True
+        except (OSError, pa.ArrowException):
+            return False
+
+    def attempt(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        return ([[opens(file) for file in batch["file"].to_pylist()]] for batch in batches)
+
+    return all(opened for (opened,) in map_batches(archives.limit(1), "opened boolean", attempt).collect())
+
+
+def _read_whole(contents: DataFrame, range_bytes: int, strict: bool) -> DataFrame:
+    """The records of archives that arrive in one piece, so that each chain can be followed from its start."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for file, content in (row for batch in batches for row in zip(*batch.columns)):
+            source, offset = pa.BufferReader(content.as_buffer()), 0
+            while offset < source.size():
+                offset = yield from _records(_range_at(file.as_py(), source, offset, range_bytes), strict)
+
+    return map_batches(contents.select("file", "content"), RECORD_COLUMNS, read)
+
+
 def _reachable(origins: DataFrame, candidates: DataFrame, most_hops: int) -> DataFrame:
     """The offsets within ``most_hops`` exits of the origins. Every pass doubles the length of the jumps."""
 
@@ -186,13 +217,18 @@ def _open(file: str) -> pa.NativeFile:
 
 
 def _ranges(batches: Iterator[pa.RecordBatch], range_bytes: int) -> Iterator[_Range]:
-    """For rows of file and offset, the bytes from there to the end of the range that the offset lies in."""
+    """For rows of file and offset, the range that starts there."""
     for batch in batches:
         for file, offset in zip(batch["file"].to_pylist(), batch["offset"].to_pylist()):
             with _open(file) as source:
                 if offset < source.size():
-                    kind = _GzipRange if _GZIP_MAGIC.match(source.read_at(3, 0)) else _Range
-                    yield kind(file, source, offset, (offset // range_bytes + 1) * range_bytes)
+                    yield _range_at(file, source, offset, range_bytes)
+
+
+def _range_at(file: str, source: pa.NativeFile, offset: int, range_bytes: int) -> _Range:
+    """The bytes from ``offset`` to the end of the range that it lies in."""
+    kind = _GzipRange if _GZIP_MAGIC.match(source.read_at(3, 0)) else _Range
+    return kind(file, source, offset, (offset // range_bytes + 1) * range_bytes)
 
 
 def _candidates(part: _Range) -> Columns:
@@ -208,7 +244,8 @@ def _candidates(part: _Range) -> Columns:
     return [[part.file] * np.count_nonzero(leaves), offsets[leaves], successors[leaves], successors[last][leaves]]
 
 
-def _records(part: _Range, strict: bool) -> list[tuple]:
+def _records(part: _Range, strict: bool) -> Generator[Columns, None, int]:
+    """Yield the records along the chain through a range. Return where it goes on; after a break, the file's end."""
     rows, offset = [], part.start
     while offset < part.end and (link := part.link_at(offset)):
         successor, records = link
@@ -221,4 +258,6 @@ def _records(part: _Range, strict: bool) -> list[tuple]:
         offset = successor
     if strict and offset < part.end:
         raise ValueError(f"{part.file} has no whole WARC record at byte {offset}")
-    return rows
+    if rows:
+        yield list(zip(*rows))
+    return offset if offset >= part.end else part.size

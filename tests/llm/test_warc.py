@@ -40,6 +40,23 @@ def test_only_true_records_come_back(spark, tmp_path, range_bytes, packed):
     assert sum(row.length for row in rows) == sum(path.stat().st_size for path in tmp_path.glob("*/part-*"))
 
 
+@pytest.fixture
+def mounted(spark, tmp_path):
+    """The test's folder under a name that only Hadoop's file systems can open."""
+    table = f"mount{abs(hash(tmp_path))}"
+    spark._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{table}.link./folder", tmp_path.as_uri())
+    return f"viewfs://{table}/folder"
+
+
+@pytest.mark.parametrize("packed", [False, True])
+def test_a_store_that_only_spark_can_open_gives_the_same_records(spark, tmp_path, mounted, packed):
+    pages = spark.createDataFrame([(n, f"http://example.org/{n}", html) for n, html in enumerate(MISLEADING)], PAGES)
+    write_warc(pages.coalesce(2), f"{mounted}/out", FETCHED, gzip=packed)
+    found = (read_warc(spark, f"{folder}/out", 900).drop("file").collect() for folder in (mounted, tmp_path))
+    whole, ranged = (sorted(rows, key=lambda row: row.target_uri) for rows in found)
+    assert whole == ranged and [row.payload for row in whole] == MISLEADING
+
+
 def test_equal_payloads_are_stored_once(spark, limits, tmp_path):
     large, small = "é" * 50, "s" * 99
     long_url = "http://example.org/" + "u" * 200_000
@@ -60,15 +77,17 @@ def test_equal_payloads_are_stored_once(spark, limits, tmp_path):
     assert not any(rows[url].original for url in "cdefg")
 
 
-def test_a_broken_chain_fails_or_ends_the_file(spark, tmp_path):
+@pytest.mark.parametrize("in_ranges", [True, False])
+def test_a_broken_chain_fails_or_ends_the_file(spark, tmp_path, mounted, in_ranges):
+    folder = str(tmp_path) if in_ranges else mounted
     # Deliberately damaged archives, made up for the test.
     whole = b"".join(record(b"x" * 100, name) for name in "abc")
     (tmp_path / "cut.warc").write_bytes(whole[:-10])
     (tmp_path / "gap.warc").write_bytes(record(b"", "d") + b"junk" + whole)
     (tmp_path / "empty.warc").write_bytes(b"")
-    assert sorted(row.record_id for row in read_warc(spark, str(tmp_path), 200, strict=False).collect()) == list("abd")
+    assert sorted(row.record_id for row in read_warc(spark, folder, 200, strict=False).collect()) == list("abd")
     with pytest.raises(Exception, match="no whole WARC record at byte"):
-        read_warc(spark, str(tmp_path), 200).collect()
+        read_warc(spark, folder, 200).collect()
 
 
 def test_a_compressed_archive_is_the_plain_one_to_any_gzip_reader(spark, tmp_path):
