@@ -43,7 +43,8 @@ class Mix:
     """A plan with one row per source: its source_size, target, whole ``epochs`` and the ``cutoff`` of the last one.
 
     Applying it is a lookup by source and a hash of the doc_id, so texts aren't shuffled unless there
-    are more sources than can be broadcast.
+    are more sources than can be broadcast. Where the last epoch ends amid rows that share a doc_id,
+    ``split`` has their draw, their number and how many of them it takes; only those rows are sorted.
     """
 
     plan: Stage
@@ -56,7 +57,11 @@ class Mix:
         """
         quota = self.plan.narrowed(lambda plan: plan.select(F.struct("*").alias("copies"))).lookup
         joined = docs.drop("copies").join(quota, F.col("source").eqNullSafe(F.col("copies.source")), "left")
-        once_more = F.when(draw(self.seed, "doc_id") <= F.col("copies.cutoff"), 1).otherwise(0)
+        lot = draw(self.seed, "doc_id")
+        if self.plan.metrics["splits"]:
+            is_tied = lot.eqNullSafe(F.col("copies.split.draw"))
+            joined = joined.where(~is_tied).union(self._untied(joined.where(is_tied)))
+        once_more = F.when(lot <= F.col("copies.cutoff"), 1).otherwise(0)
         return joined.withColumns(
             {
                 "source_size": F.col("copies.source_size"),
@@ -72,6 +77,16 @@ class Mix:
         repeated = taken.select("row", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("epoch"))
         return repeated.select(F.col("row").withField("epoch", F.col("epoch")).alias("row")).select("row.*")
 
+    def _untied(self, tied: DataFrame) -> DataFrame:
+        """The rows of the splits, with the cutoff raised to their own draw for as many as each split takes."""
+        # The salt lets the sort spread equal rows over many tasks.
+        rows = stage(tied.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("salt"))).frame
+        ranked = rank_all(rows, ["row.source", draw(self.seed, F.col("row").cast("string")), "salt"]).frame
+        # The rows of a split have consecutive places, so each remainder occurs once among them.
+        split = F.col("row.copies.split")
+        cutoff = F.when(F.col("place") % split["rows"] < split["taken"], split["draw"])
+        return ranked.select(F.col("row").withField("copies.cutoff", cutoff).alias("row")).select("row.*")
+
 
 def plan_mix(inventory: Inventory, weights: DataFrame, budget: float, max_epochs: float, seed: int = 0) -> Mix:
     """Share ``budget`` among the sources by ``weights`` (source, weight), and choose the documents that fill it.
@@ -81,8 +96,8 @@ def plan_mix(inventory: Inventory, weights: DataFrame, budget: float, max_epochs
     fits, and then in a seeded order until it is within half a document of its target.
 
     Null is a source like any other. A source without size, or without a positive weight, gives
-    nothing; several weights of one source add up. Rows that share a doc_id, null included, are taken
-    together.
+    nothing; several weights of one source add up. Rows that share a doc_id, null included, follow one
+    another in the order. If the target falls among them, they count at their mean size.
     """
     if budget < 0 or max_epochs < 0:
         raise ValueError("budget and max_epochs must not be negative")
@@ -97,7 +112,8 @@ def plan_mix(inventory: Inventory, weights: DataFrame, budget: float, max_epochs
     targets = targets.withColumn("rest", F.col("target") - F.col("epochs") * F.col("source_size"))
     cutoffs = _cutoffs(inventory.documents, targets, seed).withColumnRenamed("source", "cut_source")
     plan = targets.join(cutoffs, F.col("source").eqNullSafe(F.col("cut_source")), "left")
-    return Mix(stage(plan.select("source", "source_size", "target", "epochs", "cutoff")), seed)
+    plan = plan.select("source", "source_size", "target", "epochs", "cutoff", "split")
+    return Mix(stage(plan, splits=F.count("split")), seed)
 
 
 def water_fill(sources: DataFrame, budget: float, max_epochs: float) -> DataFrame:
@@ -120,7 +136,7 @@ def water_fill(sources: DataFrame, budget: float, max_epochs: float) -> DataFram
 
 
 def _cutoffs(documents: Stage, targets: DataFrame, seed: int) -> DataFrame:
-    """Per source, the greatest draw whose documents still belong to the ``rest`` of its target.
+    """Per source, the greatest draw whose documents still belong to the ``rest`` of its target, and any split.
 
     This is a running sum in the order of the draws, taken in two steps so that no task holds a whole
     source: over the totals of ranges of draws, and then over the one range in which the rest runs out.
@@ -140,7 +156,10 @@ def _cutoffs(documents: Stage, targets: DataFrame, seed: int) -> DataFrame:
     last = stage(last.select("owner", F.col("range").alias("last"), (F.col("rest") - F.col("start")).alias("rest")))
 
     inside = drawn.join(last.lookup, same_source & (F.col("range") == F.col("last")))
-    inside = inside.groupBy("source", "range", "rest", "draw").agg(F.sum("size").alias("size"))
-    fits = before("draw") + F.col("size") / 2 <= F.col("rest")
+    inside = inside.groupBy("source", "range", "rest", "draw").agg(F.sum("size").alias("size"), F.count("*").alias("n"))
+    inside = inside.withColumn("room", F.col("rest") - before("draw"))
+    mean_size = F.col("size") / F.col("n")
+    fits, taken = F.col("size") - mean_size / 2 <= F.col("room"), F.floor(F.try_divide("room", mean_size) + 0.5)
+    split = F.when(~fits & (taken > 0), F.struct("draw", F.col("n").alias("rows"), taken.alias("taken")))
     bound = F.when(fits, F.col("draw")).otherwise(F.try_subtract(F.shiftleft("range", shift), F.lit(1)))
-    return inside.select("source", bound.alias("bound")).groupBy("source").agg(F.max("bound").alias("cutoff"))
+    return inside.groupBy("source").agg(F.max(bound).alias("cutoff"), F.max(split).alias("split"))

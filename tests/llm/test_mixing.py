@@ -80,3 +80,15 @@ def test_the_seed_chooses_the_documents_of_a_part_of_an_epoch(spark):
     mixes = (plan_mix(inventory, weights, 30, 1, seed) for seed in (0, 1))
     first, second = ({row.doc_id for row in mix.sample(docs).collect()} for mix in mixes)
     assert len(first) == len(second) == 30 and first != second
+
+
+def test_targets_are_met_where_most_rows_repeat_or_have_no_id(spark, limits):
+    rows = [(7, "a", 70)] * 301 + [(None, None, 10)] * 500 + [(number, None, 10) for number in range(20)]
+    docs = spark.createDataFrame([(*row, {"key": 1}) for row in rows], f"{SIZED}, place map<string, int>")
+    inventory, sizes = Inventory.of(docs), {"a": 21_070, None: 5200}
+    mix = plan_mix(inventory, inventory.weights_in_turn((4, 1)), 39_000, 2)
+    found = mix.with_copies(docs).collect()
+    assert_near_targets(found, exact_targets(sizes, {"a": 4, None: 1}, 39_000, 2))
+    assert all(row.place == {"key": 1} for row in found)
+    taken = Counter(row.doc_id for row in found for _ in range(row.copies))
+    assert Counter(row.doc_id for row in mix.sample(docs.repartition(3)).collect()) == taken
