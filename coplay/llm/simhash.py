@@ -28,6 +28,7 @@ from coplay.limits import TASK_ROWS, TASK_TERMS
 from coplay.llm.linking import LINK_COLUMNS, Forest, linked_groups
 from coplay.llm.texts import Texts, encode_distinct, offsets_of, with_measures
 from coplay.operators.joins import measure_join, with_tiles
+from coplay.operators.ranking import top_k
 from coplay.staging import Rows, stage, staged, task_count
 
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(float)
@@ -100,38 +101,32 @@ def near_duplicate_groups(docs: DataFrame, simhash: SimHash = SimHash(), text: s
     Texts without words form one group. Repeated rows stay repeated. A null doc_id is never the least,
     so a component_id is null only if its whole group has none.
     """
-    prints = stage(with_fingerprints(docs.select("doc_id", F.col(text).alias("text")), simhash).drop("text")).frame
-    equals = prints.groupBy("fingerprint")
-    distinct = stage(equals.agg(F.min("doc_id").alias("first"), F.count("*").alias("copies")))
-    labels = linked_groups(fingerprint_links(distinct, simhash))
-    labels = labels.narrowed(lambda frame: frame.toDF("fingerprint", "label"))
-
-    # Most documents are alone in their group, and need no row in the table that is joined back.
-    shared = distinct.frame.join(labels.lookup, "fingerprint", "left").where("label IS NOT NULL OR copies > 1")
-    shared = stage(shared.select("fingerprint", "first", F.coalesce("label", "fingerprint").alias("label")))
-    least = stage(shared.frame.groupBy("label").agg(F.min("first").alias("least")))
-    groups = shared.narrowed(lambda frame: frame.join(least.lookup, "label").select("fingerprint", "least"))
-    joined = prints.join(groups.lookup, "fingerprint", "left")
-    return joined.select("doc_id", "fingerprint", F.coalesce("least", "doc_id").alias("component_id"))
+    return _labelled(docs, simhash, text).drop("label")
 
 
 def drop_near_duplicates(docs: DataFrame, simhash: SimHash = SimHash(), text: str = "text") -> DataFrame:
-    """The row of ``docs`` with the least doc_id in each group of :func:`near_duplicate_groups`, with all its columns.
+    """One row of ``docs`` for each group of :func:`near_duplicate_groups`: that of least doc_id, with all its columns.
 
-    Rows that share a doc_id, null included, stay or go together, and one row stays of each of their texts.
+    Rows that share a doc_id, null included, are told apart by their fingerprints. If several of them
+    lead one group, their content chooses one, the same in every run.
     """
-    leads = F.max(F.col("doc_id").eqNullSafe(F.col("component_id"))).alias("leads")
-    ids = near_duplicate_groups(docs, simhash, text).groupBy("doc_id").agg(leads, F.count("*").alias("rows"))
+    members, leads = _labelled(docs, simhash, text), F.col("doc_id").eqNullSafe(F.col("component_id"))
+    ids = members.groupBy("doc_id").agg(F.max(leads).alias("leads"), F.count("*").alias("rows"))
     listed = stage(ids.where("rows > 1 OR NOT leads"), repeated=F.count_if("leads"))
 
-    def among(which: Column, how: str) -> DataFrame:
+    def among(rows: DataFrame, which: Column, how: str) -> DataFrame:
         side = listed.narrowed(lambda frame: frame.where(which).select(F.col("doc_id").alias("listed"))).lookup
-        return docs.join(side, docs["doc_id"].eqNullSafe(side["listed"]), how)
+        return rows.join(side, rows["doc_id"].eqNullSafe(side["listed"]), how)
 
-    single = among(F.lit(True), "left_anti")
+    single = among(docs, F.lit(True), "left_anti")
     if not listed.metrics["repeated"]:
         return single
-    return single.union(among(F.col("leads"), "left_semi").dropDuplicates(["doc_id", text]))
+    leaders = among(members.where(leads), F.col("leads"), "left_semi").groupBy("label", "doc_id")
+    leaders = stage(leaders.agg(F.min("fingerprint").alias("chosen")))
+    rows = among(docs, F.col("leads"), "left_semi").select(F.struct("*").alias("row"), F.col(text).alias("text"))
+    is_leader = (F.col("fingerprint") == F.col("chosen")) & F.col("row.doc_id").eqNullSafe(F.col("doc_id"))
+    tied = with_fingerprints(rows, simhash).join(leaders.lookup, is_leader, "left_semi")
+    return single.union(top_k(tied, ["fingerprint"], [F.xxhash64(F.col("row").cast("string"))], 1).select("row.*"))
 
 
 def fingerprint_links(fingerprints: Rows, simhash: SimHash) -> DataFrame:
@@ -160,6 +155,23 @@ def fingerprint_links(fingerprints: Rows, simhash: SimHash) -> DataFrame:
     )
 
 
+def _labelled(docs: DataFrame, simhash: SimHash, text: str) -> DataFrame:
+    """The rows of :func:`near_duplicate_groups` with a ``label`` that also tells groups without any doc_id apart."""
+    prints = stage(with_fingerprints(docs.select("doc_id", F.col(text).alias("text")), simhash).drop("text")).frame
+    equals = prints.groupBy("fingerprint")
+    distinct = stage(equals.agg(F.min("doc_id").alias("first"), F.count("*").alias("copies")))
+    labels = linked_groups(fingerprint_links(distinct, simhash))
+    labels = labels.narrowed(lambda frame: frame.toDF("fingerprint", "label"))
+
+    # Most documents are alone in their group, and need no row in the table that is joined back.
+    shared = distinct.frame.join(labels.lookup, "fingerprint", "left").where("label IS NOT NULL OR copies > 1")
+    shared = stage(shared.select("fingerprint", "first", F.coalesce("label", "fingerprint").alias("label")))
+    least = stage(shared.frame.groupBy("label").agg(F.min("first").alias("least")))
+    groups = shared.narrowed(lambda frame: frame.join(least.lookup, "label").select("fingerprint", "label", "least"))
+    joined = prints.join(groups.lookup, "fingerprint", "left").withColumn("label", F.coalesce("label", "fingerprint"))
+    return joined.select("doc_id", "fingerprint", F.coalesce("least", "doc_id").alias("component_id"), "label")
+
+
 def _fingerprints(texts: Texts, simhash: SimHash) -> np.ndarray:
     words = texts.words()
     spaced = b" ".join(texts.joined.lower().split())

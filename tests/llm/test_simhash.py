@@ -102,3 +102,13 @@ def test_one_row_of_each_group_stays(spark):
 def test_thousands_of_copies_are_one_group(spark):
     groups = near_duplicate_groups(documents(spark, [prose(0, 20)] * 5000))
     assert groups.groupBy("component_id").count().collect() == [(0, 5000)]
+
+
+def test_one_row_of_each_group_stays_where_ids_are_shared_or_null(spark, limits):
+    first, second, third, fourth = (prose(seed, 3000) for seed in range(4))
+    rows = [(None, first), (None, f"{first} more"), (None, first.upper()), (None, second), (None, third)]
+    rows += [(1, third), (2, third), (2, fourth), (2, fourth)]
+    docs = spark.createDataFrame([(*row, n) for n, row in enumerate(rows)], "doc_id long, text string, row int")
+    kept = {row.row for row in drop_near_duplicates(docs).collect()}
+    assert len(kept) == 4 and all(kept & group for group in ({0, 1, 2}, {3}, {5}, {7, 8}))
+    assert sorted(row.row for row in drop_near_duplicates(docs.repartition(3)).collect()) == sorted(kept)
