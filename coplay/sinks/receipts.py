@@ -10,19 +10,22 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coplay.sinks.tables import PartedTable
-from coplay.sources.schemas import INT, STRING, schema_of
-from coplay.staging import concurrently, stage
+from coplay.sources.schemas import BIGINT, INT, STRING, schema_of
+from coplay.staging import Stage, concurrently, stage
 
 # A file's path, length and time; the digest of its rows; which copy of that content it is; the load that holds it.
-RECEIPTS = schema_of(stamp=STRING, content=STRING, copy=INT, held_by=STRING)
+_HOLDINGS = schema_of(stamp=STRING, content=STRING, copy=INT, held_by=STRING)
+# Also where those rows stood, by which they are known again after the file has grown.
+RECEIPTS = schema_of(_HOLDINGS, file=STRING, modified=BIGINT, portion=BIGINT, last_row=BIGINT)
 
 
 class Receipts:
     """Which input files were loaded, known both by their listing and by their content.
 
     The listing spares reading a file twice. The content tells a new delivery under an old name, which
-    is added, from an old one that was merely copied or written again, which isn't. Rows that don't
-    come straight from files count as one file.
+    is added, from an old one that was merely copied or written again, which isn't. A Parquet file
+    that has gained rows at its end adds only those. Rows that don't come straight from files count as
+    one file.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -58,37 +61,60 @@ class Receipts:
     def _store_new(self, stamped: DataFrame, store: Callable[[DataFrame], None]) -> DataFrame:
         """The input's portions with the earlier load that each is ``held_by``; those without one are stored."""
         receipts = self.table.read()
-        listed = stage(stamped.select("stamp", "modified").distinct())
+        listed = stage(stamped.select("stamp", "file", "modified").distinct())
         unread = stage(listed.frame.join(receipts, "stamp", "left_anti"), since=F.min("modified"))
         # The bound on the time lets Spark pass over the older files without opening them.
         recent = stamped.where(F.col("modified") >= F.lit(unread.metrics["since"]))
         recent = recent.join(unread.lookup, "stamp", "left_semi")
 
-        known = receipts.join(listed.lookup, "stamp", "left_semi").drop("copy")
+        known = receipts.join(listed.lookup, "stamp", "left_semi").select("stamp", "content", "held_by")
         numbered = _numbered(known.unionByName(_digests(recent), allowMissingColumns=True))
         holders = receipts.groupBy("content", "copy").agg(F.min("held_by").alias("holder"))
         judged = numbered.join(holders, ["content", "copy"], "left")
         is_new = F.col("held_by").isNull()
         portions = stage(judged.withColumn("held_by", F.coalesce("held_by", "holder")), new=F.count_if(is_new))
-        if portions.metrics["new"]:
-            store(recent.join(portions.lookup.where(is_new), ["stamp", "portion"], "left_semi"))
-        return portions.frame
+        if not portions.metrics["new"]:
+            return portions.frame
+
+        fresh = recent.join(portions.lookup.where(is_new), ["stamp", "portion"], "left_semi")
+        grown = _grown(fresh, receipts.join(unread.lookup, "file", "left_semi"))
+        is_added = F.col("before").isNull() | (F.col("row_index") > F.col("before.last_row"))
+        store(fresh.join(grown.lookup, ["stamp", "portion"], "left").where(is_added))
+        # A grown file's first rows stay with their loads, so it inherits the receipts for them.
+        heirs = grown.lookup.select("before.stamp", "portion", F.col("stamp").alias("heir"))
+        inherited = receipts.join(heirs, ["stamp", "portion"]).withColumn("stamp", F.col("heir"))
+        return portions.frame.unionByName(inherited.select(*_HOLDINGS.names, "portion"), allowMissingColumns=True)
+
+
+def _grown(fresh: DataFrame, receipts: DataFrame) -> Stage:
+    """The stamps and portions that begin with all the rows of their file's latest receipt, which is ``before``."""
+    latest = F.max(F.struct("modified", "last_row", "stamp", "content")).alias("before")
+    heads = fresh.join(stage(receipts.groupBy("file", "portion").agg(latest)).lookup, ["file", "portion"])
+    heads = heads.where(F.col("row_index") <= F.col("before.last_row")).groupBy("stamp", "portion", "before")
+    return stage(heads.agg(_content()).where(F.col("content") == F.col("before.content")).drop("content"))
 
 
 def _stamped(rows: DataFrame, portion: Column) -> DataFrame:
     try:
         file = rows.metadataColumn("_metadata")
-        modified = F.unix_micros(file["file_modification_time"])
-        stamp = F.concat_ws(" ", file["file_path"], file["file_size"], modified)
+        path, modified = file["file_path"], F.unix_micros(file["file_modification_time"])
+        stamp = F.concat_ws(" ", path, file["file_size"], modified)
+        index = file["row_index"] if "row_index" in rows.select(file).schema[0].dataType.names else F.lit(None)
     except AnalysisException:
-        stamp, modified = F.lit(uuid.uuid4().hex), F.lit(0)
+        stamp = path = F.lit(uuid.uuid4().hex)
+        modified, index = F.lit(0), F.lit(None)
+    origin = {"stamp": stamp, "file": path, "modified": modified.cast("long"), "row_index": index.cast("long")}
     # The hash passes over nulls, so it is told where they are.
     digest = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns)).cast("decimal(20)")
-    return rows.withColumns({"stamp": stamp, "modified": modified, "portion": F.xxhash64(portion), "digest": digest})
+    return rows.withColumns({**origin, "portion": F.xxhash64(portion), "digest": digest})
 
 
 def _digests(stamped: DataFrame) -> DataFrame:
-    return stamped.groupBy("stamp", "portion").agg(F.concat_ws(" ", F.count("*"), F.sum("digest")).alias("content"))
+    return stamped.groupBy("stamp", "file", "modified", "portion").agg(_content(), F.max("row_index").alias("last_row"))
+
+
+def _content() -> Column:
+    return F.concat_ws(" ", F.count("*"), F.sum("digest")).alias("content")
 
 
 def _numbered(portions: DataFrame) -> DataFrame:

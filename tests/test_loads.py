@@ -52,6 +52,18 @@ def test_repeats_new_content_and_a_grown_folder(spark, tmp_path, job):
     assert after(latest="bc", twin="bc", more="d") == "aabbbccd"
 
 
+@pytest.mark.parametrize("job", JOBS)
+def test_a_file_that_grows_at_its_end_adds_only_its_new_rows(spark, tmp_path, job):
+    schema, row_of, run, stored = JOBS[job]
+    path, out = f"{tmp_path}/latest.parquet", f"{tmp_path}/out"
+    for users in ("ab", "abac", "abacd"):
+        write_rows(path, map(row_of, users), schema)
+        report = run(read_table(spark, path, schema), out)
+        assert rows(stored(spark, out)) == sorted(zip(users))
+    if job == "ratings":
+        assert report.count() == run(read_table(spark, path, schema), out).count() == 5
+
+
 def test_a_file_that_gained_a_run_exports_only_that_run(spark, tmp_path):
     monday, tuesday = (("key", user, "g", 1.0, ts) for user, ts in (("monday", 0), ("tuesday", 86_400)))
     table = TextTable(spark, f"{tmp_path}/out")
