@@ -1,4 +1,9 @@
-"""Selecting documents that resemble a target, by importance resampling over hashed n-grams (Xie et al. 2023)."""
+"""Selecting documents that resemble a target, by importance resampling over hashed n-grams (Xie et al. 2023).
+
+A bag of n-grams takes every repeat for new evidence, so a text stuffed with one phrase of the target would
+outweigh real prose. Both models therefore generate a token that merely continues a loop as one symbol, the
+echo, and learn like any other how common it is in their text.
+"""
 
 from __future__ import annotations
 
@@ -22,6 +27,11 @@ from coplay.staging import stage
 _BYTE_KINDS = bytes(0 if byte in WHITESPACE else 1 if chr(byte) in string.punctuation else 2 for byte in range(256))
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
+# Most tokens in one turn of a loop. Looking only this far back, long texts have no more echoes by chance than short.
+LONGEST_LOOP = 32
+# No token is a space, so none has this hash.
+_ECHO = xxhash.xxh3_64_intdigest(b" ")
+
 
 @dataclass(frozen=True)
 class ImportanceModel:
@@ -87,12 +97,25 @@ def _features(texts: Texts, hash_bits: int) -> tuple[np.ndarray, np.ndarray]:
     tokens = Runs(texts, changes[opening], changes[opening + 1])
     codes, distinct = encode_distinct(tokens.cut_from(texts.joined))
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct.to_numpy(zero_copy_only=False)), np.uint64)[codes]
+    hashes[_echoes(tokens, codes.astype(np.int32))] = _ECHO
     same_text = tokens.owner[1:] == tokens.owner[:-1]
     pairs = (hashes[:-1] * _MULTIPLIER + hashes[1:])[same_text]
     buckets = np.concatenate((hashes, pairs)) >> np.uint64(64 - hash_bits)
     return np.concatenate((tokens.owner, tokens.owner[1:][same_text])), buckets.view(np.int64)
 
 
+def _echoes(tokens: Runs, codes: np.ndarray) -> np.ndarray:
+    """Whether each token ends a pair that its text also has one and two equal steps before."""
+    echoes = np.zeros(len(tokens), bool)
+    for step in range(1, LONGEST_LOOP + 1):
+        same_token = codes[step:] == codes[:-step]
+        same_pair = same_token[1:] & same_token[:-1]
+        starts = np.flatnonzero(same_pair[step:] & same_pair[:-step])
+        ends = starts + 2 * step + 1
+        echoes[ends[tokens.owner[starts] == tokens.owner[ends]]] = True
+    return echoes
+
+
 def _bucket_counts(texts: DataFrame, hash_bits: int) -> np.ndarray:
     buckets = 1 << hash_bits
 

@@ -7,14 +7,21 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from coplay.llm.importance import ImportanceModel, resample, with_importance
+from coplay.llm.importance import LONGEST_LOOP, ImportanceModel, resample, with_importance
 from coplay.llm.queries import importance_sample, read_corpus_table
 from tests.llm.corpus import ODD_TEXTS, documents, given_rows, in_order, prose
 
 
 def features(text):
     tokens = re.findall(r"[!-/:-@\[-`{-~]+|[^!-/:-@\[-`{-~\s]+", text or "", re.ASCII)
-    return [*tokens, *zip(tokens, tokens[1:])]
+    pairs = list(zip([None, *tokens], tokens))
+
+    def is_echo(at):
+        steps = range(1, min(LONGEST_LOOP, at // 2) + 1)
+        return any(pairs[at] == pairs[at - step] == pairs[at - 2 * step] for step in steps)
+
+    symbols = [" " if is_echo(at) else token for at, token in enumerate(tokens)]
+    return [*symbols, *zip(symbols, symbols[1:])]
 
 
 def test_weights_equal_the_ratio_of_unhashed_models(spark):
@@ -35,6 +42,22 @@ def test_weights_equal_the_ratio_of_unhashed_models(spark):
         assert row.log_weight == (pytest.approx(total * min(1, 512 / own.total())) if own else None)
 
 
+def test_a_text_stuffed_with_a_phrase_of_the_target_weighs_less_than_prose(spark):
+    target = [prose(seed) for seed in range(300)]
+    stuffed = [" ".join(target[0].split()[:words] * 40) for words in (1, 2, 5, 20)]
+    raw = [*target, *stuffed, *(prose(seed, lang="fi") for seed in range(300))]
+    model = ImportanceModel.fit(documents(spark, target), documents(spark, raw))
+    unseen = [prose(1000), prose(1001, words=100_000)]
+    weights = [row.log_weight for row in in_order(with_importance(documents(spark, [*unseen, *stuffed]), model))]
+    assert min(weights[:2]) > 0 > max(weights[2:])
+
+
+def test_a_loop_does_not_reach_from_one_text_into_the_next(spark):
+    docs = documents(spark, ["a b", "", "a b"] * 10)
+    model = ImportanceModel(np.random.default_rng(0).normal(size=256))
+    assert len({row.log_weight for row in with_importance(docs, model).where("text != ''").collect()}) == 1
+
+
 def test_documents_are_drawn_in_proportion_to_their_weights(spark):
     docs = documents(spark, ["light", "heavy"] * 10_000)
     model = ImportanceModel.fit(documents(spark, ["light", "heavy", "heavy", "heavy"] * 5000), docs, hash_bits=8)
@@ -57,4 +80,4 @@ def test_the_sample_follows_labels_that_it_has_not_seen(spark, medium_dir, tmp_p
     kept = {row.doc_id: row.kept for row in importance_sample(spark, str(tmp_path)).collect()}
     unseen = [row for row in given_rows(medium_dir, "labels") if row["doc_id"] % 3 == 0]
     bad, good = (np.mean([kept[row["doc_id"]] for row in unseen if row["quality"] == quality]) for quality in (0, 1))
-    assert good >= 0.95 and bad <= 0.25
+    assert good >= 0.95 and bad <= 0.15
