@@ -60,3 +60,13 @@ def map_batches(
     declared = StructType.fromDDL(columns)
     schema = to_arrow_schema(declared)
     return frame.mapInArrow(lambda batches: (_batch(part, schema) for part in compute(batches)), declared)
+
+
+def map_cogroups(
+    left: DataFrame, right: DataFrame, key: str, columns: str, compute: Callable[[pa.Table, pa.Table], Columns]
+) -> DataFrame:
+    """The rows, with the ``columns`` (in DDL), that ``compute`` returns for both sides' rows of each ``key``."""
+    declared = StructType.fromDDL(columns)
+    schema = to_arrow_schema(declared)
+    groups = left.groupBy(key).cogroup(right.groupBy(key))
+    return groups.applyInArrow(lambda one, other: pa.table(_batch(compute(one, other), schema)), declared)

@@ -1,13 +1,22 @@
 """Interpolated Kneser-Ney character models (Chen and Goodman 1998), held in sorted arrays of hashes.
 
-An n-gram is a row of code points, and a set of n-grams is a matrix of such rows.
+An n-gram is a row of code points, and a set of n-grams is a matrix of such rows. Models that outgrow a task
+are estimated and kept as a table of entries instead, from which a task gets the excerpt that its n-grams need.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import reduce
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from coplay.batches import Columns, map_batches
+from coplay.staging import Stage, scratch_table, stage
 
 # The lowest order is interpolated with an even choice among this many characters.
 ALPHABET_SIZE = 1 << 16
@@ -33,6 +42,8 @@ class _SortedTable:
         self.hashes, self.values = hashes[order], values[order].astype(np.float32)
 
     def get(self, hashes: np.ndarray, default: float) -> np.ndarray:
+        if not len(self.hashes):
+            return np.full(len(hashes), default, np.float32)
         at = np.minimum(self.hashes.searchsorted(hashes), len(self.hashes) - 1)
         return np.where(self.hashes[at] == hashes, self.values[at], default)
 
@@ -56,14 +67,69 @@ class CharacterModel:
             grams = grams[first, 1:]
 
 
-def surprisal(models: Sequence[CharacterModel], grams: np.ndarray) -> np.ndarray:
-    """Per model and n-gram, the bits that its last character costs after the others."""
-    bits = np.empty((len(models), len(grams)))
+def estimate_entries(counts: DataFrame, names: Sequence[str], order: int) -> Stage:
+    """What a :class:`CharacterModel` for each of ``names`` would hold, from rows of ``name``, ``gram`` and count ``n``.
+
+    An entry has the number of its ``model``, a ``section``, a ``hash`` and a ``value``. Sections count from the
+    lowest order up, two for each: the n-grams, then the contexts. No task or collect holds a whole model.
+    """
+    once, twice = (F.count_if(F.col("n") == times) for times in (1, 2))
+    discount = F.when((once > 0) & (twice > 0), once / (once + 2 * twice)).otherwise(_USUAL_DISCOUNT)
+    sections = []
+    for level in reversed(range(order)):
+        counts = scratch_table(counts)
+        discounts = F.broadcast(counts.groupBy("name").agg(discount.alias("discount")))
+        grams = counts.withColumn("context", F.substring("gram", 1, level))
+        totals = grams.groupBy("name", "context").agg(F.sum("n").alias("total"), F.count("*").alias("followers"))
+        contexts = stage(totals.join(discounts, "name"), scratch_table)
+        grams = grams.join(contexts.lookup, ["name", "context"])
+        kept = grams.selectExpr("name", f"{2 * level}", "gram", "(n - discount) / total")
+        left = contexts.frame.selectExpr("name", f"{2 * level + 1}", "context", "discount * followers / total")
+        sections += [kept, left]
+        counts = counts.groupBy("name", F.substring("gram", 2, level).alias("gram")).agg(F.count("*").alias("n"))
+
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            # Leading zeros leave a hash as it is.
+            padded = "".join(gram.rjust(order, "\0") for gram in batch["gram"].to_pylist())
+            hashes = hash_grams(np.frombuffer(padded.encode("utf-32-le"), np.uint32).reshape(-1, order))
+            model = pc.index_in(batch["name"], pa.array(names, batch["name"].type))
+            yield [model, batch["section"], hashes.view(np.int64), batch["value"].to_numpy().astype(np.float32)]
+
+    spelled = reduce(DataFrame.union, sections).toDF("name", "section", "gram", "value")
+    return stage(map_batches(spelled, "model int, section int, hash long, value float", hashed), scratch_table)
+
+
+def needed_entries(grams: np.ndarray) -> list[np.ndarray]:
+    """Per section, the hashes that :func:`surprisal` looks up for ``grams``."""
+    return [keys.view(np.int64) for hashes, contexts, _ in _lookups(grams) for keys in (hashes, contexts)]
+
+
+def excerpts(entries: pa.Table, count: int, order: int) -> list[CharacterModel]:
+    """``count`` models that equal the whole ones on the n-grams whose needed ``entries`` are given."""
+    place = entries["model"].to_numpy().astype(np.int64) * 2 * order + entries["section"].to_numpy()
+    hashes, values = entries["hash"].to_numpy().view(np.uint64), entries["value"].to_numpy()
+    ends = np.cumsum(np.bincount(place, minlength=count * 2 * order))
+    tables = (_SortedTable(hashes[own], values[own]) for own in np.split(np.argsort(place), ends[:-1]))
+    models = [CharacterModel(np.empty((0, order)), np.empty(0)) for _ in range(count)]
+    for model in models:
+        model.orders = [(next(tables), next(tables)) for _ in range(order)]
+    return models
+
+
+def _lookups(grams: np.ndarray) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """From the lowest order up: the distinct n-grams' hashes, their contexts', and which each longer one ends in."""
     lookups = []
     while grams.shape[1]:
         hashes, first, distinct_of = np.unique(hash_grams(grams), return_index=True, return_inverse=True)
         lookups.insert(0, (hashes, hash_grams(grams[first, :-1]), distinct_of))
         grams = grams[first, 1:]
+    return lookups
+
+
+def surprisal(models: Sequence[CharacterModel], grams: np.ndarray) -> np.ndarray:
+    """Per model and n-gram, the bits that its last character costs after the others."""
+    bits, lookups = np.empty((len(models), len(grams))), _lookups(grams)
     for number, model in enumerate(models):
         probability = np.float64(1 / ALPHABET_SIZE)
         for (kept, left), (hashes, contexts, distinct_of) in zip(model.orders, lookups):

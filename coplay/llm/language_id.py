@@ -3,21 +3,23 @@
 from __future__ import annotations
 
 import unicodedata
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from itertools import product
+from itertools import groupby, product
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coplay.batches import Columns, map_batches
-from coplay.llm.kneser_ney import CharacterModel, hash_grams, surprisal
+from coplay.batches import Columns, map_batches, map_cogroups
+from coplay.llm.kneser_ney import CharacterModel, estimate_entries, excerpts, hash_grams, needed_entries, surprisal
 from coplay.llm.sampling import uniform
 from coplay.llm.texts import PIECE_BYTES, Texts, byte_strings, encode_distinct, offsets_of, pieces, utf8, with_measures
-from coplay.staging import Stage, stage
+from coplay.staging import Stage, by_size, stage
 
 UNDETERMINED = "und"
 
@@ -34,7 +36,7 @@ class Training:
     """How the models are fitted and how their rejection is calibrated."""
 
     order: int = 4
-    # Bounds the size of all models together. Each language keeps an equal share: its most frequent n-grams.
+    # Up to this many n-grams in all, every task holds the models. Larger ones are joined to the texts, to equal effect.
     max_grams: int = 1_000_000
     # The share of texts that calibrate the rejection, scored by models that haven't seen them.
     calibration_share: float = 0.125
@@ -46,13 +48,17 @@ class Training:
 
 @dataclass(frozen=True)
 class LanguageModels:
-    """Per language, in ascending order: a model, the median cross-entropy of its texts and the margin above that."""
+    """Per language, in ascending order: a model, the median cross-entropy of its texts and the margin above that.
+
+    Models that are too large for a task are in the table ``entries``, and ``models`` is then empty.
+    """
 
     languages: list[str]
     models: list[CharacterModel]
     order: int
     medians: np.ndarray
     margins: np.ndarray
+    entries: Stage | None = None
 
 
 def train_languages(
@@ -72,11 +78,14 @@ def train_languages(
         labelled, "lang string, gram string, total long, early long", lambda rows: _count_grams(rows, training.order)
     )
     counted = stage(partial.groupBy("lang", "gram").agg(F.sum("total").alias("total"), F.sum("early").alias("early")))
-    counts = _most_frequent(counted, training.max_grams).toArrow()
+    if counted.rows <= training.max_grams:
+        counts, estimate = counted.frame.toArrow(), _estimate
+    else:
+        counts, estimate = counted.frame, _estimate_as_table
 
-    early = _estimate(counts, "early", training.order)
+    early = estimate(counts, "early", training.order)
     medians, margins = _calibrate(labelled.where("held_back"), early, training)
-    return replace(_estimate(counts, "total", training.order), medians=medians, margins=margins)
+    return replace(estimate(counts, "total", training.order), medians=medians, margins=margins)
 
 
 def identify_language(docs: DataFrame, models: LanguageModels, text: str = "text") -> DataFrame:
@@ -89,7 +98,10 @@ def identify_language(docs: DataFrame, models: LanguageModels, text: str = "text
     A text that is null or has no letter is ``und``, rejected, with score 0. If no language was
     learned, the others are ``und`` too but not rejected. Ties go to the language that sorts first.
     Only the text is read, each row alone, and input columns named like an output are replaced.
+    With models that are kept as a table, the rows are stored and scored at once.
     """
+    if models.entries is not None:
+        return _identify_by_join(docs, models.entries, replace(models, entries=None), text)
     return with_measures(docs, text, _COLUMNS, lambda texts: _identify(texts, models))
 
 
@@ -168,20 +180,6 @@ def _spelled_out(tally: pa.Table, order: int) -> Columns:
     return [lang, np.frombuffer(b"".join(packed.to_pylist()), f"U{order}").tolist(), *counts]
 
 
-def _most_frequent(counted: Stage, max_grams: int) -> DataFrame:
-    """Each language's share of ``max_grams``, cut by a histogram of the counts so that no task sorts a language."""
-    languages, largest = counted.frame.groupBy("lang").count().agg(F.count("*"), F.max("count")).first()
-    share = max_grams // max(languages, 1)
-    if (largest or 0) <= share:
-        return counted.frame
-    # The hash breaks up the long ties among rare n-grams.
-    graded = counted.frame.withColumn("grade", F.col("total") * 1024 + F.pmod(F.xxhash64("gram"), F.lit(1024)))
-    so_far = F.sum("count").over(Window.partitionBy("lang").orderBy(F.desc("grade")))
-    fitting = graded.groupBy("lang", "grade").count().withColumn("so_far", so_far).where(F.col("so_far") <= share)
-    least = stage(fitting.groupBy("lang").agg(F.min("grade").alias("least")))
-    return graded.join(least.lookup, "lang").where("grade >= least").select(*counted.frame.columns)
-
-
 def _estimate(counts: pa.Table, column: str, order: int) -> LanguageModels:
     """Models from one column of the counts. They reject nothing yet."""
     languages, models = sorted(counts["lang"].unique().to_pylist()), []
@@ -192,6 +190,14 @@ def _estimate(counts: pa.Table, column: str, order: int) -> LanguageModels:
     return LanguageModels(languages, models, order, np.zeros(len(languages)), np.full(len(languages), np.inf))
 
 
+def _estimate_as_table(counts: DataFrame, column: str, order: int) -> LanguageModels:
+    """The same models as from :func:`_estimate`, computed and kept in Spark."""
+    languages = sorted(lang for (lang,) in counts.select("lang").distinct().collect())
+    seen = counts.selectExpr("lang AS name", "gram", f"{column} AS n").where("n > 0")
+    entries = estimate_entries(seen, languages, order)
+    return LanguageModels(languages, [], order, np.zeros(len(languages)), np.full(len(languages), np.inf), entries)
+
+
 def _calibrate(held_back: DataFrame, models: LanguageModels, training: Training) -> tuple[np.ndarray, np.ndarray]:
     """Per language, the median cross-entropy of unseen texts, and the margin that all but a few stay within."""
     recognised = identify_language(held_back, models).where("lang_pred = lang AND cross_entropy IS NOT NULL")
@@ -207,6 +213,35 @@ def _calibrate(held_back: DataFrame, models: LanguageModels, training: Training)
     return medians, margins
 
 
+def _identify_by_join(docs: DataFrame, entries: Stage, models: LanguageModels, text: str) -> DataFrame:
+    """Each piece of texts asks once for every entry that it needs, and is scored by that excerpt of the models."""
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        rows = (pair for batch in batches for pair in zip(batch["piece"].to_pylist(), batch["text"].to_pylist()))
+        for piece, own in groupby(rows, itemgetter(0)):
+            letters = _Letters(Texts([value for _, value in own]), models.order)
+            for section, blocks in enumerate(zip(*(needed_entries(grams) for _, _, grams, _ in letters.blocks()))):
+                hashes = pc.unique(np.concatenate(blocks))
+                yield [np.full(len(hashes), piece), np.full(len(hashes), section, np.int32), hashes]
+
+    def score(piece: pa.Table, found: pa.Table) -> Columns:
+        excerpt = replace(models, models=excerpts(found, len(models.languages), models.order))
+        return [piece["row"].to_numpy(), *_identify(Texts(piece["text"].to_pylist()), excerpt)]
+
+    row, place, result = (f"_{uuid.uuid4().hex}" for _ in range(3))
+    placed = with_measures(docs, text, f"{place} long", lambda texts: [np.arange(len(texts))])
+    # Once stored, the numbers are the same for every reader. A piece goes by that of its first row.
+    numbered = by_size(placed.withColumn(row, F.monotonically_increasing_id()))
+    first_row = F.col(row) - F.col(place)
+    pieced = numbered.select(first_row.alias("piece"), F.col(row).alias("row"), utf8(text).alias("text"))
+    asked = map_batches(pieced, "piece long, section int, hash long", ask)
+    answers = asked.join(entries.lookup, ["section", "hash"])
+    scored = map_cogroups(pieced, answers, "piece", f"{row} long, {_COLUMNS}", score)
+    names = scored.columns[1:]
+    joined = numbered.join(stage(scored.select(row, F.struct(*names).alias(result))).lookup, row)
+    return joined.withColumns({name: F.col(result)[name] for name in names}).drop(row, place, result)
+
+
 def _identify(texts: Texts, models: LanguageModels) -> Columns:
     letters, count = _Letters(texts, models.order), len(texts)
     if not models.languages:

@@ -92,11 +92,25 @@ def test_only_texts_without_a_letter_are_undetermined(spark, models):
             assert (row.lang_pred, row.score, row.rejected, row.cross_entropy) == ("und", 0, True, None)
 
 
-def test_a_bounded_model_keeps_the_most_frequent_grams(spark, labelled):
-    small = train_languages(labelled, Training(max_grams=400))
-    assert all(180 <= len(model.orders[-1][0].hashes) <= 200 for model in small.models)
-    rows = in_order(identify_language(documents(spark, [prose(501, 50, "de"), prose(501, 50, "en")]), small))
-    assert [(row.lang_pred, row.rejected) for row in rows] == [("de", False), ("en", False)]
+def test_a_tiny_size_limit_changes_no_result(spark, labelled, models, limits):
+    joined = train_languages(labelled, Training(max_grams=400))
+    texts = [prose(501, 50, "de"), prose(501, 50, "en"), prose(501, 50, "fi"), prose(0, 1000) * 400, *ODD_TEXTS * 2]
+    docs = documents(spark, texts).selectExpr("doc_id", "text", "'replaced' AS score", "source AS piece")
+    rows, expected = (in_order(identify_language(docs, own).drop("text")) for own in (joined, models))
+    assert [(row.lang_pred, row.rejected) for row in rows[:2]] == [("de", False), ("en", False)]
+    assert rows == expected
+    assert not joined.models and identify_language(docs.limit(0), joined).isEmpty()
+
+
+def test_joined_models_keep_every_rare_gram_of_a_large_alphabet(spark):
+    # Random ideographs, made up for the test.
+    points = np.random.default_rng(0).choice([*range(0x4E00, 0x4E20), *range(0x20000, 0x20020)], 600)
+    text = "".join(map(chr, points))
+    docs = documents(spark, [text], "zh").union(documents(spark, ["one row"], "en"))
+    row = identify_language(documents(spark, [text[100:140]]), train_languages(docs, Training(3, max_grams=10))).first()
+    counts = Counter(grams_of(f"  {text} ", 3))
+    bits = [-math.log2(textbook_probability(counts, gram)) for gram in grams_of(f"  {text[100:140]} ", 3)]
+    assert (row.lang_pred, row.cross_entropy) == ("zh", pytest.approx(np.mean(bits), rel=1e-6))
 
 
 def test_equal_models_tie_to_the_first_language(spark):
