@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from bisect import bisect_left, bisect_right
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from coplay.batches import Columns
 from coplay.llm.texts import UTF8_CONTINUATIONS, WHITESPACE, Runs, Texts, all_bytes_but, encode_distinct, with_measures
+from coplay.staging import checkpoint
 
 SYMBOLS = b"#*$%&|<>"
 REPEAT_WINDOW = 3
@@ -34,6 +36,11 @@ _COMPRESSION_COLUMNS = "n_bytes long, ratio double, chunk_bytes long, chunk_rati
 # A quartile of a normal distribution lies this many standard deviations from its median.
 _QUARTILE = 0.6745
 
+# The lengths to which the fitted bands are extended, up to the longest text that Spark holds.
+_EXTENDED_LENGTHS = tuple(4**power for power in range(17))
+
+Band = tuple[float, float, float]
+
 
 @dataclass(frozen=True)
 class QualityRules:
@@ -105,21 +112,66 @@ def fit_bands(
 
     In logarithms, a band reaches ``deviations`` robust standard deviations, and at least ``least_slack``,
     below the median ratio. It reaches twice as far above, as names and numbers make good text less
-    compressible. Every exact length has one vote, so a flood of copies can't narrow a band. Where
-    fewer than ``least_lengths`` vote, the given bands stay.
+    compressible. Every exact length has one vote, so a flood of copies can't narrow a band.
+
+    Neighbouring half octaves in which fewer than ``least_lengths`` vote are pooled until that many do,
+    and the fitted bands are extended to all other lengths. The given bands stay only if the whole
+    corpus has fewer votes.
     """
     cells = measured.where(F.col("ratio").isNotNull()).groupBy("n_bytes", F.round(F.log("ratio"), 3).alias("log_ratio"))
     vote = F.col("count") / F.sum("count").over(Window.partitionBy("n_bytes"))
-    classes = cells.count().withColumn("vote", vote).groupBy(F.round(2 * F.log2("n_bytes")))
+    voted = checkpoint(cells.count().withColumns({"vote": vote, "half_octave": F.round(2 * F.log2("n_bytes"))}))
+    votes = dict(voted.groupBy("half_octave").agg(F.round(F.sum("vote"))).collect())
+    pools = _pools(votes, least_lengths)
+    if not pools:
+        return rules
+    # A pool's median ratio belongs to its median length.
+    centres = [float(np.quantile(pool, 0.5, weights=[*map(votes.get, pool)], method="inverted_cdf")) for pool in pools]
+    centre = F.coalesce(*(F.when(F.col("half_octave").isin(pool), at) for pool, at in zip(pools, centres)))
     quartiles = F.percentile("log_ratio", [0.25, 0.5, 0.75], F.ceil(F.col("vote") * 1e6))
-    fitted = []
-    for half_octave, votes, (lower, median, upper) in sorted(classes.agg(F.sum("vote"), quartiles).collect()):
-        if round(votes) >= least_lengths:
-            # Junk widens one side, so the narrower one tells the spread of good text.
-            slack = max(deviations * min(median - lower, upper - median) / _QUARTILE, least_slack)
-            fitted.append((2 ** (half_octave / 2), math.exp(median - slack), math.exp(median + 2 * slack)))
-    distant = [band for band in rules.bands if all(not 0.5 <= band[0] / length <= 2 for length, *_ in fitted)]
-    return replace(rules, bands=tuple(sorted(fitted + distant)))
+    pooled = voted.where(centre.isNotNull()).groupBy(centre).agg(quartiles)
+    fitted, medians = [], []
+    for half_octave, (lower, median, upper) in sorted(pooled.collect()):
+        # Junk widens one side, so the narrower one tells the spread of good text.
+        slack = max(deviations * min(median - lower, upper - median) / _QUARTILE, least_slack)
+        fitted.append((2 ** (half_octave / 2), math.exp(median - slack), math.exp(median + 2 * slack)))
+        medians.append(median)
+    distant = [at for at in _EXTENDED_LENGTHS if all(not 0.5 <= at / length <= 2 for length, *_ in fitted)]
+    return replace(rules, bands=tuple(sorted(fitted + [_extended(fitted, medians, rules, at) for at in distant])))
+
+
+def _pools(votes: dict[float, float], least: int) -> list[list[float]]:
+    """Groups of neighbouring classes that have ``least`` votes. A class with as many of its own stays alone."""
+    pools, sparse = [], []
+    for half_octave in sorted(votes):
+        sparse = [half_octave] if votes[half_octave] >= least else [*sparse, half_octave]
+        if sum(map(votes.get, sparse)) >= least:
+            pools.append(sparse)
+            sparse = []
+    return pools
+
+
+def _extended(fitted: list[Band], medians: list[float], rules: QualityRules, length: int) -> Band:
+    """The band at a ``length`` far from all ``fitted`` ones. It is never narrower than those next to it."""
+    lengths, least, greatest = zip(*fitted)
+    after = bisect_left(lengths, length)
+    if 0 < after < len(fitted):
+        return length, min(least[after - 1 : after + 1]), max(greatest[after - 1 : after + 1])
+
+    def given_changes(since: float) -> list[float]:
+        knots, *limits = np.array(rules.bands, float).T
+        found = (np.interp(np.log([length, since]), np.log(knots), limit).tolist() for limit in limits)
+        return [1.0, *(there / here for there, here in found if 0 < here < math.inf)]
+
+    # The frame's header makes the ratio of short texts rise in a way that longer ones don't show.
+    if after == 0:
+        return length, least[0], greatest[0] * max(given_changes(lengths[0]))
+    # Longer texts go on gaining as over the last two fitted octaves, or as in the given bands if there are no two.
+    earlier = bisect_right(lengths, lengths[-1] / 4) - 1
+    if earlier < 0:
+        return length, least[-1] * min(given_changes(lengths[-1])), greatest[-1]
+    slope = min((medians[-1] - medians[earlier]) / math.log(lengths[-1] / lengths[earlier]), 0)
+    return length, least[-1] * (length / lengths[-1]) ** slope, greatest[-1]
 
 
 def _word_statistics(texts: Texts) -> Columns:

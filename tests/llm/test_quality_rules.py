@@ -5,6 +5,7 @@ import random
 import re
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from coplay.llm.quality_rules import QualityRules, fit_bands, judge_quality, measure_quality
@@ -72,6 +73,30 @@ def test_fitted_bands_admit_their_own_kind_of_text_only(spark):
     assert fit_bands(measure_quality(documents(spark, [None, "", prose(0)]))) == QualityRules()
 
 
+def measures(spark, ratios):
+    rows = [(length, ratio, 100, 0, 1024, []) for length, ratio in ratios]
+    columns = "n_bytes long, ratio double, n_words long, n_repeat_words long, chunk_bytes long"
+    return spark.createDataFrame(rows, f"{columns}, chunk_ratios array<float>")
+
+
+def usual(length, share=1.0):
+    return length, share * 0.5 * (length / 2000) ** -0.05
+
+
+@pytest.mark.parametrize(
+    "lengths", [[int(500 * 1.04**step) for step in range(100)], range(1000, 9000, 10)], ids=["sparse", "dense"]
+)
+def test_rare_lengths_are_judged_by_the_corpus_too(spark, lengths):
+    rules = fit_bands(measures(spark, map(usual, lengths)))
+    cases = [usual(length, share) for length in (300, 3000, 45_000, 10**6) for share in (1.0, 0.7)]
+    assert [row.reason for row in judge_quality(measures(spark, cases), rules).collect()] == [None, "repetitive"] * 4
+
+
+def test_prose_between_and_beyond_the_fitted_lengths_stays(spark):
+    corpus = [prose(length, 3000)[:length] for length in (*range(20, 60), *range(7000, 9000, 50))]
+    assert verdicts(spark, corpus, [prose(0, words) for words in (60, 150, 500, 1200, 30_000)]) == [None] * 5
+
+
 def test_a_flood_of_copies_does_not_move_the_bands(spark):
     padded = prose(0, 300).replace(" ", " | | ")
     corpus = [prose(seed, seed) for seed in range(300, 700)] + [padded] * 1000
