@@ -53,14 +53,11 @@ class ImportanceModel:
         return cls(np.log(target_model / raw_model))
 
 
-def with_importance(
-    docs: DataFrame, model: ImportanceModel, example_features: int = 512, text: str = "text"
-) -> DataFrame:
+def with_importance(docs: DataFrame, model: ImportanceModel, text: str = "text") -> DataFrame:
     """``docs`` with ``n_features`` and the ``log_weight`` of each whole text, in place of columns of those names.
 
-    A sum over all features would rank documents by length, so a text with more than
-    ``example_features`` gets the weight of an example of that size with the same mean. Null and empty
-    texts have no features and a null weight.
+    The weight is the ratio of the text's probabilities under the two models, so every feature counts
+    in full, however long the text. Null and empty texts have no features and a null weight.
     """
     hash_bits = len(model.log_ratios).bit_length() - 1
 
@@ -68,7 +65,7 @@ def with_importance(
         owners, buckets = _features(texts, hash_bits)
         counts = np.bincount(owners, minlength=len(texts))
         sums = np.bincount(owners, model.log_ratios[buckets], len(texts))
-        return [counts, pa.array(sums * example_features / np.maximum(counts, example_features), mask=counts == 0)]
+        return [counts, pa.array(sums, pa.float64(), mask=counts == 0)]
 
     return with_measures(docs, text, "n_features long, log_weight double", weigh)
 

@@ -39,7 +39,7 @@ def test_weights_equal_the_ratio_of_unhashed_models(spark):
         own = Counter(features(row.text))
         total = sum(count * log_ratio(feature) for feature, count in own.items())
         assert row.n_features == own.total()
-        assert row.log_weight == (pytest.approx(total * min(1, 512 / own.total())) if own else None)
+        assert row.log_weight == (pytest.approx(total) if own else None)
 
 
 def test_a_text_stuffed_with_a_phrase_of_the_target_weighs_less_than_prose(spark):
@@ -52,6 +52,12 @@ def test_a_text_stuffed_with_a_phrase_of_the_target_weighs_less_than_prose(spark
     assert min(weights[:2]) > 0 > max(weights[2:])
 
 
+def test_every_feature_of_a_long_text_counts_in_the_draw(spark):
+    docs = documents(spark, [" ".join(map(str, range(tokens))) for tokens in (300, 3000)])
+    rows = in_order(resample(docs, ImportanceModel(np.ones(256)), 1))
+    assert [(row.log_weight, row.kept) for row in rows] == [(599, False), (5999, True)]
+
+
 def test_a_loop_does_not_reach_from_one_text_into_the_next(spark):
     docs = documents(spark, ["a b", "", "a b"] * 10)
     model = ImportanceModel(np.random.default_rng(0).normal(size=256))
