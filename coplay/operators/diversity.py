@@ -2,22 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from coplay.limits import TASK_ROWS
 from coplay.operators.ranking import top_k, with_totals
 from coplay.operators.recommend import LIST_LENGTH, stage_both
-from coplay.staging import Rows, stage
+from coplay.staging import Rows, Stage, stage, task_count
 
 _ENDS = (("itemid1", "itemid2"), ("itemid2", "itemid1"))
-_PLACED = "array<struct<loss: double, itemid: string, pref: double, redundancy: double, gain: double>>"
+
+# Places filled between two stages. More save writes but make plans deeper.
+_PLACES_PER_STAGE = 8
 
 
 def diversified(scores: Rows, links: DataFrame, length: int = LIST_LENGTH) -> DataFrame:
     """Each user's list, filled place by place with the game of greatest ``gain``; ties go to the smaller id.
 
     The gain is a game's pref, as a share of the user's greatest in absolute terms, less its ``redundancy``:
-    its greatest positive similarity, in either direction, to a game already placed.
+    its greatest positive similarity, in either direction, to a game already placed. Each place costs one
+    lookup per candidate, however many links a game has, and no shuffle if the links can be broadcast.
     """
     directions = F.inline(F.array(*(F.struct(F.col(a).alias("itemid"), F.col(b).alias("other")) for a, b in _ENDS)))
     close = links.where(F.col("similarity") > 0).select(directions, "similarity")
@@ -30,27 +34,23 @@ def diversified(scores: Rows, links: DataFrame, length: int = LIST_LENGTH) -> Da
     relevance = F.zeroifnull(F.try_divide("pref", "greatest")).alias("relevance")
     scaled = with_totals(scores.frame, "userid", scores.rows, greatest=F.max(F.abs("pref")))
     scaled = scaled.select("userid", "itemid", "pref", relevance)
-    candidates = stage(top_k(scaled, ["userid"], [F.desc("relevance"), "itemid"], depth)).frame
-
-    rivals = (
-        candidates.join(close.lookup, "itemid")
-        .join(candidates.select("userid", F.col("itemid").alias("other")), ["userid", "other"], "left_semi")
-        .groupBy("userid", "itemid")
-        .agg(F.map_from_entries(F.collect_list(F.struct("other", "closeness"))).alias("rivals"))
+    tasks = task_count(scaled, scores.rows / TASK_ROWS.of(scaled))
+    candidates = top_k(scaled, ["userid"], [F.desc("relevance"), "itemid"], depth).repartition(tasks, "userid")
+
+    rows = candidates.withColumns({"place": F.lit(None).cast("int"), "redundancy": F.lit(0.0)})
+    gain = F.col("relevance") - F.col("redundancy")
+    offer = F.when(F.col("place").isNull(), F.struct((-gain).alias("loss"), "itemid"))
+    for place in range(1, length + 1):
+        rows = rows.withColumn("other", F.min(offer).over(Window.partitionBy("userid"))["itemid"])
+        rows = rows.withColumn("place", F.when(F.col("itemid") == F.col("other"), place).otherwise(F.col("place")))
+        if place < length:
+            rows = _held_back(rows if place % _PLACES_PER_STAGE else stage(rows).frame, close)
+    return rows.where(F.col("place").isNotNull()).select(
+        "userid", "itemid", "place", "pref", "redundancy", gain.alias("gain")
     )
-    games = F.collect_list(F.struct("itemid", "pref", "relevance", "rivals")).alias("games")
-    users = candidates.join(rivals, ["userid", "itemid"], "left").groupBy("userid").agg(games)
-    placed = F.aggregate(F.slice("games", 1, length), F.array().cast(_PLACED), lambda so_far, _: _place_next(so_far))
-    rows = users.select("userid", F.posexplode(placed).alias("index", "game"))
-    place = (F.col("index") + 1).alias("place")
-    return rows.select("userid", "game.itemid", place, "game.pref", "game.redundancy", "game.gain")
-
-
-def _place_next(placed: Column) -> Column:
-    def offer(game: Column) -> Column:
-        redundancy = F.zeroifnull(F.array_max(F.transform(placed, lambda other: game["rivals"][other["itemid"]])))
-        gain = game["relevance"] - redundancy
-        return F.struct(-gain, game["itemid"], game["pref"], redundancy, gain)
-
-    remaining = F.filter("games", lambda game: ~F.array_contains(placed["itemid"], game["itemid"]))
-    return F.concat(placed, F.array(F.array_min(F.transform(remaining, offer))).cast(_PLACED))
+
+
+def _held_back(rows: DataFrame, close: Stage) -> DataFrame:
+    """The candidates, with the redundancy of unplaced ones raised to their closeness to the ``other`` game."""
+    raised = F.greatest("redundancy", F.when(F.col("place").isNull(), F.col("closeness")))
+    return rows.join(close.lookup, ["itemid", "other"], "left").withColumn("redundancy", raised).drop("closeness")
