@@ -37,6 +37,9 @@ class Product:
     screen: Formula | None = None
     # Marks the cells to be counted, screened out or not. A row's returned cells have a `tally` that adds up to that.
     counted: Formula | None = None
+    # Marks the rows worth multiplying with a block of columns, given the sums that they would get if every right
+    # number were the greatest of its key, and at least 0. Like the screen, it only saves work.
+    promising: Formula | None = None
 
     @property
     def sums(self) -> list[str]:
@@ -48,11 +51,12 @@ def near_top(values: np.ndarray, cells: Arrays, k: int, places: int | None) -> n
 
     Ties go to the smaller column, so of equal values only the first ``k`` pass. NaN never does.
     """
-    numbers = np.where(np.isnan(values), -np.inf, values)
+    is_number = ~np.isnan(values)
+    numbers = np.where(is_number, values, -np.inf)
     sizes = np.bincount(cells["row_index"])
     ends = np.cumsum(sizes)
     kth_greatest = np.full(len(sizes), -np.inf)
-    for index in np.flatnonzero(sizes > k).tolist():
+    for index in np.flatnonzero(np.bincount(cells["row_index"][is_number]) > k).tolist():
         row = numbers[ends[index] - sizes[index] : ends[index]]
         row.partition(-k)
         kth_greatest[index] = row[-k]
@@ -119,7 +123,7 @@ def merged_stripes(product: Product, stripes: pa.Table) -> Iterator[pa.Table]:
     widths = pc.list_value_length(stripes["matches"]).to_numpy()
     entries = pa.table({name: pc.list_flatten(stripes[name]) for name in (*product.column, *product.sums)})
     totals = replace(product, terms={name: itemgetter(name) for name in product.sums})
-    pieces = _add_stripes(totals, stripes.select(product.row), entries, np.cumsum(widths) - widths, widths)
+    pieces = _add_stripes(totals, stripes.select(product.row), entries, np.cumsum(widths) - widths, widths, {})
     return (cells.screened(product) for cells in pieces)
 
 
@@ -128,19 +132,31 @@ def _multiply(product: Product, on: Sequence[str], left: pa.Table, right: pa.Tab
     left_key, right_key = np.split(key_of, [len(left)])
     widths = np.bincount(right_key, minlength=len(keys))
     starts = np.cumsum(widths) - widths
-    return _add_stripes(product, left, right.take(np.argsort(right_key)), starts[left_key], widths[left_key])
+    peaks = {}
+    if product.promising is not None:
+        for name, values in _numbers(right.drop_columns([*on, *product.column])).items():
+            greatest = np.zeros(len(keys))
+            np.fmax.at(greatest, right_key, values)
+            peaks[name] = greatest[left_key]
+    return _add_stripes(product, left, right.take(np.argsort(right_key)), starts[left_key], widths[left_key], peaks)
 
 
 def _add_stripes(
-    product: Product, left: pa.Table, right: pa.Table, starts: np.ndarray, widths: np.ndarray
+    product: Product, left: pa.Table, right: pa.Table, starts: np.ndarray, widths: np.ndarray, peaks: Arrays
 ) -> Iterator[_Cells]:
-    """The cells, a few rows at a time. Left entry i meets the ``widths[i]`` right entries from ``starts[i]`` on."""
+    """The cells, a few rows at a time. Left entry i meets the ``widths[i]`` right entries from ``starts[i]`` on.
+
+    ``peaks`` may hold the greatest numbers that each left entry meets, by which hopeless rows are passed over.
+    """
     rows, row_of = _distinct(left.select(product.row), product.row)
     columns, column_of = _distinct(right.select(product.column), product.column[:1])
     if product.screen is not None:
         ascending = pc.sort_indices(columns[0]).to_numpy()
         columns, column_of = columns.take(ascending), np.argsort(ascending)[column_of]
     left_numbers, right_numbers = _numbers(left.drop_columns(product.row)), _numbers(right.drop_columns(product.column))
+    if peaks:
+        ceilings = {name: np.bincount(row_of, term(left_numbers | peaks)) for name, term in product.terms.items()}
+        widths = widths * product.promising(_numbers(rows) | ceilings)[row_of]
     for entries in _pieces(row_of, widths):
         counts, first_row = widths[entries], row_of[entries[0]]
         lefts = np.repeat(entries, counts)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from coplay.functions.days import epoch_seconds
 from coplay.functions.numbers import half_even
 from coplay.limits import TASK_ROWS
-from coplay.operators.blocks import Formula, Product, near_top
+from coplay.operators.blocks import Arrays, Formula, Product, near_top
 from coplay.operators.joins import JoinLoad, measure_join
 from coplay.operators.ranking import top_fraction, top_k
 from coplay.operators.similarity import NEIGHBOURS
@@ -33,6 +33,11 @@ KEPT_FRACTION = 0.5
 # Decimal places at which unseen games' scores are compared unless a job says otherwise.
 SCORE_PLACES = 8
 
+# Links per game, and per place of a list, from which a draft of the list is made.
+_DRAFT_LINKS = 2
+
+_SCORE = {"pref": lambda entries: entries["pref"] * entries["similarity"]}
+
 
 def stage_both(prefs: Rows, links: Rows) -> list[Stage]:
     """Both inputs as stages, computed side by side."""
@@ -106,11 +111,45 @@ def best_unseen(
     All links count. Scores are compared at ``places`` decimals and returned in full; ties go to the
     smaller game id.
     """
-    terms = {"pref": lambda entries: entries["pref"] * entries["similarity"]}
-    cells = score_cells(prefs, links, terms, lambda cells: near_top(cells["pref"], cells, length, places), by)
+    prefs, links = stage_both(prefs, links)
+    # Many links are scored in many blocks, each of which would return a list of its own for every user.
+    if links.rows > TASK_ROWS.of(links.frame) and links.frame.where(F.col("similarity") < 0).isEmpty():
+        return _best_above_floor(prefs, links, length, places, by)
+    return _best_of_all(prefs, links, length, places, by)
+
+
+def _best_of_all(prefs: Rows, links: Rows, length: int, places: int, by: Sequence[str]) -> DataFrame:
+    cells = score_cells(prefs, links, _SCORE, lambda cells: near_top(cells["pref"], cells, length, places), by)
     return cut_lists(cells.where(~F.isnan("pref")).select("userid", *by, "itemid", "pref"), length, places, by)
 
 
+def _best_above_floor(prefs: Stage, links: Stage, length: int, places: int, by: Sequence[str]) -> DataFrame:
+    """The same lists for links of no negative similarity, with only the scores that can matter leaving a task.
+
+    A draft list comes from a few strong links per game. The other links can only raise its scores, so its
+    last one is a floor for the true list. Users with a short draft or a negative pref have no floor.
+    """
+    user, lot = ["userid", *by], F.pmod(F.xxhash64("itemid2"), F.lit(_DRAFT_LINKS * max(length, 1))).alias("lot")
+    strong = links.frame.groupBy(*_join_columns(prefs.frame, links.frame, by), lot).agg(
+        F.max_by("itemid2", "similarity").alias("itemid2"), F.max("similarity").alias("similarity")
+    )
+    last = _best_of_all(prefs, strong.drop("lot"), length, places, by).where(F.col("place") == length)
+    # The slack covers ties at the compared decimals and the order of summation.
+    floors = last.select(*user, (F.col("pref") * (1 - 1e-9) - 4 * 10.0**-places).alias("floor"))
+    floors = floors.join(prefs.frame.where(F.col("pref") < 0), user, "left_anti")
+    floored = prefs.frame.join(floors, user, "left").fillna(float("-inf"), "floor")
+
+    def reaches_floor(cells: Arrays) -> np.ndarray:
+        return cells["pref"] >= cells["floor"]
+
+    def screen(cells: Arrays) -> np.ndarray:
+        return near_top(np.where(reaches_floor(cells), cells["pref"], np.nan), cells, length, places)
+
+    product = Product([*user, "floor"], ["itemid2"], _SCORE, screen, promising=reaches_floor)
+    cells = multiply(*scoring_sides(floored, links, [*by, "floor"]), product)
+    return cut_lists(cells.select(*user, F.col("itemid2").alias("itemid"), "pref"), length, places, by)
+
+
 def cut_lists(scores: DataFrame, length: int, places: int, by: Sequence[str] = ()) -> DataFrame:
     """Each user's ``length`` greatest scores, compared at ``places`` decimals, with their place."""
     return top_k(scores, ["userid", *by], [half_even(F.col("pref"), places).desc(), "itemid"], length)

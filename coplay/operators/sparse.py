@@ -7,6 +7,8 @@ are two ways to cut, and the measured sizes decide between them:
 by result
     A block gets all entries of some result rows and some result columns. Entries are copied to
     several blocks, but one shuffle finishes every cell. This suits a join on few keys, as scoring is.
+    If both sides are large, the copies would grow with the product of their sizes. Each group of rows
+    or columns is then stored once, and the tasks of a cross join read the two that they need.
 by key
     A block gets all entries of some join keys, hot keys being cut into tiles. Nothing else is copied,
     but the blocks' partial sums take a second shuffle, packed as lists per result row (the stripes
@@ -24,17 +26,20 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, StructType
 
 from coplay.limits import TASK_ROWS, TASK_TERMS
 from coplay.operators.blocks import Product, finished_cells, merged_stripes, partial_stripes
 from coplay.operators.joins import JoinLoad, with_tiles
 from coplay.sources.schemas import BIGINT, DOUBLE, schema_of
-from coplay.staging import stage, task_count
+from coplay.staging import checkpoint, stage, task_count
 
 # Measured: copying one entry to a further block costs about as much as a second shuffle does for this many terms.
 _TERMS_PER_COPY = 8
 
+# Most copies per entry that go through a shuffle, once they are more than one task per core can take.
+_MOST_COPIES = 2
+
 
 def multiply(left: DataFrame, right: DataFrame, load: JoinLoad, product: Product) -> DataFrame:
     """Join both sides and sum per cell. Returns the product's row and column, ``matches`` and its terms.
@@ -46,7 +51,7 @@ def multiply(left: DataFrame, right: DataFrame, load: JoinLoad, product: Product
     tasks = task_count(left, max(load.terms / TASK_TERMS.of(left), (load.left_rows + load.right_rows) / task_rows))
     block_side = max(task_rows // 2, 1)
     row_groups, column_groups = _grid(load, tasks, block_side)
-    copies = load.left_rows * (column_groups - 1) + load.right_rows * (row_groups - 1)
+    copies = _copies(load, row_groups, column_groups)
     # Cutting by result keeps a row's entries together, and only the number of keys bounds them.
     if load.keys <= block_side and copies <= block_side + load.terms / _TERMS_PER_COPY:
         return _by_result(left, right, load, product, row_groups, column_groups)
@@ -62,9 +67,18 @@ def _grid(load: JoinLoad, tasks: int, block_side: int) -> tuple[int, int]:
     return max(least_rows, tasks // column_groups), column_groups
 
 
+def _copies(load: JoinLoad, row_groups: int, column_groups: int) -> int:
+    return load.left_rows * (column_groups - 1) + load.right_rows * (row_groups - 1)
+
+
 def _by_result(
     left: DataFrame, right: DataFrame, load: JoinLoad, product: Product, row_groups: int, column_groups: int
 ) -> DataFrame:
+    work, cells = partial(finished_cells, product, load.on), _cell_schema(left, right, product)
+    one_wave = left.sparkSession.sparkContext.defaultParallelism * TASK_ROWS.of(left)
+    if _copies(load, row_groups, column_groups) > max(_MOST_COPIES * (load.left_rows + load.right_rows), one_wave):
+        sides = _packed(left, product.row, row_groups), _packed(right, product.column, column_groups)
+        return _apply_to_packs(*sides, work, cells)
     blocks = row_groups * column_groups
     first_of_row = _bucket(product.row, row_groups) * column_groups
     along_row = F.sequence(first_of_row, first_of_row + (column_groups - 1))
@@ -72,8 +86,8 @@ def _by_result(
     return _apply_to_sides(
         left.withColumn("block", F.explode(along_row)),
         right.withColumn("block", F.explode(along_column)),
-        partial(finished_cells, product, load.on),
-        _cell_schema(left, right, product),
+        work,
+        cells,
         blocks,
     )
 
@@ -113,6 +127,34 @@ def _cell_schema(left: DataFrame, right: DataFrame, product: Product) -> StructT
     )
 
 
+def _packed(side: DataFrame, by: Sequence[str], groups: int) -> DataFrame:
+    """The side in stored groups, each a partition with one row that holds its entries as an Arrow stream."""
+
+    def pack(block: pa.Table) -> Iterator[pa.Table]:
+        entries, sink = block.drop_columns("block"), pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, entries.schema) as stream:
+            stream.write_table(entries)
+        yield pa.table({"entries": [sink.getvalue().to_pybytes()]})
+
+    grouped = side.withColumn("block", _bucket(by, groups))
+    return checkpoint(_apply_to_blocks(grouped, pack, schema_of(entries=BinaryType()), groups))
+
+
+def _apply_to_packs(
+    left: DataFrame, right: DataFrame, work: Callable[[pa.Table, pa.Table], Iterator[pa.Table]], schema: StructType
+) -> DataFrame:
+    """The results of ``work`` on every pair of a left and a right packed group, one pair to a task."""
+    arrow_schema = to_arrow_schema(schema)
+
+    def on_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for pair in (pair for batch in batches for pair in zip(*batch.columns)):
+            for piece in work(*(pa.ipc.open_stream(pack.as_buffer()).read_all() for pack in pair)):
+                yield from piece.select(arrow_schema.names).cast(arrow_schema).to_batches()
+
+    pairs = left.toDF("left").hint("shuffle_replicate_nl").crossJoin(right.toDF("right"))
+    return pairs.mapInArrow(on_batches, schema)
+
+
 def _apply_to_sides(
     left: DataFrame,
     right: DataFrame,

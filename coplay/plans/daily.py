@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from coplay.functions.days import DayWindow, as_utc, midnight
 from coplay.functions.measures import COOCCURRENCE, Measure, measure_named
+from coplay.operators.codes import GameCodes
 from coplay.operators.evaluation import precision_recall
 from coplay.operators.pairs import Audiences
 from coplay.operators.preferences import OPENS_SQUARED, Usage, as_triples, preferences
@@ -28,7 +29,7 @@ from coplay.sinks.store import RecommendationStore, retention_cutoff
 from coplay.sources.play_log import plays
 from coplay.sources.ratings import latest_ratings
 from coplay.sources.schemas import PREFERENCES, USER_RATINGS, conform
-from coplay.staging import Rows, Stage, concurrently, stage
+from coplay.staging import Rows, Stage, concurrently, scratch_table, stage
 
 logger = logging.getLogger(__name__)
 
@@ -119,10 +120,11 @@ def run_unseen(
 ) -> DataFrame:
     """Store and return each user's best games outside the scoring window, scored over the whole matrix."""
     model_usage, scoring_usage = _usage(log, run_day, settings)
-    measure = measure_named(settings.measure)
-    matrix = similarity_matrix(_audiences(preferences(model_usage, settings.scheme), measure), measure)
+    measure, codes = measure_named(settings.measure), GameCodes.of(model_usage.frame)
+    model, scoring = (codes.encode(preferences(usage, settings.scheme)) for usage in (model_usage, scoring_usage))
+    matrix = stage(similarity_matrix(_audiences(model, measure), measure), scratch_table)
     # Squared shares get as small as 1e-8, so scores need more decimals than ratings do.
-    lists = best_unseen(preferences(scoring_usage, settings.scheme), matrix, length, places=12)
+    lists = codes.decode(best_unseen(scoring, matrix, length, places=12))
     documents = stage(as_documents(lists, midnight(run_day), separator="_")).frame
     RecommendationStore(log.sparkSession, f"{folder}/store").upsert(documents, settings.cutoff(run_day))
     return documents

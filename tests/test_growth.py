@@ -1,8 +1,15 @@
 """What is shuffled follows the input, and what a task holds stays bounded, with the same results."""
 
+import random
+
+import pytest
+
+from coplay.limits import TASK_ROWS
+from coplay.operators import sparse
 from coplay.operators.diversity import diversified
+from coplay.operators.recommend import best_unseen
 from coplay.sources.schemas import PREFERENCES, SIMILARITIES
-from tests.support import frame, rows
+from tests.support import frame, rows, settings, triples
 
 
 def plan_of(result, capsys):
@@ -16,3 +23,47 @@ def test_a_candidate_meets_only_the_placed_games_and_not_all_its_links(spark, ca
     joins = [line for line in plan_of(lists, capsys).splitlines() if "Join" in line]
     assert joins and all("other#" in join for join in joins)
     assert rows(lists, "place", "itemid", "gain") == [(1, "hub", 1.0), (2, "loner", 0.5), (3, "g7", 0.25)]
+
+
+def drawn_ratings(users, games, each):
+    draw = random.Random(0)
+    pairs = [(f"u{user}", f"g{game}") for user in range(users) for game in draw.sample(range(games), each)]
+    return {pair: draw.randint(1, 10) / 2 for pair in pairs}
+
+
+@pytest.fixture
+def products(monkeypatch):
+    """The number of terms and the returned cells of each product."""
+    found = []
+    for name in ("_by_result", "_by_key"):
+
+        def spy(left, right, load, *arguments, plan=getattr(sparse, name)):
+            found.append((load.terms, cells := plan(left, right, load, *arguments)))
+            return cells
+
+        monkeypatch.setattr(sparse, name, spy)
+    return found
+
+
+@pytest.fixture
+def shuffled(monkeypatch):
+    """The rows of each shuffle of a product."""
+    found, apply_to_blocks = [], sparse._apply_to_blocks
+
+    def spy(blocks, *arguments):
+        found.append(blocks)
+        return apply_to_blocks(blocks, *arguments)
+
+    monkeypatch.setattr(sparse, "_apply_to_blocks", spy)
+    return found
+
+
+def test_a_large_matrix_is_shuffled_once_and_returns_few_scores(spark, products, shuffled):
+    ratings = drawn_ratings(1500, 120, 3) | {("u0", "g0"): -4.0, ("indifferent", "g1"): 0.0}
+    links = {(f"g{a}", f"g{b}"): 0.5 ** min(abs(a - b), 7) for a in range(120) for b in range(120) if a != b}
+    inputs = frame(spark, triples(ratings), PREFERENCES), frame(spark, triples(links), SIMILARITIES)
+    with settings(spark, {TASK_ROWS.key: 4000}):
+        lists = rows(best_unseen(*inputs, length=3))
+    assert products[-1][1].count() < 2 * len(lists)
+    assert max(blocks.count() for blocks in shuffled) <= len(links) + len(ratings)
+    assert lists == rows(best_unseen(*inputs, length=3))
