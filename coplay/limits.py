@@ -29,6 +29,9 @@ BROADCAST_BYTES = Limit("spark.coplay.broadcastBytes", 64 << 20)
 # Most rows meant for one task. A group that may be larger is split over several.
 TASK_ROWS = Limit("spark.coplay.taskRows", 2_000_000)
 
+# Most entries that a Python worker is meant to hold at a time. A task works through its blocks in turn.
+BLOCK_ROWS = Limit("spark.coplay.blockRows", 250_000)
+
 # Most terms of a sparse matrix product meant for one task.
 TASK_TERMS = Limit("spark.coplay.taskTerms", 64_000_000)
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from coplay.functions.measures import COLUMNS, COOCCURRENCE, Measure, g_statistic, measure_named, needs_of, surplus
 from coplay.functions.numbers import half_even
+from coplay.operators.baskets import basket_candidates, is_thin
 from coplay.operators.blocks import Arrays, near_top
 from coplay.operators.giants import find_giants, neighbour_candidates
 from coplay.operators.pairs import Audiences
@@ -107,4 +108,6 @@ def _contenders(audiences: Audiences, measures: Sequence[Measure], k: int) -> Da
 
     if giants := find_giants(audiences, k, measures):
         return neighbour_candidates(audiences, giants, k, measures, screen)
+    if list(measures) == [COOCCURRENCE] and is_thin(audiences):
+        return basket_candidates(audiences, k, screen)
     return audiences.pair_sums(needs_of(measures), screen)

@@ -4,10 +4,12 @@ import random
 
 import pytest
 
-from coplay.limits import TASK_ROWS
+from coplay.limits import BLOCK_ROWS, TASK_ROWS, TILE_SIDE
 from coplay.operators import sparse
 from coplay.operators.diversity import diversified
+from coplay.operators.pairs import Audiences
 from coplay.operators.recommend import best_unseen
+from coplay.operators.similarity import nearest_neighbours
 from coplay.sources.schemas import PREFERENCES, SIMILARITIES
 from tests.support import frame, rows, settings, triples
 
@@ -67,3 +69,14 @@ def test_a_large_matrix_is_shuffled_once_and_returns_few_scores(spark, products,
     assert products[-1][1].count() < 2 * len(lists)
     assert max(blocks.count() for blocks in shuffled) <= len(links) + len(ratings)
     assert lists == rows(best_unseen(*inputs, length=3))
+
+
+@pytest.mark.parametrize("k", [1, 8])
+def test_only_the_hits_of_a_thin_matrix_take_the_product(spark, products, k):
+    ratings = drawn_ratings(300, 1500, 14) | {(f"u{user}", "hit"): 1.0 for user in range(0, 300, 3)}
+    ratings |= {(f"twin of {user}", game): 1.0 for user, game in list(ratings)[:1400:2]}
+    audiences = Audiences.of(frame(spark, triples(ratings), PREFERENCES))
+    with settings(spark, {TASK_ROWS.key: 20_000, BLOCK_ROWS.key: 2000, TILE_SIDE.key: 50}):
+        found = rows(nearest_neighbours(audiences, k=k))
+    assert [terms for terms, _ in products] == [100 * 15]
+    assert found == rows(nearest_neighbours(audiences, k=k))
