@@ -12,23 +12,31 @@ from pyspark.sql import functions as F
 
 from coplay.functions.arrays import for_each
 from coplay.functions.numbers import half_even, share
+from coplay.limits import TASK_ROWS
 from coplay.operators.ranking import top_k
 from coplay.sources.offers import identified
+from coplay.staging import task_count
 
 Variants = Sequence[Mapping[str, Any]]
 
 _COUNTS = ("truth", "recommended", "hits")
 
 
-def overlap_by_game(recommended: DataFrame, truth: DataFrame, variants: Variants = ()) -> DataFrame:
+def overlap_by_game(
+    recommended: DataFrame, truth: DataFrame, variants: Variants = (), distinct_rows: float | None = None
+) -> DataFrame:
     """Per userid and itemid its rows in ``truth`` and in ``recommended``, and as ``hits`` the smaller count.
 
     With ``variants``, ``recommended`` holds their columns and each variant meets the whole truth.
+    If neither side repeats rows, ``distinct_rows`` may say about how many both have. They are then dealt
+    to tasks of bounded size by user, which also serves any later step by user.
     """
     keys = ["userid", "itemid", *_names(variants)]
     if variants:
         truth = truth.select("userid", "itemid", for_each(variants))
     sides = truth.select(*keys, F.lit(True).alias("is_truth")).union(recommended.select(*keys, F.lit(False)))
+    if distinct_rows is not None:
+        sides = sides.repartition(task_count(sides, distinct_rows / TASK_ROWS.of(sides)), "userid")
     return (
         identified(sides)
         .groupBy(*keys)
@@ -64,9 +72,11 @@ def overlap_by_user(recommended: DataFrame, truth: DataFrame) -> DataFrame:
     )
 
 
-def precision_recall(recommended: DataFrame, truth: DataFrame, variants: Variants = ()) -> DataFrame:
+def precision_recall(
+    recommended: DataFrame, truth: DataFrame, variants: Variants = (), distinct_rows: float | None = None
+) -> DataFrame:
     """One row, or one per variant, of totals and their ratios over the users who are on both sides."""
-    return _totals(_user_counts(recommended, truth, variants).where(_on_both_sides()), variants)
+    return _totals(_user_counts(recommended, truth, variants, distinct_rows).where(_on_both_sides()), variants)
 
 
 def precision_recall_by_scope(recommended: DataFrame, truth: DataFrame) -> DataFrame:
@@ -140,8 +150,10 @@ def _on_both_sides() -> Column:
     return (F.col("truth") > 0) & (F.col("recommended") > 0)
 
 
-def _user_counts(recommended: DataFrame, truth: DataFrame, variants: Variants) -> DataFrame:
-    by_user = overlap_by_game(recommended, truth, variants).groupBy("userid", *_names(variants))
+def _user_counts(
+    recommended: DataFrame, truth: DataFrame, variants: Variants, distinct_rows: float | None = None
+) -> DataFrame:
+    by_user = overlap_by_game(recommended, truth, variants, distinct_rows).groupBy("userid", *_names(variants))
     return by_user.agg(*(F.sum(name).alias(name) for name in _COUNTS))
 
 

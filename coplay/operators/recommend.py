@@ -20,7 +20,6 @@ from coplay.limits import TASK_ROWS
 from coplay.operators.blocks import Arrays, Formula, Product, near_top
 from coplay.operators.joins import JoinLoad, measure_join
 from coplay.operators.ranking import top_fraction, top_k
-from coplay.operators.similarity import NEIGHBOURS
 from coplay.operators.sparse import multiply
 from coplay.staging import Rows, Stage, concurrently, staged, task_count
 
@@ -47,14 +46,17 @@ def stage_both(prefs: Rows, links: Rows) -> list[Stage]:
 
 
 def link_terms(prefs: Stage, neighbours: Stage, by: Sequence[str] = ()) -> DataFrame:
-    """Every preference (its game as itemid1) joined to each of that game's few neighbours."""
+    """Every preference (its game as itemid1) joined to each of that game's few neighbours, in tasks of bounded size."""
     sources = prefs.frame.withColumnRenamed("itemid", "itemid1")
-    task_rows = TASK_ROWS.of(sources)
+    on, task_rows = _join_columns(prefs.frame, neighbours.frame, by), TASK_ROWS.of(sources)
+    (widest,) = neighbours.frame.groupBy(*on).count().agg(F.zeroifnull(F.max("count"))).first()
+    tasks = task_count(sources, prefs.rows * widest / task_rows)
     # A user can't have more terms than there are links. If those fit a task, one shuffle of the
     # preferences serves every later step by user, and the far more numerous terms never move.
     if neighbours.is_small and neighbours.rows <= task_rows:
-        sources = sources.repartition(task_count(sources, prefs.rows * NEIGHBOURS / task_rows), "userid")
-    return sources.join(neighbours.lookup, _join_columns(prefs.frame, neighbours.frame, by))
+        return sources.repartition(tasks, "userid").join(neighbours.lookup, on)
+    keys = ["userid"] if neighbours.rows <= task_rows else ["userid", "itemid2"]
+    return sources.join(neighbours.lookup, on).repartition(tasks, *keys)
 
 
 def best_fraction(

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from coplay.functions.arrays import for_each
 from coplay.functions.days import DayWindow
 from coplay.functions.measures import MEASURES
+from coplay.operators.codes import GameCodes
 from coplay.operators.evaluation import precision_recall, precision_recall_by_activity, precision_recall_by_scope
 from coplay.operators.monitoring import neighbour_overlap
 from coplay.operators.pairs import Audiences
@@ -41,12 +42,18 @@ def sweep_neighbour_counts(
 ) -> DataFrame:
     """Precision and recall for each number ``k`` of neighbours. They are ranked once, for the largest."""
     later, model, scoring = _split(log, split_day, [settings.model_days, settings.scoring_days])
-    variants = [{"k": k} for k in counts]
-    prefs = _of_users_with_truth(preferences(scoring, settings.scheme), later.played)
-    prefs, ranked = _prepare(prefs, preferences(model, settings.scheme), replace(settings, neighbours=max(counts)))
-    neighbours = ranked.frame.select("*", for_each(variants)).where(F.col("place") <= F.col("k")).drop("place")
-    lists = best_fraction(prefs, neighbours, settings.kept_fraction, settings.exclude_seen, by=["k"])
-    return precision_recall(lists, later.played, variants)
+    variants, codes = [{"k": k} for k in counts], GameCodes.of(model.played.union(later.played))
+    prefs = codes.encode(_of_users_with_truth(preferences(scoring, settings.scheme), later.played))
+    model_prefs = codes.encode(preferences(model, settings.scheme))
+    prefs, ranked = _prepare(prefs, model_prefs, replace(settings, neighbours=max(counts)))
+
+    def lists_with(k: int) -> DataFrame:
+        neighbours = ranked.frame.where(F.col("place") <= k).drop("place")
+        return best_fraction(prefs, neighbours, settings.kept_fraction, settings.exclude_seen).withColumn("k", F.lit(k))
+
+    lists = reduce(DataFrame.union, concurrently(log.sparkSession, *(partial(lists_with, k) for k in counts)))
+    rows = prefs.rows * sum(counts) * settings.kept_fraction + later.sums.rows * len(counts)
+    return precision_recall(lists, codes.encode(later.played), variants, rows)
 
 
 def sweep_windows_and_schemes(

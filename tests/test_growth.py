@@ -3,15 +3,16 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
-from coplay.limits import BLOCK_ROWS, TASK_ROWS, TILE_SIDE
+from coplay.limits import BLOCK_ROWS, BROADCAST_BYTES, TASK_ROWS, TILE_SIDE
 from coplay.operators import sparse
 from coplay.operators.diversity import diversified
 from coplay.operators.pairs import Audiences
-from coplay.operators.recommend import best_unseen
+from coplay.operators.recommend import best_unseen, link_terms, stage_both
 from coplay.operators.similarity import nearest_neighbours
 from coplay.sources.schemas import PREFERENCES, SIMILARITIES
-from tests.support import frame, rows, settings, triples
+from tests.support import frame, keyed, rows, settings, triples
 
 
 def plan_of(result, capsys):
@@ -80,3 +81,12 @@ def test_only_the_hits_of_a_thin_matrix_take_the_product(spark, products, k):
         found = rows(nearest_neighbours(audiences, k=k))
     assert [terms for terms, _ in products] == [100 * 15]
     assert found == rows(nearest_neighbours(audiences, k=k))
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
+def test_tasks_are_sized_by_the_real_number_of_neighbours(spark, broadcast_bytes):
+    ratings = frame(spark, triples(drawn_ratings(1000, 33, 2)), PREFERENCES)
+    links = frame(spark, [(f"g{a}", f"g{b}", 0.5) for a in range(33) for b in range(33) if a != b], SIMILARITIES)
+    with settings(spark, {TASK_ROWS.key: 2000, BROADCAST_BYTES.key: broadcast_bytes}):
+        sizes = keyed(link_terms(*stage_both(ratings, links)).groupBy(F.spark_partition_id()).count()).values()
+    assert sum(sizes) == 64_000 and max(sizes) < 4000
