@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, BinaryType, StructType
 
-from coplay.limits import TASK_ROWS, TASK_TERMS
+from coplay.limits import BLOCK_ROWS, TASK_ROWS, TASK_TERMS
 from coplay.operators.blocks import Product, finished_cells, merged_stripes, partial_stripes
 from coplay.operators.joins import JoinLoad, with_tiles
 from coplay.sources.schemas import BIGINT, DOUBLE, schema_of
@@ -93,13 +93,18 @@ def _by_result(
 
 
 def _by_key(left: DataFrame, right: DataFrame, load: JoinLoad, product: Product, tasks: int) -> DataFrame:
-    row, cells, task_rows = list(product.row), _cell_schema(left, right, product), TASK_ROWS.of(left)
+    row, cells = list(product.row), _cell_schema(left, right, product)
+    block_rows = min(BLOCK_ROWS.of(left), TASK_ROWS.of(left))
+
+    def blocks_for(entries: float) -> int:
+        return tasks * max(math.ceil(entries / block_rows / tasks), 1)
+
     widths = stage(right.groupBy(*load.on).agg(F.count("*").alias("width")))
-    shards = F.ceil(F.sum("width") / task_rows).alias("shards")
+    shards = F.ceil(F.sum("width") / block_rows).alias("shards")
     hot_rows = stage(left.join(widths.lookup, list(load.on)).groupBy(*row).agg(shards).where(F.col("shards") > 1))
 
     left, right, tile = with_tiles(left, right, load)
-    block = _bucket(tile, tasks)
+    block = _bucket(tile, blocks_for(load.left_rows + load.right_rows))
     lists = {each.name: each.dataType if each.name in row else ArrayType(each.dataType) for each in cells}
     lists.pop("tally", None)
     stripes = _apply_to_sides(
@@ -109,7 +114,7 @@ def _by_key(left: DataFrame, right: DataFrame, load: JoinLoad, product: Product,
         schema_of(**lists, shard=BIGINT),
         tasks,
     )
-    shard_block = _bucket([*row, "shard"], tasks * max(math.ceil(load.terms / task_rows / tasks), 1))
+    shard_block = _bucket([*row, "shard"], blocks_for(load.terms))
     return _apply_to_blocks(stripes.withColumn("block", shard_block), partial(merged_stripes, product), cells, tasks)
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from coplay.limits import BLOCK_ROWS, BROADCAST_BYTES, TASK_ROWS, TILE_SIDE
 from coplay.operators import sparse
 from coplay.operators.diversity import diversified
+from coplay.operators.lists import predict_from_neighbours
 from coplay.operators.pairs import Audiences
 from coplay.operators.recommend import best_unseen, link_terms, stage_both
 from coplay.operators.similarity import nearest_neighbours
@@ -90,3 +91,20 @@ def test_tasks_are_sized_by_the_real_number_of_neighbours(spark, broadcast_bytes
     with settings(spark, {TASK_ROWS.key: 2000, BROADCAST_BYTES.key: broadcast_bytes}):
         sizes = keyed(link_terms(*stage_both(ratings, links)).groupBy(F.spark_partition_id()).count()).values()
     assert sum(sizes) == 64_000 and max(sizes) < 4000
+
+
+def assert_same_in_small_blocks(spark, shuffled, compute, task_rows=2000):
+    """Blocks follow their own limit, far below that of a task. The last column of the result is a number."""
+    with settings(spark, {TASK_ROWS.key: task_rows, BLOCK_ROWS.key: 100}):
+        found = keyed(compute())
+    assert shuffled
+    for blocks in shuffled:
+        size = F.size("matches") if "matches" in blocks.columns else F.lit(1)
+        assert max(keyed(blocks.groupBy("block").agg(F.sum(size))).values()) < 600
+    assert found == pytest.approx(keyed(compute()))
+
+
+def test_predictions_are_made_in_small_blocks(spark, shuffled):
+    training = frame(spark, triples(drawn_ratings(1200, 300, 3)), PREFERENCES)
+    tests = training.withColumn("itemid", F.translate("itemid", "12", "21"))
+    assert_same_in_small_blocks(spark, shuffled, lambda: predict_from_neighbours(training, tests))
