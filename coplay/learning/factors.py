@@ -14,9 +14,10 @@ from pyspark.sql.types import ArrayType
 
 from coplay.batches import Columns, map_batches
 from coplay.limits import TASK_ROWS, until_converged
+from coplay.operators.codes import GameCodes
 from coplay.operators.preferences import Usage
 from coplay.sources.schemas import DOUBLE, STRING, schema_of
-from coplay.staging import Stage, concurrently, scratch_table, stage, task_count
+from coplay.staging import Stage, checkpoint, concurrently, scratch_table, stage, task_count
 
 FACTORS = schema_of(id=STRING, factors=ArrayType(DOUBLE), kind=STRING)
 
@@ -29,6 +30,13 @@ _PENALTY = 0.2
 # A row that carries a vector takes the room of about this many plain ones.
 _VECTOR_ROWS = 4
 
+# A full task has at least this many plays per game, so that its sums stay small beside them.
+_PLAYS_PER_SUM = 64
+_SUMS_PER_BATCH = 2048
+
+# The users' vectors, the games' vectors and the loss.
+Sweep = tuple[DataFrame, DataFrame, float]
+
 
 def fit_factors(usage: Usage, rank: int = 16, tolerance: float = 0.005, seed: int = 1) -> DataFrame:
     """One vector of ``factors`` per id, of ``kind`` 'user' or 'game'.
@@ -40,22 +48,83 @@ def fit_factors(usage: Usage, rank: int = 16, tolerance: float = 0.005, seed: in
     weight = _CONFIDENCE * F.log1p(F.col("playtime") / _UNIT_PLAYTIME)
     evidence = usage.sums.narrowed(lambda rows: rows.select("userid", "itemid", weight.alias("weight")))
     rows = evidence.frame
-    hot_users, hot_games = concurrently(rows.sparkSession, *(partial(_hot, rows, key) for key in ("userid", "itemid")))
     start = F.array(*(F.xxhash64("id", F.lit(seed), F.lit(axis)) / (2.0**63 * rank**0.5) for axis in range(rank)))
     games = rows.select(F.col("itemid").alias("id")).distinct()
     games = _stored(games.withColumns({"factors": start, "loss": F.lit(0.0), "penalty": F.lit(0.0)}), rank)
+    sweeps = (_sweeps_in_place if games.rows and games.is_small else _sweeps_by_shuffle)(evidence, games, rank)
 
-    loss = float("inf")
+    before = float("inf")
     for _ in until_converged(rows, "the factors"):
-        users = _solve(evidence, "userid", hot_users, "itemid", games, rank)
-        games = _solve(evidence, "itemid", hot_games, "userid", users, rank)
-        before, loss = loss, games.metrics["loss"] + users.metrics["penalty"]
+        users, games, loss = next(sweeps)
         if before - loss <= tolerance * loss:
             break
-    vectors = (side.frame.select("id", "factors", F.lit(kind)) for side, kind in ((users, "user"), (games, "game")))
+        before = loss
+    vectors = (side.select("id", "factors", F.lit(kind)) for side, kind in ((users, "user"), (games, "game")))
     return DataFrame.union(*vectors).toDF(*FACTORS.names)
 
 
+def _sweeps_by_shuffle(evidence: Stage, games: Stage, rank: int) -> Iterator[Sweep]:
+    """Sweeps for a catalogue of any size, in which every play carries a vector to the other side."""
+    rows = evidence.frame
+    hot_users, hot_games = concurrently(rows.sparkSession, *(partial(_hot, rows, key) for key in ("userid", "itemid")))
+    while True:
+        users = _solve(evidence, "userid", hot_users, "itemid", games, rank)
+        games = _solve(evidence, "itemid", hot_games, "userid", users, rank)
+        yield users.frame, games.frame, games.metrics["loss"] + users.metrics["penalty"]
+
+
+def _sweeps_in_place(evidence: Stage, games: Stage, rank: int) -> Iterator[Sweep]:
+    """Sweeps for games that can be broadcast. Plays are sorted by user once, and after that only sums per game move."""
+    codes, count = GameCodes.of(evidence.frame), games.rows
+    tasks = task_count(games.frame, evidence.rows / max(TASK_ROWS.of(games.frame), _PLAYS_PER_SUM * count))
+    plays = codes.encode(evidence.frame).withColumnRenamed("userid", "id")
+    plays = checkpoint(plays.repartition(tasks, "id").sortWithinPartitions("id"))
+    games = games.narrowed(lambda vectors: codes.encode(vectors, "id"))
+    while True:
+        gram = np.array(games.metrics["gram"])
+        joined = plays.join(F.broadcast(games.frame.select(F.col("id").alias("itemid"), "factors")), "itemid")
+        parts = checkpoint(map_batches(joined, "id int, sums array<double>", partial(_game_sums, gram, rank, count)))
+        totals = np.sum([part.sums for part in parts.where(F.col("id") == 0).collect()], axis=0)
+        sums = parts.where(F.col("id") > 0).repartition(tasks, "id").sortWithinPartitions("id")
+        games = _stored(_solved(sums, _summed_terms, totals[2 + rank :], rank), rank)
+        users = _solved(joined, _equation_terms, gram, rank)
+        yield users, codes.decode(games.frame, "id"), games.metrics["loss"] + totals[0]
+
+
+def _game_sums(gram: np.ndarray, rank: int, games: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """Solve for the users of a task, and sum the equations that their vectors give each game code.
+
+    Code 0 holds the users' own totals: their penalty first, and their Gram matrix in place of the triangle.
+    """
+    sums = np.zeros((2 + rank + len(gram), games + 1))
+    for plays in _whole_ids(batches):
+        ends = pc.run_end_encode(plays["id"]).run_ends.to_numpy()
+        vectors, _, penalty = _solutions(np.add.reduceat(_equation_terms(plays), np.append(0, ends[:-1])), gram, rank)
+        players = vectors.take(np.repeat(np.arange(len(ends)), np.diff(ends, prepend=0)))
+        terms = _equation_terms(pa.record_batch({"weight": plays["weight"], "factors": players}))
+        played, matrix = plays["itemid"].to_numpy().astype(np.intp), as_matrix(vectors)
+        for total, values in zip(sums, terms.T):
+            np.add.at(total, played, values)
+        sums[0, 0] += penalty.sum()
+        sums[2 + rank :, 0] += (matrix.T @ matrix)[np.triu_indices(rank)]
+    filled = np.union1d(0, np.flatnonzero(sums[0]))
+    for some in np.array_split(filled, len(filled) // _SUMS_PER_BATCH + 1):
+        yield [some, _as_lists(sums.T[some])]
+
+
+def _whole_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches that are sorted by id, cut anew so that no id spans two."""
+    waiting = []
+    for batch in batches:
+        last = pc.index(batch["id"], batch["id"][-1]).as_py()
+        if last:
+            yield pa.concat_batches([*waiting, batch[:last]])
+            waiting = []
+        waiting.append(batch[last:])
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
 def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """One or more lists of equal length as the rows of a matrix."""
     return pc.list_flatten(vectors).to_numpy().reshape(len(vectors), -1)
@@ -92,13 +161,22 @@ def _solve(evidence: Stage, key: str, hot: Stage, other_key: str, others: Stage,
             "id string, sums array<double>",
             lambda batches: ([ids, _as_lists(sums)] for ids, sums in _sums_by_id(batches, _equation_terms)),
         )
-        rows, terms = parts.repartition(tasks, "id").sortWithinPartitions("id"), lambda batch: as_matrix(batch["sums"])
-    gram = np.array(others.metrics["gram"])
+        rows, terms = parts.repartition(tasks, "id").sortWithinPartitions("id"), _summed_terms
+    return _stored(_solved(rows, terms, np.array(others.metrics["gram"]), rank), rank)
+
+
+def _solved(rows: DataFrame, terms, gram: np.ndarray, rank: int) -> DataFrame:
+    """The vector of every id, from the ``terms`` of rows that are dealt out and sorted by it."""
 
     def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         return ([ids, *_solutions(sums, gram, rank)] for ids, sums in _sums_by_id(batches, terms))
 
-    return _stored(map_batches(rows, "id string, factors array<double>, loss double, penalty double", solve), rank)
+    kind = rows.schema["id"].dataType.simpleString()
+    return map_batches(rows, f"id {kind}, factors array<double>, loss double, penalty double", solve)
+
+
+def _summed_terms(batch: pa.RecordBatch) -> np.ndarray:
+    return as_matrix(batch["sums"])
 
 
 def _equation_terms(batch: pa.RecordBatch) -> np.ndarray:

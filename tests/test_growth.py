@@ -5,15 +5,18 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from coplay.learning import factors
 from coplay.limits import BLOCK_ROWS, BROADCAST_BYTES, TASK_ROWS, TILE_SIDE
 from coplay.operators import sparse
 from coplay.operators.diversity import diversified
 from coplay.operators.lists import predict_from_neighbours
 from coplay.operators.pairs import Audiences
+from coplay.operators.preferences import Usage
 from coplay.operators.recommend import best_unseen, link_terms, stage_both
 from coplay.operators.similarity import nearest_neighbours
-from coplay.sources.schemas import PREFERENCES, SIMILARITIES
-from tests.support import frame, keyed, rows, settings, triples
+from coplay.sources.play_log import plays
+from coplay.sources.schemas import PLAY_LOG, PREFERENCES, SIMILARITIES
+from tests.support import frame, keyed, play, rows, settings, triples
 
 
 def plan_of(result, capsys):
@@ -108,3 +111,22 @@ def test_predictions_are_made_in_small_blocks(spark, shuffled):
     training = frame(spark, triples(drawn_ratings(1200, 300, 3)), PREFERENCES)
     tests = training.withColumn("itemid", F.translate("itemid", "12", "21"))
     assert_same_in_small_blocks(spark, shuffled, lambda: predict_from_neighbours(training, tests))
+
+
+def plays_of(spark, pairs):
+    log = [play(*pair, ymd=f"2018-12-0{index % 5 + 1}") for index, pair in enumerate(pairs)]
+    return plays(frame(spark, log, PLAY_LOG))
+
+
+def test_factors_of_a_small_catalogue_are_fitted_without_shuffling_a_vector_per_play(spark, monkeypatch):
+    usage = Usage.of(plays_of(spark, drawn_ratings(40, 20, 3) | drawn_ratings(2, 20, 18)))
+
+    def fitted():
+        model = factors.fit_factors(usage, rank=2, tolerance=0.3)
+        return keyed(model.select("kind", "id", F.posexplode("factors")))
+
+    with settings(spark, {BROADCAST_BYTES.key: 0}):
+        expected = fitted()
+    monkeypatch.delattr(factors, "_solve")
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 7}):
+        assert fitted() == pytest.approx(expected, abs=1e-10)
