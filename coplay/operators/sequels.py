@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from coplay.functions.measures import COLUMNS, cooccurrence
 from coplay.operators.blocks import Arrays, Product, near_top
+from coplay.operators.codes import GameCodes
 from coplay.operators.joins import measure_join
 from coplay.operators.pairs import of_side
 from coplay.operators.ranking import top_k
@@ -24,7 +25,9 @@ def next_games(plays: DataFrame, within_days: int, k: int = NEIGHBOURS) -> DataF
     own period and the next, within a sparse product that returns just the contenders.
     """
     starts = stage(plays.groupBy("userid", "itemid").agg(F.unix_date(F.min("day")).alias("day"))).frame
-    sized = starts.join(stage(starts.groupBy("itemid").agg(F.count("*").alias("users"))).lookup, "itemid")
+    games = stage(starts.groupBy("itemid").agg(F.count("*").alias("users")))
+    codes = GameCodes.of(games.frame)
+    sized = codes.encode(starts.join(games.lookup, "itemid"))
     key, carried, period = ["userid", "period"], ["itemid", "users", "day"], F.floor(F.col("day") / within_days)
     left = sized.select("userid", F.explode(F.array(period, period + 1)), *carried).toDF(*key, *of_side(carried, "1"))
     right = sized.select("userid", period, *carried).toDF(*key, *of_side(carried, "2"))
@@ -46,4 +49,5 @@ def next_games(plays: DataFrame, within_days: int, k: int = NEIGHBOURS) -> DataF
         cooccurrence(COLUMNS, cells).alias("strength"),
         (F.col("gaps") / F.col("common")).alias("mean_gap_days"),
     )
-    return top_k(links, ["itemid1"], [F.desc("strength"), "itemid2"], k)
+    strongest = top_k(links, ["itemid1"], [F.desc("strength"), "itemid2"], k)
+    return codes.decode(codes.decode(strongest, "itemid1"), "itemid2")

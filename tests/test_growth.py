@@ -13,6 +13,7 @@ from coplay.operators.lists import predict_from_neighbours
 from coplay.operators.pairs import Audiences
 from coplay.operators.preferences import Usage
 from coplay.operators.recommend import best_unseen, link_terms, stage_both
+from coplay.operators.sequels import next_games
 from coplay.operators.similarity import nearest_neighbours
 from coplay.sources.play_log import plays
 from coplay.sources.schemas import PLAY_LOG, PREFERENCES, SIMILARITIES
@@ -130,3 +131,14 @@ def test_factors_of_a_small_catalogue_are_fitted_without_shuffling_a_vector_per_
     monkeypatch.delattr(factors, "_solve")
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 7}):
         assert fitted() == pytest.approx(expected, abs=1e-10)
+
+
+def assert_games_travel_as_codes(shuffled):
+    kinds = [kind for blocks in shuffled for name, kind in blocks.dtypes if name.startswith("itemid")]
+    assert kinds and not any("string" in kind for kind in kinds)
+
+
+def test_transitions_are_counted_between_codes(spark, shuffled):
+    found = next_games(plays_of(spark, [("u", "c"), ("u", "b"), ("u", "a")]), within_days=10, k=1)
+    assert keyed(found, "itemid1", "itemid2") == {"b": "a", "c": "a"}
+    assert_games_travel_as_codes(shuffled)
