@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coplay.functions.measures import MEASURES
+from coplay.operators.codes import GameCodes
 from coplay.operators.pairs import Audiences
 from coplay.operators.preferences import SCHEMES, Usage, preferences, preferences_by_scheme
 from coplay.operators.recommend import link_terms, stage_both
@@ -16,23 +17,38 @@ from coplay.operators.similarity import neighbours_by_name
 FEATURES = tuple(f"{measure}_{scheme}" for measure, scheme in product(MEASURES, SCHEMES))
 
 
-def blend_features(model_usage: Usage, scoring_usage: Usage) -> DataFrame:
-    """The ``FEATURES`` of every userid and unplayed itemid that some measure makes a neighbour of their games."""
+def blend_features(model_usage: Usage, scoring_usage: Usage, later_usage: Usage | None = None) -> DataFrame:
+    """The ``FEATURES`` of every userid and unplayed itemid that some measure makes a neighbour of their games.
+
+    Given ``later_usage``, ``played`` tells whether it has the pair. Candidates far outnumber plays, so they
+    are never joined to them. Instead each play enters the sums as a mark: a negated code that links only
+    to its own game.
+    """
+    codes = GameCodes.of(model_usage.frame)
     links = (
-        neighbours_by_name(Audiences.of(preferences(model_usage)), list(MEASURES))
+        neighbours_by_name(Audiences.of(codes.encode(preferences(model_usage))), list(MEASURES))
         .groupBy("itemid1", "itemid2")
         .pivot("measure", list(MEASURES))
         .sum("similarity")
         .fillna(0.0)
     )
+    to_itself = codes.games.frame.select(-F.col("game_code"), "game_code").toDF("itemid1", "itemid2")
+    links = links.unionByName(to_itself, allowMissingColumns=True)
+    sources = codes.encode(preferences_by_scheme(scoring_usage))
+    marks = {"seen": scoring_usage} | ({} if later_usage is None else {"played": later_usage})
+    for name, usage in marks.items():
+        marked = codes.encode(usage.played).withColumns({"itemid": -F.col("itemid"), name: F.lit(True)})
+        sources = sources.unionByName(marked, allowMissingColumns=True)
     # The logarithm puts the unbounded Euclidean measure on a scale with the others.
     scores = (
         F.log1p(F.greatest(F.sum(F.col(measure) * F.col(scheme)), F.lit(0.0))).alias(f"{measure}_{scheme}")
         for measure, scheme in product(MEASURES, SCHEMES)
     )
     return (
-        link_terms(*stage_both(preferences_by_scheme(scoring_usage), links))
+        link_terms(*stage_both(sources, links))
         .groupBy("userid", F.col("itemid2").alias("itemid"))
-        .agg(*scores)
-        .join(scoring_usage.played, ["userid", "itemid"], "left_anti")
+        .agg(*scores, F.max("itemid1").alias("source"), *((F.count(name) > 0).alias(name) for name in marks))
+        .where((F.col("source") > 0) & ~F.col("seen"))
+        .drop("source", "seen")
+        .transform(codes.decode)
     )

@@ -9,6 +9,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coplay.limits import BLOCK_ROWS, TASK_ROWS
 from coplay.operators.blocks import Arrays, Formula, Product
 from coplay.operators.joins import JoinLoad, measure_join
 from coplay.operators.sparse import multiply
@@ -75,11 +76,16 @@ class Audiences:
         ``is_self`` marking a game's cell with itself, and may thin out pairs that the caller would drop.
         """
         terms = {name: term for name, term in PAIR_TERMS.items() if name in needs}
-        traits = ["code", *(name for name in ("users", "squares") if screen is not None and name in needs)]
+        totals = [name for name in ("users", "squares") if screen is not None and name in needs]
+        codes, known = self._known_totals(totals)
+        traits = ["code", *(name for name in totals if name not in known)]
         carried = [*traits, "pref"] if terms else traits
         population = self.population
 
         def screen_cells(cells: Arrays) -> np.ndarray:
+            for side in "12" if known else "":
+                index = codes.searchsorted(cells[f"code{side}"])
+                cells = cells | {name + side: values[index] for name, values in known.items()}
             is_self = cells["code1"] == cells["code2"]
             return screen(cells | {"common": cells["matches"], "population": population, "is_self": is_self})
 
@@ -90,6 +96,14 @@ class Audiences:
         cells = multiply(left, right, self.load, product)
         return self.describe(cells.select("code1", "code2", F.col("matches").alias("common"), *terms))
 
+    def _known_totals(self, names: Collection[str]) -> tuple[np.ndarray | None, Arrays]:
+        """A small catalogue's codes in order with their totals, which then needn't travel with many partial sums."""
+        is_small = self.games.is_small and self.games.rows <= BLOCK_ROWS.of(self.members)
+        if not (names and is_small and self.load.terms > TASK_ROWS.of(self.members)):
+            return None, {}
+        games = self.games.frame.select("code", *names).toArrow().sort_by("code")
+        return games["code"].to_numpy(), {name: games[name].to_numpy() for name in names}
+
     def positive_dots(self, wanted: DataFrame) -> DataFrame:
         """Those ``wanted`` pairs (itemid1, itemid2) whose dot product is positive, described as by :meth:`pair_sums`.
 

@@ -96,7 +96,7 @@ def _by_key(left: DataFrame, right: DataFrame, load: JoinLoad, product: Product,
     row, cells = list(product.row), _cell_schema(left, right, product)
     block_rows = min(BLOCK_ROWS.of(left), TASK_ROWS.of(left))
 
-    def blocks_for(entries: float) -> int:
+    def blocks_for(entries: float, tasks: int) -> int:
         return tasks * max(math.ceil(entries / block_rows / tasks), 1)
 
     widths = stage(right.groupBy(*load.on).agg(F.count("*").alias("width")))
@@ -104,7 +104,7 @@ def _by_key(left: DataFrame, right: DataFrame, load: JoinLoad, product: Product,
     hot_rows = stage(left.join(widths.lookup, list(load.on)).groupBy(*row).agg(shards).where(F.col("shards") > 1))
 
     left, right, tile = with_tiles(left, right, load)
-    block = _bucket(tile, blocks_for(load.left_rows + load.right_rows))
+    block = _bucket(tile, blocks_for(load.left_rows + load.right_rows, tasks))
     lists = {each.name: each.dataType if each.name in row else ArrayType(each.dataType) for each in cells}
     lists.pop("tally", None)
     stripes = _apply_to_sides(
@@ -114,7 +114,10 @@ def _by_key(left: DataFrame, right: DataFrame, load: JoinLoad, product: Product,
         schema_of(**lists, shard=BIGINT),
         tasks,
     )
-    shard_block = _bucket([*row, "shard"], blocks_for(load.terms))
+    # A task sorts all its stripes by block, so their width counts too if it isn't to spill.
+    numbers = load.terms * (len(product.column) + len(product.sums))
+    tasks = max(tasks, math.ceil(2 * numbers / TASK_TERMS.of(left)))
+    shard_block = _bucket([*row, "shard"], blocks_for(load.terms, tasks))
     return _apply_to_blocks(stripes.withColumn("block", shard_block), partial(merged_stripes, product), cells, tasks)
 
 

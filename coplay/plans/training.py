@@ -133,9 +133,7 @@ def train_blend(
     old_model, old_scoring, model, scoring = Usage.for_each(plays(log, settings.span(rehearsal)), conditions)
 
     def fit() -> DataFrame:
-        played = scoring.played.withColumn("played", F.lit(True))
-        examples = blend.blend_features(old_model, old_scoring).join(played, ["userid", "itemid"], "left")
-        weights = fit_logistic(examples.fillna(False, "played"), blend.FEATURES, "played")
+        weights = fit_logistic(blend.blend_features(old_model, old_scoring, scoring), blend.FEATURES, "played")
         return SnapshotTable(spark, path, WEIGHTS).replace(weights)
 
     weights, candidates = concurrently(spark, fit, lambda: blend.blend_features(model, scoring))

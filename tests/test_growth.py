@@ -5,7 +5,9 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from coplay.functions.measures import MEASURES
 from coplay.learning import factors
+from coplay.learning.blend import blend_features
 from coplay.limits import BLOCK_ROWS, BROADCAST_BYTES, TASK_ROWS, TILE_SIDE
 from coplay.operators import sparse
 from coplay.operators.diversity import diversified
@@ -14,7 +16,7 @@ from coplay.operators.pairs import Audiences
 from coplay.operators.preferences import Usage
 from coplay.operators.recommend import best_unseen, link_terms, stage_both
 from coplay.operators.sequels import next_games
-from coplay.operators.similarity import nearest_neighbours
+from coplay.operators.similarity import nearest_neighbours, neighbours_by_name
 from coplay.sources.play_log import plays
 from coplay.sources.schemas import PLAY_LOG, PREFERENCES, SIMILARITIES
 from tests.support import frame, keyed, play, rows, settings, triples
@@ -142,3 +144,19 @@ def test_transitions_are_counted_between_codes(spark, shuffled):
     found = next_games(plays_of(spark, [("u", "c"), ("u", "b"), ("u", "a")]), within_days=10, k=1)
     assert keyed(found, "itemid1", "itemid2") == {"b": "a", "c": "a"}
     assert_games_travel_as_codes(shuffled)
+
+
+def test_blend_candidates_are_filtered_and_labelled_without_a_shuffle(spark, capsys):
+    model = Usage.of(plays_of(spark, [*(("fan", game) for game in "abcd"), ("loner", "e")]))
+    scoring, later = (Usage.of(plays_of(spark, [("u", game) for game in games])) for games in ("ab", "ace"))
+    assert "Exchange" not in plan_of(blend_features(model, scoring), capsys).partition("HashAggregate")[0]
+    assert keyed(blend_features(model, scoring, later), "itemid", "played") == {"c": True, "d": False}
+    assert "LeftAnti" not in plan_of(blend_features(model, scoring, later), capsys)
+
+
+def test_the_totals_of_games_do_not_travel_with_partial_sums(spark, shuffled):
+    audiences = Audiences.of(frame(spark, triples(drawn_ratings(1200, 300, 3)), PREFERENCES))
+    with settings(spark, {TASK_ROWS.key: 2000}):
+        found = rows(neighbours_by_name(audiences, list(MEASURES)))
+    assert not {"users2", "squares2"} & set(shuffled[-1].columns)
+    assert found == rows(neighbours_by_name(audiences, list(MEASURES)))
