@@ -54,6 +54,9 @@ def multiply(left: DataFrame, right: DataFrame, load: JoinLoad, product: Product
     copies = _copies(load, row_groups, column_groups)
     # Cutting by result keeps a row's entries together, and only the number of keys bounds them.
     if load.keys <= block_side and copies <= block_side + load.terms / _TERMS_PER_COPY:
+        # Smaller groups of rows spare memory, and are cheap as long as they outweigh the columns copied to each.
+        group_rows = max(BLOCK_ROWS.of(left) / 2, load.right_rows / column_groups)
+        row_groups = max(row_groups, math.ceil(load.left_rows / group_rows))
         return _by_result(left, right, load, product, row_groups, column_groups)
     return _by_key(left, right, load, product, tasks)
 

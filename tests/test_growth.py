@@ -160,3 +160,9 @@ def test_the_totals_of_games_do_not_travel_with_partial_sums(spark, shuffled):
         found = rows(neighbours_by_name(audiences, list(MEASURES)))
     assert not {"users2", "squares2"} & set(shuffled[-1].columns)
     assert found == rows(neighbours_by_name(audiences, list(MEASURES)))
+
+
+def test_many_users_are_scored_against_few_links_in_small_blocks(spark, shuffled):
+    ratings = frame(spark, triples(drawn_ratings(2000, 30, 3)), PREFERENCES)
+    links = frame(spark, [(f"g{game}", f"g{game + 1}", 0.5) for game in range(30)], SIMILARITIES)
+    assert_same_in_small_blocks(spark, shuffled, lambda: best_unseen(ratings, links), task_rows=20_000)
