@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from coplay.graph.neighbour_graph import NeighbourGraph
 from coplay.limits import TASK_ROWS
+from coplay.operators.codes import GameCodes
 from coplay.operators.ranking import rank_all, with_totals
 from coplay.operators.recommend import LIST_LENGTH, best_unseen
 from coplay.staging import Rows, stage, staged, task_count
@@ -104,4 +105,6 @@ def recommend_by_walk(
     """
     mass = with_totals(staged(starts).frame, "userid", graph.games.rows, games=F.count("*"))
     prefs = mass.select("userid", "itemid", (1 / F.col("games")).alias("pref"))
-    return best_unseen(prefs, walk_links(graph, step_weights), length, places=10).drop("place")
+    codes = GameCodes.of(graph.games.frame)
+    links = codes.encode(codes.encode(walk_links(graph, step_weights), "itemid1"), "itemid2")
+    return codes.decode(best_unseen(codes.encode(prefs), links, length, places=10)).drop("place")

@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from coplay.functions.measures import MEASURES
+from coplay.graph.neighbour_graph import NeighbourGraph
+from coplay.graph.walks import recommend_by_walk
 from coplay.learning import factors
 from coplay.learning.blend import blend_features
 from coplay.limits import BLOCK_ROWS, BROADCAST_BYTES, TASK_ROWS, TILE_SIDE
@@ -166,3 +168,10 @@ def test_many_users_are_scored_against_few_links_in_small_blocks(spark, shuffled
     ratings = frame(spark, triples(drawn_ratings(2000, 30, 3)), PREFERENCES)
     links = frame(spark, [(f"g{game}", f"g{game + 1}", 0.5) for game in range(30)], SIMILARITIES)
     assert_same_in_small_blocks(spark, shuffled, lambda: best_unseen(ratings, links), task_rows=20_000)
+
+
+def test_walks_are_scored_between_codes(spark, shuffled):
+    members = plays_of(spark, [("fan", "c"), ("fan", "b"), ("fan", "a")]).select("userid", "itemid")
+    found = recommend_by_walk(NeighbourGraph.of(members), members.where("itemid = 'c'"), length=1)
+    assert rows(found, "userid", "itemid") == [("fan", "a")]
+    assert_games_travel_as_codes(shuffled)
