@@ -175,3 +175,8 @@ def test_walks_are_scored_between_codes(spark, shuffled):
     found = recommend_by_walk(NeighbourGraph.of(members), members.where("itemid = 'c'"), length=1)
     assert rows(found, "userid", "itemid") == [("fan", "a")]
     assert_games_travel_as_codes(shuffled)
+
+
+def test_neighbours_under_all_measures_are_found_in_small_blocks(spark, shuffled):
+    audiences = Audiences.of(frame(spark, triples(drawn_ratings(1200, 300, 3)), PREFERENCES))
+    assert_same_in_small_blocks(spark, shuffled, lambda: neighbours_by_name(audiences, list(MEASURES)))
