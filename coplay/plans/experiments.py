@@ -79,7 +79,8 @@ def sweep_windows_and_schemes(
 def compare_measures(raw_ratings: DataFrame, split_day: date) -> DataFrame:
     """Per ``measure``, precision and recall of each user's best unrated neighbours against later ratings."""
     earlier, later = split_ratings(raw_ratings, split_day)
-    variants = [{"measure": name} for name in MEASURES]
+    variants, codes = [{"measure": name} for name in MEASURES], GameCodes.of(earlier.frame.union(later.frame))
+    earlier, later = earlier.narrowed(codes.encode), later.narrowed(codes.encode)
     neighbours = neighbours_by_name(Audiences.of(earlier), list(MEASURES)).drop("place")
     prefs = _of_users_with_truth(earlier.frame, later.frame).select("*", for_each(variants))
     return precision_recall(best_unseen(prefs, neighbours, places=10, by=["measure"]), later.frame, variants)

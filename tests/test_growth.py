@@ -1,6 +1,7 @@
 """What is shuffled follows the input, and what a task holds stays bounded, with the same results."""
 
 import random
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from coplay.operators.preferences import Usage
 from coplay.operators.recommend import best_unseen, link_terms, stage_both
 from coplay.operators.sequels import next_games
 from coplay.operators.similarity import nearest_neighbours, neighbours_by_name
+from coplay.plans.experiments import compare_measures
 from coplay.sources.play_log import plays
 from coplay.sources.schemas import PLAY_LOG, PREFERENCES, SIMILARITIES
 from tests.support import frame, keyed, play, rows, settings, triples
@@ -180,3 +182,11 @@ def test_walks_are_scored_between_codes(spark, shuffled):
 def test_neighbours_under_all_measures_are_found_in_small_blocks(spark, shuffled):
     audiences = Audiences.of(frame(spark, triples(drawn_ratings(1200, 300, 3)), PREFERENCES))
     assert_same_in_small_blocks(spark, shuffled, lambda: neighbours_by_name(audiences, list(MEASURES)))
+
+
+def test_measures_are_compared_between_codes(spark, shuffled):
+    ratings = [("fan", "a", 4.0), ("fan", "b", 4.0), ("u", "a", 4.0), ("u", "b", 5.0), ("u", "new", 5.0)]
+    day = F.when(F.col("pref") == 5, "2018-12-05").otherwise("2018-11-05").cast("timestamp_ntz")
+    found = compare_measures(frame(spark, ratings, PREFERENCES).withColumn("rated_at", day), date(2018, 11, 30))
+    assert rows(found, "truth_total", "recommended_total", "hits") == [(2, 1, 1)] * len(MEASURES)
+    assert_games_travel_as_codes(shuffled)
