@@ -6,7 +6,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from coplay.functions.measures import MEASURES
+from coplay.functions.measures import LOG_LIKELIHOOD, MEASURES
 from coplay.graph.neighbour_graph import NeighbourGraph
 from coplay.graph.walks import recommend_by_walk
 from coplay.learning import factors
@@ -19,7 +19,7 @@ from coplay.operators.pairs import Audiences
 from coplay.operators.preferences import Usage
 from coplay.operators.recommend import best_unseen, link_terms, stage_both
 from coplay.operators.sequels import next_games
-from coplay.operators.similarity import nearest_neighbours, neighbours_by_name
+from coplay.operators.similarity import nearest_neighbours, neighbours_by_name, similarity_matrix
 from coplay.plans.experiments import compare_measures
 from coplay.sources.play_log import plays
 from coplay.sources.schemas import PLAY_LOG, PREFERENCES, SIMILARITIES
@@ -190,3 +190,8 @@ def test_measures_are_compared_between_codes(spark, shuffled):
     found = compare_measures(frame(spark, ratings, PREFERENCES).withColumn("rated_at", day), date(2018, 11, 30))
     assert rows(found, "truth_total", "recommended_total", "hits") == [(2, 1, 1)] * len(MEASURES)
     assert_games_travel_as_codes(shuffled)
+
+
+def test_a_whole_matrix_is_summed_in_small_blocks(spark, shuffled):
+    audiences = Audiences.of(frame(spark, triples(drawn_ratings(1200, 300, 3)), PREFERENCES))
+    assert_same_in_small_blocks(spark, shuffled, lambda: similarity_matrix(audiences, LOG_LIKELIHOOD))
