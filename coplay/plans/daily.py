@@ -161,7 +161,8 @@ def _deliver(
 ) -> RunResult:
     spark = prefs.frame.sparkSession
     # Staged once, so that the rows stored are the rows measured.
-    documents = as_documents(stage(make_lists(prefs, neighbours, settings)).frame, run_time)
+    lists = stage(make_lists(prefs, neighbours, settings))
+    documents = as_documents(lists.frame, run_time)
 
     def publish() -> dict:
         store, cutoff = RecommendationStore(spark, f"{folder}/store"), settings.cutoff(as_utc(run_time).date())
@@ -175,7 +176,7 @@ def _deliver(
         return {"index_changes": changes, "index_error": sync and sync.send()}
 
     def measure() -> DataFrame:
-        totals = precision_recall(documents, prefs.frame)
+        totals = precision_recall(documents, prefs.frame, distinct_rows=lists.rows + prefs.rows)
         metrics = stage(totals, **{name: F.max(name) for name in totals.columns})
         logger.info("run metrics: %s", metrics.metrics)
         return metrics.frame

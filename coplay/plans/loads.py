@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from coplay.functions.days import DayWindow
 from coplay.operators.preferences import OPENS_SQUARED, Usage, preference_table
 from coplay.sinks.receipts import Receipts
-from coplay.sinks.tables import PartedTable, SnapshotTable
+from coplay.sinks.tables import PARQUET_CODEC, PartedTable, SnapshotTable
 from coplay.sources import play_log, ratings
 from coplay.sources.schemas import (
     BIGINT,
@@ -60,7 +60,7 @@ def build_preference_table(
 def append_to_catalog(log: DataFrame, name: str) -> None:
     """Add log rows, as they are, to the catalog table ``name``, which is partitioned by ymd and made if missing."""
     rows = conform(log, PLAY_LOG).hint("rebalance", "ymd")
-    rows.write.saveAsTable(name, format="parquet", mode="append", partitionBy="ymd")
+    rows.write.saveAsTable(name, format="parquet", mode="append", partitionBy="ymd", compression=PARQUET_CODEC)
 
 
 def load_play_log(log: DataFrame, folder: str, name: str | None = None) -> DataFrame:

@@ -19,6 +19,9 @@ from pyspark.sql.types import StructType
 
 from coplay import files
 
+# Tables consist mostly of long ids, which this codec packs much tighter than Spark's default.
+PARQUET_CODEC = "zstd"
+
 _MARKER = "_COMMITTED"
 _SCHEMA = "_SCHEMA"
 
@@ -64,7 +67,8 @@ class SnapshotTable(_Table):
         number = int(begun[-1].rpartition("=")[2]) + 1 if begun else 1
         version = f"{self.path}/version={number:09d}"
         columns = dict.fromkeys([*self.schema.names, *self.partition_by])
-        rows.select(*columns).write.format(self.format).partitionBy(*self.partition_by).save(version)
+        options = {"compression": PARQUET_CODEC} if self.format == "parquet" else {}
+        rows.select(*columns).write.format(self.format).partitionBy(*self.partition_by).save(version, **options)
         files.create_file(self.spark, f"{version}/{_SCHEMA}", self.schema.json())
         files.create_file(self.spark, f"{version}/{_MARKER}")
         return self._load([version])

@@ -14,6 +14,7 @@ from coplay.learning.blend import blend_features
 from coplay.limits import BLOCK_ROWS, BROADCAST_BYTES, TASK_ROWS, TILE_SIDE
 from coplay.operators import sparse
 from coplay.operators.diversity import diversified
+from coplay.operators.evaluation import precision_recall
 from coplay.operators.lists import predict_from_neighbours
 from coplay.operators.pairs import Audiences
 from coplay.operators.preferences import Usage
@@ -21,6 +22,7 @@ from coplay.operators.recommend import best_unseen, link_terms, stage_both
 from coplay.operators.sequels import next_games
 from coplay.operators.similarity import nearest_neighbours, neighbours_by_name, similarity_matrix
 from coplay.plans.experiments import compare_measures
+from coplay.sinks.tables import save
 from coplay.sources.play_log import plays
 from coplay.sources.schemas import PLAY_LOG, PREFERENCES, SIMILARITIES
 from tests.support import frame, keyed, play, rows, settings, triples
@@ -195,3 +197,11 @@ def test_measures_are_compared_between_codes(spark, shuffled):
 def test_a_whole_matrix_is_summed_in_small_blocks(spark, shuffled):
     audiences = Audiences.of(frame(spark, triples(drawn_ratings(1200, 300, 3)), PREFERENCES))
     assert_same_in_small_blocks(spark, shuffled, lambda: similarity_matrix(audiences, LOG_LIKELIHOOD))
+
+
+def test_lists_are_stored_tightly_and_measured_in_one_shuffle(spark, capsys, tmp_path):
+    lists, truth = (frame(spark, triples(drawn_ratings(50, 10, each)), PREFERENCES) for each in (4, 2))
+    assert all(name.endswith(".zstd.parquet") for name in save(lists, str(tmp_path)).inputFiles())
+    totals = precision_recall(lists, truth, distinct_rows=100_000)
+    assert plan_of(totals, capsys).count("Exchange hashpartitioning") == 1
+    assert rows(totals) == rows(precision_recall(lists, truth))
