@@ -92,7 +92,7 @@ def neighbour_candidates(
     terms = {name: lambda entries, name=name: entries["ordinary"] * PAIR_TERMS[name](entries) for name in sums}
     terms["common"] = lambda entries: entries["ordinary"]
     product = Product(of_side(traits, "1"), of_side(traits, "2"), terms, screen_cells)
-    cells = multiply(left, right, measure_join(left, right, key), product)
+    cells = multiply(left, right, measure_join(left, right, key), product, small_blocks=True)
     both = F.col("giants1").bitwiseAND(F.col("giants2"))
     whole = with_giants(cells, [F.getbit(both, F.lit(index)) for index in range(len(prefs))], F.bit_count(both))
     return audiences.describe(cells.withColumns(whole).select("code1", "code2", F.col("common").cast("long"), *sums))

@@ -93,7 +93,7 @@ class Audiences:
         left = self.asking(coded).select("userid", *carried).toDF("userid", *of_side(carried, "1"))
         right = coded.select("userid", *carried).toDF("userid", *of_side(carried, "2"))
         product = Product(of_side(traits, "1"), of_side(traits, "2"), terms, screen and screen_cells)
-        cells = multiply(left, right, self.load, product)
+        cells = multiply(left, right, self.load, product, small_blocks=True)
         return self.describe(cells.select("code1", "code2", F.col("matches").alias("common"), *terms))
 
     def _known_totals(self, names: Collection[str]) -> tuple[np.ndarray | None, Arrays]:

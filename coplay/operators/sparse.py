@@ -41,19 +41,24 @@ _TERMS_PER_COPY = 8
 _MOST_COPIES = 2
 
 
-def multiply(left: DataFrame, right: DataFrame, load: JoinLoad, product: Product) -> DataFrame:
+def multiply(
+    left: DataFrame, right: DataFrame, load: JoinLoad, product: Product, small_blocks: bool = False
+) -> DataFrame:
     """Join both sides and sum per cell. Returns the product's row and column, ``matches`` and its terms.
 
     Besides those and the join columns, the sides hold only the numbers that the terms read, under
     different names. A row or column has at most one entry per key, and nothing may be null.
+
+    A block cut by result may be as large as a task, which saves copies. With ``small_blocks`` it follows
+    ``BLOCK_ROWS`` like any other, and sides that would then take too many copies are cut by key.
     """
     task_rows = TASK_ROWS.of(left)
     tasks = task_count(left, max(load.terms / TASK_TERMS.of(left), (load.left_rows + load.right_rows) / task_rows))
-    block_side = max(task_rows // 2, 1)
+    block_side = max((_block_rows(left) if small_blocks else task_rows) // 2, 1)
     row_groups, column_groups = _grid(load, tasks, block_side)
     copies = _copies(load, row_groups, column_groups)
     # Cutting by result keeps a row's entries together, and only the number of keys bounds them.
-    if load.keys <= block_side and copies <= block_side + load.terms / _TERMS_PER_COPY:
+    if load.keys <= block_side and copies <= task_rows // 2 + load.terms / _TERMS_PER_COPY:
         # Smaller groups of rows spare memory, and are cheap as long as they outweigh the columns copied to each.
         group_rows = max(BLOCK_ROWS.of(left) / 2, load.right_rows / column_groups)
         row_groups = max(row_groups, math.ceil(load.left_rows / group_rows))
@@ -61,6 +66,10 @@ def multiply(left: DataFrame, right: DataFrame, load: JoinLoad, product: Product
     return _by_key(left, right, load, product, tasks)
 
 
+def _block_rows(frame: DataFrame) -> int:
+    return min(BLOCK_ROWS.of(frame), TASK_ROWS.of(frame))
+
+
 def _grid(load: JoinLoad, tasks: int, block_side: int) -> tuple[int, int]:
     """The numbers of row and of column groups that fill ``tasks`` with fewest copies, none above ``block_side``."""
     least_rows, least_columns = (max(math.ceil(rows / block_side), 1) for rows in (load.left_rows, load.right_rows))
@@ -97,7 +106,7 @@ def _by_result(
 
 def _by_key(left: DataFrame, right: DataFrame, load: JoinLoad, product: Product, tasks: int) -> DataFrame:
     row, cells = list(product.row), _cell_schema(left, right, product)
-    block_rows = min(BLOCK_ROWS.of(left), TASK_ROWS.of(left))
+    block_rows = _block_rows(left)
 
     def blocks_for(entries: float, tasks: int) -> int:
         return tasks * max(math.ceil(entries / block_rows / tasks), 1)

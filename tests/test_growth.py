@@ -186,6 +186,16 @@ def test_neighbours_under_all_measures_are_found_in_small_blocks(spark, shuffled
     assert_same_in_small_blocks(spark, shuffled, lambda: neighbours_by_name(audiences, list(MEASURES)))
 
 
+@pytest.mark.parametrize("giant_games", [0, 300])
+def test_neighbours_are_found_in_small_blocks_although_all_ratings_fit_a_task(spark, shuffled, giant_games):
+    ratings = drawn_ratings(1200, 300, 3) | {("giant", f"g{game}"): 1.0 for game in range(giant_games)}
+    with settings(spark, {TILE_SIDE.key: 32}):
+        audiences = Audiences.of(frame(spark, triples(ratings), PREFERENCES))
+        assert_same_in_small_blocks(
+            spark, shuffled, lambda: neighbours_by_name(audiences, list(MEASURES)), task_rows=TASK_ROWS.default
+        )
+
+
 def test_measures_are_compared_between_codes(spark, shuffled):
     ratings = [("fan", "a", 4.0), ("fan", "b", 4.0), ("u", "a", 4.0), ("u", "b", 5.0), ("u", "new", 5.0)]
     day = F.when(F.col("pref") == 5, "2018-12-05").otherwise("2018-11-05").cast("timestamp_ntz")
