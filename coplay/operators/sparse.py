@@ -12,13 +12,15 @@ by result
 by key
     A block gets all entries of some join keys, hot keys being cut into tiles. Nothing else is copied,
     but the blocks' partial sums take a second shuffle, packed as lists per result row (the stripes
-    of Lin and Dyer 2010), hot rows being cut into shards. This suits the many users of similarity.
+    of Lin and Dyer 2010), long rows being cut into shards that are merged one at a time. This suits
+    the many users of similarity.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator, Sequence
+from dataclasses import replace
 from functools import partial
 
 import pyarrow as pa
@@ -31,7 +33,7 @@ from pyspark.sql.types import ArrayType, BinaryType, StructType
 from coplay.limits import BLOCK_ROWS, TASK_ROWS, TASK_TERMS
 from coplay.operators.blocks import Product, finished_cells, merged_stripes, partial_stripes
 from coplay.operators.joins import JoinLoad, with_tiles
-from coplay.sources.schemas import BIGINT, DOUBLE, schema_of
+from coplay.sources.schemas import BIGINT, BOOLEAN, DOUBLE, schema_of
 from coplay.staging import checkpoint, stage, task_count
 
 # Measured: copying one entry to a further block costs about as much as a second shuffle does for this many terms.
@@ -40,6 +42,9 @@ _TERMS_PER_COPY = 8
 # Most copies per entry that go through a shuffle, once they are more than one task per core can take.
 _MOST_COPIES = 2
 
+# A result row with more terms than this part of a block is merged apart from all other rows.
+_LONG_ROW = 1 / 4
+
 
 def multiply(
     left: DataFrame, right: DataFrame, load: JoinLoad, product: Product, small_blocks: bool = False
@@ -112,25 +117,29 @@ def _by_key(left: DataFrame, right: DataFrame, load: JoinLoad, product: Product,
         return tasks * max(math.ceil(entries / block_rows / tasks), 1)
 
     widths = stage(right.groupBy(*load.on).agg(F.count("*").alias("width")))
-    shards = F.ceil(F.sum("width") / block_rows).alias("shards")
-    hot_rows = stage(left.join(widths.lookup, list(load.on)).groupBy(*row).agg(shards).where(F.col("shards") > 1))
+    lengths = left.join(widths.lookup, list(load.on)).groupBy(*row).agg(F.sum("width").alias("length"))
+    long_rows = stage(lengths.where(F.col("length") > _LONG_ROW * block_rows), terms=F.zeroifnull(F.sum("length")))
+    sharding = {"shards": F.coalesce(F.ceil(F.col("length") / block_rows), F.lit(1)), "is_long": F.isnotnull("length")}
 
     left, right, tile = with_tiles(left, right, load)
     block = _bucket(tile, blocks_for(load.left_rows + load.right_rows, tasks))
     lists = {each.name: each.dataType if each.name in row else ArrayType(each.dataType) for each in cells}
     lists.pop("tally", None)
     stripes = _apply_to_sides(
-        left.join(hot_rows.lookup, row, "left").fillna(1, "shards").withColumn("block", block),
+        left.join(long_rows.lookup, row, "left").withColumns(sharding | {"block": block}).drop("length"),
         right.withColumns({"column_hash": F.xxhash64(*product.column), "block": block}),
-        partial(partial_stripes, product, tile),
-        schema_of(**lists, shard=BIGINT),
+        partial(partial_stripes, replace(product, row=[*row, "is_long"]), tile),
+        schema_of(**lists, shard=BIGINT, is_long=BOOLEAN),
         tasks,
     )
     # A task sorts all its stripes by block, so their width counts too if it isn't to spill.
     numbers = load.terms * (len(product.column) + len(product.sums))
     tasks = max(tasks, math.ceil(2 * numbers / TASK_TERMS.of(left)))
-    shard_block = _bucket([*row, "shard"], blocks_for(load.terms, tasks))
-    return _apply_to_blocks(stripes.withColumn("block", shard_block), partial(merged_stripes, product), cells, tasks)
+    # Short rows share blocks. A few long shards would overfill one, so they are spread over all other block numbers.
+    shared = blocks_for(load.terms - long_rows.metrics["terms"], tasks)
+    own_block = shared + _bucket([*row, "shard"], (1 << 31) - shared)
+    stripes = stripes.withColumn("block", F.when(F.col("is_long"), own_block).otherwise(_bucket(row, shared)))
+    return _apply_to_blocks(stripes.drop("is_long"), partial(merged_stripes, product), cells, tasks)
 
 
 def _bucket(columns: Sequence[str], buckets: int) -> Column:

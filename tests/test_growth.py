@@ -13,6 +13,7 @@ from coplay.learning import factors
 from coplay.learning.blend import blend_features
 from coplay.limits import BLOCK_ROWS, BROADCAST_BYTES, TASK_ROWS, TILE_SIDE
 from coplay.operators import sparse
+from coplay.operators.blocks import Product
 from coplay.operators.diversity import diversified
 from coplay.operators.evaluation import precision_recall
 from coplay.operators.lists import predict_from_neighbours
@@ -209,6 +210,16 @@ def test_a_whole_matrix_is_summed_in_small_blocks(spark, shuffled):
     assert_same_in_small_blocks(spark, shuffled, lambda: similarity_matrix(audiences, LOG_LIKELIHOOD))
 
 
+def test_long_rows_of_a_matrix_do_not_pile_up_in_one_block(spark, shuffled):
+    ratings = [(f"u{game // 90}", f"g{game}", 1.0) for game in range(180)]
+    audiences = Audiences.of(frame(spark, ratings, PREFERENCES))
+    with settings(spark, {BLOCK_ROWS.key: 100}):
+        sides = (audiences.members.select("userid", F.col("itemid").alias(name)) for name in ("first", "second"))
+        cells = sparse._by_key(*sides, audiences.load, Product(["first"], ["second"]), tasks=2)
+    assert keyed(cells) == {(a, b): 1 for user, a, _ in ratings for other, b, _ in ratings if user == other}
+    assert max(keyed(shuffled[-1].groupBy("block").agg(F.sum(F.size("matches")))).values()) <= 100
+
+
 def test_lists_are_stored_tightly_and_measured_in_one_shuffle(spark, capsys, tmp_path):
     lists, truth = (frame(spark, triples(drawn_ratings(50, 10, each)), PREFERENCES) for each in (4, 2))
     assert all(name.endswith(".zstd.parquet") for name in save(lists, str(tmp_path)).inputFiles())
