@@ -38,6 +38,9 @@ TASK_TERMS = Limit("spark.coplay.taskTerms", 64_000_000)
 # Most rows of one key that either side of a many-to-many join puts into one tile.
 TILE_SIDE = Limit("spark.coplay.tileSide", 2048)
 
+# Fewest rows that are worth a file of their own. Smaller lots are gathered by a shuffle before they are written.
+FILE_ROWS = Limit("spark.coplay.fileRows", 20_000)
+
 # Most bytes of files that a stream takes in one batch, so that a backlog is worked off in restartable steps.
 BATCH_BYTES = Limit("spark.coplay.batchBytes", 1 << 40)
 

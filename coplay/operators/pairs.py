@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from coplay.limits import BLOCK_ROWS, TASK_ROWS
 from coplay.operators.blocks import Arrays, Formula, Product
 from coplay.operators.joins import JoinLoad, measure_join
+from coplay.operators.ranking import rank_all
 from coplay.operators.sparse import multiply
 from coplay.staging import Rows, Stage, by_size, concurrently, stage, staged
 
@@ -20,6 +21,9 @@ PAIR_TERMS = {
     "gap": lambda entries: np.square(entries["pref1"] - entries["pref2"]),
 }
 
+# Numbering the games anew takes a few jobs, which pays once the terms would fill this many tasks as rows.
+_RECODE_TASKS = 4
+
 
 def of_side(names: Collection[str], side: str) -> list[str]:
     """The names that columns go by for the first ('1') or the second ('2') game of a pair."""
@@ -77,7 +81,8 @@ class Audiences:
         """
         terms = {name: term for name, term in PAIR_TERMS.items() if name in needs}
         totals = [name for name in ("users", "squares") if screen is not None and name in needs]
-        codes, known = self._known_totals(totals)
+        catalogue = self._with_short_codes()
+        codes, known = catalogue._known_totals(totals)
         traits = ["code", *(name for name in totals if name not in known)]
         carried = [*traits, "pref"] if terms else traits
         population = self.population
@@ -89,12 +94,21 @@ class Audiences:
             is_self = cells["code1"] == cells["code2"]
             return screen(cells | {"common": cells["matches"], "population": population, "is_self": is_self})
 
-        coded = self.members.join(self.games.lookup, "itemid")
+        coded = self.members.join(catalogue.games.lookup, "itemid")
         left = self.asking(coded).select("userid", *carried).toDF("userid", *of_side(carried, "1"))
         right = coded.select("userid", *carried).toDF("userid", *of_side(carried, "2"))
         product = Product(of_side(traits, "1"), of_side(traits, "2"), terms, screen and screen_cells)
         cells = multiply(left, right, self.load, product, small_blocks=True)
-        return self.describe(cells.select("code1", "code2", F.col("matches").alias("common"), *terms))
+        return catalogue.describe(cells.select("code1", "code2", F.col("matches").alias("common"), *terms))
+
+    def _with_short_codes(self) -> Audiences:
+        """The same audiences with codes as narrow as the catalogue allows, if many partial sums will carry one."""
+        if self.load.terms <= _RECODE_TASKS * TASK_ROWS.of(self.members):
+            return self
+        # Codes start at the least number of two bytes, so that all of its values are used.
+        code = (F.col("place") - 1 - (1 << 15)).cast("short" if self.games.rows <= 1 << 16 else "int")
+        ranked = rank_all(self.games.frame, ["code"])
+        return replace(self, games=ranked.narrowed(lambda games: games.withColumn("code", code).drop("place")))
 
     def _known_totals(self, names: Collection[str]) -> tuple[np.ndarray | None, Arrays]:
         """A small catalogue's codes in order with their totals, which then needn't travel with many partial sums."""

@@ -226,3 +226,12 @@ def test_lists_are_stored_tightly_and_measured_in_one_shuffle(spark, capsys, tmp
     totals = precision_recall(lists, truth, distinct_rows=100_000)
     assert plan_of(totals, capsys).count("Exchange hashpartitioning") == 1
     assert rows(totals) == rows(precision_recall(lists, truth))
+
+
+@pytest.mark.parametrize("games, kind", [(1 << 16, "array<smallint>"), ((1 << 16) + 2, "array<int>")])
+def test_many_partial_sums_carry_the_narrowest_codes_that_fit(spark, shuffled, games, kind):
+    members = spark.range(games).select(F.expr("string(id div 2) AS userid"), F.expr("string(id) AS itemid"))
+    with settings(spark, {TASK_ROWS.key: 30_000}):
+        found = keyed(similarity_matrix(Audiences.of(members)))
+    assert dict(shuffled[-1].dtypes)["code2"] == kind
+    assert found == {(str(game), str(game ^ 1)): 1.0 for game in range(games)}

@@ -16,7 +16,7 @@ from coplay.sinks.store import RecommendationStore
 from coplay.sources.play_log import plays
 from coplay.sources.schemas import DAILY_USAGE, PLAY_LOG, RECOMMENDATIONS, STRING, schema_of
 from coplay.sources.tables import open_table, read_stream, read_table
-from tests.support import frame, keyed, play, rows
+from tests.support import frame, keyed, play, rows, write_rows
 from tests.test_jobs import LOG, RUN_TIME
 
 EXPIRING = RunSettings(retention_days=30)
@@ -48,6 +48,22 @@ def test_every_layout_gives_the_same_run_without_reading_older_days(spark, tmp_p
         assert "20181011" in capsys.readouterr().out.partition("PartitionFilters: ")[2].partition("\n")[0]
 
 
+def test_only_the_stray_rows_of_a_log_are_shuffled_into_the_catalog(spark, tmp_path):
+    late = datetime(2018, 12, 9)
+    strays = [play("late", "g", uploaded_at=late), play("old", "g", ymd="20181001"), play(None, None, ymd=None)]
+    uploads = [[*[play(f"u{index}", "g")] * 20_000, *strays] for index in range(3)]
+    (tmp_path / "uploads").mkdir()
+    for index, upload in enumerate(uploads):
+        write_rows(tmp_path / f"uploads/{index}.parquet", upload, PLAY_LOG)
+    spark.sql(f"CREATE DATABASE strays LOCATION '{tmp_path}/catalog'")
+    append_to_catalog(spark.read.parquet(f"{tmp_path}/uploads"), "strays.log")
+
+    stored = spark.table("strays.log")
+    assert rows(stored, *PLAY_LOG.names) == rows(frame(spark, sum(uploads, []), PLAY_LOG))
+    assert sorted(keyed(stored.groupBy("_metadata.file_path").count()).values()) == [3] * 3 + [20_000] * 3
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) is None
+
+
 @pytest.mark.parametrize("ymd", ["2018-12-05", "20181205"])
 def test_folders_of_days_are_taken_neither_for_dates_nor_for_numbers(spark, tmp_path, ymd):
     frame(spark, [play("u", "g", ymd=ymd)], PLAY_LOG).write.partitionBy("ymd").parquet(f"{tmp_path}/log")
