@@ -66,10 +66,13 @@ def build_preference_table(
 def append_to_catalog(log: DataFrame, name: str) -> None:
     """Add log rows, as they are, to the catalog table ``name``, which is partitioned by ymd and made if missing.
 
-    Rows are written by the task that reads them, unless that would make small files. ``log`` is read more than once.
+    The first load brings the whole history. To spare it a shuffle, ``log`` is read up to three times, and rows are
+    written by the task that reads them unless that would make small files. Later loads bring only new arrivals,
+    which cost less to gather by day than to look for again, so they read ``log`` once.
     """
-    rows = _with_strays_gathered(conform(log, PLAY_LOG))
-    with _several_open_files(log.sparkSession):
+    spark, log = log.sparkSession, conform(log, PLAY_LOG)
+    rows = log.hint("rebalance", "ymd") if spark.catalog.tableExists(name) else _with_strays_gathered(log)
+    with _several_open_files(spark):
         rows.write.saveAsTable(name, format="parquet", mode="append", partitionBy="ymd", compression=PARQUET_CODEC)
 
 

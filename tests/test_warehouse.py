@@ -5,8 +5,10 @@ from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from coplay.functions.days import DayWindow
+from coplay.limits import FILE_ROWS
 from coplay.plans.daily import RunSettings, run_daily
 from coplay.plans.erasure import erase_users
 from coplay.plans.loads import PREFERENCE_TABLE, append_to_catalog, load_play_log
@@ -16,7 +18,7 @@ from coplay.sinks.store import RecommendationStore
 from coplay.sources.play_log import plays
 from coplay.sources.schemas import DAILY_USAGE, PLAY_LOG, RECOMMENDATIONS, STRING, schema_of
 from coplay.sources.tables import open_table, read_stream, read_table
-from tests.support import frame, keyed, play, rows, write_rows
+from tests.support import frame, keyed, play, rows, settings, write_rows
 from tests.test_jobs import LOG, RUN_TIME
 
 EXPIRING = RunSettings(retention_days=30)
@@ -64,6 +66,30 @@ def test_only_the_stray_rows_of_a_log_are_shuffled_into_the_catalog(spark, tmp_p
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) is None
 
 
+def test_later_arrivals_are_read_once_and_added_as_they_are(spark, tmp_path):
+    history = [play("early", "g")]
+    odd = [play(None, None, None, None, ymd=None), play("", "g", ymd="no day"), play("u", "g", uploaded_at=None)]
+    arrivals = [*[play("u", "g"), play("u", "g", ymd="20181206")] * 10, *odd]
+    scanned = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            scanned.add(batch.num_rows)
+            yield batch
+
+    spark.sql(f"CREATE DATABASE arrivals LOCATION '{tmp_path}/catalog'")
+    with settings(spark, {FILE_ROWS.key: 5}):
+        append_to_catalog(frame(spark, history, PLAY_LOG), "arrivals.log")
+        for later in (arrivals, []):
+            append_to_catalog(frame(spark, later, PLAY_LOG).coalesce(1).mapInArrow(counted, PLAY_LOG), "arrivals.log")
+
+    stored = spark.table("arrivals.log")
+    assert rows(stored, *PLAY_LOG.names) == rows(frame(spark, history + arrivals, PLAY_LOG))
+    assert scanned.value == len(arrivals)
+    files = keyed(stored.groupBy("ymd").agg(F.count_distinct("_metadata.file_path")))
+    assert files == {"2018-12-05": 2, "20181206": 1, "no day": 1, None: 1}
+
+
 @pytest.mark.parametrize("ymd", ["2018-12-05", "20181205"])
 def test_folders_of_days_are_taken_neither_for_dates_nor_for_numbers(spark, tmp_path, ymd):
     frame(spark, [play("u", "g", ymd=ymd)], PLAY_LOG).write.partitionBy("ymd").parquet(f"{tmp_path}/log")
