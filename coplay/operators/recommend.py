window_scheme_sweep: compare lists where they are made

Symptom: The sweep shuffled 572 MB for 0.07 GB of log.
Evidence: The lists were already partitioned by user, yet they and six copies of the truth were shuffled by user, game and variant (212 MB), then again by user and variant (77 MB).
Fix: The truth is sent once to the tasks that make each user's lists, so both counts run in place. Tasks are sized for scoring and comparing together, and best_fraction accepts that count. Truth that could overfill a task takes the old route.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1434 -> 1175 s, shuffle 6.44 -> 2.77 GB, spill 0.00 -> 0.00 GB, read 1.95 -> 2.01 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 1074 -> 660 MB; at 6 GB of input CPU 6716 -> 5023 s, shuffle 40.14 -> 18.70 GB, spill 1.32 -> 0.00 GB, read 11.79 -> 12.19 GB, longest task 30 -> 20 s, peak JVM execution memory of a task 1342 -> 671 MB; with hot keys, at 1 GB of input CPU 1521 -> 1091 s, shuffle 6.25 -> 2.70 GB, spill 0.00 -> 0.00 GB, read 1.91 -> 1.96 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 1041 -> 660 MB.

@@ -45,12 +45,13 @@ def stage_both(prefs: Rows, links: Rows) -> list[Stage]:
     return concurrently(prefs.sparkSession, lambda: staged(prefs), lambda: staged(links))
 
 
-def link_terms(prefs: Stage, neighbours: Stage, by: Sequence[str] = ()) -> DataFrame:
+def link_terms(prefs: Stage, neighbours: Stage, by: Sequence[str] = (), tasks: int | None = None) -> DataFrame:
     """Every preference (its game as itemid1) joined to each of that game's few neighbours, in tasks of bounded size."""
     sources = prefs.frame.withColumnRenamed("itemid", "itemid1")
     on, task_rows = _join_columns(prefs.frame, neighbours.frame, by), TASK_ROWS.of(sources)
-    (widest,) = neighbours.frame.groupBy(*on).count().agg(F.zeroifnull(F.max("count"))).first()
-    tasks = task_count(sources, prefs.rows * widest / task_rows)
+    if tasks is None:
+        (widest,) = neighbours.frame.groupBy(*on).count().agg(F.zeroifnull(F.max("count"))).first()
+        tasks = task_count(sources, prefs.rows * widest / task_rows)
     # A user can't have more terms than there are links. If those fit a task, one shuffle of the
     # preferences serves every later step by user, and the far more numerous terms never move.
     if neighbours.is_small and neighbours.rows <= task_rows:
@@ -65,17 +66,20 @@ def best_fraction(
     fraction: float = KEPT_FRACTION,
     exclude_seen: bool = False,
     by: Sequence[str] = (),
+    tasks: int | None = None,
 ) -> DataFrame:
     """The better ``fraction`` of each user's candidates, as userid, itemid and pref.
 
     Candidates are the neighbours of the user's games, and include games that the user has unless
     ``exclude_seen``. Terms and their sum are each kept at four decimals. The length of a list is
     floored, so that half of one candidate is none. Ties go to the smaller game id.
+
+    A caller that goes on to work on the lists where they are made may say how many ``tasks`` share the users.
     """
     prefs, neighbours = stage_both(prefs, neighbours)
     seen = prefs.frame
     scores = (
-        link_terms(prefs, neighbours, by)
+        link_terms(prefs, neighbours, by, tasks)
         .groupBy("userid", *by, F.col("itemid2").alias("itemid"))
         .agg(half_even(F.sum(half_even(F.col("pref") * F.col("similarity")))).alias("pref"))
     )

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from coplay.functions.arrays import for_each
 from coplay.functions.days import DayWindow
 from coplay.functions.measures import MEASURES
+from coplay.limits import TASK_ROWS
 from coplay.operators.codes import GameCodes
 from coplay.operators.evaluation import precision_recall, precision_recall_by_activity, precision_recall_by_scope
 from coplay.operators.monitoring import neighbour_overlap
@@ -23,7 +24,7 @@ from coplay.operators.similarity import neighbours_by_name
 from coplay.plans.daily import DAILY, RunSettings, build_neighbours, make_lists
 from coplay.sources.play_log import plays
 from coplay.sources.ratings import split_ratings
-from coplay.staging import Rows, Stage, concurrently, stage
+from coplay.staging import Rows, Stage, concurrently, stage, task_count
 
 
 def holdout_scores(log: DataFrame, split_day: date, settings: RunSettings = DAILY) -> DataFrame:
@@ -72,8 +73,14 @@ def sweep_windows_and_schemes(
     prefs = _of_users_with_truth(reduce(DataFrame.union, by_window), later.played)
     prefs = prefs.unpivot(["userid", "itemid", "window_days"], list(SCHEMES), "scheme", "pref")
     prefs, neighbours = _prepare(prefs, model.sums, settings)
-    lists = best_fraction(prefs, neighbours, settings.kept_fraction, settings.exclude_seen, by=list(variants[0]))
-    return precision_recall(lists, later.played, variants)
+    terms, task_rows = prefs.rows * settings.neighbours, TASK_ROWS.of(log)
+    compared = terms * settings.kept_fraction + later.sums.rows * len(variants)
+    # The same tasks score and compare, so there are as many as both steps would take apart.
+    tasks = task_count(log, terms / task_rows) + task_count(log, compared / task_rows)
+    # Unless one user's truth may overfill a task, it goes to where that user's lists are made, and those never move.
+    truth = later.played.repartition(tasks, "userid") if later.games * len(variants) <= task_rows else later.played
+    lists = best_fraction(prefs, neighbours, settings.kept_fraction, settings.exclude_seen, list(variants[0]), tasks)
+    return precision_recall(lists, truth, variants)
 
 
 def compare_measures(raw_ratings: DataFrame, split_day: date) -> DataFrame:

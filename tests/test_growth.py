@@ -18,11 +18,11 @@ from coplay.operators.diversity import diversified
 from coplay.operators.evaluation import precision_recall
 from coplay.operators.lists import predict_from_neighbours
 from coplay.operators.pairs import Audiences
-from coplay.operators.preferences import Usage
+from coplay.operators.preferences import SCHEMES, Usage
 from coplay.operators.recommend import best_unseen, link_terms, stage_both
 from coplay.operators.sequels import next_games
 from coplay.operators.similarity import nearest_neighbours, neighbours_by_name, similarity_matrix
-from coplay.plans.experiments import compare_measures
+from coplay.plans.experiments import compare_measures, sweep_windows_and_schemes
 from coplay.sinks.tables import save
 from coplay.sources.play_log import plays
 from coplay.sources.schemas import PLAY_LOG, PREFERENCES, SIMILARITIES
@@ -205,6 +205,21 @@ def test_measures_are_compared_between_codes(spark, shuffled):
     assert_games_travel_as_codes(shuffled)
 
 
+def test_a_sweep_of_windows_counts_repeats_once_and_odd_rows_never(spark, limits):
+    history = [play("fan", game, ymd="2018-10-15") for game in "abc"] + [play("", "a", ymd="20181110")]
+    history += [play(user, "a", ymd="2018-11-29") for user in ("u", "u", "gone", None)]
+    history += [play(user, "a", opens=opens, ymd="2018-11-29") for user, opens in (("unknown", None), ("idle", 0))]
+    later = [play(user, "b") for user in ("u", "u", "unknown", "idle", "newcomer", None)]
+    later += [play("u", "new"), play("u", None), play("", "c")]
+
+    def totals(log):
+        found = sweep_windows_and_schemes(frame(spark, log, PLAY_LOG), date(2018, 11, 30), [3, 30])
+        return rows(found, "scheme", "window_days", "truth_total", "recommended_total", "hits")
+
+    assert totals(history + later) == [(name, *each) for name in SCHEMES for each in ((3, 2, 1, 1), (30, 3, 2, 1))]
+    assert totals(history) == totals([]) == [(name, days, 0, 0, 0) for name in SCHEMES for days in (3, 30)]
+
+
 def test_a_whole_matrix_is_summed_in_small_blocks(spark, shuffled):
     audiences = Audiences.of(frame(spark, triples(drawn_ratings(1200, 300, 3)), PREFERENCES))
     assert_same_in_small_blocks(spark, shuffled, lambda: similarity_matrix(audiences, LOG_LIKELIHOOD))

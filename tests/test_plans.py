@@ -1,5 +1,6 @@
 """Properties of the physical plans on which behaviour at scale depends."""
 
+import re
 from datetime import date
 
 from coplay.functions.days import DayWindow
@@ -7,6 +8,7 @@ from coplay.operators.pairs import Audiences
 from coplay.operators.preferences import Usage
 from coplay.operators.recommend import best_fraction
 from coplay.operators.similarity import nearest_neighbours, strongest_links
+from coplay.plans.experiments import sweep_windows_and_schemes
 from coplay.queries.inputs import Inputs
 from coplay.sources.play_log import played_games, plays
 from tests.support import TINY_LIMITS, settings
@@ -37,6 +39,13 @@ def test_scoring_shuffles_the_preferences_once_and_their_terms_never(spark, smal
     assert before_join.count("- Exchange") == 1
 
 
+def test_a_sweep_of_windows_compares_its_lists_where_they_are_made(spark, small_dir, capsys):
+    data = Inputs(spark, small_dir)
+    plan = plan_of(sweep_windows_and_schemes(data.log(), data.split_day, [3, 10]), capsys)
+    keys = [re.findall(r"(\w+)#", line) for line in plan.splitlines() if "- Exchange" in line]
+    assert keys == [["scheme", "window_days"], ["userid"], ["userid"]]
+
+
 def test_nothing_is_broadcast_beyond_the_limit(spark, small_dir, capsys):
     with settings(spark, TINY_LIMITS):
         plan = plan_of(nearest_neighbours(Audiences.of(Inputs(spark, small_dir).ratings())), capsys)
