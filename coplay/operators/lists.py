neighbour_rating_prediction: make ratings compact before pairing

Symptom: Predicting ratings shuffled 479 MB for 0.01 GB of input.
Evidence: Two long game ids travelled with every pair of a test and a known rating (119 MB), every similarity (55 MB) and every ranked source (84 MB). A user's ratings lay scattered, so their id barely compressed.
Fix: Training ratings are stored once with order-preserving game codes and each user's rows side by side, through a rebalance that can split a hot user. Only the predictions are decoded. The codes are broadcast only while their measured size is within the broadcast limit.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1380 -> 1247 s, shuffle 7.78 -> 4.79 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 419 -> 604 MB; at 6 GB of input CPU 5595 -> 4224 s, shuffle 46.51 -> 29.12 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.81 GB, longest task 23 -> 20 s, peak JVM execution memory of a task 411 -> 789 MB; with hot keys, at 1 GB of input CPU 1196 -> 988 s, shuffle 4.70 -> 3.05 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 386 -> 403 MB.

@@ -10,6 +10,7 @@ from coplay.functions.arrays import collect_in_order
 from coplay.functions.measures import COLUMNS, COSINE, cosine
 from coplay.functions.numbers import half_even
 from coplay.operators.blocks import Product, near_top
+from coplay.operators.codes import GameCodes
 from coplay.operators.joins import tiled_join
 from coplay.operators.pairs import Audiences
 from coplay.operators.ranking import rank_all, top_k
@@ -116,8 +117,12 @@ def predict_from_neighbours(training: Rows, tests: Rows, k: int = NEIGHBOURS) ->
     Only games of positive similarity count; a test without any has a null prediction. Of the matrix,
     only the cells that some test asks for are produced.
     """
-    training, tests = staged(training), staged(tests).frame
-    asked = tests.select("userid", F.col("itemid").alias("itemid1"))
+    training, tests = staged(training).frame, staged(tests).frame
+    # Every test meets all of its user's ratings, so those are made compact first: games become codes, and
+    # a user's rows lie side by side, where they are counted before a shuffle and their id compresses in it.
+    codes = GameCodes.of(training)
+    training = stage(codes.encode(training).hint("rebalance", "userid").sortWithinPartitions("userid", "itemid"))
+    asked = codes.encode(tests).select("userid", F.col("itemid").alias("itemid1"))
     known = training.frame.withColumnRenamed("itemid", "itemid2")
     audiences, options = concurrently(
         tests.sparkSession, lambda: Audiences.of(training), lambda: tiled_join(asked, known, ["userid"])
@@ -131,7 +136,7 @@ def predict_from_neighbours(training: Rows, tests: Rows, k: int = NEIGHBOURS) ->
         .groupBy("userid", F.col("itemid1").alias("itemid"))
         .agg(F.count("*").alias("used"), (F.sum(similarity * F.col("pref")) / F.sum(similarity)).alias("predicted"))
     )
-    return tests.join(predictions.hint("merge"), ["userid", "itemid"], "left").select(
+    return tests.join(codes.decode(predictions).hint("merge"), ["userid", "itemid"], "left").select(
         "userid",
         "itemid",
         F.col("pref").alias("actual"),

@@ -1,7 +1,10 @@
 """What is shuffled follows the input, and what a task holds stays bounded, with the same results."""
 
 import random
+from collections import Counter
 from datetime import date
+from itertools import groupby
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,9 +19,11 @@ from coplay.operators import sparse
 from coplay.operators.blocks import Product
 from coplay.operators.diversity import diversified
 from coplay.operators.evaluation import precision_recall
+from coplay.operators.joins import tiled_join
 from coplay.operators.lists import predict_from_neighbours
 from coplay.operators.pairs import Audiences
 from coplay.operators.preferences import SCHEMES, Usage
+from coplay.operators.ranking import top_k
 from coplay.operators.recommend import best_unseen, link_terms, stage_both
 from coplay.operators.sequels import next_games
 from coplay.operators.similarity import nearest_neighbours, neighbours_by_name, similarity_matrix
@@ -153,6 +158,33 @@ def test_transitions_are_counted_between_codes(spark, shuffled):
     assert_games_travel_as_codes(shuffled)
 
 
+def test_predictions_are_made_from_codes_with_each_users_ratings_side_by_side(spark, monkeypatch):
+    join, cut = Mock(wraps=tiled_join), Mock(wraps=top_k)
+    monkeypatch.setattr("coplay.operators.lists.tiled_join", join)
+    monkeypatch.setattr("coplay.operators.lists.top_k", cut)
+    training = frame(spark, triples(drawn_ratings(50, 10, 4)), PREFERENCES).repartition(4, "itemid")
+    predict_from_neighbours(training, frame(spark, [("u0", "g0", 1.0)], PREFERENCES))
+    asked, known, _ = join.call_args.args
+    assert_games_travel_as_codes([asked, known, cut.call_args.args[0]])
+    assert len(list(groupby(row.userid for row in known.collect()))) == 50
+
+
+def test_every_odd_test_rating_is_answered_and_ties_go_by_the_bytes_of_ids(spark, limits):
+    smaller, greater = "\uff5e", "\U0001f3ae"
+    training = [("fan", game, 1.0) for game in ("", greater, smaller, None)]
+    training += [("u", greater, -2.0), ("u", smaller, 2.0), ("u", None, 0.5)]
+    unanswered = [(None, "", 1.0), ("stranger", "", 2.0), ("u", None, 3.0), ("u", "new", 4.0)]
+    repeated = [("u", "", 5.0)] * 2
+
+    def predicted(*inputs):
+        return Counter(rows(predict_from_neighbours(*(frame(spark, each, PREFERENCES) for each in inputs), k=1)))
+
+    expected = [(*test, 0, None) for test in unanswered] + [(*test, 1, 2.0) for test in repeated]
+    assert predicted(training, unanswered + repeated) == Counter(expected)
+    assert predicted([], repeated) == {("u", "", 5.0, 0, None): 2}
+    assert not predicted(training, [])
+
+
 def test_blend_candidates_are_filtered_and_labelled_without_a_shuffle(spark, capsys):
     model = Usage.of(plays_of(spark, [*(("fan", game) for game in "abcd"), ("loner", "e")]))
     scoring, later = (Usage.of(plays_of(spark, [("u", game) for game in games])) for games in ("ab", "ace"))
