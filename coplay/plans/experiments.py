window_scheme_sweep: score and compare on game codes

Symptom: Preferences and truth carried long game ids through their shuffle and through every sum and sort after it.
Evidence: The scoring stage read 55 MB of shuffle and took 657 MB in its largest task, the most of any stage.
Fix: Preferences, neighbours and truth use order-preserving game codes, so ties fall as before. The codes are broadcast only while their measured size is within the broadcast limit.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1434 -> 1175 s, shuffle 6.44 -> 2.77 GB, spill 0.00 -> 0.00 GB, read 1.95 -> 2.01 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 1074 -> 660 MB; at 6 GB of input CPU 6716 -> 5023 s, shuffle 40.14 -> 18.70 GB, spill 1.32 -> 0.00 GB, read 11.79 -> 12.19 GB, longest task 30 -> 20 s, peak JVM execution memory of a task 1342 -> 671 MB; with hot keys, at 1 GB of input CPU 1521 -> 1091 s, shuffle 6.25 -> 2.70 GB, spill 0.00 -> 0.00 GB, read 1.91 -> 1.96 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 1041 -> 660 MB.

@@ -73,12 +73,17 @@ def sweep_windows_and_schemes(
     prefs = _of_users_with_truth(reduce(DataFrame.union, by_window), later.played)
     prefs = prefs.unpivot(["userid", "itemid", "window_days"], list(SCHEMES), "scheme", "pref")
     prefs, neighbours = _prepare(prefs, model.sums, settings)
+    codes = GameCodes.of(model.played.union(later.played))
+    prefs, truth = prefs.narrowed(codes.encode), codes.encode(later.played)
+    neighbours = neighbours.narrowed(lambda links: codes.encode(codes.encode(links, "itemid1"), "itemid2"))
+
     terms, task_rows = prefs.rows * settings.neighbours, TASK_ROWS.of(log)
     compared = terms * settings.kept_fraction + later.sums.rows * len(variants)
     # The same tasks score and compare, so there are as many as both steps would take apart.
     tasks = task_count(log, terms / task_rows) + task_count(log, compared / task_rows)
     # Unless one user's truth may overfill a task, it goes to where that user's lists are made, and those never move.
-    truth = later.played.repartition(tasks, "userid") if later.games * len(variants) <= task_rows else later.played
+    if later.games * len(variants) <= task_rows:
+        truth = truth.repartition(tasks, "userid")
     lists = best_fraction(prefs, neighbours, settings.kept_fraction, settings.exclude_seen, list(variants[0]), tasks)
     return precision_recall(lists, truth, variants)
 

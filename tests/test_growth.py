@@ -24,9 +24,10 @@ from coplay.operators.lists import predict_from_neighbours
 from coplay.operators.pairs import Audiences
 from coplay.operators.preferences import SCHEMES, Usage
 from coplay.operators.ranking import top_k
-from coplay.operators.recommend import best_unseen, link_terms, stage_both
+from coplay.operators.recommend import best_fraction, best_unseen, link_terms, stage_both
 from coplay.operators.sequels import next_games
 from coplay.operators.similarity import nearest_neighbours, neighbours_by_name, similarity_matrix
+from coplay.plans.daily import RunSettings
 from coplay.plans.experiments import compare_measures, sweep_windows_and_schemes
 from coplay.sinks.tables import save
 from coplay.sources.play_log import plays
@@ -252,6 +253,16 @@ def test_a_sweep_of_windows_counts_repeats_once_and_odd_rows_never(spark, limits
     assert totals(history) == totals([]) == [(name, days, 0, 0, 0) for name in SCHEMES for days in (3, 30)]
 
 
+def test_windows_are_swept_between_codes_while_shares_count_games_older_than_the_model(spark, monkeypatch):
+    score = Mock(wraps=best_fraction)
+    monkeypatch.setattr("coplay.plans.experiments.best_fraction", score)
+    log = [play("u", "old", opens=3, ymd="2018-11-05"), play("u", "a", ymd="2018-11-29"), play("u", "b")]
+    sweep_windows_and_schemes(frame(spark, log, PLAY_LOG), date(2018, 11, 30), [30], RunSettings(model_days=5))
+    prefs, neighbours = (side.frame for side in score.call_args.args[:2])
+    assert ("opens_squared", 0.25**2) in rows(prefs, "scheme", "pref")
+    assert_games_travel_as_codes([prefs, neighbours])
+
+
 def test_a_whole_matrix_is_summed_in_small_blocks(spark, shuffled):
     audiences = Audiences.of(frame(spark, triples(drawn_ratings(1200, 300, 3)), PREFERENCES))
     assert_same_in_small_blocks(spark, shuffled, lambda: similarity_matrix(audiences, LOG_LIKELIHOOD))
